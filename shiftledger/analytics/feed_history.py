@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shiftledger.functions.dates import local_date, seconds_between
 from shiftledger.functions.sql import derive, literal, named
 from shiftledger.operators.audit import change_counts
-from shiftledger.operators.merge import classify_changes, lookup_existing
+from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing
 from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
 from shiftledger.operators.records import (
     MAPPED_COLUMNS,
@@ -21,6 +21,7 @@ from shiftledger.operators.staging import (
     RUN_KEY,
     STAGING_ORDER,
     find_sightings,
+    join_staged,
     last_in_each_run,
     latest_runs,
     replay_sightings,
@@ -94,7 +95,7 @@ def missed_edits(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRu
     )
     texts = f"array({', '.join(f'string({name})' for name in CONTENT_COLUMNS)}) AS texts"
     wanted = outcome.selectExpr("last_id", "explode(array(written_id, last_id)) AS staging_id")
-    records = map_procedures(staged.select("staging_id", "raw_data").join(wanted, "staging_id"), CONTENT_COLUMNS)
+    records = map_procedures(join_staged(wanted, staged.select("staging_id", "raw_data")), CONTENT_COLUMNS)
     surviving = outcome.where("written_id IS NULL").join(stored, PROCEDURE_KEY)
     sides = records.selectExpr("last_id", "staging_id = last_id AS is_source", texts).unionByName(
         surviving.selectExpr("last_id", "false AS is_source", texts)
@@ -126,10 +127,12 @@ def vanished_procedures(staged: DataFrame, stored: DataFrame, rules: FeedRules =
             "last_seen.staged_at AS last_seen_at",
         )
     )
+    latest = latest_runs(staged)
+    returned = distinct_keys(add_external_id(lookup_existing(staged, latest, RUN_KEY)), PROCEDURE_KEY)
     return (
-        replayed.join(latest_runs(staged), "company_id")
+        replayed.join(latest, "company_id")
         .where(in_sync_window("procedure_date", local_date("began_at"), FEED_LOOKAHEAD_DAYS))
-        .join(add_external_id(_in_latest_runs(staged)).select(*PROCEDURE_KEY).distinct(), PROCEDURE_KEY, "left_anti")
+        .join(returned, PROCEDURE_KEY, "left_anti")
         .select(*PROCEDURE_KEY, *shown, "import_id", "last_seen_at")
     )
 

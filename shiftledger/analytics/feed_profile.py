@@ -16,10 +16,9 @@ def schema_drift(staged: DataFrame) -> DataFrame:
     Records are first grouped by their shape, the text with its values blanked out. There are few shapes,
     so only those are taken apart key by key.
     """
-    is_object = f"{parse_object('raw_data', 'STRUCT<id: STRING>')} IS NOT NULL"
     key_or_value = literal(rf'("{STRING_CONTENT}"\s*:)|("){STRING_CONTENT}(")|(\d)[\d.eE+-]*+')
     shapes = (
-        staged.where(is_object)
+        staged.where(f"{parse_object('raw_data', 'STRUCT<id: STRING>')} IS NOT NULL")
         .groupBy("company_id", *named(shape=f"regexp_replace(raw_data, {key_or_value}, '$1$2$3$4')"))
         .agg(*named(n_records="count(*)", first_seen_at="min(staged_at)", last_seen_at="max(staged_at)"))
     )

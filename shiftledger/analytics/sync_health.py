@@ -14,6 +14,7 @@ from shiftledger.operators.ordered import (
     SLICE,
     add_position,
     in_own_slice,
+    latest,
     look_back,
     slice_by_position,
     slice_by_range,
@@ -49,7 +50,7 @@ def daily_health(log: DataFrame) -> DataFrame:
 def missed_runs(log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
     """The runs whose successor came later than announced, or has not come by the end of the log."""
     runs = slice_by_range(log.select(*_SERIES, *_RUN_ORDER, "expected_next_run"), _SERIES, _RUN_ORDER)
-    followed = look_back(runs, _SERIES, _RUN_ORDER, latest={"next_started_at": "started_at"}, descending=True)
+    followed = look_back(runs, _SERIES, _RUN_ORDER, descending=True, next_started_at=latest("started_at"))
     lateness = seconds_between("expected_next_run", "coalesce(next_started_at, as_of)")
     return (
         followed.withColumn("as_of", _end_of(log))
@@ -61,13 +62,9 @@ def missed_runs(log: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame
 def outages(log: DataFrame) -> DataFrame:
     """One row per stretch of consecutive failed runs, with its first error and the end of the run after it."""
     runs = log.selectExpr(*_SERIES, *_RUN_ORDER, "finished_at", "status != 'success' AS failed")
-    followed = look_back(
-        slice_by_range(runs, _SERIES, _RUN_ORDER),
-        _SERIES,
-        _RUN_ORDER,
-        latest={"recovery": "if(failed, NULL, struct(log_id, finished_at))"},
-        descending=True,
-    )
+    next_success = latest("if(failed, NULL, struct(log_id, finished_at))")
+    sliced = slice_by_range(runs, _SERIES, _RUN_ORDER)
+    followed = look_back(sliced, _SERIES, _RUN_ORDER, descending=True, recovery=next_success)
     stretches = (
         followed.where("failed")
         .groupBy(*_SERIES, "recovery")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from shiftledger.functions.sql import literal
@@ -18,6 +19,12 @@ def seconds_at(position: int) -> str:
     return f"if(get(cells, {position}).kind = 'duration', get(cells, {position}).seconds, NULL)"
 
 
+def mentions(words: Sequence[str]) -> str:
+    """Whether one of `words` occurs anywhere in the row: a quick way to rule out most rows."""
+    pattern = "|".join(re.escape(word) for word in words)
+    return f"array_join(cells.text, ' ') RLIKE {literal(pattern)}"
+
+
 def find_label(words: Sequence[str]) -> str:
     """`(col_no, value)` for the first text cell that contains one of `words`; null if there is none.
 

@@ -1,7 +1,10 @@
-"""Loosely typed fields of a JSON record.
+"""Loosely typed fields of the JSON record in the column `raw_data`.
 
 The feed mixes numbers, booleans and text in one field, and a missing key means something else than null.
 `parse_fields` reads a record once; the other functions take a key and give its value under one rule.
+
+Values are read as text, which costs half as much as reading and casting variants. Text cannot tell a missing
+key from null, or `false` from `"false"`, so a field is read again as a variant where such a doubt arises.
 """
 
 from __future__ import annotations
@@ -10,74 +13,56 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import parse_object
-from shiftledger.functions.sql import derive_once, literal, literals
-
-_TEXTS = "_field_texts"
-_VARIANTS = "_field_variants"
+from shiftledger.functions.json_text import may_hold_string, parse_object
+from shiftledger.functions.sql import derive_once, literals
 
-PARSED_COLUMNS = (_TEXTS, _VARIANTS)
-IS_OBJECT = f"({_TEXTS} IS NOT NULL)"
+IS_OBJECT = "(_record IS NOT NULL)"
 
 # How Spark spells false, zero and the empty containers when it reads them as text.
 _FALSY_SPELLINGS = literals(["false", "0", "0.0", "-0.0", "[]", "{}"])
 
 
-def parse_fields(rows: DataFrame, keys: Iterable[str], source: str = "raw_data") -> DataFrame:
-    """Read the top-level `keys` of the JSON text in `source` into the working columns `PARSED_COLUMNS`.
+def parse_fields(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Read the record's top-level `keys` into a working column. Of a repeated key the last one counts."""
+    members = ", ".join(f"`{key}`: STRING" for key in dict.fromkeys(keys))
+    return derive_once(rows, _record=parse_object("raw_data", f"STRUCT<{members}>"))
+
 
-    Values are read as text, which costs half as much as reading and casting variants. Text cannot tell
-    a missing key from null, or `false` from `"false"`, so only the records with such a value are read
-    again as variants. Of a repeated key the last one counts.
-    """
-    names = [f"`{key}`" for key in dict.fromkeys(keys)]
-    text_type = ", ".join(f"{name}: STRING" for name in names)
-    variant_type = ", ".join(f"{name} VARIANT" for name in names)
-    texts = ", ".join(f"{_TEXTS}.{name}" for name in names)
-    is_ambiguous = f"""exists(
-        array({texts}),
-        field -> field IS NULL OR field IN ('true', {_FALSY_SPELLINGS}) OR startswith(field, '{{'))"""
-    variants = f"if({IS_OBJECT} AND {is_ambiguous}, from_json({source}, {literal(variant_type)}), NULL)"
-    rows = derive_once(rows, **{_TEXTS: parse_object(source, f"STRUCT<{text_type}>")})
-    return derive_once(rows, **{_VARIANTS: variants})
+def sent_text(key: str) -> str:
+    """The value's text; null for null and for a missing key alike."""
+    return f"_record.`{key}`"
 
 
 def copied(key: str) -> str:
     """The value as sent: null stays null, and a missing key gives `''`."""
-    return f"coalesce({_text(key)}, if({_is_missing(key)}, '', NULL))"
+    return f"coalesce({sent_text(key)}, if({_variant(key)} IS NULL, '', NULL))"
 
 
 def as_text(key: str) -> str:
     """The value as text that is never null: null gives `'None'`, booleans `'True'` and `'False'`."""
-    return f"""CASE
-        WHEN {_text(key)} IS NULL THEN if({_is_missing(key)}, '', 'None')
-        WHEN {_text(key)} NOT IN ('true', 'false') OR {_is_string(key)} THEN {_text(key)}
-        ELSE if({_text(key)} = 'true', 'True', 'False')
-    END"""
+    text = sent_text(key)
+    literal_name = f"map('null', 'None', 'true', 'True', 'false', 'False')[to_json({_variant(key)})]"
+    return f"if({text} NOT IN ('true', 'false'), {text}, coalesce({literal_name}, {text}, ''))"
 
 
 def is_truthy(key: str) -> str:
     """False for a missing key, null, false, zero, `''`, `[]` and `{}`. The texts `'N'` and `'0'` are true."""
-    return f"""(coalesce({_text(key)}, '') != ''
-        AND ({_text(key)} NOT IN ({_FALSY_SPELLINGS}) OR {_is_string(key)}))"""
+    text = sent_text(key)
+    is_string = _is_string(key, start=f"""concat({text}, '"')""")
+    return f"if({text} IN ({_FALSY_SPELLINGS}), {is_string}, coalesce({text}, '') != '')"
 
 
 def unwrap_named(key: str) -> str:
     """Like `copied`, except that an object stands for its `name`."""
-    name = f"""transform(
-        array(from_json({_text(key)}, 'name VARIANT').name),
-        name -> if(name IS NULL, '', CAST(name AS STRING))
-    )[0]"""
-    return f"if(startswith({_text(key)}, '{{') AND NOT {_is_string(key)}, {name}, {copied(key)})"
-
-
-def _text(key: str) -> str:
-    return f"{_TEXTS}.`{key}`"
+    text = sent_text(key)
+    is_object = f"""startswith({text}, '{{') AND NOT {_is_string(key, start="'{'")}"""
+    name = f"coalesce(from_json({text}, 'name STRING').name, if(array_contains(json_object_keys({text}), 'name'), NULL, ''))"
+    return f"if({is_object}, {name}, {copied(key)})"
 
 
-def _is_missing(key: str) -> str:
-    return f"{_VARIANTS}.`{key}` IS NULL"
+def _variant(key: str) -> str:
+    return f"from_json(raw_data, '`{key}` VARIANT').`{key}`"
 
 
-def _is_string(key: str) -> str:
-    return f"(schema_of_variant({_VARIANTS}.`{key}`) <=> 'STRING')"
+def _is_string(key: str, start: str) -> str:
+    return f"({may_hold_string('raw_data', start)} AND schema_of_variant({_variant(key)}) <=> 'STRING')"

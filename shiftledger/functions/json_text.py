@@ -33,32 +33,38 @@ def parse_object(text: str, sql_type: str) -> str:
     )[0]"""
 
 
-def canonical_object(values: Mapping[str, str]) -> str:
-    """A JSON object of non-null strings, byte for byte as `json.dumps(values, sort_keys=True)` writes it.
+def may_hold_string(text: str, start: str) -> str:
+    """A cheap test that is false only if no string in the JSON `text` begins with `start`, however escaped."""
+    return rf"""(contains({text}, concat('"', {start})) OR {text} RLIKE r'\\u00[2-7]')"""
 
-    `to_json` differs: it puts no space after separators and writes its escapes in upper case.
+
+def object_text(values: Mapping[str, str]) -> str:
+    """A JSON object of non-null strings, with sorted keys and a space after each separator.
+
+    After `escape_unprintable` this is byte for byte what Python's `json.dumps(values, sort_keys=True)` writes.
+    `to_json` differs in its spacing and in the case of its escapes.
     """
     members = [
-        f"""concat({literal(json.dumps(key) + ': "')}, {_escape_delimiters(values[key])}, '"')"""
-        for key in sorted(values)
+        f"""{literal(json.dumps(key) + ': "')}, {_escape_delimiters(values[key])}, '"'""" for key in sorted(values)
     ]
-    return _escape_unprintable(f"concat('{{', concat_ws(', ', {', '.join(members)}), '}}')")
+    return f"""concat('{{', {", ', ', ".join(members)}, '}}')"""
+
+
+def escape_unprintable(text: str) -> str:
+    """`text` with a JSON escape for every character that is not printable ASCII."""
+    short_escapes = " ".join(f"WHEN {ord(char)} THEN {literal(escape)}" for char, escape in _SHORT_ESCAPES.items())
+    one_unit = r"concat(r'\u', lpad(hex(ascii(piece)), 4, '0'))"
+    two_units = r"regexp_replace(hex(encode(piece, 'UTF-16BE')), '(....)', r'\\u$1')"
+    numeric_escape = f"translate(if(octet_length(piece) < 4, {one_unit}, {two_units}), 'ABCDEF', 'abcdef')"
+    # Runs of printable characters stay in one piece, so a typical record needs only a handful of steps.
+    return f"""array_join(transform(
+        regexp_extract_all({text}, '[ -~]+|[^ -~]', 0),
+        piece -> CASE
+            WHEN piece >= chr(127) THEN {numeric_escape}
+            WHEN piece >= ' ' THEN piece
+            ELSE CASE ascii(piece) {short_escapes} ELSE {numeric_escape} END
+        END), '')"""
 
 
 def _escape_delimiters(text: str) -> str:
     return rf"""replace(replace({text}, '\\', '\\\\'), '"', '\\"')"""
-
-
-def _escape_unprintable(text: str) -> str:
-    # Runs of printable ASCII stay in one piece, so a typical record needs only a handful of steps.
-    short_escapes = " ".join(
-        f"WHEN piece = chr({ord(char)}) THEN {literal(escape)}" for char, escape in _SHORT_ESCAPES.items()
-    )
-    return rf"""array_join(transform(
-        regexp_extract_all({text}, '[ -~]++|[^ -~]', 0),
-        piece -> CASE
-            WHEN piece >= ' ' AND piece < chr(127) THEN piece
-            {short_escapes}
-            WHEN octet_length(piece) < 4 THEN concat(r'\u', lpad(lower(hex(ascii(piece))), 4, '0'))
-            ELSE regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '(....)', r'\\u$1')
-        END), '')"""

@@ -36,10 +36,11 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add costly columns that must be evaluated only once per row.
+    """Like `derive`, for costly columns that must be evaluated only once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down, so a filter on a parsed
     column parses the text again for each mention. It does not look through a generator.
     """
-    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    derived = derive(rows, **expressions)
+    names = ", ".join(f"`{name}`" for name in expressions)
+    return derived.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -1,6 +1,7 @@
 """The block structure of a time-clock report: per employee, labelled header rows and then a run of day rows.
 
-Reports are worked on in slices of consecutive rows, so a very long one spreads over many tasks.
+Reports are worked on in slices of consecutive rows, so a very long one spreads over many tasks. The part of a
+block that lies in one slice is a *piece*; nearly every block is a single piece.
 """
 
 from __future__ import annotations
@@ -10,44 +11,28 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.cells import find_label
-from shiftledger.functions.sql import derive, first_that_holds, literals, named
-from shiftledger.operators.ordered import SLICE, in_own_slice, look_back, slice_by_position
+from shiftledger.functions.cells import find_label, mentions
+from shiftledger.functions.sql import derive, derive_once, first_that_holds, literals, named
+from shiftledger.operators.ordered import SLICE, latest, look_back, slice_by_position, total
 from shiftledger.rules import HeaderLabels, TimecardRules
 
 HEADER_FIELDS = list(asdict(HeaderLabels()))
 ROWS_PER_SLICE = 2048
 
-IN_SLICE_ORDER = f"PARTITION BY report_id, {SLICE} ORDER BY row_no"
-
 
 def extract_labels(grid: DataFrame, labels: HeaderLabels = HeaderLabels(), where: str = "true") -> DataFrame:
     """Add the struct `labels`, with `(col_no, value)` or null for each header field.
 
-    Rows that fail `where` are not searched, and get null.
-    """
-    fields = ", ".join(f"{find_label(words)} AS {field}" for field, words in asdict(labels).items())
-    return derive(grid, labels=f"if({where}, struct({fields}), NULL)")
-
-
-def gather_slices(rows: DataFrame, columns: Sequence[str], size: int, behind: int = 0, ahead: int = 0) -> DataFrame:
-    """One row per report and slice, with its distinct sheet rows in the array `sheet_rows`.
-
-    The array holds at most `size + behind + ahead` rows. Collecting it drops copies before the shuffle, and
-    leaves the rows partitioned as the windows over a slice need them.
+    It is null as a whole for rows that mention no label, and for those that fail `where`.
     """
-    sliced = slice_by_position(rows.selectExpr("report_id", "row_no", *columns), "row_no", size, behind, ahead)
-    sheet_row = f"struct({', '.join(['bigint(row_no) AS row_no', *columns])})"
-    return sliced.groupBy("report_id", SLICE).agg(*named(sheet_rows=f"collect_set({sheet_row})"))
-
-
-def nearby_labels(frame: str) -> str:
-    """The `(row_no, labels)` of the searched rows in a window `frame`, in sheet order."""
-    return f"collect_list(if(labels IS NOT NULL, struct(row_no, labels), NULL)) OVER ({IN_SLICE_ORDER} {frame})"
+    words_of = asdict(labels)
+    fields = ", ".join(f"{find_label(words)} AS {field}" for field, words in words_of.items())
+    any_label = mentions([word for words in words_of.values() for word in words])
+    return derive_once(grid, labels=f"if({where} AND {any_label}, struct({fields}), NULL)")
 
 
 def fold_block_header(header_rows: str, given_name: str = "NULL") -> str:
-    """One header struct from an array like that of `nearby_labels`.
+    """One header struct from an array of `(row_no, labels)` in sheet order.
 
     Unless there is a `given_name`, the first name found wins, even an empty one. For the other fields the
     last label wins, even without a value.
@@ -64,9 +49,15 @@ def fold_block_header(header_rows: str, given_name: str = "NULL") -> str:
 def header_problem(header: str, rules: TimecardRules) -> str:
     """Why the block under this header struct is left out, or null if it is accepted."""
     is_listed = f"array_contains(array({literals(rules.departments)}), {header}.departamento)"
-    return first_that_holds(
-        {"no_name": f"coalesce({header}.nome, '') = ''", "department": f"{is_listed} IS NOT TRUE"}
-    )
+    return first_that_holds({"no_name": f"coalesce({header}.nome, '') = ''", "department": f"{is_listed} IS NOT TRUE"})
+
+
+def distinct_rows(where: str, columns: Sequence[str]) -> str:
+    """The aggregate that lists a slice's rows as `(row_no, *columns)`, in order and without copies.
+
+    The list cannot outgrow the slice, and the copies are dropped before the shuffle.
+    """
+    return f"sort_array(collect_set(if({where}, struct({', '.join(['bigint(row_no) AS row_no', *columns])}), NULL)))"
 
 
 def segment_blocks(
@@ -75,46 +66,54 @@ def segment_blocks(
     rules: TimecardRules = TimecardRules(),
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """The distinct day rows with `columns`. The first of each block has `opens`, its `(first_row, header)`.
+    """One row per piece: its first `row_no`, its `days` with `columns`, and the `header` if it opens a block.
 
     `rows` come from `mark_day_rows`. Any other row ends a block, also a blank or absent one. The header is
     read from the rows just above the block, as far as they come after the previous block.
     """
     labelled = extract_labels(rows, rules.labels, where="NOT is_day")
-    slices = gather_slices(labelled, ["is_day", "labels", *columns], rows_per_slice, behind=rules.header_rows)
-    in_context = derive(
-        slices.selectExpr("report_id", SLICE, "inline(sheet_rows)"),
-        previous_day=f"""max(if(is_day, row_no, NULL))
-            OVER ({IN_SLICE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
-        above=nearby_labels(f"RANGE BETWEEN {rules.header_rows} PRECEDING AND 1 PRECEDING"),
+    slices = (
+        slice_by_position(labelled, "row_no", rows_per_slice, behind=rules.header_rows)
+        .groupBy("report_id", SLICE)
+        .agg(*named(days=distinct_rows("is_day", columns), found=distinct_rows("labels IS NOT NULL", ["labels"])))
+    )
+    first_own_row = f"{SLICE} * {rows_per_slice}"
+    starts = f"""array_compact(transform(days, (day, at) -> CASE
+        WHEN day.row_no = {first_own_row} THEN at
+        WHEN day.row_no > {first_own_row} AND NOT get(days, at - 1).row_no <=> day.row_no - 1 THEN at
+    END))"""
+    first_row, previous_day = "days[at].row_no", "get(days, at - 1).row_no"
+    header_start = f"greatest({first_row} - {rules.header_rows}, {previous_day} + 1)"
+    pieces = f"""transform(starts, (at, piece) -> struct(
+        {first_row} AS row_no,
+        slice(days, at + 1, coalesce(get(starts, piece + 1), size(days)) - at) AS days,
+        {previous_day} <=> {first_row} - 1 AS continues,
+        filter(found, it -> it.row_no >= {header_start} AND it.row_no < {first_row}) AS above))"""
+    cut = derive_once(slices, starts=starts).selectExpr("report_id", SLICE, f"inline({pieces})")
+    return derive_once(cut, header=f"if(continues, NULL, {fold_block_header('above')})").drop("continues", "above")
+
+
+def attach_block_header(pieces: DataFrame) -> DataFrame:
+    """Give every piece the `block_no`, `first_row` and `header` of the last piece that opened a block."""
+    opened = "if(header IS NOT NULL, struct(row_no, header), NULL)"
+    carried = look_back(
+        pieces, ["report_id"], ["row_no"], blocks_before=total("int(header IS NOT NULL)"), opener=latest(opened)
     )
-    days = derive(
-        in_context.where(f"is_day AND {in_own_slice('row_no', rows_per_slice)}"),
-        above="filter(above, found -> previous_day IS NULL OR found.row_no > previous_day)",
+    return carried.selectExpr(
+        "report_id",
+        "int(blocks_before + int(header IS NOT NULL)) AS block_no",
+        "int(if(header IS NOT NULL, row_no, opener.row_no)) AS first_row",
+        "coalesce(header, opener.header) AS header",
+        "days",
     )
-    block = f"struct(row_no AS first_row, {fold_block_header('above')} AS header)"
-    opens = f"if(previous_day <=> row_no - 1, NULL, {block}) AS opens"
-    return days.selectExpr("report_id", SLICE, "row_no", *columns, opens)
 
 
-def attach_block_header(segmented: DataFrame) -> DataFrame:
-    """Give every day row the `block_no`, `first_row` and `header` of the block that was last opened."""
-    carried = look_back(
-        segmented,
-        ["report_id"],
-        ["row_no"],
-        total={"blocks_before": "int(opens IS NOT NULL)"},
-        latest={"opened": "opens"},
-    )
-    return derive(
-        carried,
-        row_no="int(row_no)",
-        block_no="int(blocks_before + int(opens IS NOT NULL))",
-        first_row="int(coalesce(opens, opened).first_row)",
-        header="coalesce(opens, opened).header",
-    ).drop(SLICE, "opens", "opened", "blocks_before")
-
-
-def filter_blocks(days: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
-    """The day rows whose `header` has a name and one of the accepted departments."""
-    return days.where(f"{header_problem('header', rules)} IS NULL")
+def filter_blocks(pieces: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
+    """The pieces whose `header` has a name and one of the accepted departments."""
+    return pieces.where(f"{header_problem('header', rules)} IS NULL")
+
+
+def unpack_days(pieces: DataFrame) -> DataFrame:
+    """One row per day row with its `header`, which is null for a row before its block's `first_row`."""
+    days = pieces.selectExpr("report_id", "first_row", "header", "inline(days)")
+    return derive(days, row_no="int(row_no)", header="if(row_no >= first_row, header, NULL)")

@@ -12,9 +12,9 @@ _BUCKET_MIN = 240
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: str = "0", **totals: str
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int = 0, **totals: str
 ) -> DataFrame:
-    """Join each key's intervals where they overlap or are at most `max_gap` apart, aggregating `totals`.
+    """Join each key's numeric intervals where they overlap or are at most `max_gap` apart, aggregating `totals`.
 
     A key's intervals pass through one window, so reduce them to a bounded number first.
     """

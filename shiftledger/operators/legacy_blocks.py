@@ -16,22 +16,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.functions.cells import last_inline_value
-from shiftledger.functions.sql import derive, named
+from shiftledger.functions.sql import derive, derive_once, named
 from shiftledger.operators.blocks import (
-    IN_SLICE_ORDER,
     ROWS_PER_SLICE,
+    distinct_rows,
     extract_labels,
     fold_block_header,
-    gather_slices,
     header_problem,
-    nearby_labels,
+    segment_blocks,
 )
-from shiftledger.operators.ordered import SLICE, in_own_slice
+from shiftledger.operators.ordered import SLICE, in_own_slice, slice_by_position
 from shiftledger.rules import TimecardRules
 from shiftledger.scratch import checkpoint
 
+# Entry `2 * n` puts the cursor `n` rows into a slice, and `2 * n + 1` does so inside an accepted block.
+_ENTRY_AT_ROW_ONE = 2
+
 
 def segment_blocks_by_cursor(
     rows: DataFrame,
@@ -39,99 +42,90 @@ def segment_blocks_by_cursor(
     rules: TimecardRules = TimecardRules(),
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Like `segment_blocks`. Day rows that the cursor passes over form blocks with a null header."""
-    steps = _plan_steps(rows, rules, rows_per_slice)
+    """Like `segment_blocks`, with the headers that the cursor accepts.
+
+    The cursor may enter a run of day rows in the middle, and its block then opens there. A run that it
+    passes over gets a header without any value.
+    """
     stride = rules.header_rows + 1
-    walks = checkpoint(_walk_slices(steps, stride, rows_per_slice))
-    accepted = walks.join(_chain_slices(walks, stride, rows_per_slice), ["report_id", SLICE]).selectExpr(
-        "report_id", "inline(filter(openings, it -> array_contains(walks[entry].accepted_at, it.row_no)))"
+    walks = checkpoint(_walk_slices(_plan_steps(rows, rules, rows_per_slice), stride, rows_per_slice))
+    accepted = (
+        walks.join(_chain_slices(walks, stride, rows_per_slice), ["report_id", SLICE])
+        .selectExpr("report_id", "inline(walks[entry].accepted)")
+        .selectExpr("report_id AS in_report", "search_end AS opens_at", "header AS accepted_header")
     )
-
-    slices = gather_slices(rows.where("is_day"), columns, rows_per_slice, behind=1)
-    days = derive(
-        slices.selectExpr("report_id", SLICE, "inline(sheet_rows)"),
-        follows_day=f"lag(row_no) OVER ({IN_SLICE_ORDER}) <=> row_no - 1",
-    ).where(in_own_slice("row_no", rows_per_slice))
-    headers = accepted.selectExpr("report_id", "search_end AS row_no", "header")
-    opens = "if(follows_day AND header IS NULL, NULL, struct(row_no AS first_row, header)) AS opens"
-    return days.join(headers, ["report_id", "row_no"], "left").selectExpr(
-        "report_id", SLICE, "row_no", *columns, opens
+    opens_in_piece = f"""in_report = report_id AND {in_own_slice("opens_at", rows_per_slice)}
+        AND opens_at BETWEEN row_no AND row_no + size(days) - 1"""
+    pieces = segment_blocks(rows.where("is_day"), columns, rules, rows_per_slice)
+    return pieces.join(accepted, F.expr(opens_in_piece), "left").selectExpr(
+        "report_id", SLICE, "coalesce(opens_at, row_no) AS row_no", "days", "coalesce(accepted_header, header) AS header"
     )
 
 
 def _plan_steps(rows: DataFrame, rules: TimecardRules, rows_per_slice: int) -> DataFrame:
     """For each place of the cursor: where its search ends, and the `header` found if that is accepted.
 
-    Absent rows count as places too if the search from them reaches a row that exists. From any other absent
-    row the search finds nothing, and the cursor moves on by a full stride.
+    Blank and absent rows count as places if the search from them reaches a day row or a label. From any
+    other the search finds nothing, and the cursor moves on by a full stride.
     """
     reach = rules.header_rows - 1
-    labelled = derive(extract_labels(rows, rules.labels), inline_name=last_inline_value(rules.labels.nome))
-    slices = gather_slices(labelled, ["is_day", "labels", "inline_name"], rows_per_slice, ahead=reach)
-    present = derive(
-        slices.selectExpr("report_id", SLICE, "inline(sheet_rows)"),
-        first_place=f"greatest(row_no - {reach}, lag(row_no) OVER ({IN_SLICE_ORDER}) + 1)",
-    )
-    places = present.selectExpr("*", "explode(sequence(first_place, row_no)) AS place").selectExpr(
-        "report_id",
-        SLICE,
-        "place = row_no AND is_day AS is_day",
-        "if(place = row_no, labels, NULL) AS labels",
-        "if(place = row_no, inline_name, NULL) AS inline_name",
-        "place AS row_no",
+    in_order = f"PARTITION BY report_id, {SLICE} ORDER BY row_no"
+    inline_name = f"if(labels.nome IS NOT NULL, {last_inline_value(rules.labels.nome)}, NULL)"
+    labelled = derive(extract_labels(rows, rules.labels), inline_name=inline_name)
+    marked = (
+        slice_by_position(labelled, "row_no", rows_per_slice, ahead=reach)
+        .groupBy("report_id", SLICE)
+        .agg(*named(marked=distinct_rows("is_day OR labels IS NOT NULL", ["is_day", "labels", "inline_name"])))
+        .selectExpr("report_id", SLICE, "inline(marked)")
     )
-    below = f"RANGE BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
-    first_day = f"min(if(is_day, row_no, NULL)) OVER ({IN_SLICE_ORDER} {below})"
-    searched = derive(places, search_end=f"coalesce({first_day}, row_no + {reach + 1})", found=nearby_labels(below))
-    searched = derive(searched, found="filter(found, it -> it.row_no <= search_end)")
-    headed = derive(searched, header=fold_block_header("found", given_name="inline_name"))
-    return headed.where(in_own_slice("row_no", rows_per_slice)).selectExpr(
-        "report_id",
-        SLICE,
-        "row_no",
-        "is_day",
-        "search_end",
-        f"if({header_problem('header', rules)} IS NULL, header, NULL) AS header",
+    places = (
+        derive(marked, first_place=f"greatest(row_no - {reach}, lag(row_no) OVER ({in_order}) + 1)")
+        .selectExpr("*", "explode(sequence(first_place, row_no)) AS place")
+        .selectExpr(
+            "report_id",
+            SLICE,
+            *(f"if(place = row_no, {name}, NULL) AS {name}" for name in ("is_day", "labels", "inline_name")),
+            "place AS row_no",
+        )
     )
+    below = f"OVER ({in_order} RANGE BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
+    searched = derive(
+        places,
+        search_end=f"coalesce(min(if(is_day, row_no, NULL)) {below}, row_no + {reach + 1})",
+        found=f"collect_list(if(labels IS NOT NULL, struct(row_no, labels), NULL)) {below}",
+    ).where(in_own_slice("row_no", rows_per_slice))
+    searched = derive_once(searched, found="filter(found, it -> it.row_no <= search_end)")
+    headed = derive_once(searched, header=f"if(size(found) > 0, {fold_block_header('found', 'inline_name')}, NULL)")
+    return derive(headed, header=f"if({header_problem('header', rules)} IS NULL, header, NULL)")
 
 
 def _walk_slices(steps: DataFrame, stride: int, rows_per_slice: int) -> DataFrame:
-    """Walk each slice once for every way of entering it.
-
-    Entry `2 * n` puts the cursor `n` rows into the slice, and `2 * n + 1` does so inside an accepted block.
-    `walks[entry]` is the cursor on leaving, with the places at which it accepted a header.
-    """
+    """Walk each slice from every entry. `walks[entry]` is the cursor on leaving, with the steps it accepted."""
 
-    def cursor(row_no: str, in_block: str, accepted_at: str = "cursor.accepted_at") -> str:
-        return f"named_struct('row_no', {row_no}, 'in_block', {in_block}, 'accepted_at', {accepted_at})"
+    def cursor(row_no: str, in_block: str, accepted: str = "cursor.accepted") -> str:
+        return f"named_struct('row_no', {row_no}, 'in_block', {in_block}, 'accepted', {accepted})"
 
-    start = cursor(f"{SLICE} * {rows_per_slice} + entry DIV 2", "entry % 2 = 1", "CAST(array() AS ARRAY<BIGINT>)")
+    start = cursor(f"{SLICE} * {rows_per_slice} + entry DIV 2", "entry % 2 = 1", accepted="slice(steps, 1, 0)")
     advance = f"""CASE
         WHEN step.row_no < cursor.row_no OR (step.row_no - cursor.row_no) % {stride} != 0 THEN cursor
-        WHEN step.row_no = cursor.row_no AND cursor.in_block AND step.is_day
-            THEN {cursor("step.row_no + 1", "true")}
-        WHEN step.accepts
-            THEN {cursor("step.search_end", "true", "array_append(cursor.accepted_at, step.row_no)")}
-        ELSE {cursor("step.search_end + 1", "false")}
+        WHEN step.row_no = cursor.row_no AND cursor.in_block AND step.is_day THEN {cursor("step.row_no + 1", "true")}
+        WHEN step.header IS NULL THEN {cursor("step.search_end + 1", "false")}
+        ELSE {cursor("step.search_end", "true", "array_append(cursor.accepted, step)")}
     END"""
-    walks = f"transform(sequence(0, {2 * stride - 1}), entry -> aggregate(steps, {start}, (cursor, step) -> {advance}))"
+    walks = f"""transform(sequence(0, {2 * stride - 1}), entry -> CASE
+        WHEN {SLICE} > 0 OR entry = {_ENTRY_AT_ROW_ONE} THEN aggregate(steps, {start}, (cursor, step) -> {advance})
+    END)"""
     return (
-        steps.groupBy("report_id", SLICE)
-        .agg(
-            *named(
-                steps="sort_array(collect_list(struct(row_no, is_day, search_end, header IS NOT NULL AS accepts)))",
-                openings="collect_list(if(header IS NOT NULL, struct(row_no, search_end, header), NULL))",
-            )
-        )
-        .selectExpr("report_id", SLICE, "openings", f"{walks} AS walks")
+        steps.where(f"{SLICE} >= 0")
+        .groupBy("report_id", SLICE)
+        .agg(*named(steps="sort_array(collect_list(struct(row_no, is_day, search_end, header)))"))
+        .selectExpr("report_id", SLICE, f"{walks} AS walks")
     )
 
 
 def _chain_slices(walks: DataFrame, stride: int, rows_per_slice: int) -> DataFrame:
     """The `entry` by which the cursor, starting at row 1, really comes into each slice."""
-    exits = walks.where(f"{SLICE} >= 0").selectExpr(
-        "report_id", SLICE, "transform(walks, walk -> struct(walk.row_no, walk.in_block)) AS exits"
-    )
+    exits = derive(walks, exits="transform(walks, walk -> struct(walk.row_no, walk.in_block))")
     arriving = "element_at(chain, -1).leaving"
     offset = f"({arriving}.row_no - part.{SLICE} * {rows_per_slice})"
     entry = f"int(2 * pmod({offset}, {stride}) + int({offset} >= 0 AND {arriving}.in_block))"

@@ -7,7 +7,8 @@ slice, and only one summary row per slice is needed to carry their results acros
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,30 @@ SLICE = "_slice"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+class Fold(NamedTuple):
+    """How to aggregate `value` over some rows, and how to combine that with the result for the rows before."""
+
+    value: str
+    aggregate: str
+    combine: str
+    needs_order: bool = False
+
+
+def total(value: str) -> Fold:
+    """The sum of `value`; 0 over no rows."""
+    return Fold(value, "sum({})", "coalesce({}, 0) + coalesce({}, 0)")
+
+
+def least(value: str) -> Fold:
+    """The least `value`; null over no rows."""
+    return Fold(value, "min({})", "least({}, {})")
+
+
+def latest(value: str) -> Fold:
+    """The last `value` that is not null."""
+    return Fold(value, "last({}, true)", "coalesce({}, {})", needs_order=True)
+
+
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `SLICE` by range partitioning, which gives slices of even size for any skew and any order.
 
@@ -34,8 +59,6 @@ def slice_by_position(rows: DataFrame, position: str, size: int, behind: int = 0
     For windows that reach at most `behind` positions back or `ahead` positions forward, the rows near a cut
     are lent to the neighbouring slice as well. `in_own_slice` tells the originals from these copies.
     """
-    if not behind and not ahead:
-        return derive(rows, **{SLICE: f"floor({position} / {size})"})
     first = f"floor((bigint({position}) - {ahead}) / {size})"
     last = f"floor((bigint({position}) + {behind}) / {size})"
     return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {SLICE}")
@@ -47,51 +70,38 @@ def in_own_slice(position: str, size: int) -> str:
 
 
 def look_back(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    total: Mapping[str, str] | None = None,
-    latest: Mapping[str, str] | None = None,
-    descending: bool = False,
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False, **folds: Fold
 ) -> DataFrame:
-    """Add columns that describe the rows before each row in its group, not counting the row itself.
+    """Add a column for each of `folds`, over the rows before each row in its group.
 
     Args:
         sliced: Rows with a `SLICE` that never falls along `order`.
-        keys: The columns that make a group. They must not be null.
+        keys: The columns that make a group. Rows with a null among them are left out.
         order: The columns that order a group, without ties.
-        total: New column to the expression summed over the earlier rows; 0 if there are none.
-        latest: New column to the expression whose last non-null value among the earlier rows is taken.
         descending: Reverse the order, and so look at the rows after each row.
+        folds: By column name, one of `total`, `least` and `latest`.
     """
-    total, latest = total or {}, latest or {}
-    direction, at_end = ("DESC", "min_by") if descending else ("ASC", "max_by")
-    position = f"struct({', '.join(order)})"
+    direction, last_by = ("DESC", "min_by") if descending else ("ASC", "max_by")
 
-    def over_earlier_rows(partition: Sequence[str], by: Sequence[str], values: Mapping[str, str]) -> dict[str, str]:
+    def over_earlier_rows(partition: Sequence[str], by: Sequence[str]) -> str:
         ordering = ", ".join(f"{column} {direction}" for column in by)
-        window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {_EARLIER_ROWS})"
-        sums = {name: f"coalesce(sum({values[name]}) {window}, 0)" for name in total}
-        return sums | {name: f"last({values[name]}, true) {window}" for name in latest}
-
-    summaries = {name: f"sum({value})" for name, value in total.items()} | {
-        name: f"{at_end}({value}, if(({value}) IS NOT NULL, {position}, NULL))" for name, value in latest.items()
-    }
-    across_slices = over_earlier_rows(keys, [SLICE], {name: name for name in summaries})
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(*named(**summaries))
-        .selectExpr(*keys, SLICE, *(f"{value} AS _carried_{name}" for name, value in across_slices.items()))
+        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {_EARLIER_ROWS})"
+
+    def summarise(fold: Fold) -> str:
+        if not fold.needs_order:
+            return fold.aggregate.format(fold.value)
+        return f"{last_by}({fold.value}, if(({fold.value}) IS NOT NULL, struct({', '.join(order)}), NULL))"
+
+    across, within = over_earlier_rows(keys, [SLICE]), over_earlier_rows([*keys, SLICE], order)
+    summaries = sliced.groupBy(*keys, SLICE).agg(*named(**{name: summarise(fold) for name, fold in folds.items()}))
+    carried = summaries.selectExpr(
+        *keys, SLICE, *(f"{fold.aggregate.format(name)} {across} AS _carried_{name}" for name, fold in folds.items())
     )
-    within_slice = derive(sliced, **over_earlier_rows([*keys, SLICE], order, {**total, **latest}))
-    return derive(
-        within_slice.join(carried, [*keys, SLICE]),
-        **{name: f"{name} + _carried_{name}" for name in total},
-        **{name: f"coalesce({name}, _carried_{name})" for name in latest},
-    ).drop(*(f"_carried_{name}" for name in summaries))
+    local = derive(sliced, **{name: f"{fold.aggregate.format(fold.value)} {within}" for name, fold in folds.items()})
+    combined = {name: fold.combine.format(name, f"_carried_{name}") for name, fold in folds.items()}
+    return derive(local.join(carried, [*keys, SLICE]), **combined).drop(*(f"_carried_{name}" for name in folds))
 
 
 def add_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place in its group, from 0: a `row_number` that a hot group cannot stall."""
-    return look_back(slice_by_range(rows, keys, order), keys, order, total={name: "1"}).drop(SLICE)
+    return look_back(slice_by_range(rows, keys, order), keys, order, **{name: total("1")}).drop(SLICE)

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import STRING_CONTENT, parse_object
+from shiftledger.functions.json_text import STRING_CONTENT, may_hold_string, parse_object
 from shiftledger.functions.sql import derive, derive_once, first_that_holds, literal, named
-from shiftledger.operators.ordered import add_position, look_back, slice_by_position
+from shiftledger.operators.ordered import add_position, latest, least, look_back, slice_by_position, total
 
 DEFAULT_PAGE_LENGTH = 500
 FEED_LOOKAHEAD_DAYS = 2
@@ -62,7 +62,7 @@ def read_envelopes(pages: DataFrame) -> DataFrame:
     )
 
 
-def cut_off_pages(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
+def cut_off_pages(envelopes: DataFrame, pulls: DataFrame, pages_per_slice: int = _PAGES_PER_SLICE) -> DataFrame:
     """The pages that a reader of each pull reaches, going through them from page 1.
 
     Reading ends at the first page that is absent, broken, empty or short, or that completes the total
@@ -70,18 +70,18 @@ def cut_off_pages(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
     the pull's earlier pages.
     """
     lengths = pulls.selectExpr("pull_id", f"coalesce(page_length, {DEFAULT_PAGE_LENGTH}) AS page_length")
-    pages = envelopes.where("page_no >= 1").join(lengths, "pull_id")
     counted = look_back(
-        slice_by_position(pages, "page_no", _PAGES_PER_SLICE),
+        slice_by_position(envelopes.where("page_no >= 1"), "page_no", pages_per_slice),
         ["pull_id"],
         ["page_no"],
-        total={
-            "records_before": "n_records",
-            "full_pages_before": "int(is_object AND n_records >= greatest(page_length, 1))",
-        },
-        latest={"first_total": "if(page_no = 1, total, NULL)"},
+        objects_before=total("int(is_object)"),
+        records_before=total("n_records"),
+        shortest_before=least("n_records"),
+        first_total=latest("if(page_no = 1, total, NULL)"),
     )
-    reached = counted.where("page_no = 1 OR (full_pages_before = page_no - 1 AND records_before < first_total)")
+    nothing_stopped_before = """objects_before = page_no - 1
+        AND shortest_before >= greatest(page_length, 1) AND records_before < first_total"""
+    reached = counted.join(lengths, "pull_id").where(f"page_no = 1 OR {nothing_stopped_before}")
     stop_reason = first_that_holds(
         {
             "not_object": "NOT is_object",
@@ -104,7 +104,7 @@ def concat_pages(pages: DataFrame, reached: DataFrame) -> DataFrame:
 
     Repeated records and elements that are no objects are kept. Other columns of `reached` are passed on.
     """
-    bodies = pages.dropDuplicates(PAGE_KEY).join(reached.where("n_records > 0"), PAGE_KEY)
+    bodies = pages.dropDuplicates(PAGE_KEY).hint("merge").join(reached.where("n_records > 0"), PAGE_KEY)
     records = derive_once(bodies, _elements="from_json(body, 'data ARRAY<STRING>').data").selectExpr(
         *reached.columns, f"posexplode({_as_json('_elements', 'body')}) AS (pos, raw_data)"
     )
@@ -147,9 +147,8 @@ def _as_json(elements: str, body: str) -> str:
     They are found by reading the list again with every string blanked out. That is skipped for the usual
     page, on which every element starts with a brace and no string does.
     """
-    string_with_brace = literal(r'"(\{|\\u007[bB])')
     may_hold_strings = f"""exists({elements}, element -> NOT startswith(element, '{{'))
-        OR {body} RLIKE {string_with_brace}"""
+        OR {may_hold_string(body, "'{'")}"""
     any_string = literal(f'"{STRING_CONTENT}"')
     blanked = f"""regexp_replace(from_json({body}, 'data STRING').data, {any_string}, '""')"""
     quoted = f"""zip_with(

@@ -12,15 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.dates import is_partial_date, parse_date, parse_local_timestamp
-from shiftledger.functions.fields import (
-    IS_OBJECT,
-    as_text,
-    copied,
-    is_truthy,
-    parse_fields,
-    unwrap_named,
-)
-from shiftledger.functions.json_text import canonical_object
+from shiftledger.functions.fields import IS_OBJECT, as_text, copied, is_truthy, parse_fields, sent_text, unwrap_named
+from shiftledger.functions.json_text import escape_unprintable, object_text
 from shiftledger.functions.sql import derive, derive_once, first_that_holds
 from shiftledger.functions.text import strip
 from shiftledger.rules import FIRST_DAY_HOUR, LAST_DAY_HOUR, TECHNICIAN_SLOTS, FeedRules
@@ -82,14 +75,14 @@ def add_external_id(records: DataFrame) -> DataFrame:
 
 def normalize_dates(parsed: DataFrame) -> DataFrame:
     """Add `procedure_date`, and `date_ok`, which is false if a date was sent but cannot be read."""
-    was_sent, text = is_truthy("date"), strip(copied("date"))
+    was_sent, text = is_truthy("date"), strip(sent_text("date"))
     dated = derive_once(parsed, procedure_date=f"if({was_sent}, {parse_date(text)}, NULL)")
     return derive(dated, date_ok=f"procedure_date IS NOT NULL OR NOT {was_sent}")
 
 
 def normalize_timestamps(parsed: DataFrame) -> DataFrame:
     """Add `prescription_date` and `prescription_ok`. A partial date such as 03/2024 is null, but valid."""
-    was_sent, text = is_truthy("prescription_date"), strip(copied("prescription_date"))
+    was_sent, text = is_truthy("prescription_date"), strip(sent_text("prescription_date"))
     dated = derive_once(parsed, prescription_date=f"if({was_sent}, {parse_local_timestamp(text)}, NULL)")
     is_valid = f"prescription_date IS NOT NULL OR NOT {was_sent} OR {is_partial_date(text)}"
     return derive(dated, prescription_ok=is_valid)
@@ -101,7 +94,7 @@ def add_procedure_shift(parsed: DataFrame) -> DataFrame:
     A shift sent by the feed is kept. Otherwise the hour of the real or else the estimated start decides,
     and a time without a whole-number hour gives null.
     """
-    start = f"if({is_truthy('start')}, {copied('start')}, {copied('estimated_start')})"
+    start = f"if({is_truthy('start')}, {sent_text('start')}, {sent_text('estimated_start')})"
     sourced = derive(
         parsed,
         shift_source=first_that_holds({key: is_truthy(key) for key in SHIFT_KEYS}),
@@ -117,8 +110,9 @@ def add_procedure_shift(parsed: DataFrame) -> DataFrame:
 
 def add_fingerprint(parsed: DataFrame, watched_fields: Sequence[str] = FeedRules.watched_fields) -> DataFrame:
     """Add `sync_hash`, the MD5 of the watched fields as canonical JSON; null if the record is no object."""
-    document = canonical_object({key: as_text(key) for key in watched_fields})
-    return derive_once(parsed, sync_hash=f"if({IS_OBJECT}, md5({document}), NULL)")
+    watched = object_text({key: as_text(key) for key in watched_fields})
+    spelt = derive_once(parsed, sync_hash=f"if({IS_OBJECT}, {watched}, NULL)")
+    return derive(spelt, sync_hash=f"md5({escape_unprintable('sync_hash')})")
 
 
 def screen_procedures(
@@ -137,7 +131,7 @@ def screen_procedures(
     }
     if rules.reject_missing_ids:
         keys.append("id")
-        checks["no_id"] = f"coalesce({copied('id')}, '') = ''"
+        checks["no_id"] = f"coalesce({sent_text('id')}, '') = ''"
     if "work_shift" in columns:
         keys += SHIFT_KEYS
     if "sync_hash" in columns:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
 from shiftledger.operators.merge import classify_changes, keep_last_per_key
-from shiftledger.operators.ordered import SLICE, look_back, slice_by_range
+from shiftledger.operators.ordered import SLICE, look_back, slice_by_range, total
 from shiftledger.operators.paging import concat_pages, cut_off_pages, read_envelopes
 from shiftledger.operators.records import add_external_id, map_procedures
 from shiftledger.rules import FeedRules
 from shiftledger.schemas import PROCEDURE_KEY
-from shiftledger.scratch import checkpoint
+from shiftledger.scratch import checkpoint, materialize
 
 RUN_KEY = ["company_id", "import_id"]
 STAGING_ORDER = ["staged_at", "staging_id"]
@@ -33,7 +33,7 @@ def stage_raw(runs: DataFrame, pages: DataFrame, last_staging_id: int = 0) -> Da
     described = runs.selectExpr("pull_id", *RUN_KEY, "started_at", f"{last_staging_id}L AS last_id")
     reached = checkpoint(cut_off_pages(read_envelopes(pages), runs).join(described, "pull_id"))
     batch, order = ["last_id"], ["started_at", "pull_id", "page_no"]
-    numbered = look_back(slice_by_range(reached, batch, order), batch, order, total={"staged_before": "n_records"})
+    numbered = look_back(slice_by_range(reached, batch, order), batch, order, staged_before=total("n_records"))
     return concat_pages(pages, numbered).selectExpr(
         "last_id + staged_before + pos + 1 AS staging_id",
         *RUN_KEY,
@@ -44,6 +44,11 @@ def stage_raw(runs: DataFrame, pages: DataFrame, last_staging_id: int = 0) -> Da
     )
 
 
+def join_staged(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """Join `rows` back to their staged records by `staging_id`, shuffling the raw text only if they are many."""
+    return staged.join(materialize(rows), "staging_id")
+
+
 def last_in_each_run(mapped: DataFrame) -> DataFrame:
     """Reduce valid, mapped records to sightings. `n_copies` counts the records behind each."""
     return keep_last_per_key(mapped, [*RUN_KEY, "external_id"], ["staging_id"], n_copies="count(*)")
@@ -60,7 +65,7 @@ def latest_runs(staged: DataFrame) -> DataFrame:
     runs = staged.groupBy(*RUN_KEY).agg(
         *named(began_at="min(staged_at)", _end=f"max(struct({', '.join(STAGING_ORDER)}))")
     )
-    return keep_last_per_key(runs, ["company_id"], ["_end"]).drop("_end")
+    return materialize(keep_last_per_key(runs, ["company_id"], ["_end"]).drop("_end"))
 
 
 def replay_sightings(sightings: DataFrame, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +108,7 @@ def drop_repeated_records(staged: DataFrame) -> DataFrame:
         inner_id=f"if({previous} IS NULL OR {following} IS NULL, NULL, staging_id)",
     )
     kept = _join_stretches(marked, "inner_id", "opens_slice")
-    return staged.join(kept.select("staging_id", "external_id", "n_copies", "last_staged_at"), "staging_id")
+    return join_staged(kept.select("staging_id", "external_id", "n_copies", "last_staged_at"), staged)
 
 
 def _over_procedure(part: str) -> str:

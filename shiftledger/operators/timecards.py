@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.sql import derive, derive_once, literal, named
+from shiftledger.functions.sql import derive, literal, named
 from shiftledger.operators.blocks import (
     HEADER_FIELDS,
     ROWS_PER_SLICE,
@@ -15,6 +15,7 @@ from shiftledger.operators.blocks import (
     filter_blocks,
     header_problem,
     segment_blocks,
+    unpack_days,
 )
 from shiftledger.operators.legacy_blocks import segment_blocks_by_cursor
 from shiftledger.operators.merge import attach_dimension_id
@@ -34,15 +35,15 @@ def parse_timecards(
     `values` may be any of the columns that `add_day_values` derives.
     """
     carried = list(dict.fromkeys(["work_date", "entrada", *values]))
-    days = filter_blocks(_days_under_headers(grid, carried, rules, rows_per_slice), rules)
-    dated = days.where("work_date IS NOT NULL").selectExpr("*", "header.*")
+    days = unpack_days(filter_blocks(_pieces_under_headers(grid, carried, rules, rows_per_slice), rules))
+    dated = days.where("header IS NOT NULL AND work_date IS NOT NULL").selectExpr("*", "header.*")
     return add_presence_shift(dated, rules).selectExpr("report_id", "row_no", *HEADER_FIELDS, *values, "shift")
 
 
 def rejected_days(grid: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
     """The day rows that `parse_timecards` leaves out, each with its `reject_reason`."""
     reason = f"coalesce({header_problem('header', rules)}, if(work_date IS NULL, 'bad_date', NULL))"
-    days = derive(_days_under_headers(grid, ["date_text", "work_date"], rules), reject_reason=reason)
+    days = derive(unpack_days(_pieces_under_headers(grid, ["date_text", "work_date"], rules)), reject_reason=reason)
     return days.where("reject_reason IS NOT NULL").selectExpr(
         "report_id", "row_no", "header.nome", "header.departamento", "date_text", "reject_reason"
     )
@@ -53,9 +54,9 @@ def list_blocks(
 ) -> DataFrame:
     """One row per block, accepted or not, with its place, its length and its header."""
     return (
-        _days_under_headers(grid, [], rules, rows_per_slice)
+        _pieces_under_headers(grid, [], rules, rows_per_slice)
         .groupBy("report_id", "block_no", "first_row", "header")
-        .agg(*named(n_days="count(*)"))
+        .agg(*named(n_days="sum(size(days))"))
         .selectExpr("report_id", "block_no", "first_row", "n_days", "header.*")
     )
 
@@ -64,8 +65,9 @@ def list_labels(grid: DataFrame, labels: HeaderLabels = HeaderLabels()) -> DataF
     """One row per distinct sheet row and header field whose label it holds, wherever the row stands."""
     pairs = ", ".join(f"{literal(field)}, labels.{field}" for field in HEADER_FIELDS)
     return (
-        derive_once(extract_labels(grid, labels), found=f"map({pairs})")
-        .selectExpr("report_id", "row_no", "explode(found) AS (field_name, label)")
+        extract_labels(grid, labels)
+        .where("labels IS NOT NULL")
+        .selectExpr("report_id", "row_no", f"stack({len(HEADER_FIELDS)}, {pairs}) AS (field_name, label)")
         .where("label IS NOT NULL")
         .selectExpr("report_id", "row_no", "field_name", "label.col_no", "label.value AS field_value")
         .distinct()
@@ -84,7 +86,7 @@ def map_presence(days: DataFrame, technicians: DataFrame) -> DataFrame:
     return derive(identified, fonte=literal(TIME_CLOCK), registered_by="CAST(NULL AS STRING)")
 
 
-def _days_under_headers(
+def _pieces_under_headers(
     grid: DataFrame, columns: Sequence[str], rules: TimecardRules, rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     segment = segment_blocks_by_cursor if rules.legacy_headers else segment_blocks

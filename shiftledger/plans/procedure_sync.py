@@ -76,6 +76,8 @@ def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
 def _changed_rows(classified: DataFrame, staged: DataFrame, rules: FeedRules) -> DataFrame:
     """The full row for each sighting that inserts or replaces one. Only these need all columns mapped."""
     changed = classified.where("change_type != 'unchanged'").drop("external_id", "sync_hash")
-    mapped = map_procedures(changed.join(staged.select("staging_id", "raw_data"), "staging_id"), rules=rules)
+    # Raw text compresses so well that Spark would take far too much of it for small enough to broadcast.
+    texts = staged.select("staging_id", "raw_data").hint("merge")
+    mapped = map_procedures(changed.join(texts, "staging_id"), rules=rules)
     old_status = f"if(row_number() {OVER_SIGHTINGS} = 1, stored_status, lag(status) {OVER_SIGHTINGS})"
     return derive(mapped, changed_at="staged_at", old_status=old_status)

@@ -8,7 +8,7 @@ from shiftledger.functions.fields import parse_fields
 from shiftledger.functions.sql import derive, first_that_holds, literal, named
 from shiftledger.operators.merge import keep_last_per_key, upsert
 from shiftledger.operators.records import add_fingerprint, map_procedures, screen_procedures, split_rejects
-from shiftledger.operators.staging import last_in_each_run, replay_sightings
+from shiftledger.operators.staging import join_staged, last_in_each_run, replay_sightings
 from shiftledger.operators.timecards import attach_report, parse_timecards
 from shiftledger.plans.presence_sync import merge_days, reported_days
 from shiftledger.plans.warehouse import Warehouse
@@ -29,7 +29,7 @@ def replay_staging(staged: DataFrame, warehouse: Warehouse, label: str, rules: F
     warehouse.quarantine.append(rejects, label)
 
     outcome = replay_sightings(last_in_each_run(valid), warehouse.procedures.read(before=label))
-    winners = staged.join(outcome.selectExpr("written.staging_id"), "staging_id", "left_semi")
+    winners = join_staged(outcome.selectExpr("written.staging_id"), staged)
     restored = derive(map_procedures(winners, rules=rules), written_by="bigint(NULL)")
     warehouse.procedures.upsert(checkpoint(restored), label)
 

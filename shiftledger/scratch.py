@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.sources.tables import write_table
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,6 +42,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, whose size Spark knows when it plans a join.
+
+    If the rows turn out to be few they are then broadcast, and the other side is never shuffled.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "materialized"))
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shiftledger-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

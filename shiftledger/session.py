@@ -15,6 +15,13 @@ RECOMMENDED_SETTINGS = {
     # Tenants differ in size by orders of magnitude, so a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON or sheet XML is about a second of work, so small inputs are worth splitting.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One sync needs more generated classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM's case mappings serve here, and loading ICU's stalls every new executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Delete checkpoint files as soon as no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.

@@ -65,7 +65,6 @@ def stream_feed_uptime(
     A late run can join two periods, so each batch is merged with the stored ones. Spark's session windows
     would do the same, but they sort all of a tenant's new runs in one task.
     """
-    max_gap = f"INTERVAL {max_gap_min} MINUTES"
 
     def update_periods(runs: DataFrame, label: str) -> None:
         # Runs in the same stretch of `max_gap_min` are always in one period, which bounds a tenant's rows.
@@ -74,8 +73,11 @@ def stream_feed_uptime(
             *named(period_start="min(finished_at)", period_end="max(finished_at)", n_runs="count(*)")
         )
         periods = uptime.read(before=label).unionByName(pieces.drop("stretch"))
-        merged = merge_intervals(periods, ["company_id"], "period_start", "period_end", max_gap, n_runs="sum(n_runs)")
-        uptime.replace(merged, label)
+        # Subtracting timestamps would follow the session's wall clock, which jumps with daylight saving time.
+        bounds = ("period_start", "period_end")
+        in_micros = derive(periods, **{name: f"unix_micros({name})" for name in bounds})
+        merged = merge_intervals(in_micros, ["company_id"], *bounds, max_gap_min * 60_000_000, n_runs="sum(n_runs)")
+        uptime.replace(derive(merged, **{name: f"timestamp_micros({name})" for name in bounds}), label)
 
     successes = log.where(f"source_name = {literal(PROCEDURE_FEED)} AND status = 'success'")
     return for_each_labelled_batch(successes.select("company_id", "finished_at"), checkpoint_folder, update_periods)
