@@ -9,33 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.functions.sql import literal
 from shiftledger.operators import paging, records
 from shiftledger.plans.warehouse import QUARANTINE
-from shiftledger.queries.inputs import read_staging
+from shiftledger.queries.inputs import read_input, read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK, FeedRules
 from shiftledger.schemas import PROCEDURE_KEY, PROCEDURES
 from shiftledger.scratch import new_folder
 from shiftledger.sources.feed_pages import land_pages, scan_pages
-from shiftledger.sources.tables import read_table, write_table
+from shiftledger.sources.tables import write_table
 
 
 def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of every page, however broken, after landing the pages as files and scanning those."""
     folder = new_folder(spark, "feed_pages")
-    land_pages(read_table(spark, data_dir, "feed_pages"), folder)
+    land_pages(read_input(spark, data_dir, "feed_pages"), folder)
     return paging.read_envelopes(scan_pages(spark, folder))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's records in arrival order, up to where the paging rules end it."""
-    pages = read_table(spark, data_dir, "feed_pages")
-    reached = paging.cut_off_pages(paging.read_envelopes(pages), read_table(spark, data_dir, "feed_pulls"))
+    pages = read_input(spark, data_dir, "feed_pages")
+    reached = paging.cut_off_pages(paging.read_envelopes(pages), read_input(spark, data_dir, "feed_pulls"))
     identified = records.add_external_id(paging.concat_pages(pages, reached))
     return identified.select("pull_id", "page_no", "pos", "arrival_no", "external_id", "raw_data")
 
 
 def pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pull, the records collected against the total declared, and why paging stopped."""
-    envelopes = paging.read_envelopes(read_table(spark, data_dir, "feed_pages"))
-    return paging.pull_progress(envelopes, read_table(spark, data_dir, "feed_pulls"))
+    envelopes = paging.read_envelopes(read_input(spark, data_dir, "feed_pages"))
+    return paging.pull_progress(envelopes, read_input(spark, data_dir, "feed_pulls"))
 
 
 def coerce_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def map_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sync_window(spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 28)) -> DataFrame:
     """The stored procedures and presence rows that a run on `as_of` reads again."""
-    procedures = paging.filter_sync_window(read_table(spark, data_dir, "hospital_procedures"), "procedure_date", as_of)
-    presence = paging.filter_sync_window(read_table(spark, data_dir, "daily_presence"), "work_date", as_of, 0)
+    procedures = paging.filter_sync_window(read_input(spark, data_dir, "hospital_procedures"), "procedure_date", as_of)
+    presence = paging.filter_sync_window(read_input(spark, data_dir, "daily_presence"), "work_date", as_of, 0)
     return procedures.selectExpr(
         f"{literal(PROCEDURE_FEED)} AS source_name",
         "company_id",
@@ -101,5 +101,5 @@ def filter_sync_window(spark: SparkSession, data_dir: str, as_of: date = date(20
 
 def page_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's procedures in stable pages of 500, newest first."""
-    procedures = read_table(spark, data_dir, "hospital_procedures").select(*PROCEDURE_KEY, "procedure_date")
+    procedures = read_input(spark, data_dir, "hospital_procedures").select(*PROCEDURE_KEY, "procedure_date")
     return paging.page_by_date(procedures, "procedure_date", "external_id")

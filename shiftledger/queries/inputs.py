@@ -5,23 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.plans.warehouse import Warehouse, open_warehouse
+from shiftledger.schemas import INPUT_TABLES
 from shiftledger.scratch import new_folder
+from shiftledger.sources.files import exists
 from shiftledger.sources.tables import read_table, use_all_cores
 
+_KEPT_AS = {
+    "staged_records": "staging",
+    "hospital_procedures": "procedures",
+    "technicians": "technicians",
+    "daily_presence": "presence",
+    "import_logs": "run_log",
+}
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table: as the syncs keep it if `data_dir` is a warehouse, and else from `<name>.parquet`."""
+    if name in _KEPT_AS and exists(spark, f"{data_dir}/{name}"):
+        return getattr(open_warehouse(spark, data_dir), _KEPT_AS[name]).read().select(*INPUT_TABLES[name])
+    return read_table(spark, data_dir, name)
+
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records, ready to be parsed on every core."""
-    return use_all_cores(read_table(spark, data_dir, "staged_records"), "staging_id")
+    return use_all_cores(read_input(spark, data_dir, "staged_records"), "staging_id")
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows of the decoded reports."""
-    return read_table(spark, data_dir, "timecard_rows")
+    return read_input(spark, data_dir, "timecard_rows")
 
 
 def procedure_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that starts from the saved procedures."""
-    saved = read_table(spark, data_dir, "hospital_procedures")
+    saved = read_input(spark, data_dir, "hospital_procedures")
     return open_warehouse(spark, new_folder(spark, "warehouse"), procedures=saved)
 
 
@@ -30,6 +47,6 @@ def presence_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return open_warehouse(
         spark,
         new_folder(spark, "warehouse"),
-        technicians=read_table(spark, data_dir, "technicians"),
-        presence=read_table(spark, data_dir, "daily_presence"),
+        technicians=read_input(spark, data_dir, "technicians"),
+        presence=read_input(spark, data_dir, "daily_presence"),
     )

@@ -8,14 +8,19 @@ from shiftledger.schemas import INPUT_TABLES, ddl
 from shiftledger.sources.files import exists
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder. It may be one Parquet file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the `INPUT_TABLES`, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_path(folder, name))
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(folder, name))
 
 
 def read_table_if_present(spark: SparkSession, folder: str | None, name: str) -> DataFrame | None:
     """Like `read_table`, but None if there is no such folder or table."""
-    return read_table(spark, folder, name) if folder and exists(spark, _path(folder, name)) else None
+    return read_table(spark, folder, name) if folder and exists(spark, table_path(folder, name)) else None
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -31,7 +36,3 @@ def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def _path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
