@@ -20,10 +20,13 @@ _BY_DATE = "PARTITION BY technician_id ORDER BY work_date"
 
 def monthly_timesheet(presence: DataFrame, technicians: DataFrame) -> DataFrame:
     """Each technician's month: dates by status, night and incomplete shifts, worked minutes and overtime."""
-    # One bit per day of the month counts distinct dates without a shuffle for each status.
-    day_bit = "shiftleft(1L, dayofmonth(work_date))"
+
+    def dates_with(status: str) -> str:
+        """One bit per day of the month counts distinct dates without copying the rows for each status."""
+        return f"bigint(bit_count(bit_or(if(status = {literal(status)}, shiftleft(1L, day(work_date)), 0))))"
+
     totals = {
-        **{f"days_{status}": f"bigint(bit_count(bit_or(if(status = {literal(status)}, {day_bit}, 0))))" for status in STATUSES},
+        **{f"days_{status}": dates_with(status) for status in STATUSES},
         "night_shifts": "count_if(status = 'presente' AND shift = 'noite')",
         "incomplete_shifts": "count_if(status = 'presente' AND (entrada IS NULL OR saida IS NULL))",
         "worked_min": "coalesce(sum(horas_trabalhadas_min), 0)",
@@ -47,9 +50,8 @@ def absence_rollup(presence: DataFrame) -> DataFrame:
         "overtime_min": "coalesce(sum(extra_min), 0)",
     }
     # Subtotals copy each input row once per level, so the rows are reduced to one per technician first.
-    per_technician = (
-        derive(presence, month_start="trunc(work_date, 'MONTH')").groupBy(*levels, "technician_id").agg(*named(**counts))
-    )
+    monthly = derive(presence, month_start="trunc(work_date, 'MONTH')")
+    per_technician = monthly.groupBy(*levels, "technician_id").agg(*named(**counts))
     totals = subtotals(
         per_technician,
         levels[:1],
@@ -131,11 +133,8 @@ def short_rests(presence: DataFrame, min_rest_min: int = 660) -> DataFrame:
 
 def rolling_week(presence: DataFrame) -> DataFrame:
     """Worked minutes, overtime and days present in the seven days ending with each of a technician's dates."""
-    dates = (
-        presence.repartition("technician_id")
-        .groupBy("technician_id", "work_date")
-        .agg(*named(worked="sum(horas_trabalhadas_min)", extra="sum(extra_min)", present="max(int(status = 'presente'))"))
-    )
+    daily = named(worked="sum(horas_trabalhadas_min)", extra="sum(extra_min)", present="max(int(status = 'presente'))")
+    dates = presence.repartition("technician_id").groupBy("technician_id", "work_date").agg(*daily)
     week = f"OVER ({_BY_DATE} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
     return dates.selectExpr(
         "technician_id",

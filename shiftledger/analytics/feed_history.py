@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.dates import local_date, seconds_between
-from shiftledger.functions.sql import derive, literal, named
+from shiftledger.functions.sql import derive, literal, literals, named
 from shiftledger.operators.audit import change_counts
 from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing
 from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
@@ -20,6 +20,7 @@ from shiftledger.operators.staging import (
     OVER_SIGHTINGS,
     RUN_KEY,
     STAGING_ORDER,
+    find_edits,
     find_sightings,
     join_staged,
     last_in_each_run,
@@ -103,10 +104,10 @@ def missed_edits(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRu
     compared = sides.groupBy("last_id").agg(
         *named(table_value="min_by(texts, is_source)", source_value="max_by(texts, is_source)")
     )
-    names = f"array({', '.join(map(literal, CONTENT_COLUMNS))})"
+    names = f"array({literals(CONTENT_COLUMNS)})"
     return (
-        derive(compared.join(outcome, "last_id"), field_name=names)
-        .selectExpr(*PROCEDURE_KEY, "inline(arrays_zip(field_name, table_value, source_value))", "last_id AS staging_id")
+        derive(compared.join(outcome, "last_id"), field_name=names, staging_id="last_id")
+        .selectExpr(*PROCEDURE_KEY, "inline(arrays_zip(field_name, table_value, source_value))", "staging_id")
         .where("NOT table_value <=> source_value")
     )
 
@@ -139,12 +140,12 @@ def vanished_procedures(staged: DataFrame, stored: DataFrame, rules: FeedRules =
 
 def field_change_counts(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """Per tenant and field, how often it changed between sightings, and how often the fingerprint missed it."""
-    sightings = find_sightings(staged, [*CONTENT_COLUMNS, "sync_hash"], rules)
-    compared = derive(sightings, before=f"lag(struct(sync_hash, {', '.join(CONTENT_COLUMNS)})) {OVER_SIGHTINGS}")
+    edits = map_procedures(join_staged(find_edits(staged, rules), staged), rules=rules)
+    compared = derive(edits, before=f"lag(struct(sync_hash, {', '.join(CONTENT_COLUMNS)})) {OVER_SIGHTINGS}")
     changed = ", ".join(f"if({name} <=> before.{name}, NULL, {literal(name)})" for name in CONTENT_COLUMNS)
     return (
         compared.where("before IS NOT NULL")
-        .selectExpr(*PROCEDURE_KEY, "sync_hash = before.sync_hash AS is_silent", f"explode(array({changed})) AS field_name")
+        .selectExpr("*", "sync_hash = before.sync_hash AS is_silent", f"explode(array({changed})) AS field_name")
         .where("field_name IS NOT NULL")
         .groupBy("company_id", "field_name")
         .agg(*named(n_changes="count(*)", n_silent="count_if(is_silent)", n_procedures="count(DISTINCT external_id)"))

@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.json_text import STRING_CONTENT, parse_object
 from shiftledger.functions.sketches import distinct_sketch
-from shiftledger.functions.sql import derive_once, literal, literals, named
+from shiftledger.functions.sql import derive, derive_once, literal, literals, named
 from shiftledger.operators.records import KNOWN_KEYS
 
 
 def schema_drift(staged: DataFrame) -> DataFrame:
     """Per tenant, each top-level key and JSON type that occurs, and each known key that goes `missing`.
 
-    Records are first grouped by their shape, the text with its values blanked out. There are few shapes,
-    so only those are taken apart key by key.
+    Most records repeat from run to run, so each different text is counted first and taken apart only once.
     """
-    key_or_value = literal(rf'("{STRING_CONTENT}"\s*:)|("){STRING_CONTENT}(")|(\d)[\d.eE+-]*+')
-    shapes = (
-        staged.where(f"{parse_object('raw_data', 'STRUCT<id: STRING>')} IS NOT NULL")
-        .groupBy("company_id", *named(shape=f"regexp_replace(raw_data, {key_or_value}, '$1$2$3$4')"))
-        .agg(*named(n_records="count(*)", first_seen_at="min(staged_at)", last_seen_at="max(staged_at)"))
+    texts = staged.groupBy("company_id", "raw_data").agg(
+        *named(n_records="count(*)", first_seen_at="min(staged_at)", last_seen_at="max(staged_at)")
     )
+    # With every string value emptied, the type of a value shows in its text.
+    key_or_string = literal(rf'("{STRING_CONTENT}"\s*:)|("){STRING_CONTENT}"')
+    members = f"map_entries(from_json(regexp_replace(raw_data, {key_or_string}, '$1$2$2'), 'MAP<STRING, STRING>'))"
+    is_object = f"{parse_object('raw_data', 'STRUCT<id: STRING>')} IS NOT NULL"
     # Reversed, so that of a repeated key the last one is found.
-    parsed = derive_once(shapes, members="reverse(map_entries(from_json(shape, 'MAP<STRING, STRING>')))")
+    parsed = derive_once(texts, members=f"if({is_object}, reverse({members}), NULL)").where("members IS NOT NULL")
     known_keys = f"array({literals(KNOWN_KEYS)})"
     fields = derive_once(
-        parsed.selectExpr("*", f"explode(array_union({known_keys}, members.key)) AS field_name"),
-        member="get(members, int(array_position(members.key, field_name)) - 1)",
+        derive(parsed, sent="members.key").selectExpr("*", f"explode(array_union({known_keys}, sent)) AS field_name"),
+        member="get(members, int(array_position(sent, field_name)) - 1)",
     )
     json_type = """CASE
         WHEN member IS NULL THEN 'missing'

@@ -8,7 +8,8 @@ from shiftledger.analytics.staffing import NAME, assignments, key_technicians, u
 from shiftledger.functions.sql import named
 from shiftledger.operators.components import connected_components
 from shiftledger.operators.fuzzy import join_within_two_edits
-from shiftledger.schemas import PROCEDURE_KEY
+from shiftledger.operators.lookup import join_lookup
+from shiftledger.schemas import PROCEDURE_KEY, TECHNICIANS
 from shiftledger.scratch import checkpoint
 
 
@@ -42,10 +43,11 @@ def technician_identities(technicians: DataFrame, presence: DataFrame) -> DataFr
     )
     marks = names.unionByName(numbers).where("mark != ''")
     # Linking each holder of a mark to its first holder connects as much as linking all pairs would.
-    first_holders = marks.groupBy("company_id", "kind", "mark").agg(*named(a="min(technician_id)"))
-    links = marks.join(first_holders, ["company_id", "kind", "mark"]).selectExpr("company_id", "a", "technician_id AS b")
+    same_mark = ["company_id", "kind", "mark"]
+    first_holders = marks.groupBy(*same_mark).agg(*named(a="min(technician_id)"))
+    links = join_lookup(marks, first_holders, same_mark).selectExpr("company_id", "a", "technician_id AS b")
     return connected_components(technicians, links, "technician_id").selectExpr(
-        "technician_id", "company_id", "technician_name", "component_id AS identity_id", "component_size AS identity_size"
+        *TECHNICIANS, "component_id AS identity_id", "component_size AS identity_size"
     )
 
 

@@ -15,6 +15,7 @@ from shiftledger.functions.clock import wall_timestamp
 from shiftledger.functions.sql import derive, named
 from shiftledger.functions.text import name_key
 from shiftledger.operators.intervals import merge_intervals, overlaps_between_places
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.rules import TECHNICIAN_SLOTS
 from shiftledger.schemas import PROCEDURE_KEY
 from shiftledger.scratch import checkpoint
@@ -53,11 +54,9 @@ def assignments(procedures: DataFrame, technicians: DataFrame) -> DataFrame:
     by_spelling = technicians.groupBy("company_id", *named(slot_name="technician_name")).agg(
         *named(exact_id="min(technician_id)")
     )
-    return (
-        unpivot_slots(procedures)
-        .join(by_key, NAME, "left")
-        .join(by_spelling, ["company_id", "slot_name"], "left")
-        .selectExpr(*PROCEDURE_KEY, "name_key", "slot_no", "slot_name", "coalesce(exact_id, least_id) AS technician_id")
+    keyed = join_lookup(unpivot_slots(procedures), by_key, NAME)
+    return join_lookup(keyed, by_spelling, ["company_id", "slot_name"]).selectExpr(
+        *PROCEDURE_KEY, "name_key", "slot_no", "slot_name", "coalesce(exact_id, least_id) AS technician_id"
     )
 
 
@@ -95,13 +94,9 @@ def assignments_without_presence(procedures: DataFrame, technicians: DataFrame,
     )
     known = keyed.selectExpr(*NAME, "true AS is_known").distinct()
     reason = "if(is_known, coalesce(least_status, 'no_record'), 'unknown_technician') AS reason"
-    return (
-        unpivot_slots(add_timings(procedures.where("procedure_date IS NOT NULL")), ["shift_date"])
-        .join(clocked, [*NAME, "shift_date"], "left")
-        .where("was_present IS NOT TRUE")
-        .join(known, NAME, "left")
-        .selectExpr(*PROCEDURE_KEY, "name_key", "slot_name", "shift_date", reason)
-    )
+    assigned = unpivot_slots(add_timings(procedures.where("procedure_date IS NOT NULL")), ["shift_date"])
+    absent = join_lookup(assigned, clocked, [*NAME, "shift_date"]).where("was_present IS NOT TRUE")
+    return join_lookup(absent, known, NAME).selectExpr(*PROCEDURE_KEY, "name_key", "slot_name", "shift_date", reason)
 
 
 def shift_staffing(procedures: DataFrame, presence: DataFrame) -> DataFrame:

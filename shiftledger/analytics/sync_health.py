@@ -26,7 +26,7 @@ GRACE_SECONDS = 300
 _SERIES = ["company_id", "source_name"]
 _RUN_ORDER = ["started_at", "log_id"]
 _BASELINE_RUNS = 5
-_RUNS_PER_SLICE = 65_536
+_RUNS_PER_SLICE = 4096
 
 
 def daily_health(log: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def volume_anomalies(log: DataFrame, runs_per_slice: int = _RUNS_PER_SLICE) -> D
     runs = log.where("status = 'success'").selectExpr(
         *_SERIES, f"trunc({local_date('started_at')}, 'MONTH') AS month", *_RUN_ORDER, "records_fetched"
     )
-    numbered = add_position(runs, series, _RUN_ORDER, "place")
+    numbered = add_position(runs, series, _RUN_ORDER)
     earlier = f"""collect_list(records_fetched) OVER (
         PARTITION BY {", ".join(series)}, {SLICE} ORDER BY place
         ROWS BETWEEN {_BASELINE_RUNS} PRECEDING AND 1 PRECEDING)"""

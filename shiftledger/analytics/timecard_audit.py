@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.clock import clock_span
 from shiftledger.functions.sql import derive, literal, named
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.operators.punches import PUNCH_CELLS, add_worked_minutes
 from shiftledger.operators.timecards import attach_report, parse_timecards
@@ -65,9 +66,10 @@ def namesakes(grid: DataFrame, reports: DataFrame, rules: TimecardRules = Timeca
     """
     named_in_report, name = ["report_id", "nome"], ["company_id", "nome"]
     several_numbers = named(is_shared="min(matricula) != max(matricula)")
-    days = parse_timecards(grid, rules, ["work_date"]).where("matricula != ''")
+    numbered = parse_timecards(grid, rules, ["work_date"]).where("matricula != ''")
+    days = checkpoint(numbered.select(*named_in_report, "matricula", "work_date", "shift"))
     clashes = days.groupBy(*named_in_report).agg(*several_numbers).where("is_shared")
-    clashing = checkpoint(attach_report(days.join(clashes, named_in_report, "left_semi"), reports))
+    clashing = checkpoint(attach_report(join_lookup(days, clashes, named_in_report, "left_semi"), reports))
 
     numbers = clashing.groupBy(*name).agg(
         *named(n_reports="count(DISTINCT report_id)", matriculas="sort_array(collect_set(matricula))")

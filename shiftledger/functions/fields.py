@@ -56,7 +56,8 @@ def unwrap_named(key: str) -> str:
     """Like `copied`, except that an object stands for its `name`."""
     text = sent_text(key)
     is_object = f"""startswith({text}, '{{') AND NOT {_is_string(key, start="'{'")}"""
-    name = f"coalesce(from_json({text}, 'name STRING').name, if(array_contains(json_object_keys({text}), 'name'), NULL, ''))"
+    has_name = f"array_contains(json_object_keys({text}), 'name')"
+    name = f"coalesce(from_json({text}, 'name STRING').name, if({has_name}, NULL, ''))"
     return f"if({is_object}, {name}, {copied(key)})"
 
 

@@ -43,7 +43,7 @@ def forecast_demand(procedures: DataFrame, cutoff: date) -> DataFrame:
         )
         .where("opened < 0")
     )
-    shares = ", ".join(f"coalesce(sum(if(pmod(day, 7) = {weekday}, n_rows, 0)) / sum(n_rows), 0)" for weekday in range(7))
+    shares = ", ".join(f"coalesce(sum(if(pmod(day, 7) = {n}, n_rows, 0)) / sum(n_rows), 0)" for n in range(7))
     pattern = series.selectExpr("explode(counts) AS (day, n_rows)").where("day < 0").selectExpr(f"array({shares})")
     days = _describe_days(series.withColumn("pattern", pattern.scalar()))
 
@@ -51,7 +51,10 @@ def forecast_demand(procedures: DataFrame, cutoff: date) -> DataFrame:
     fallback = LinearModel(0.0, {"same_weekday": 0.5, "by_pattern": 0.5})
     model = fit(days.where("week < 0"), features, "n_actual", "gaussian", fallback)
     return days.where("week = 0").selectExpr(
-        *_SERIES, f"DATE '{cutoff}' + weekday AS forecast_date", "n_actual", f"greatest({model.score()}, 0) AS n_forecast"
+        *_SERIES,
+        f"DATE '{cutoff}' + weekday AS forecast_date",
+        "n_actual",
+        f"greatest({model.score()}, 0) AS n_forecast",
     )
 
 

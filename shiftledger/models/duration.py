@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shiftledger.analytics.caseload import add_timings
 from shiftledger.functions.sql import derive, named
 from shiftledger.schemas import PROCEDURE_KEY
-from shiftledger.scratch import checkpoint
+from shiftledger.scratch import materialize
 
 # Ever narrower groups of comparable procedures, each with the number of its own procedures at which its
 # median counts as much as the estimate from the groups before it.
@@ -29,24 +29,22 @@ def predict_duration(procedures: DataFrame, cutoff: date) -> DataFrame:
     The estimate is a blend of medians, which minimise the absolute error and shrug off mistyped times. A
     duration has only 1,440 possible values, so an exact median is a small histogram for a group of any size.
     """
-    traits = list(dict.fromkeys(column for columns, _ in PEER_GROUPS for column in columns))
     timed = derive(add_timings(procedures), actual_min="if(status = 'Realizado', duration_min, NULL)")
-    past = timed.where(f"procedure_date < DATE '{cutoff}' AND actual_min IS NOT NULL")
-    histogram = checkpoint(past.groupBy(*traits, "actual_min").agg(*named(n_rows="count(*)")))
-    median = "percentile(actual_min, 0.5, n_rows)"
-
-    predicted = (
-        timed.where(f"procedure_date >= DATE '{cutoff}'")
-        .select(*dict.fromkeys([*PROCEDURE_KEY, *traits]), "actual_min")
-        .withColumn("predicted_min", histogram.selectExpr(f"coalesce({median}, {_DEFAULT_MIN})").scalar())
+    # A group is named by a list of its values, in which null is a value like any other.
+    groups = [f"array('all', {', '.join(columns)})" for columns, _ in PEER_GROUPS]
+    medians = materialize(
+        timed.where(f"procedure_date < DATE '{cutoff}' AND actual_min IS NOT NULL")
+        .selectExpr("actual_min", f"explode(array(array('all'), {', '.join(groups)})) AS peers")
+        .groupBy("peers", "actual_min")
+        .count()
+        .groupBy("peers")
+        .agg(*named(peer_median="percentile(actual_min, 0.5, count)", n_peers="sum(count)"))
     )
-    for columns, prior_rows in PEER_GROUPS:
-        # Joining on a struct makes null a value like any other.
-        peers = named(peers=f"struct({', '.join(columns)})")
-        medians = histogram.groupBy(*peers).agg(*named(peer_median=median, n_peers="sum(n_rows)"))
+    overall = medians.where("size(peers) = 1").selectExpr(f"coalesce(max(peer_median), {_DEFAULT_MIN})")
+
+    predicted = timed.where(f"procedure_date >= DATE '{cutoff}'").withColumn("predicted_min", overall.scalar())
+    for group, (_, prior_rows) in zip(groups, PEER_GROUPS):
+        compared = derive(predicted, peers=group).join(medians, "peers", "left")
         blend = f"(n_peers * peer_median + {prior_rows}D * predicted_min) / (n_peers + {prior_rows}D)"
-        predicted = derive(
-            predicted.select("*", *peers).join(medians, "peers", "left"),
-            predicted_min=f"coalesce({blend}, predicted_min)",
-        ).drop(*medians.columns)
+        predicted = derive(compared, predicted_min=f"coalesce({blend}, predicted_min)").drop(*medians.columns)
     return predicted.select(*PROCEDURE_KEY, "actual_min", "predicted_min")

@@ -58,7 +58,7 @@ def unusual_days(presence: DataFrame, min_days: int = 5, threshold: float = 4.0)
             "round(largest.score, 3) AS score",
         )
     )
-    ranked = add_position(derive(unusual, calm="-score"), ["company_id"], ["calm", *PRESENCE_KEY], "place")
+    ranked = add_position(derive(unusual, calm="-score"), ["company_id"], ["calm", *PRESENCE_KEY])
     return ranked.selectExpr(*unusual.columns, "place + 1 AS review_rank")
 
 

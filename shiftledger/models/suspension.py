@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.clock import parse_typed_clock
-from shiftledger.functions.sql import derive, named
+from shiftledger.functions.sql import named
 from shiftledger.models.linear import LinearModel, fit, log_odds, smoothed_rate
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.schemas import PROCEDURE_KEY
-from shiftledger.scratch import checkpoint
+from shiftledger.scratch import checkpoint, materialize
 
 # What is known at booking and means the same for every tenant. Together these are a booking's *profile*.
 FACTORS = {
@@ -41,13 +42,8 @@ def predict_suspension(procedures: DataFrame, cutoff: date) -> DataFrame:
         f"{_WAS_SUSPENDED} AS was_suspended",
         f"array({', '.join(FACTORS.values())}) AS profile",
     ).where("NOT is_past OR (is_past AND was_suspended IS NOT NULL)")
-    profiles = checkpoint(
-        _add_evidence(
-            bookings.groupBy("profile").agg(
-                *named(booked="count_if(is_past)", suspended="count_if(is_past AND was_suspended)")
-            )
-        )
-    )
+    record = named(booked="count_if(is_past)", suspended="count_if(is_past AND was_suspended)")
+    profiles = materialize(_add_evidence(checkpoint(bookings.groupBy("profile").agg(*record))))
     outcomes = profiles.selectExpr("*", "stack(2, true, suspended, false, booked - suspended) AS (outcome, n_rows)")
     model = fit(outcomes, list(FACTORS), "outcome", "binomial", LinearModel(0.0, {"base_odds": 1.0}), weight="n_rows")
     scored = bookings.join(profiles.selectExpr("profile", f"{model.probability()} AS usual_risk"), "profile")
@@ -60,17 +56,15 @@ def predict_suspension(procedures: DataFrame, cutoff: date) -> DataFrame:
         .agg(*named(ratio=f"(count_if(was_suspended) + {_PRIOR_SUSPENSIONS}) / ({expected} + {_PRIOR_SUSPENSIONS})"))
     )
     scaled = "usual_risk * coalesce(ratio, 1)"
-    return (
-        scored.where("NOT is_past")
-        .join(ratios, hospital, "left")
-        .selectExpr(*PROCEDURE_KEY, "was_suspended", f"{scaled} / ({scaled} + 1 - usual_risk) AS risk")
+    return join_lookup(scored.where("NOT is_past"), ratios, hospital).selectExpr(
+        *PROCEDURE_KEY, "was_suspended", f"{scaled} / ({scaled} + 1 - usual_risk) AS risk"
     )
 
 
 def _add_evidence(profiles: DataFrame) -> DataFrame:
     """Add `base_odds`, the overall log odds, and for each factor how far its value departs from them."""
-    values = profiles.selectExpr("*", "posexplode(profile) AS (factor, value)")
-    values = derive(values, value="struct(value)")
+    # Inside a struct, null joins like any other value.
+    values = profiles.selectExpr("*", "posexplode(transform(profile, value -> struct(value))) AS (factor, value)")
     by_value = values.groupBy("factor", "value").agg(*named(hits="sum(suspended)", trials="sum(booked)"))
     base_rate = profiles.selectExpr(smoothed_rate("sum(suspended)", "sum(booked)", "0.5D", 1)).scalar()
     departure = f"{log_odds(smoothed_rate('hits', 'trials', 'base_rate', _PRIOR_BOOKINGS))} - {log_odds('base_rate')}"

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import checkpoint
 
 MAX_LINKS_PER_TASK = 1_000_000
@@ -35,7 +36,7 @@ def connected_components(
     components = labelled.groupBy("_component").agg(
         *named(component_id=f"min({id_column})", component_size="count(*)")
     )
-    return labelled.join(components, "_component").drop("_component")
+    return join_lookup(labelled, components, ["_component"]).drop("_component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

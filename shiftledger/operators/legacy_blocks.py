@@ -57,9 +57,11 @@ def segment_blocks_by_cursor(
     opens_in_piece = f"""in_report = report_id AND {in_own_slice("opens_at", rows_per_slice)}
         AND opens_at BETWEEN row_no AND row_no + size(days) - 1"""
     pieces = segment_blocks(rows.where("is_day"), columns, rules, rows_per_slice)
-    return pieces.join(accepted, F.expr(opens_in_piece), "left").selectExpr(
-        "report_id", SLICE, "coalesce(opens_at, row_no) AS row_no", "days", "coalesce(accepted_header, header) AS header"
-    )
+    return derive(
+        pieces.join(accepted, F.expr(opens_in_piece), "left"),
+        row_no="coalesce(opens_at, row_no)",
+        header="coalesce(accepted_header, header)",
+    ).select(*pieces.columns)
 
 
 def _plan_steps(rows: DataFrame, rules: TimecardRules, rows_per_slice: int) -> DataFrame:

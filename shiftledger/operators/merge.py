@@ -78,9 +78,10 @@ def merge_changed(target: DataFrame, incoming: DataFrame, keys: Sequence[str], h
 
 
 def drop_outdated(incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The incoming rows for which `target` holds nothing later by `order`. Nulls there count as earliest."""
+    """The incoming rows for which `target` holds nothing later by `order`. An undated row is never later."""
     version = f"struct({', '.join(order)})"
-    stored = target.selectExpr(*(f"{key} AS _stored_{key}" for key in keys), f"{version} AS _stored_version")
+    dated = target.where(f"{order[0]} IS NOT NULL")
+    stored = dated.selectExpr(*(f"{key} AS _stored_{key}" for key in keys), f"{version} AS _stored_version")
     same_key = " AND ".join(f"{key} = _stored_{key}" for key in keys)
     return incoming.join(stored, F.expr(f"{same_key} AND _stored_version > {version}"), "left_anti")
 

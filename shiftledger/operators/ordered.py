@@ -102,6 +102,13 @@ def look_back(
     return derive(local.join(carried, [*keys, SLICE]), **combined).drop(*(f"_carried_{name}" for name in folds))
 
 
-def add_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place in its group, from 0: a `row_number` that a hot group cannot stall."""
-    return look_back(slice_by_range(rows, keys, order), keys, order, **{name: total("1")}).drop(SLICE)
+def add_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `place` in its group, from 0, and the `group_size`."""
+    sliced, group = slice_by_range(rows, keys, order), f"PARTITION BY {', '.join(keys)}"
+    slices = derive(
+        sliced.groupBy(*keys, SLICE).count(),
+        _first_place=f"sum(count) OVER ({group} ORDER BY {SLICE}) - count",
+        group_size=f"sum(count) OVER ({group})",
+    ).drop("count")
+    place = f"_first_place + row_number() OVER ({group}, {SLICE} ORDER BY {', '.join(order)}) - 1"
+    return derive(sliced.join(slices, [*keys, SLICE]), place=place).drop(SLICE, "_first_place")

@@ -35,13 +35,11 @@ def page_by_date(
 ) -> DataFrame:
     """Add `page_no` from 1, `pos` from 0 and the tenant's `total`, newest rows first and undated ones last."""
     aged = derive(rows, _age=f"coalesce(-unix_date({date_column}), {2**31 - 1})")
-    placed = add_position(aged, ["company_id"], ["_age", tiebreak], "_place")
-    totals = rows.groupBy("company_id").agg(*named(total="count(*)"))
-    return placed.join(totals, "company_id").selectExpr(
+    return add_position(aged, ["company_id"], ["_age", tiebreak]).selectExpr(
         *rows.columns,
-        f"int(_place DIV {page_length} + 1) AS page_no",
-        f"int(_place % {page_length}) AS pos",
-        "total",
+        f"int(place DIV {page_length} + 1) AS page_no",
+        f"int(place % {page_length}) AS pos",
+        "group_size AS total",
     )
 
 

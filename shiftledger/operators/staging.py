@@ -23,6 +23,9 @@ RUN_KEY = ["company_id", "import_id"]
 STAGING_ORDER = ["staged_at", "staging_id"]
 OVER_SIGHTINGS = "OVER (PARTITION BY company_id, external_id ORDER BY staged_at, staging_id)"
 
+# Texts are compared by this, so that they are not dragged through shuffles and sorts.
+_TEXT_DIGEST = "unhex(sha2(raw_data, 256))"
+
 
 def stage_raw(runs: DataFrame, pages: DataFrame, last_staging_id: int = 0) -> DataFrame:
     """The staging rows for every record that `runs` fetched, repeats and invalid ones included.
@@ -60,6 +63,14 @@ def find_sightings(staged: DataFrame, columns: Sequence[str], rules: FeedRules =
     return last_in_each_run(mapped.selectExpr(*RUN_KEY, *STAGING_ORDER, "external_id", *columns))
 
 
+def find_edits(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
+    """The `staging_id` of each sighting whose text differs from the one before it, or is the first."""
+    identified = derive(map_procedures(staged, ["external_id"], rules), digest=_TEXT_DIGEST)
+    sightings = last_in_each_run(identified.select(*RUN_KEY, *STAGING_ORDER, "external_id", "digest"))
+    compared = derive(sightings, is_repeat=f"digest <=> lag(digest) {OVER_SIGHTINGS}")
+    return compared.where("NOT is_repeat").select("staging_id")
+
+
 def latest_runs(staged: DataFrame) -> DataFrame:
     """For each tenant, the `import_id` of its last staged record, and when that run `began_at`."""
     runs = staged.groupBy(*RUN_KEY).agg(
@@ -89,11 +100,10 @@ def replay_sightings(sightings: DataFrame, stored: DataFrame, columns: Sequence[
 def drop_repeated_records(staged: DataFrame) -> DataFrame:
     """Staging without the records whose text only repeats the previous record of their procedure.
 
-    `n_copies` counts a kept record and the repeats after it, and `last_staged_at` is when the last of them
-    came. Texts are compared by SHA-256, so that they are not dragged through the sorts.
+    `n_copies` counts a kept record and the repeats after it, and `last_staged_at` is when the last one came.
     """
     digests = add_external_id(staged).selectExpr(
-        *PROCEDURE_KEY, *STAGING_ORDER, "if(external_id IS NOT NULL, unhex(sha2(raw_data, 256)), NULL) AS digest"
+        *PROCEDURE_KEY, *STAGING_ORDER, f"if(external_id IS NOT NULL, {_TEXT_DIGEST}, NULL) AS digest"
     )
     sliced = slice_by_range(checkpoint(digests), PROCEDURE_KEY, STAGING_ORDER)
     stretches = _join_stretches(derive(sliced, n_copies="1L", last_staged_at="staged_at"), SLICE, "true")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, first_that_holds, named
+from shiftledger.operators.lookup import join_lookup
 
 
 def attach_tenant(deliveries: DataFrame, companies: DataFrame) -> DataFrame:
@@ -18,4 +19,4 @@ def attach_tenant(deliveries: DataFrame, companies: DataFrame) -> DataFrame:
         .agg(*named(company_id="if(count(*) = 1, min(company_id), NULL)", _matches="count(*)"))
     )
     problem = first_that_holds({"unknown_slug": "_matches IS NULL", "ambiguous_slug": "_matches > 1"})
-    return derive(deliveries.join(owners, "company_slug", "left"), tenant_problem=problem).drop("_matches")
+    return derive(join_lookup(deliveries, owners, ["company_slug"]), tenant_problem=problem).drop("_matches")

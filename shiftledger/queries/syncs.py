@@ -118,9 +118,10 @@ def backfill_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     grid, reports = read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports")
     repairs.backfill_presence(grid, reports, warehouse, "backfill")
     stored = warehouse.presence.read(before="backfill").selectExpr(*PRESENCE_KEY, "true AS was_stored")
-    outcome = "CASE WHEN written_by IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
-    merged = warehouse.named_presence().join(stored, PRESENCE_KEY, "left")
-    return merged.selectExpr(*NAMED_PRESENCE, f"{outcome} AS outcome")
+    merged = warehouse.named_presence()
+    kept = merged.where("written_by IS NULL").selectExpr(*NAMED_PRESENCE, "'kept' AS outcome")
+    written = merged.where("written_by IS NOT NULL").join(stored, PRESENCE_KEY, "left")
+    return kept.unionByName(written.selectExpr(*NAMED_PRESENCE, "if(was_stored, 'updated', 'inserted') AS outcome"))
 
 
 def purge_stale_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftledger.functions.dates import local_date
+from shiftledger.functions.sql import derive
 from shiftledger.operators.merge import classify_changes, keep_last_per_key, lookup_existing
 from shiftledger.operators.records import map_procedures
 from shiftledger.rules import FeedRules
 from shiftledger.schemas import PROCEDURE_KEY
 from shiftledger.scratch import checkpoint
-from shiftledger.sources.store import KeyedTable
+from shiftledger.sources.store import AppendTable, KeyedTable
 from shiftledger.streaming.runtime import for_each_labelled_batch
 
 STATUS_BOARD = {
@@ -33,6 +34,11 @@ def open_status_board(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, STATUS_BOARD, PROCEDURE_KEY, local_date("first_seen_at"))
 
 
+def open_new_versions(spark: SparkSession, folder: str) -> AppendTable:
+    """The table that `stream_new_versions` keeps."""
+    return AppendTable(spark, folder, NEW_VERSIONS)
+
+
 def stream_latest_status(
     staged: DataFrame, board: KeyedTable, checkpoint_folder: str, rules: FeedRules = FeedRules()
 ) -> DataStreamWriter:
@@ -65,18 +71,19 @@ def stream_latest_status(
 
 
 def stream_new_versions(
-    staged: DataFrame, stored: DataFrame, output_folder: str, checkpoint_folder: str, rules: FeedRules = FeedRules()
+    staged: DataFrame, stored: DataFrame, announced: AppendTable, checkpoint_folder: str, rules: FeedRules = FeedRules()
 ) -> DataStreamWriter:
-    """Append one `NEW_VERSIONS` row for each procedure state that is neither stored nor announced before.
+    """Append one row for each procedure state that is neither stored nor announced before.
 
-    The states that `stored` already holds, which are most of the stream, never reach the state store.
+    The output is its own state. A streaming `dropDuplicates` would hold every state for ever, and would
+    shuffle all the repeats of a hot procedure to one task.
     """
-    states = map_procedures(staged, ["external_id", "sync_hash"], rules).select(*PROCEDURE_KEY, "sync_hash")
-    return (
-        classify_changes(states, stored, PROCEDURE_KEY, "sync_hash")
-        .where("change_type != 'unchanged'")
-        .selectExpr(*PROCEDURE_KEY, "sync_hash", "change_type = 'inserted' AS is_new_procedure")
-        .dropDuplicates([*PROCEDURE_KEY, "sync_hash"])
-        .writeStream.format("parquet")
-        .options(path=output_folder, checkpointLocation=checkpoint_folder)
-    )
+    state = [*PROCEDURE_KEY, "sync_hash"]
+
+    def announce(seen: DataFrame, label: str) -> None:
+        unannounced = seen.distinct().join(announced.read(), state, "left_anti")
+        news = classify_changes(unannounced, stored, PROCEDURE_KEY, "sync_hash").where("change_type != 'unchanged'")
+        announced.append(derive(news, is_new_procedure="change_type = 'inserted'"), label)
+
+    states = map_procedures(staged, ["external_id", "sync_hash"], rules).select(*state)
+    return for_each_labelled_batch(states, checkpoint_folder, announce)

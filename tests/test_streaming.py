@@ -1,7 +1,7 @@
 from shiftledger.schemas import INPUT_TABLES
 from shiftledger.streaming.run_log import open_feed_uptime, open_run_health, stream_feed_uptime, stream_run_health
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
-from shiftledger.streaming.staging import open_status_board, stream_latest_status, stream_new_versions
+from shiftledger.streaming.staging import open_new_versions, open_status_board, stream_latest_status, stream_new_versions
 from tests.support.feed import fingerprint, staged
 from tests.support.frames import deliver, input_frame, instant, tuples
 
@@ -44,17 +44,18 @@ def test_a_late_record_is_counted_but_does_not_replace_a_newer_one(spark, tmp_pa
 def test_each_unseen_state_is_announced_once(spark, tmp_path):
     booked, done = {"id": 1, "situation": "Agendado"}, {"id": 1, "situation": "Realizado"}
     row = {"company_id": "north", "external_id": "1", "sync_hash": fingerprint(booked)}
-    stored, output = input_frame(spark, "hospital_procedures", [row]), str(tmp_path / "versions")
+    stored = input_frame(spark, "hospital_procedures", [row])
+    announced = open_new_versions(spark, str(tmp_path / "versions"))
     feed(
         spark,
         tmp_path,
         "staged_records",
-        lambda records, checkpoint: stream_new_versions(records, stored, output, checkpoint),
+        lambda records, checkpoint: stream_new_versions(records, stored, announced, checkpoint),
         [staged(1, booked), staged(2, done), staged(3, done)],
         [staged(4, booked), staged(5, done), staged(6, booked, company_id="south")],
     )
     expected = [("north", "1", fingerprint(done), False), ("south", "1", fingerprint(booked), True)]
-    assert tuples(spark.read.parquet(output)) == expected
+    assert tuples(announced.read()) == expected
 
 
 def test_a_late_run_still_counts_in_its_four_windows(spark, tmp_path):
