@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shiftledger.functions.dates import local_date, seconds_between
 from shiftledger.functions.sql import derive, literal, literals, named
 from shiftledger.operators.audit import change_counts
-from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing
+from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing, merge_changed
 from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
 from shiftledger.operators.records import (
     MAPPED_COLUMNS,
@@ -65,6 +65,15 @@ def count_latest_runs(staged: DataFrame, stored: DataFrame, rules: FeedRules = F
     return change_counts(classified, RUN_KEY, rejects)
 
 
+def merge_latest_runs(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
+    """The procedure table with only each tenant's latest run applied.
+
+    A run covers its whole month so far, so this catches up with the current month without a full replay.
+    """
+    sightings = last_in_each_run(map_procedures(_in_latest_runs(staged), rules=rules))
+    return merge_changed(stored, checkpoint(sightings), PROCEDURE_KEY, "sync_hash")
+
+
 def version_history(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """One row for each stretch of a procedure's sightings with one fingerprint, valid until the next."""
     sightings = derive(

@@ -7,15 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.clock import clock_span
-from shiftledger.functions.sql import derive, literal, named
+from shiftledger.functions.sql import derive, first_that_holds, literal, named
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.operators.punches import PUNCH_CELLS, add_worked_minutes
-from shiftledger.operators.timecards import attach_report, parse_timecards
+from shiftledger.operators.timecards import attach_report, map_presence, parse_timecards
 from shiftledger.rules import TimecardRules
+from shiftledger.schemas import PRESENCE_KEY
 from shiftledger.scratch import checkpoint
 
 _CORRECTABLE = ["status", "entrada", "saida", "extra_min", "shift"]
+_ENTERED = ["status", "entrada", "saida"]
 _PUNCH_PAIRS = [("in1", "out1"), ("in2", "out2"), ("in3", "out3")]
 
 
@@ -59,6 +61,50 @@ def punch_minutes(grid: DataFrame, rules: TimecardRules = TimecardRules()) -> Da
     )
 
 
+def parser_differences(grid: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
+    """The day rows on which the current and the legacy search for headers disagree.
+
+    `difference` is `gained` for a row that only the current one returns, `lost` for one that only the legacy
+    one does, and `reassigned` for one that they put under different headers.
+    """
+    current, legacy = (
+        parse_timecards(grid, replace(rules, legacy_headers=is_legacy), ["work_date"]).selectExpr(
+            "report_id", "row_no", "work_date", f"struct(nome, matricula, departamento) AS {name}"
+        )
+        for name, is_legacy in (("current", False), ("legacy", True))
+    )
+    difference = first_that_holds({"gained": "legacy IS NULL", "lost": "current IS NULL", "reassigned": "true"})
+    return (
+        current.join(legacy, ["report_id", "row_no", "work_date"], "full")
+        .where("NOT current <=> legacy")
+        .selectExpr(
+            "report_id",
+            "row_no",
+            "work_date",
+            f"{difference} AS difference",
+            "current.*",
+            *(f"legacy.{field} AS legacy_{field}" for field in ("nome", "matricula", "departamento")),
+        )
+    )
+
+
+def overwritten_manual_entries(
+    grid: DataFrame,
+    reports: DataFrame,
+    technicians: DataFrame,
+    presence: DataFrame,
+    rules: TimecardRules = TimecardRules(),
+) -> DataFrame:
+    """The rows entered by hand that merging the reports would replace with another status or other times."""
+    days = map_presence(attach_report(parse_timecards(grid, rules), reports), technicians).drop("registered_by")
+    manual = presence.where("fonte = 'manual'").selectExpr(
+        *PRESENCE_KEY, "registered_by", *(f"{name} AS manual_{name}" for name in _ENTERED)
+    )
+    newest = keep_last_per_key(days.join(manual, PRESENCE_KEY), PRESENCE_KEY, ["downloaded_at", "report_id", "row_no"])
+    differs = " OR ".join(f"NOT {name} <=> manual_{name}" for name in _ENTERED)
+    return newest.where(differs).select(*manual.columns, "report_id", *_ENTERED)
+
+
 def namesakes(grid: DataFrame, reports: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
     """The names that one report shows under several employee numbers.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, first_that_holds, named
 from shiftledger.functions.text import stable_uuid
+from shiftledger.operators.lookup import join_lookup
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,4 +103,5 @@ def attach_dimension_id(
     rows: DataFrame, dimension: DataFrame, natural_keys: Sequence[str], id_column: str
 ) -> DataFrame:
     """Add the id of each row's natural key. Run `upsert_dimension` first, so that none is unknown."""
-    return rows.join(dimension.select(*natural_keys, id_column), list(natural_keys))
+    ids = dimension.groupBy(*natural_keys).agg(*named(**{id_column: f"min({id_column})"}))
+    return join_lookup(rows, ids, natural_keys, "inner")

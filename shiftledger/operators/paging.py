@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.json_text import STRING_CONTENT, may_hold_string, parse_object
 from shiftledger.functions.sql import derive, derive_once, first_that_holds, literal, named
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.ordered import add_position, latest, least, look_back, slice_by_position, total
 
 DEFAULT_PAGE_LENGTH = 500
@@ -139,6 +140,22 @@ def pull_progress(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
+def unread_pages(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The landed pages whose records no pull collects, with the reason for which its reading had stopped."""
+    stops = (
+        cut_off_pages(envelopes, pulls)
+        .groupBy("pull_id")
+        .agg(*named(last_page="max(page_no)", stop_reason="max(stop_reason)"))
+    )
+    known = pulls.selectExpr("pull_id", "true AS is_known").join(stops, "pull_id", "left")
+    reason = "if(is_known, coalesce(stop_reason, 'missing_page'), 'unknown_pull') AS reason"
+    return (
+        join_lookup(envelopes, known, ["pull_id"])
+        .where("n_records > 0 AND (page_no BETWEEN 1 AND last_page) IS NOT TRUE")
+        .selectExpr(*PAGE_KEY, "n_records", reason)
+    )
+
+
 def _as_json(elements: str, body: str) -> str:
     """Give back their quotes to the elements that were JSON strings, so that none passes for a record.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive
 from shiftledger.operators.audit import change_counts, run_log_rows
-from shiftledger.operators.merge import classify_changes, keep_last_per_key
+from shiftledger.operators.merge import classify_changes
 from shiftledger.operators.records import map_procedures, screen_procedures, split_rejects
 from shiftledger.operators.staging import OVER_SIGHTINGS, STAGING_ORDER, last_in_each_run, stage_raw
 from shiftledger.plans.batches import Batch, identify_runs, logging_failure, open_batches
@@ -66,8 +66,8 @@ def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
     )
     warehouse.procedure_changes.append(_changed_rows(classified, valid, rules), batch.label)
 
-    changes = derive(warehouse.procedure_changes.read([batch.label]), written_by="pull_id")
-    warehouse.procedures.upsert(keep_last_per_key(changes, PROCEDURE_KEY, ["changed_at", "pull_id"]), batch.label)
+    final_rows = warehouse.procedure_changes.read([batch.label]).where("is_last_in_batch")
+    warehouse.procedures.upsert(derive(final_rows, written_by="pull_id"), batch.label)
 
     counts = change_counts(classified, ["run_id"], rejects)
     warehouse.run_log.append(run_log_rows(batch.runs, PROCEDURE_FEED, counts), batch.label)
@@ -79,5 +79,9 @@ def _changed_rows(classified: DataFrame, staged: DataFrame, rules: FeedRules) ->
     # Raw text compresses so well that Spark would take far too much of it for small enough to broadcast.
     texts = staged.select("staging_id", "raw_data").hint("merge")
     mapped = map_procedures(changed.join(texts, "staging_id"), rules=rules)
-    old_status = f"if(row_number() {OVER_SIGHTINGS} = 1, stored_status, lag(status) {OVER_SIGHTINGS})"
-    return derive(mapped, changed_at="staged_at", old_status=old_status)
+    return derive(
+        mapped,
+        changed_at="staged_at",
+        old_status=f"if(row_number() {OVER_SIGHTINGS} = 1, stored_status, lag(status) {OVER_SIGHTINGS})",
+        is_last_in_batch=f"lead(staging_id) {OVER_SIGHTINGS} IS NULL",
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, literal, named
-from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.schemas import PRESENCE, PRESENCE_KEY, PROCEDURE_KEY, PROCEDURES, TECHNICIAN_KEY, TECHNICIANS
 from shiftledger.sources.database import Database, send_rows
@@ -57,7 +56,7 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def _written_procedures(warehouse: Warehouse, batch: str) -> DataFrame:
-    return keep_last_per_key(warehouse.procedure_changes.read([batch]), PROCEDURE_KEY, ["changed_at", "pull_id"])
+    return warehouse.procedure_changes.read([batch]).where("is_last_in_batch")
 
 
 def _added_technicians(warehouse: Warehouse, batch: str) -> DataFrame:

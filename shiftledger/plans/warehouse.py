@@ -42,6 +42,7 @@ _CHANGES = {
     "change_type": "STRING",
     "old_hash": "STRING",
     "old_status": "STRING",
+    "is_last_in_batch": "BOOLEAN",
 }
 _ADOPTED = "adopted"
 

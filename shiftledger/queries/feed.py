@@ -12,7 +12,7 @@ from shiftledger.plans.warehouse import QUARANTINE
 from shiftledger.queries.inputs import read_input, read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK, FeedRules
 from shiftledger.schemas import PROCEDURE_KEY, PROCEDURES
-from shiftledger.scratch import new_folder
+from shiftledger.scratch import checkpoint, new_folder
 from shiftledger.sources.feed_pages import land_pages, scan_pages
 from shiftledger.sources.tables import write_table
 
@@ -35,7 +35,13 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pull, the records collected against the total declared, and why paging stopped."""
     envelopes = paging.read_envelopes(read_input(spark, data_dir, "feed_pages"))
-    return paging.pull_progress(envelopes, read_input(spark, data_dir, "feed_pulls"))
+    return paging.pull_progress(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
+
+
+def unread_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages whose records are lost because paging stopped before them."""
+    envelopes = paging.read_envelopes(read_input(spark, data_dir, "feed_pages"))
+    return paging.unread_pages(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
 
 
 def coerce_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:

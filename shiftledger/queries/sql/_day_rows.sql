@@ -8,7 +8,8 @@ measured AS (
     SELECT
         *,
         row_no - row_number() OVER (PARTITION BY report_id ORDER BY row_no) AS run,
-        [CASE WHEN cell.kind = 'duration' AND cell.seconds >= 0 THEN cell.seconds // 60 END FOR cell IN cells] AS minutes,
+        [CASE WHEN cell.kind = 'duration' AND cell.seconds >= 0 THEN cell.seconds // 60 END
+            FOR cell IN cells] AS minutes,
         [minute % 1440 FOR minute IN minutes] AS clocks,
         coalesce(clocks[7], clocks[5], clocks[3]) AS last_exit
     FROM days

@@ -27,7 +27,8 @@ dated AS (
         CASE WHEN regexp_full_match(cleaned[1], '\d\d?/\d\d?/\d{4}|\d{4}-\d\d?-\d\d?') AND cleaned[1] NOT LIKE '%0000%'
             THEN try_strptime(cleaned[1], ['%d/%m/%Y', '%Y-%m-%d'])::DATE
         END AS procedure_date,
-        CASE WHEN regexp_full_match(cleaned[2], '(\d\d?/\d\d?/\d{4}|\d{4}-\d\d?-\d\d?)([ T]([01]?\d|2[0-3])(:[0-5]\d){1,2})?')
+        CASE WHEN regexp_full_match(cleaned[2],
+            '(\d\d?/\d\d?/\d{4}|\d{4}-\d\d?-\d\d?)([ T]([01]?\d|2[0-3])(:[0-5]\d){1,2})?')
             AND cleaned[2] NOT LIKE '%0000%'
             THEN try_strptime(cleaned[2], [
                 '%d/%m/%Y', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S',
@@ -58,7 +59,8 @@ SELECT
     truthy['new_patient'] AS patient_new,
     procedure_date,
     prescription_date,
-    copied[if(json_type(raw_data, '$.classification') = 'OBJECT', 'classification.name', 'classification')] AS classification,
+    copied[if(json_type(raw_data, '$.classification') = 'OBJECT', 'classification.name', 'classification')]
+        AS classification,
     copied['proc'] AS procedure_type,
     copied['localization'] AS localization,
     texts['bed'] AS bed,

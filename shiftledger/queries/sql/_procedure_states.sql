@@ -8,5 +8,6 @@ WITH pulled AS (
 )
 SELECT
     *,
-    step = 0 OR sync_hash IS DISTINCT FROM lag(sync_hash) OVER (PARTITION BY company_id, external_id ORDER BY step) AS is_written
+    step = 0 OR sync_hash IS DISTINCT
+    FROM lag(sync_hash) OVER (PARTITION BY company_id, external_id ORDER BY step) AS is_written
 FROM (SELECT *, 0 AS step FROM hospital_procedures UNION ALL BY NAME FROM pulled)

@@ -8,5 +8,6 @@ WITH elements AS (
         WHERE feed_pages.page_no BETWEEN 1 AND pages_read
     )
 )
-SELECT row_number() OVER (ORDER BY pull_id, page_no, pos) AS record_id, pull_id, page_no, pos, raw_data::TEXT AS raw_data
+SELECT row_number()
+    OVER (ORDER BY pull_id, page_no, pos) AS record_id, pull_id, page_no, pos, raw_data::TEXT AS raw_data
 FROM elements

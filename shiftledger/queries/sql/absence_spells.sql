@@ -1,6 +1,7 @@
 WITH dates AS (
     SELECT technician_id, work_date, arg_min(status, precedence) AS status
-    FROM (SELECT *, list_position(['presente', 'falta', 'afastado', 'ferias', 'ausente'], status) AS precedence FROM daily_presence)
+    FROM (SELECT *, list_position(['presente', 'falta', 'afastado', 'ferias', 'ausente'], status) AS precedence
+    FROM daily_presence)
     WHERE precedence > 0
     GROUP BY ALL
 ),

@@ -8,7 +8,8 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY company_id, texts['id'] ORDER BY staged_at, staging_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_kept) OVER (PARTITION BY company_id, external_id ORDER BY staged_at, staging_id) AS stretch
+    SELECT *, count(*) FILTER (is_kept)
+        OVER (PARTITION BY company_id, external_id ORDER BY staged_at, staging_id) AS stretch
     FROM marked
 )
 SELECT * EXCLUDE (is_kept, stretch), count(*) OVER repeats AS n_copies, max(staged_at) OVER repeats AS last_staged_at

@@ -1,7 +1,8 @@
 -- uses: technician_assignments
 -- DuckDB counts edits in bytes, so each pair is first respelt with one byte for each of its letters.
 WITH unknown AS (
-    SELECT company_id, name_key, count(*) AS n_assignments FROM technician_assignments WHERE technician_id IS NULL GROUP BY ALL
+    SELECT company_id, name_key, count(*) AS n_assignments
+    FROM technician_assignments WHERE technician_id IS NULL GROUP BY ALL
 ),
 pairs AS (
     SELECT

@@ -7,7 +7,8 @@ WITH visits AS (
     WHERE name_key != '' AND procedure_date IS NOT NULL
 ),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (gap > 7) OVER (PARTITION BY company_id, patient_key ORDER BY procedure_date) AS episode
+    SELECT *, 1 + count(*) FILTER (gap > 7)
+        OVER (PARTITION BY company_id, patient_key ORDER BY procedure_date) AS episode
     FROM visits
 )
 SELECT
@@ -18,6 +19,7 @@ SELECT
     max(procedure_date) AS last_date,
     count(*) AS n_procedures,
     count(DISTINCT hospital_name) FILTER (hospital_name != '') AS n_hospitals,
-    (first_date - lag(last_date) OVER (PARTITION BY company_id, patient_key ORDER BY episode))::INT AS days_since_previous
+    (first_date - lag(last_date)
+        OVER (PARTITION BY company_id, patient_key ORDER BY episode))::INT AS days_since_previous
 FROM numbered
 GROUP BY company_id, patient_key, episode

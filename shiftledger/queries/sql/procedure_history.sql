@@ -1,6 +1,7 @@
 -- uses: _sightings
 WITH marked AS (
-    SELECT *, sync_hash IS DISTINCT FROM lag(sync_hash) OVER (PARTITION BY company_id, external_id ORDER BY sighting_no) AS is_new
+    SELECT *, sync_hash IS DISTINCT
+    FROM lag(sync_hash) OVER (PARTITION BY company_id, external_id ORDER BY sighting_no) AS is_new
     FROM _sightings
 ),
 numbered AS (
@@ -8,7 +9,8 @@ numbered AS (
     FROM marked
 ),
 versions AS (
-    SELECT *, count(*) OVER (PARTITION BY company_id, external_id, version_no) AS n_sightings FROM numbered QUALIFY is_new
+    SELECT *, count(*) OVER (PARTITION BY company_id, external_id, version_no) AS n_sightings
+    FROM numbered QUALIFY is_new
 )
 SELECT
     company_id,

@@ -6,7 +6,8 @@ WITH fetched AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT pull_id, count(*) AS n_keys, count(*) FILTER (NOT is_written) AS n_unchanged FROM _procedure_states GROUP BY ALL
+    SELECT pull_id, count(*) AS n_keys, count(*) FILTER (NOT is_written) AS n_unchanged
+    FROM _procedure_states GROUP BY ALL
 ),
 written AS (
     SELECT
@@ -31,5 +32,6 @@ SELECT
     coalesce(n_valid - n_keys, 0) AS records_duplicates,
     coalesce(n_fetched - n_valid, 0) AS records_errors,
     error_detail,
-    finished_at + to_minutes(if(hour(timezone('America/Sao_Paulo', finished_at)) BETWEEN 7 AND 18, 15, 60)) AS expected_next_run
+    finished_at + to_minutes(if(hour(timezone('America/Sao_Paulo', finished_at)) BETWEEN 7 AND 18, 15, 60))
+        AS expected_next_run
 FROM _pulls LEFT JOIN fetched USING (pull_id) LEFT JOIN compared USING (pull_id) LEFT JOIN written USING (pull_id)

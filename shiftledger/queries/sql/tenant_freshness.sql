@@ -1,5 +1,6 @@
 WITH last_runs AS (
-    SELECT *, max(finished_at) FILTER (status = 'success') OVER (PARTITION BY company_id, source_name) AS last_success_at,
+    SELECT *, max(finished_at) FILTER (status = 'success')
+        OVER (PARTITION BY company_id, source_name) AS last_success_at,
         max(finished_at) OVER () AS as_of
     FROM import_logs
     QUALIFY row_number() OVER (PARTITION BY company_id, source_name ORDER BY finished_at DESC, log_id DESC) = 1

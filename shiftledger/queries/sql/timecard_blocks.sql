@@ -21,5 +21,6 @@ SELECT
     last(field_value ORDER BY row_no) FILTER (field_name = 'departamento') AS departamento
 FROM blocks
 LEFT JOIN timecard_labels AS labelled
-    ON labelled.report_id = blocks.report_id AND row_no BETWEEN greatest(first_row - 10, previous_end + 1) AND first_row - 1
+    ON labelled.report_id = blocks.report_id
+        AND row_no BETWEEN greatest(first_row - 10, previous_end + 1) AND first_row - 1
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: _reported_days
 WITH fields AS (
     FROM (
-        SELECT report_id, company_id, downloaded_at, nome, work_date, status, entrada, saida, extra_min::TEXT AS extra_min, shift
+        SELECT report_id, company_id, downloaded_at, nome, work_date, status, entrada, saida, extra_min::TEXT
+            AS extra_min, shift
         FROM _reported_days
         QUALIFY row_no = max(row_no) OVER (PARTITION BY report_id, nome, work_date)
     ) UNPIVOT INCLUDE NULLS (new_value FOR field_name IN (status, entrada, saida, extra_min, shift))

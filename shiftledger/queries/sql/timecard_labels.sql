@@ -6,7 +6,8 @@ labelled AS (
     SELECT *, cells[place + 1] AS neighbour
     FROM cells
     JOIN (
-        VALUES ('nome', 'Nome'), ('matricula', 'Identificador|Matrícula'), ('funcao', 'Fun'), ('departamento', 'Departamento')
+        VALUES ('nome', 'Nome'), ('matricula', 'Identificador|Matrícula'),
+            ('funcao', 'Fun'), ('departamento', 'Departamento')
     ) AS fields (field_name, pattern) ON cell.kind = 'text' AND regexp_matches(cell.text, pattern)
     QUALIFY place = min(place) OVER (PARTITION BY report_id, row_no, field_name)
 )

@@ -4,7 +4,8 @@ WITH latest AS (
     FROM staged_records JOIN _latest_runs USING (company_id, import_id) LEFT JOIN _mapped ON record_id = staging_id
 ),
 run_days AS (
-    SELECT company_id, import_id, timezone('America/Sao_Paulo', min(staged_at))::DATE AS run_day FROM latest GROUP BY ALL
+    SELECT company_id, import_id, timezone('America/Sao_Paulo', min(staged_at))::DATE AS run_day
+    FROM latest GROUP BY ALL
 ),
 last_seen AS (
     SELECT company_id, external_id, max(staged_at) AS last_seen_at FROM _sightings GROUP BY ALL

@@ -26,6 +26,11 @@ def latest_run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_history.count_latest_runs(*_staged_and_stored(spark, data_dir))
 
 
+def merge_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The procedure table with each tenant's latest run merged in, skipping the runs before it."""
+    return feed_history.merge_latest_runs(*_staged_and_stored(spark, data_dir))
+
+
 def procedure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every staged procedure with its validity interval, as written to a history table."""
     history = feed_history.version_history(read_staging(spark, data_dir))

@@ -12,7 +12,7 @@ from shiftledger.plans.sync import run_sync
 from shiftledger.plans.warehouse import NAMED_PRESENCE, Warehouse
 from shiftledger.queries.inputs import presence_warehouse, procedure_warehouse, read_grid, read_input, read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK
-from shiftledger.schemas import PRESENCE_KEY, PROCEDURES
+from shiftledger.schemas import PRESENCE_KEY, PROCEDURES, STAGED_RECORDS
 from shiftledger.scratch import new_folder
 from shiftledger.sources.landing import Landing
 
@@ -43,6 +43,11 @@ def sync_procedures_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_procedures_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw staging rows that the landed pulls leave: every fetched record, valid or not."""
+    return _after_procedure_sync(spark, data_dir).staging.read().select(*STAGED_RECORDS)
+
+
 def procedure_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insert and replacement that the landed pulls make, with the state before and after."""
     return _after_procedure_sync(spark, data_dir).procedure_changes.read().selectExpr(

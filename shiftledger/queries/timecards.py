@@ -14,6 +14,7 @@ from shiftledger.rules import TimecardRules
 from shiftledger.schemas import TECHNICIAN_KEY
 from shiftledger.scratch import checkpoint, new_folder
 from shiftledger.sources import workbooks
+from shiftledger.sources.landing import Landing
 from shiftledger.sources.tables import write_table
 
 
@@ -29,6 +30,11 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.sheet_cells(decoded)
 
 
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that are missing or damaged, and what is wrong with each."""
+    return workbooks.failed_workbooks(workbooks.decode_workbooks(Landing(spark, data_dir).timecard_files()))
+
+
 def timecard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name, employee number, job title and department that a labelled cell announces."""
     return timecards.list_labels(read_grid(spark, data_dir))
@@ -55,6 +61,11 @@ def parse_timecards_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return timecards.parse_timecards(read_grid(spark, data_dir), TimecardRules(legacy_headers=True))
 
 
+def timecard_parser_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day rows that are gained, lost or reassigned by leaving the older search for headers."""
+    return timecard_audit.parser_differences(read_grid(spark, data_dir))
+
+
 def timecard_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day rows that the parser leaves out, with their reason, as written to a quarantine table."""
     return write_table(timecards.rejected_days(read_grid(spark, data_dir)), new_folder(spark, "timecard_quarantine"))
@@ -86,6 +97,12 @@ def punch_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timecard_audit.punch_minutes(read_grid(spark, data_dir))
 
 
+def overwritten_manual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The presence rows entered by hand that the decoded reports would replace with other values."""
+    tables = ("timecard_rows", "timecard_reports", "technicians", "daily_presence")
+    return timecard_audit.overwritten_manual_entries(*(read_input(spark, data_dir, name) for name in tables))
+
+
 def namesake_technicians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different employees who share a name and are therefore stored as one technician."""
     return timecard_audit.namesakes(read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports"))

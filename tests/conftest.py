@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 from shiftledger.session import build_session
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--tables", help="compare queries with their SQL on this sample set, such as sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(

@@ -50,11 +50,10 @@ def workbook(*sheets: str, settings: str = "", strings: str = "", formats: tuple
     custom = "".join(f"<numFmt numFmtId='{200 + n}' formatCode='{code}'/>" for n, code in enumerate(formats))
     styles = "".join(f"<xf numFmtId='{code if isinstance(code, int) else 200 + n}'/>" for n, code in enumerate(formats))
     tabs = "".join(f"<sheet name='S{n}' sheetId='{n + 1}' r:id='sheets/{n}.xml'/>" for n in numbers)
+    targets = {f"sheets/{n}.xml": "worksheet" for n in numbers}
     parts = {
         "_rels/.rels": _links({"xl/workbook.xml": "officeDocument"}),
-        "xl/_rels/workbook.xml.rels": _links(
-            {"/xl/styles.xml": "styles", "strings.xml": "sharedStrings"} | {f"sheets/{n}.xml": "worksheet" for n in numbers}
-        ),
+        "xl/_rels/workbook.xml.rels": _links({"/xl/styles.xml": "styles", "strings.xml": "sharedStrings", **targets}),
         "xl/workbook.xml": f"<workbook {_MAIN} xmlns:r='{_ROLES}'>{settings}<sheets>{tabs}</sheets></workbook>",
         "xl/styles.xml": f"<styleSheet {_MAIN}><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
         "xl/strings.xml": f"<sst {_MAIN}>{strings}</sst>",

@@ -1,6 +1,5 @@
 """From the command line to the application's database, on a few made-up deliveries."""
 
-import json
 from contextlib import closing
 
 import pytest
@@ -27,9 +26,10 @@ def command(spark):
 def folder(command, tmp_path_factory):
     """A warehouse after one sync of a landing folder in which pages and workbooks are loose files."""
     landing, saved, warehouse = (tmp_path_factory.mktemp(name) for name in ("landing", "saved", "warehouse"))
-    deliver(landing, companies=COMPANIES, feed_pulls=[pull(1, 0)], timecard_files=[download(n, 0, None) for n in (1, 2)])
+    downloads = [download(file_id, 0, None) for file_id in (1, 2)]
+    deliver(landing, companies=COMPANIES, feed_pulls=[pull(1, 0)], timecard_files=downloads)
     loose_files = {
-        "feed_pages/pull-1-page-1.json": json.dumps({"total": 2, "data": [{"id": 1, "date": "01/03/2024"}, {}]}).encode(),
+        "feed_pages/pull-1-page-1.json": b'{"total": 2, "data": [{"id": 1, "date": "01/03/2024"}, {}]}',
         "timecard_files/1.xlsx": download(1, 0, block("Ana", [["01/03/2024", at(19), at(7)]]))["workbook"],
     }
     for name, content in loose_files.items():
@@ -43,7 +43,8 @@ def folder(command, tmp_path_factory):
 
 def test_both_sources_share_one_log_that_queries_can_read(spark, command, folder, tmp_path):
     command("query", "sync_health_daily", "--data", folder, "--output", tmp_path / "health")
-    health = tuples(spark.read.parquet(str(tmp_path / "health")), "source_name", "n_runs", "n_failed", "records_inserted")
+    written = spark.read.parquet(str(tmp_path / "health"))
+    health = tuples(written, "source_name", "n_runs", "n_failed", "records_inserted")
     assert health == [("procedure_feed", 1, 0, 2), ("timeclock", 3, 1, 1)]
 
 
@@ -51,11 +52,13 @@ def test_changes_are_published_once_and_refusals_counted(spark, folder, tmp_path
     warehouse, database = open_warehouse(spark, str(folder)), sqlite_database(str(tmp_path / "application.db"))
     with closing(database.connect()) as connection:
         for table, (schema, keys) in APPLICATION_TABLES.items():
-            connection.execute(f"CREATE TABLE {table} ({', '.join(schema)}, UNIQUE ({', '.join(keys)}), CHECK ({keys[1]} != ''))")
+            constraints = f"UNIQUE ({', '.join(keys)}), CHECK ({keys[1]} != '')"
+            connection.execute(f"CREATE TABLE {table} ({', '.join(schema)}, {constraints})")
         publish_changes(warehouse, database)
         publish_changes(warehouse, database)
-        assert list(connection.execute("SELECT external_id, procedure_date FROM hospital_procedures")) == [("1", "2024-03-01")]
-        worked = "SELECT technician_name, horas_trabalhadas_min FROM daily_presence JOIN technicians USING (technician_id)"
+        booked = "SELECT external_id, procedure_date FROM hospital_procedures"
+        assert list(connection.execute(booked)) == [("1", "2024-03-01")]
+        worked = "SELECT technician_name, horas_trabalhadas_min FROM daily_presence NATURAL JOIN technicians"
         assert list(connection.execute(worked)) == [("Ana", 660)]
     counts = tuples(delivery_counts(warehouse.deliveries.read()), "table_name", "records_written", "records_errors")
     assert counts == [("daily_presence", 1, 0), ("hospital_procedures", 1, 1), ("technicians", 1, 0)]

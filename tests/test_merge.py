@@ -47,7 +47,8 @@ def test_a_dimension_keeps_its_ids_and_gains_each_name_once(spark):
     names = frame(spark, [("a", "Ana"), ("a", "ANA"), ("a", "ANA"), ("aA", "NA")], tenant="STRING", name="STRING")
     merged = upsert_dimension(known, names, ["tenant", "name"], "id")
     again = upsert_dimension(merged.drop("is_new"), names, ["tenant", "name"], "id")
-    assert tuples(merged, "name", "is_new", "id = 'kept'") == [("ANA", True, False), ("Ana", False, True), ("NA", True, False)]
+    assert tuples(merged.where("is_new"), "name") == [("ANA",), ("NA",)]
+    assert tuples(merged.where("NOT is_new"), "id", "name") == [("kept", "Ana")]
     assert len(set(tuples(merged, "id"))) == 3
     assert tuples(again, "id", "is_new") == tuples(merged, "id", "false")
 

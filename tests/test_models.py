@@ -5,12 +5,12 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from shiftledger.functions.sql import derive
 from shiftledger.models.demand import forecast_demand
 from shiftledger.models.duration import predict_duration
 from shiftledger.models.missed_shift import predict_missed_shift
 from shiftledger.models.punch_habits import unusual_days
 from shiftledger.models.suspension import predict_suspension
-from shiftledger.functions.sql import derive
 from shiftledger.queries import procedures as procedure_queries
 from shiftledger.queries import sql, staging
 from shiftledger.sources.tables import read_table
@@ -29,14 +29,15 @@ def procedures(spark, data_dir):
     return read_table(spark, data_dir, "hospital_procedures")
 
 
-def area_under_curve(outcomes_and_risks):
-    hits, misses = (np.array([risk for outcome, risk in outcomes_and_risks if outcome is side]) for side in (True, False))
+def area_under_curve(scored):
+    hits, misses = (np.array([risk for outcome, risk in scored if outcome is side]) for side in (True, False))
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
 
 
 def after(rows, date_column, day, **replacements):
     """`rows` with some columns replaced from `day` on."""
-    return derive(rows, **{name: f"if({date_column} >= DATE '{day}', {new}, {name})" for name, new in replacements.items()})
+    is_later = f"{date_column} >= DATE '{day}'"
+    return derive(rows, **{name: f"if({is_later}, {new}, {name})" for name, new in replacements.items()})
 
 
 def test_suspension_risks_rank_well_and_ignore_later_outcomes(procedures):
@@ -67,7 +68,8 @@ def test_missed_shift_risks_rank_well_and_ignore_their_own_day(spark, data_dir):
 def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(procedures):
     monday = date(2024, 3, 4)
     forecast = tuples(forecast_demand(procedures, monday))
-    daily = {row[:3]: row[3] for row in tuples(procedures.groupBy("company_id", "hospital_name", "procedure_date").count())}
+    counted = procedures.groupBy("company_id", "hospital_name", "procedure_date").count()
+    daily = {row[:3]: row[3] for row in tuples(counted)}
     last_week = np.array([daily.get((*row[:2], row[2] - timedelta(days=7)), 0) for row in forecast])
     actual, estimate = np.array([row[3:] for row in forecast]).T
     assert np.linalg.norm(actual - estimate) <= 0.9 * np.linalg.norm(actual - last_week)
@@ -79,9 +81,10 @@ def test_there_is_an_answer_without_any_history(spark):
     booking = {"company_id": "north", "external_id": "1", "procedure_date": CUTOFF, "hospital_name": "A"}
     bookings = input_frame(spark, "hospital_procedures", [booking])
     shift = {"technician_id": "ana", "company_id": "north", "work_date": CUTOFF, "shift": "dia", "status": "falta"}
+    shifts = input_frame(spark, "daily_presence", [shift])
     assert tuples(predict_suspension(bookings, CUTOFF), "risk") == [(0.5,)]
     assert tuples(predict_duration(bookings, CUTOFF), "predicted_min") == [(240,)]
-    assert tuples(predict_missed_shift(input_frame(spark, "daily_presence", [shift]), CUTOFF), "risk") == [(pytest.approx(0.05, abs=0.001),)]
+    assert tuples(predict_missed_shift(shifts, CUTOFF), "risk") == [(pytest.approx(0.05, abs=0.001),)]
     assert tuples(forecast_demand(bookings, CUTOFF + timedelta(days=7)), "n_forecast") == [(0,)] * 6 + [(1,)]
 
 
@@ -94,11 +97,13 @@ def test_planted_odd_days_are_the_only_ones_flagged(spark):
     days[8] |= {"entrada": None, "saida": "late"}
     newcomer = [{**day, "technician_id": "bia"} for day in days[:3]]
     flagged = unusual_days(input_frame(spark, "daily_presence", days + newcomer))
-    assert tuples(flagged, "review_rank", "day(work_date)", "reason") == [(1, 3, "entry"), (2, 7, "exit"), (3, 5, "overtime")]
+    ranking = tuples(flagged, "review_rank", "day(work_date)", "reason")
+    assert ranking == [(1, 3, "entry"), (2, 7, "exit"), (3, 5, "overtime")]
 
 
 def test_distinct_records_are_estimated_closely(spark, data_dir):
-    exact = "SELECT company_id, count(DISTINCT company_id || raw_data) AS n FROM staged_records GROUP BY ROLLUP (company_id)"
+    exact = """SELECT company_id, count(DISTINCT company_id || raw_data) AS n
+        FROM staged_records GROUP BY ROLLUP (company_id)"""
     expected = {row["company_id"]: row["n"] for row in run_sql(exact, data_dir).to_pylist()}
     estimated = dict(tuples(staging.approx_staging_redundancy(spark, data_dir), "company_id", "n_distinct"))
     assert estimated == pytest.approx(expected, rel=0.03)
@@ -110,7 +115,8 @@ def test_active_patients_are_estimated_closely(spark, data_dir):
             PARTITION BY company_id ORDER BY procedure_date RANGE INTERVAL {span - 1} DAYS PRECEDING) AS last_{span}"""
         for span in (7, 30)
     )
-    exact = f"SELECT DISTINCT company_id, procedure_date, {counts} FROM hospital_procedures WHERE procedure_date IS NOT NULL"
+    exact = f"""SELECT DISTINCT company_id, procedure_date, {counts}
+        FROM hospital_procedures WHERE procedure_date IS NOT NULL"""
     expected = sorted(tuple(row.values()) for row in run_sql(exact, data_dir).to_pylist())
     estimated = tuples(procedure_queries.approx_active_patients(spark, data_dir).drop("n_procedures"))
     assert [row[:2] for row in estimated] == [row[:2] for row in expected]

@@ -40,12 +40,11 @@ def pages_of(spark, bodies):
 
 @pytest.fixture(scope="module")
 def landed(spark):
+    def body(total, size):
+        return "<html>" if size == BROKEN else json.dumps({"total": total, "data": [{}] * size})
+
     rows = [
-        {
-            "pull_id": pull_id,
-            "page_no": page_no,
-            "body": "<html>" if size == BROKEN else json.dumps({"total": total if page_no == 1 else 1, "data": [{}] * size}),
-        }
+        {"pull_id": pull_id, "page_no": page_no, "body": body(total if page_no == 1 else 1, size)}
         for pull_id, (total, sizes, _, _) in enumerate(PULLS)
         for page_no, size in enumerate([2, *sizes])
         if size != ABSENT
@@ -63,7 +62,8 @@ def test_envelopes_of_sound_and_broken_pages(spark):
         '{"data": "[1]", "total": 4}': (True, 4, 0),
         '{"total": 99999999999999999999, "data": [[]]}': (True, 0, 1),
         '{"Total": 3, "Data": [{}]}': (True, 0, 0),
-        **dict.fromkeys([None, "", "[]", '[{"total": 1}]', "<html>", '{"total": 3, "data": [{}', "{} {}"], (False, 0, 0)),
+        **dict.fromkeys([None, "", "[]", '[{"total": 1}]', "<html>"], (False, 0, 0)),
+        **dict.fromkeys(['{"total": 3, "data": [{}', "{} {}"], (False, 0, 0)),
     }
     found = tuples(read_envelopes(pages_of(spark, expected)))
     assert [row[2:] for row in found] == list(expected.values())

@@ -124,7 +124,8 @@ def test_purging_removes_only_the_time_clocks_rows_for_a_moved_day(spark, tmp_pa
         technicians=input_frame(spark, "technicians", [{**MANUAL_ROW, "technician_name": "Ana"}]),
         presence=input_frame(spark, "daily_presence", stored),
     )
-    reports = input_frame(spark, "timecard_reports", [{"report_id": 7, "company_id": "north", "downloaded_at": instant()}])
+    report = {"report_id": 7, "company_id": "north", "downloaded_at": instant()}
+    reports = input_frame(spark, "timecard_reports", [report])
     purge_stale_shifts(input_frame(spark, "timecard_rows", grid_rows(7, CORRECTED_REPORT)), reports, warehouse, "purge")
     assert tuples(warehouse.presence.read(), "day(work_date)") == [(1,), (3,)]
     assert tuples(warehouse.removed_presence.read(), "day(work_date)", "report_id") == [(2, 7)]

@@ -6,7 +6,7 @@ import pytest
 from shiftledger.plans.procedure_sync import sync_procedures
 from shiftledger.plans.repairs import rehash_procedures, replay_staging
 from shiftledger.plans.warehouse import open_warehouse
-from shiftledger.schemas import FEED_PULLS
+from shiftledger.schemas import FEED_PULLS, PROCEDURES
 from shiftledger.sources.landing import Landing
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
 from shiftledger.streaming.syncs import stream_procedures
@@ -55,7 +55,8 @@ def applied_one_by_one(pulls):
         last = {(tenant, str(record["id"])): record for record in valid}
         changed = {key for key in last if key not in table or table[key][0] != fingerprint(last[key])}
         counts = Counter("updated" if key in table else "inserted" for key in changed)
-        counts.update(unchanged=len(last) - len(changed), duplicates=len(valid) - len(last), errors=len(records) - len(valid))
+        counts.update(unchanged=len(last) - len(changed), duplicates=len(valid) - len(last))
+        counts.update(errors=len(records) - len(valid))
         table |= {key: (fingerprint(last[key]), last[key]["doctor"], marker["pull_id"]) for key in changed}
         log.append((marker["pull_id"], len(records), *(counts[outcome] for outcome in OUTCOMES)))
     return sorted((*key, *row) for key, row in table.items()), sorted(log)
@@ -68,7 +69,7 @@ def stored_rows(warehouse):
 def assert_all_pulls_applied_once(warehouse):
     table, log = applied_one_by_one(PULLS)
     assert stored_rows(warehouse) == table
-    assert tuples(warehouse.run_log.read(), "run_id", "records_fetched", *(f"records_{name}" for name in OUTCOMES)) == log
+    assert tuples(warehouse.run_log.read(), "run_id", *(f"records_{name}" for name in ["fetched", *OUTCOMES])) == log
     _, fetched, inserted, updated, _, _, errors = map(sum, zip(*log))
     assert tuples(warehouse.staging.read(), "staging_id", "processed") == [(n + 1, False) for n in range(fetched)]
     assert warehouse.quarantine.read().count() == errors
@@ -105,7 +106,7 @@ def test_replaying_its_staging_restores_the_table(spark, synced, tmp_path):
     _, _, warehouse = synced
     restored = open_warehouse(spark, str(tmp_path))
     replay_staging(warehouse.staging.read(), restored, "restore")
-    assert tuples(restored.procedures.read().drop("written_by")) == tuples(warehouse.procedures.read().drop("written_by"))
+    assert tuples(restored.procedures.read(), *PROCEDURES) == tuples(warehouse.procedures.read(), *PROCEDURES)
     assert tuples(restored.quarantine.read()) == tuples(warehouse.quarantine.read())
 
 
@@ -141,7 +142,8 @@ def test_a_failed_write_is_logged_and_raised(spark, tmp_path):
 def test_rehashing_repairs_all_that_has_a_record(spark, tmp_path):
     rows = [("sound", fingerprint({}), "{}"), ("null", None, "{}"), ("old", "x", "{}"), ("lost", "x", None)]
     stored = [dict(zip(["external_id", "sync_hash", "raw_data"], row), company_id="north") for row in rows]
-    table = open_warehouse(spark, str(tmp_path), procedures=input_frame(spark, "hospital_procedures", stored)).procedures
+    saved = input_frame(spark, "hospital_procedures", stored)
+    table = open_warehouse(spark, str(tmp_path), procedures=saved).procedures
     found = tuples(rehash_procedures(table, "first"), "external_id", "finding")
     assert found == [("lost", "no_raw_data"), ("null", "missing"), ("old", "outdated")]
     assert tuples(rehash_procedures(table, "second"), "external_id", "old_hash") == [("lost", "x")]

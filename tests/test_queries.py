@@ -4,33 +4,59 @@ import re
 
 import pytest
 
+from shiftledger.plans.sync import run_sync
+from shiftledger.plans.warehouse import NAMED_PRESENCE
 from shiftledger.queries import catalog, feed, sql
+from shiftledger.sources.tables import read_table
+from shiftledger.sources.workbooks import decode_workbooks, sheet_rows
+from tests.support.awkward import write_awkward_tables
 from tests.support.frames import assert_same_table, run_sql
 
 # Plan steps that compare all pairs or hand rows to Python one at a time.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def data_dir(request, tables_root, tmp_path_factory):
+    """Awkward tables made for the test, or with `--tables` one of the sample sets."""
+    if sample := request.config.getoption("tables"):
+        return f"{tables_root}/{sample}"
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_a_query_returns_what_its_statement_does(spark, tables_root, capsys, name):
-    data_dir = f"{tables_root}/sf0.01"
+def test_a_query_returns_what_its_statement_does(spark, data_dir, capsys, name):
     result, expected = catalog()[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
     assert not UNSCALABLE.search(plan_of(result, capsys))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
 
 
-def test_the_sync_window_reaches_the_scan(spark, tables_root, capsys):
-    plan = plan_of(feed.filter_sync_window(spark, f"{tables_root}/sf0.001"), capsys)
+def test_syncing_workbooks_equals_a_backfill_of_their_rows(spark, tables_root, tmp_path):
+    sample = f"{tables_root}/sf0.01"
+    warehouse = run_sync(spark, sample, str(tmp_path / "warehouse"), sources=["timeclock"], saved_folder=sample)
+    succeeded = warehouse.run_log.read().where("run_id IS NOT NULL AND status = 'success'")
+    archive = {
+        "timecard_rows": sheet_rows(decode_workbooks(read_table(spark, sample, "timecard_files"))),
+        "timecard_reports": succeeded.selectExpr("run_id AS report_id", "company_id", "started_at AS downloaded_at"),
+        **{name: read_table(spark, sample, name) for name in ("technicians", "daily_presence")},
+    }
+    for name, rows in archive.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = run_sql(sql.statement("backfill_presence"), str(tmp_path)).drop_columns("outcome")
+    assert_same_table(warehouse.named_presence().select(*NAMED_PRESENCE), expected)
+
+
+def test_the_sync_window_reaches_the_scan(spark, data_dir, capsys):
+    plan = plan_of(feed.filter_sync_window(spark, data_dir), capsys)
     assert "GreaterThanOrEqual(procedure_date,2024-02-01)" in plan
     assert "raw_data" not in plan
 
 
-def test_validating_a_record_does_not_parse_it_again(spark, tables_root, capsys):
-    plan = plan_of(feed.map_procedures(spark, f"{tables_root}/sf0.001"), capsys)
-    assert plan.count('{"body":[') == 1
+def test_validating_a_record_does_not_parse_it_again(spark, data_dir, capsys):
+    assert plan_of(feed.map_procedures(spark, data_dir), capsys).count('{"body":[') == 1

@@ -100,10 +100,8 @@ def test_prescription_dates(spark):
         "05/03/2024 23:59:59": (datetime(2024, 3, 5, 23, 59, 59), None),
         "10/03/2024 02:30": (datetime(2024, 3, 10, 2, 30), None),
         **dict.fromkeys(["", None, "03/2024", "03/2024 1/2", "on 05/03/2024"], (None, None)),
-        **dict.fromkeys(
-            ["ontem", "05/03/2024T08:30", "05/03/2024  8:30", "05/03/2024 24:00", "05/03/2024 8:3", "2024-03-05 08:30Z"],
-            (None, "bad_prescription_date"),
-        ),
+        **dict.fromkeys(["ontem", "05/03/2024T08:30", "05/03/2024  8:30"], (None, "bad_prescription_date")),
+        **dict.fromkeys(["05/03/2024 24:00", "05/03/2024 8:3", "2024-03-05 08:30Z"], (None, "bad_prescription_date")),
     }
     records = [{"prescription_date": text} for text in expected]
     assert screened(spark, records, "prescription_date") == list(expected.values())

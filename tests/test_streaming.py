@@ -21,8 +21,8 @@ def feed(spark, folder, table, job, first, second):
 
 
 def feed_run(minute, status="success", company_id="north"):
-    counts = {"records_fetched": 10, "records_inserted": 1, "records_updated": 2}
-    return {"company_id": company_id, "source_name": "procedure_feed", "finished_at": instant(minute), "status": status, **counts}
+    run = {"source_name": "procedure_feed", "records_fetched": 10, "records_inserted": 1, "records_updated": 2}
+    return {**run, "company_id": company_id, "finished_at": instant(minute), "status": status}
 
 
 def test_a_late_record_is_counted_but_does_not_replace_a_newer_one(spark, tmp_path):
@@ -33,7 +33,11 @@ def test_a_late_record_is_counted_but_does_not_replace_a_newer_one(spark, tmp_pa
         "staged_records",
         lambda records, checkpoint: stream_latest_status(records, board, checkpoint),
         [staged(1, {"id": 1, "doctor": "new"}, run=5), staged(2, {"id": 2, "doctor": "old"}, run=5)],
-        [staged(3, {"id": 1, "doctor": "old"}, run=-2000), staged(4, {"id": 2, "doctor": "new"}, run=5), staged(5, "[]")],
+        [
+            staged(3, {"id": 1, "doctor": "old"}, run=-2000),
+            staged(4, {"id": 2, "doctor": "new"}, run=5),
+            staged(5, "[]"),
+        ],
     )
     assert tuples(board.read(), "external_id", "doctor", "first_seen_at", "last_seen_at", "n_records") == [
         ("1", "new", instant(-30_000), instant(75), 2),

@@ -67,7 +67,8 @@ def test_the_workbook_chooses_the_sheet_and_the_calendar(spark):
 def test_a_damaged_file_gives_a_reason_and_no_rows(spark, tmp_path):
     # All but the first of these files are corrupted on purpose.
     sound = workbook(text_row("sound"))
-    damaged = [b"", b"<html>", sound[:-40], workbook(text_row("cut") + "<row>"), workbook("<row><c t='s'><v>4</v></c></row>")]
+    unknown_string = workbook("<row><c t='s'><v>4</v></c></row>")
+    damaged = [b"", b"<html>", sound[:-40], workbook(text_row("cut") + "<row>"), unknown_string]
     for file_id, content in enumerate([sound, *damaged]):
         (tmp_path / f"{file_id}.xlsx").write_bytes(content)
     files = decode_workbooks(scan_workbooks(spark, str(tmp_path)))
