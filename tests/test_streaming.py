@@ -1,7 +1,12 @@
 from shiftledger.schemas import INPUT_TABLES
 from shiftledger.streaming.run_log import open_feed_uptime, open_run_health, stream_feed_uptime, stream_run_health
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
-from shiftledger.streaming.staging import open_new_versions, open_status_board, stream_latest_status, stream_new_versions
+from shiftledger.streaming.staging import (
+    open_new_versions,
+    open_status_board,
+    stream_latest_status,
+    stream_new_versions,
+)
 from tests.support.feed import fingerprint, staged
 from tests.support.frames import deliver, input_frame, instant, tuples
 
