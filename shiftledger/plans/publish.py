@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame
 from shiftledger.functions.sql import derive, literal, named
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.schemas import PRESENCE, PRESENCE_KEY, PROCEDURE_KEY, PROCEDURES, TECHNICIAN_KEY, TECHNICIANS
-from shiftledger.sources.database import Database, send_rows
+from shiftledger.sources.database import Database, SqlTable, send_rows
 
-# The application's tables, with their columns and conflict keys.
-APPLICATION_TABLES = {
-    "hospital_procedures": (PROCEDURES, PROCEDURE_KEY),
-    "technicians": (TECHNICIANS, TECHNICIAN_KEY),
-    "daily_presence": (PRESENCE, PRESENCE_KEY),
-}
+PROCEDURE_TABLE = SqlTable("hospital_procedures", list(PROCEDURES), PROCEDURE_KEY)
+TECHNICIAN_TABLE = SqlTable("technicians", list(TECHNICIANS), TECHNICIAN_KEY, keeps_existing=True)
+PRESENCE_TABLE = SqlTable("daily_presence", list(PRESENCE), PRESENCE_KEY)
+APPLICATION_TABLES = (PROCEDURE_TABLE, TECHNICIAN_TABLE, PRESENCE_TABLE)
 
 
 def publish_changes(warehouse: Warehouse, database: Database) -> None:
-    """Send what each finished batch inserted or replaced, oldest batch first and each batch once.
+    """Send what each finished batch of the syncs inserted or replaced, oldest batch first and each batch once.
 
     Technicians go before the presence rows that refer to them. Refused rows stop nothing: they are recorded
     in `warehouse.deliveries`, next to the counts of the accepted ones.
@@ -26,21 +24,16 @@ def publish_changes(warehouse: Warehouse, database: Database) -> None:
     finished = set(warehouse.run_log.labels())
     delivered = set(warehouse.deliveries.labels())
     senders = [
-        (warehouse.feed_runs, "hospital_procedures", _written_procedures),
-        (warehouse.timeclock_runs, "technicians", _added_technicians),
-        (warehouse.timeclock_runs, "daily_presence", _written_presence),
+        (warehouse.feed_runs, PROCEDURE_TABLE, _written_procedures),
+        (warehouse.timeclock_runs, TECHNICIAN_TABLE, _added_technicians),
+        (warehouse.timeclock_runs, PRESENCE_TABLE, _written_presence),
     ]
     for runs, table, rows_of in senders:
         for batch in runs.labels():
-            label = f"{batch}-{table}"
+            label = f"{batch}-{table.name}"
             if batch in finished and label not in delivered:
-                warehouse.deliveries.append(send_table(rows_of(warehouse, batch), database, table), label)
-
-
-def send_table(rows: DataFrame, database: Database, table: str) -> DataFrame:
-    """`send_rows` for one of the `APPLICATION_TABLES`, with its name added to the report."""
-    schema, keys = APPLICATION_TABLES[table]
-    return derive(send_rows(rows.selectExpr(*schema), database, table, keys), table_name=literal(table))
+                report = send_rows(rows_of(warehouse, batch), database, table)
+                warehouse.deliveries.append(derive(report, table_name=literal(table.name)), label)
 
 
 def delivery_counts(deliveries: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from shiftledger.rules import TIME_CLOCK, FeedRules, TimecardRules
 from shiftledger.schemas import PROCEDURE_KEY, STAGED_RECORDS, TECHNICIAN_KEY
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.store import KeyedTable
+from shiftledger.sources.tables import use_all_cores
 
 
 def replay_staging(staged: DataFrame, warehouse: Warehouse, label: str, rules: FeedRules = FeedRules()) -> None:
@@ -40,7 +41,8 @@ def rehash_procedures(procedures: KeyedTable, label: str, rules: FeedRules = Fee
     Run this after changing the watched fields, or the next sync reports every procedure as changed.
     """
     stored = procedures.read(before=label)
-    parsed = parse_fields(stored.withColumnRenamed("sync_hash", "old_hash"), rules.watched_fields)
+    records = use_all_cores(stored, *PROCEDURE_KEY).withColumnRenamed("sync_hash", "old_hash")
+    parsed = parse_fields(records, rules.watched_fields)
     finding = first_that_holds(
         {"no_raw_data": "sync_hash IS NULL", "missing": "old_hash IS NULL", "outdated": "old_hash != sync_hash"}
     )

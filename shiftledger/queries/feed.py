@@ -20,13 +20,13 @@ from shiftledger.sources.tables import write_table
 def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of every page, however broken, after landing the pages as files and scanning those."""
     folder = new_folder(spark, "feed_pages")
-    land_pages(read_input(spark, data_dir, "feed_pages"), folder)
+    land_pages(Landing(spark, data_dir).pages(), folder)
     return paging.read_envelopes(scan_pages(spark, folder))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's records in arrival order, up to where the paging rules end it."""
-    pages = read_input(spark, data_dir, "feed_pages")
+    pages = Landing(spark, data_dir).pages()
     reached = paging.cut_off_pages(paging.read_envelopes(pages), read_input(spark, data_dir, "feed_pulls"))
     identified = records.add_external_id(paging.concat_pages(pages, reached))
     return identified.select("pull_id", "page_no", "pos", "arrival_no", "external_id", "raw_data")
@@ -34,13 +34,13 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pull, the records collected against the total declared, and why paging stopped."""
-    envelopes = paging.read_envelopes(read_input(spark, data_dir, "feed_pages"))
+    envelopes = paging.read_envelopes(Landing(spark, data_dir).pages())
     return paging.pull_progress(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
 
 
 def unread_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages whose records are lost because paging stopped before them."""
-    envelopes = paging.read_envelopes(read_input(spark, data_dir, "feed_pages"))
+    envelopes = paging.read_envelopes(Landing(spark, data_dir).pages())
     return paging.unread_pages(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
 
 

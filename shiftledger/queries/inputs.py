@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.operators.blocks import ROWS_PER_SLICE
 from shiftledger.plans.warehouse import Warehouse, open_warehouse
 from shiftledger.schemas import INPUT_TABLES
 from shiftledger.scratch import new_folder
@@ -32,8 +33,8 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet rows of the decoded reports."""
-    return read_input(spark, data_dir, "timecard_rows")
+    """The sheet rows of the decoded reports, ready to be parsed on every core."""
+    return use_all_cores(read_input(spark, data_dir, "timecard_rows"), "report_id", f"row_no DIV {ROWS_PER_SLICE}")
 
 
 def procedure_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

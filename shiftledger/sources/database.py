@@ -49,28 +49,34 @@ def sqlite_database(path: str) -> Database:
     return Database(connect, (sqlite3.IntegrityError, sqlite3.DataError), placeholder="?", max_connections=4)
 
 
-def upsert_statement(table: str, columns: Sequence[str], keys: Sequence[str], placeholder: str) -> str:
-    """The statement that inserts one row, or overwrites the row that has its `keys`."""
-
-    def quoted(name: str) -> str:
-        return '"' + name.replace('"', '""') + '"'
-
-    updates = ", ".join(f"{quoted(name)} = excluded.{quoted(name)}" for name in columns if name not in keys)
-    return (
-        f"INSERT INTO {quoted(table)} ({', '.join(map(quoted, columns))}) "
-        f"VALUES ({', '.join([placeholder] * len(columns))}) "
-        f"ON CONFLICT ({', '.join(map(quoted, keys))}) DO {f'UPDATE SET {updates}' if updates else 'NOTHING'}"
-    )
-
-
-def send_rows(rows: DataFrame, database: Database, table: str, keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class SqlTable:
+    """A table in the database. A row whose `keys` it already has is overwritten, unless it `keeps_existing`."""
+
+    name: str
+    columns: Sequence[str]
+    keys: Sequence[str]
+    keeps_existing: bool = False
+
+    def upsert_statement(self, placeholder: str) -> str:
+        """The statement that sends one row."""
+        columns, keys = [_quoted(name) for name in self.columns], [_quoted(name) for name in self.keys]
+        updates = ", ".join(f"{name} = excluded.{name}" for name in columns if name not in keys)
+        return (
+            f"INSERT INTO {_quoted(self.name)} ({', '.join(columns)}) "
+            f"VALUES ({', '.join([placeholder] * len(columns))}) "
+            f"ON CONFLICT ({', '.join(keys)}) DO {'NOTHING' if self.keeps_existing else f'UPDATE SET {updates}'}"
+        )
+
+
+def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame:
     """A `DELIVERY_REPORT` whose computation upserts `rows`, one per key, into `table`.
 
     Accepted rows are reported as counts by `company_id`, and each refused row on its own, with its key and
     the database's reason. Sending a row again changes nothing, so a task may safely be retried.
     """
-    columns = rows.columns
-    statement = upsert_statement(table, columns, keys, database.placeholder)
+    # Tasks are given only plain values, so that executors need not have this package installed.
+    columns, keys, statement = table.columns, table.keys, table.upsert_statement(database.placeholder)
     connect, row_errors, transaction_size = database.connect, database.row_errors, database.rows_per_transaction
 
     def refusals(connection: Any, values: list[tuple]) -> Iterator[tuple[tuple, str]]:
@@ -103,8 +109,11 @@ def send_rows(rows: DataFrame, database: Database, table: str, keys: Sequence[st
                     yield pa.RecordBatch.from_struct_array(pa.array(report, report_row))
 
     # Dates travel as ISO text, which every database reads and no client library shifts between zones.
-    portable = [
-        f"string({name}) AS {name}" if sql_type in ("date", "timestamp_ntz") else name for name, sql_type in rows.dtypes
-    ]
+    dates = {name for name, sql_type in rows.dtypes if sql_type in ("date", "timestamp_ntz")}
+    portable = [f"string({name}) AS {name}" if name in dates else name for name in columns]
     spread = rows.selectExpr(*portable).repartition(database.max_connections, *keys)
     return spread.mapInArrow(send, ddl(DELIVERY_REPORT))
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

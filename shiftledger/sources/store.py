@@ -30,7 +30,9 @@ class _Write(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """A folder of labelled writes."""
+
     spark: SparkSession
     path: str
     schema: Schema
@@ -67,7 +69,7 @@ class _Table:
 
 
 @dataclass(frozen=True)
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -81,7 +83,7 @@ class AppendTable(_Table):
 
 
 @dataclass(frozen=True)
-class KeyedTable(_Table):
+class KeyedTable(Table):
     """The current row of each key, partitioned by month.
 
     An upsert writes new copies of only the months that it touches, and a read takes the newest copy of each
@@ -127,7 +129,7 @@ class KeyedTable(_Table):
             self._write(rows, label, replacing=self._months() or [])
 
     def superseded_folders(self) -> list[str]:
-        """The copies of months that have a newer copy. They can be deleted while no job runs."""
+        """The copies of months that have a newer copy. They can go once every batch is finished and published."""
         current = set((self._months() or {}).values())
         return [folder for folder in self._month_folders(self._writes()) if folder not in current]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.schemas import INPUT_TABLES, ddl
 from shiftledger.sources.files import exists
@@ -29,10 +30,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def use_all_cores(scan: DataFrame, *columns: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
 
     A large table already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *map(F.expr, by)) if scan.rdd.getNumPartitions() < cores else scan

@@ -12,7 +12,7 @@ from shiftledger.operators.intervals import merge_intervals
 from shiftledger.rules import PROCEDURE_FEED
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.store import KeyedTable
-from shiftledger.streaming.runtime import for_each_labelled_batch
+from shiftledger.streaming.runtime import write_batches
 
 RUN_HEALTH = {
     "source_name": "STRING",
@@ -52,8 +52,8 @@ def stream_run_health(log: DataFrame, health: KeyedTable, checkpoint_folder: str
         )
         .selectExpr("*", "window.start AS window_start")
     )
-    return for_each_labelled_batch(
-        windows, checkpoint_folder, lambda changed, label: health.upsert(checkpoint(changed), label)
+    return write_batches(
+        windows, health, checkpoint_folder, lambda changed, label: health.upsert(checkpoint(changed), label)
     ).outputMode("update")
 
 
@@ -80,4 +80,4 @@ def stream_feed_uptime(
         uptime.replace(derive(merged, **{name: f"timestamp_micros({name})" for name in bounds}), label)
 
     successes = log.where(f"source_name = {literal(PROCEDURE_FEED)} AND status = 'success'")
-    return for_each_labelled_batch(successes.select("company_id", "finished_at"), checkpoint_folder, update_periods)
+    return write_batches(successes.select("company_id", "finished_at"), uptime, checkpoint_folder, update_periods)

@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftledger.schemas import Schema, ddl
+from shiftledger.sources.store import Table
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: Schema, bytes_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear below `folder`. `bytes_per_batch` paces a large backlog."""
-    return spark.readStream.schema(ddl(schema)).load(
-        folder, format="parquet", recursiveFileLookup=True, **_pace(bytes_per_batch)
-    )
+def watch_folder(spark: SparkSession, folder: str, schema: Schema, **options: str) -> DataFrame:
+    """A stream of the Parquet files that appear below `folder`. `maxBytesPerTrigger` paces a large backlog."""
+    return spark.readStream.load(folder, "parquet", ddl(schema), recursiveFileLookup=True, **options)
 
 
-def for_each_labelled_batch(
-    stream: DataFrame, checkpoint_folder: str, write: Callable[[DataFrame, str], None]
+def write_batches(
+    stream: DataFrame, table: Table, checkpoint_folder: str, write: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call `write` with each micro-batch and a label that stays the same if the batch is delivered again.
+    """Call `write` with each micro-batch and the label under which to put it into `table`.
 
-    Tables skip a label that they already have, so each batch counts once. Labels start over with a new
-    checkpoint folder: give a new one a new table too.
+    A batch that is delivered again has the same label, and so counts once. A stream with a new checkpoint
+    would count everything again, so it refuses a table that another one has written.
     """
-    return stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
-        lambda rows, batch_id: write(rows, f"batch-{batch_id}")
-    )
+
+    def write_labelled(rows: DataFrame, batch_id: int) -> None:
+        stream_name = f"stream-{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if not all(label.startswith(stream_name) for label in table.labels()):
+            raise RuntimeError(f"{table.path} was not written with the checkpoint {checkpoint_folder}.")
+        write(rows, f"{stream_name}-{batch_id}")
+
+    return stream.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(write_labelled)
 
 
 def run_until_idle(writer: DataStreamWriter) -> None:
@@ -37,7 +41,3 @@ def run_until_idle(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _pace(bytes_per_batch: int | None) -> dict[str, int]:
-    return {} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}

@@ -13,7 +13,7 @@ from shiftledger.rules import FeedRules
 from shiftledger.schemas import PROCEDURE_KEY
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.store import AppendTable, KeyedTable
-from shiftledger.streaming.runtime import for_each_labelled_batch
+from shiftledger.streaming.runtime import write_batches
 
 STATUS_BOARD = {
     "company_id": "STRING",
@@ -67,7 +67,7 @@ def stream_latest_status(
         "staged_at AS last_seen_at",
         "1L AS n_records",
     )
-    return for_each_labelled_batch(entries, checkpoint_folder, update_board)
+    return write_batches(entries, board, checkpoint_folder, update_board)
 
 
 def stream_new_versions(
@@ -86,4 +86,4 @@ def stream_new_versions(
         announced.append(derive(news, is_new_procedure="change_type = 'inserted'"), label)
 
     states = map_procedures(staged, ["external_id", "sync_hash"], rules).select(*state)
-    return for_each_labelled_batch(states, checkpoint_folder, announce)
+    return write_batches(states, announced, checkpoint_folder, announce)

@@ -1,11 +1,13 @@
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 
-from shiftledger.sources.database import send_rows, sqlite_database
+from shiftledger.sources.database import SqlTable, send_rows, sqlite_database
 from tests.support.frames import frame, tuples
 
 COLUMNS = {"company_id": "STRING", "id": "INT", "bed": "STRING"}
+BEDS = SqlTable("beds", list(COLUMNS), ["id"])
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def database(tmp_path):
 
 def test_refused_rows_do_not_take_their_neighbours_with_them(spark, database):
     rows = [("north", n, None if n in (7, 20) else "new") for n in range(50)]
-    report = send_rows(frame(spark, rows, **COLUMNS), database, "beds", ["id"])
+    report = send_rows(frame(spark, rows, **COLUMNS), database, BEDS)
     for _attempt in range(2):
         outcomes = tuples(report, "refused_key", "n_rows")
         assert [key for key, _ in outcomes if key] == ["[20]", "[7]"]
@@ -29,6 +31,13 @@ def test_refused_rows_do_not_take_their_neighbours_with_them(spark, database):
     assert stored == {n: "new" for n in range(50) if n != 20} | {7: "old", 99: "old"}
 
 
+def test_a_table_can_keep_the_rows_that_it_has(spark, database):
+    rows = frame(spark, [("north", 0, "new"), ("north", 1, "new")], **COLUMNS)
+    send_rows(rows, database, replace(BEDS, keeps_existing=True)).count()
+    with closing(database.connect()) as connection:
+        assert dict(connection.execute("SELECT id, bed FROM beds WHERE id < 2")) == {0: "old", 1: "new"}
+
+
 def test_any_other_error_fails_the_job(spark, database):
     with pytest.raises(Exception, match="no such table"):
-        send_rows(frame(spark, [("north", 1, "new")], **COLUMNS), database, "wards", ["id"]).count()
+        send_rows(frame(spark, [("north", 1, "new")], **COLUMNS), database, replace(BEDS, name="wards")).count()

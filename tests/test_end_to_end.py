@@ -51,9 +51,9 @@ def test_both_sources_share_one_log_that_queries_can_read(spark, command, folder
 def test_changes_are_published_once_and_refusals_counted(spark, folder, tmp_path):
     warehouse, database = open_warehouse(spark, str(folder)), sqlite_database(str(tmp_path / "application.db"))
     with closing(database.connect()) as connection:
-        for table, (schema, keys) in APPLICATION_TABLES.items():
-            constraints = f"UNIQUE ({', '.join(keys)}), CHECK ({keys[1]} != '')"
-            connection.execute(f"CREATE TABLE {table} ({', '.join(schema)}, {constraints})")
+        for table in APPLICATION_TABLES:
+            constraints = f"UNIQUE ({', '.join(table.keys)}), CHECK ({table.keys[1]} != '')"
+            connection.execute(f"CREATE TABLE {table.name} ({', '.join(table.columns)}, {constraints})")
         publish_changes(warehouse, database)
         publish_changes(warehouse, database)
         booked = "SELECT external_id, procedure_date FROM hospital_procedures"

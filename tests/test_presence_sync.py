@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from shiftledger.analytics.reconciliation import presence_totals
 from shiftledger.plans.presence_sync import sync_presence
 from shiftledger.plans.repairs import purge_stale_shifts
 from shiftledger.plans.warehouse import open_warehouse
@@ -94,6 +95,8 @@ def test_a_sync_stopped_at_every_write_in_turn_ends_like_an_unbroken_one(warehou
     sync_presence(landing, warehouse)
     assert_newest_reports_won(warehouse)
     assert_logged_in_order(warehouse)
+    totals = presence_totals(warehouse.technicians.read(), warehouse.presence.read(), warehouse.run_log.read())
+    assert tuples(totals) == [("north", 2, 5, 0, 600, 4, 3, 2), ("south", 1, 2, 0, 660, 1, 2, 0)]
 
 
 def test_an_unfinished_batch_is_not_completed_without_its_files(warehouse, land):

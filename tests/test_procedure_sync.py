@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from shiftledger.analytics.reconciliation import procedure_totals
 from shiftledger.plans.procedure_sync import sync_procedures
 from shiftledger.plans.repairs import rehash_procedures, replay_staging
 from shiftledger.plans.warehouse import open_warehouse
@@ -95,6 +96,15 @@ def test_failed_pulls_are_logged_with_their_cause(synced):
     assert failed == [(6, "north", "timed out"), (7, None, "ambiguous_slug"), (8, None, "unknown_slug")]
 
 
+def test_the_tables_agree_with_the_log(synced):
+    _, _, warehouse = synced
+    saved = warehouse.procedures.read(before="procedure_feed-1")
+    appended = (table.read() for table in (warehouse.staging, warehouse.quarantine, warehouse.run_log))
+    totals = procedure_totals(warehouse.procedures.read(), saved, *appended)
+    all_inserted = "procedure_rows = records_inserted AND procedure_rows = changed_rows"
+    assert tuples(totals, "company_id", "staged_rows", all_inserted) == [("north", 36, True), ("south", 9, True)]
+
+
 def test_a_sync_with_nothing_new_writes_nothing(synced):
     folder, landing, warehouse = synced
     files = set(folder.rglob("*"))

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from shiftledger.schemas import INPUT_TABLES
 from shiftledger.streaming.run_log import open_feed_uptime, open_run_health, stream_feed_uptime, stream_run_health
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
@@ -98,3 +101,13 @@ def test_a_late_run_can_join_two_periods(spark, tmp_path):
         ("north", instant(360.5), instant(360.5), 1),
         ("south", instant(0), instant(0), 1),
     ]
+
+
+def test_a_new_checkpoint_cannot_count_the_same_rows_into_an_old_table(spark, tmp_path):
+    uptime = open_feed_uptime(spark, str(tmp_path / "uptime"))
+    folder = deliver(tmp_path, import_logs=[feed_run(0)])
+    log = watch_folder(spark, f"{folder}/import_logs.parquet", INPUT_TABLES["import_logs"])
+    run_until_idle(stream_feed_uptime(log, uptime, str(tmp_path / "progress")))
+    with pytest.raises(StreamingQueryException, match="was not written with the checkpoint"):
+        run_until_idle(stream_feed_uptime(log, uptime, str(tmp_path / "other-progress")))
+    assert tuples(uptime.read(), "n_runs") == [(1,)]
