@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shiftledger.plans.sync import SOURCES, adopt_saved_tables, run_sync
+from shiftledger.plans import repairs
+from shiftledger.plans.sync import SOURCES, run_sync
+from shiftledger.plans.warehouse import open_from_saved, read_current
 from shiftledger.queries import catalog
 from shiftledger.rules import PROCEDURE_FEED, FeedRules, TimecardRules
 from shiftledger.schemas import FEED_PULLS, TIMECARD_FILES
@@ -17,6 +20,14 @@ from shiftledger.sources.tables import table_path
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
 from shiftledger.streaming.syncs import stream_presence, stream_procedures
 
+# Each repair's purpose, and the tables that it reads.
+_REPAIRS = {
+    "rehash": ("recompute the stored fingerprints", None),
+    "replay": ("apply staged records to the procedures", "staged_records"),
+    "backfill": ("merge decoded reports into the presence table", "timecard_reports and timecard_rows"),
+    "purge": ("remove presence rows whose day moved to the other shift", "timecard_reports and timecard_rows"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -41,7 +52,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, warehouse = Landing(spark, args.landing), adopt_saved_tables(spark, args.warehouse, args.start_from)
+    landing, warehouse = Landing(spark, args.landing), open_from_saved(spark, args.warehouse, args.start_from)
     if args.source == PROCEDURE_FEED:
         pulls = watch_folder(spark, table_path(args.landing, "feed_pulls"), FEED_PULLS)
         writer = stream_procedures(pulls, landing, warehouse, args.checkpoint, _feed_rules(args))
@@ -54,6 +65,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         run_until_idle(writer)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = open_from_saved(spark, args.warehouse, args.start_from)
+    label = args.label or f"{args.job}-{uuid.uuid4().hex}"
+    if args.job == "rehash":
+        repairs.rehash_procedures(warehouse.procedures, label, _feed_rules(args))
+    elif args.job == "replay":
+        repairs.replay_staging(read_current(spark, args.data, "staged_records"), warehouse, label, _feed_rules(args))
+    else:
+        grid, reports = (read_current(spark, args.data, name) for name in ("timecard_rows", "timecard_reports"))
+        job = repairs.backfill_presence if args.job == "backfill" else repairs.purge_stale_shifts
+        job(grid, reports, warehouse, label, _timecard_rules(args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = catalog()[args.name](spark, args.data)
     if args.output:
@@ -63,7 +87,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _feed_rules(args: argparse.Namespace) -> FeedRules:
-    return FeedRules(reject_missing_ids=args.reject_missing_ids)
+    return FeedRules((*FeedRules.watched_fields, *args.watch), args.reject_missing_ids)
 
 
 def _timecard_rules(args: argparse.Namespace) -> TimecardRules:
@@ -76,14 +100,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    syncing = argparse.ArgumentParser(add_help=False)
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--warehouse", required=True, help="folder of the tables to keep")
+    writing.add_argument("--start-from", help="folder of saved tables that a new warehouse starts from")
+    writing.add_argument("--watch", action="append", default=[], help="another key to fingerprint; may be repeated")
+    writing.add_argument("--reject-missing-ids", action="store_true", help="quarantine records without an id")
+    writing.add_argument("--department", action="append", help="a department to keep; may be repeated")
+    writing.add_argument("--wrap-overnight", action="store_true", help="count shifts across midnight in full")
+    writing.add_argument("--legacy-headers", action="store_true", help="find headers as earlier imports did")
+    syncing = argparse.ArgumentParser(add_help=False, parents=[writing])
     syncing.add_argument("--landing", required=True, help="folder into which the fetchers deliver")
-    syncing.add_argument("--warehouse", required=True, help="folder of the tables to keep")
-    syncing.add_argument("--start-from", help="folder of saved tables that a new warehouse starts from")
-    syncing.add_argument("--reject-missing-ids", action="store_true", help="quarantine records without an id")
-    syncing.add_argument("--department", action="append", help="a department to keep; may be repeated")
-    syncing.add_argument("--wrap-overnight", action="store_true", help="count shifts across midnight in full")
-    syncing.add_argument("--legacy-headers", action="store_true", help="find headers as earlier imports did")
 
     sync = commands.add_parser("sync", parents=[syncing], help="apply all that has newly landed")
     sync.add_argument("--source", choices=SOURCES, help="by default both")
@@ -95,6 +121,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'; by default stop when idle")
     stream.set_defaults(run=_stream)
 
+    jobs = commands.add_parser("repair", help="restore or correct a table").add_subparsers(dest="job", required=True)
+    for name, (purpose, needs) in _REPAIRS.items():
+        repair = jobs.add_parser(name, parents=[writing], help=purpose)
+        repair.add_argument("--label", help="a name for this repair; give the same one to resume it after a stop")
+        if needs:
+            repair.add_argument("--data", required=True, help=f"folder that holds {needs}")
+        repair.set_defaults(run=_repair)
+
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")

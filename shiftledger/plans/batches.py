@@ -54,7 +54,7 @@ def open_batches(runs: DataFrame, source_name: str, taken: AppendTable, run_log:
     labels, logged = taken.labels(), set(run_log.labels())
     for label in labels:
         if label not in logged:
-            listed = taken.read([label])
+            listed = taken.read_appended(label)
             yield Batch(label, listed, *_id_range(listed), is_resumed=True)
 
     if labels:
@@ -63,7 +63,7 @@ def open_batches(runs: DataFrame, source_name: str, taken: AppendTable, run_log:
     if first_id is not None:
         label = f"{source_name}-{len(labels) + 1}"
         taken.append(runs.dropDuplicates(["run_id"]), label)
-        yield Batch(label, taken.read([label]), first_id, last_id, is_resumed=False)
+        yield Batch(label, taken.read_appended(label), first_id, last_id, is_resumed=False)
 
 
 @contextmanager

@@ -50,13 +50,13 @@ def _stage(batch: Batch, landing: Landing, staging: AppendTable, rules: FeedRule
 
 def _last_staging_id(staging: AppendTable) -> int:
     for label in reversed(staging.labels()):
-        if last_id := staging.read([label]).selectExpr("max(staging_id)").first()[0]:
+        if last_id := staging.read_appended(label).selectExpr("max(staging_id)").first()[0]:
             return last_id
     return 0
 
 
 def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
-    valid, rejects = split_rejects(derive(warehouse.staging.read([batch.label]), run_id="pull_id"))
+    valid, rejects = split_rejects(derive(warehouse.staging.read_appended(batch.label), run_id="pull_id"))
     warehouse.quarantine.append(rejects, batch.label)
 
     sightings = last_in_each_run(valid.drop("raw_data", "processed"))
@@ -66,7 +66,7 @@ def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
     )
     warehouse.procedure_changes.append(_changed_rows(classified, valid, rules), batch.label)
 
-    final_rows = warehouse.procedure_changes.read([batch.label]).where("is_last_in_batch")
+    final_rows = warehouse.procedure_changes.read_appended(batch.label).where("is_last_in_batch")
     warehouse.procedures.upsert(derive(final_rows, written_by="pull_id"), batch.label)
 
     counts = change_counts(classified, ["run_id"], rejects)

@@ -49,13 +49,13 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def _written_procedures(warehouse: Warehouse, batch: str) -> DataFrame:
-    return warehouse.procedure_changes.read([batch]).where("is_last_in_batch")
+    return warehouse.procedure_changes.read_appended(batch).where("is_last_in_batch")
 
 
 def _added_technicians(warehouse: Warehouse, batch: str) -> DataFrame:
-    return warehouse.technicians.read([batch])
+    return warehouse.technicians.read_appended(batch)
 
 
 def _written_presence(warehouse: Warehouse, batch: str) -> DataFrame:
-    files = warehouse.timeclock_runs.read([batch]).selectExpr("run_id AS written_by", "started_at AS written_at")
+    files = warehouse.timeclock_runs.read_appended(batch).selectExpr("run_id AS written_by", "started_at AS written_at")
     return warehouse.presence.read_rewritten(batch).join(files, files.columns, "left_semi")

@@ -86,4 +86,4 @@ def purge_stale_shifts(
         .where("NOT (shift = 'dia' AND has_dia OR shift = 'noite' AND has_noite)")
     )
     warehouse.removed_presence.append(stale, label)
-    warehouse.presence.delete(warehouse.removed_presence.read([label]), label)
+    warehouse.presence.delete(warehouse.removed_presence.read_appended(label), label)

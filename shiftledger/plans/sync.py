@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shiftledger.parallel import run_together
 from shiftledger.plans.presence_sync import sync_presence
 from shiftledger.plans.procedure_sync import sync_procedures
-from shiftledger.plans.warehouse import Warehouse, open_warehouse
+from shiftledger.plans.warehouse import Warehouse, open_from_saved
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK, FeedRules, TimecardRules
 from shiftledger.sources.landing import Landing
-from shiftledger.sources.tables import read_table_if_present
 
 SOURCES = (PROCEDURE_FEED, TIME_CLOCK)
 
@@ -35,26 +34,10 @@ def run_sync(
     """
     if unknown := set(sources) - set(SOURCES):
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {SOURCES}")
-    landing, warehouse = Landing(spark, landing_folder), adopt_saved_tables(spark, warehouse_folder, saved_folder)
+    landing, warehouse = Landing(spark, landing_folder), open_from_saved(spark, warehouse_folder, saved_folder)
     syncs = {
         PROCEDURE_FEED: partial(sync_procedures, landing, warehouse, feed_rules),
         TIME_CLOCK: partial(sync_presence, landing, warehouse, timecard_rules),
     }
     run_together(spark, *(sync for source, sync in syncs.items() if source in sources))
     return warehouse
-
-
-def adopt_saved_tables(spark: SparkSession, warehouse_folder: str, saved_folder: str | None) -> Warehouse:
-    """Open a warehouse whose unwritten tables start from whichever of them `saved_folder` holds."""
-
-    def saved(name: str) -> DataFrame | None:
-        return read_table_if_present(spark, saved_folder, name)
-
-    return open_warehouse(
-        spark,
-        warehouse_folder,
-        procedures=saved("hospital_procedures"),
-        technicians=saved("technicians"),
-        presence=saved("daily_presence"),
-        run_log=saved("import_logs"),
-    )

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators.audit import RUN_LOG
-from shiftledger.schemas import PRESENCE, PRESENCE_KEY, PROCEDURE_KEY, PROCEDURES, STAGED_RECORDS, TECHNICIANS
+from shiftledger.schemas import (
+    INPUT_TABLES,
+    PRESENCE,
+    PRESENCE_KEY,
+    PROCEDURE_KEY,
+    PROCEDURES,
+    STAGED_RECORDS,
+    TECHNICIANS,
+)
 from shiftledger.sources.database import DELIVERY_REPORT
+from shiftledger.sources.files import exists
 from shiftledger.sources.store import AppendTable, KeyedTable
+from shiftledger.sources.tables import read_table, table_path
 
 NAMED_PRESENCE = list(dict.fromkeys(["company_id", "technician_name", "work_date", "shift", *PRESENCE]))
 
@@ -44,7 +55,16 @@ _CHANGES = {
     "old_status": "STRING",
     "is_last_in_batch": "BOOLEAN",
 }
-_ADOPTED = "adopted"
+
+# The input tables that a warehouse keeps, and its attribute for each.
+_KEPT_AS = {
+    "staged_records": "staging",
+    "hospital_procedures": "procedures",
+    "technicians": "technicians",
+    "daily_presence": "presence",
+    "import_logs": "run_log",
+}
+SAVED_TABLES = ("hospital_procedures", "technicians", "daily_presence", "import_logs")
 
 
 @dataclass(frozen=True)
@@ -93,9 +113,10 @@ def open_warehouse(
 ) -> Warehouse:
     """The warehouse in `folder`, which need not exist yet.
 
-    A table that was never written starts from the DataFrame given for it, or else empty.
+    A table that was never written starts from the DataFrame given for it, or else empty. Keep giving those
+    until the first sync has finished.
     """
-    warehouse = Warehouse(
+    return Warehouse(
         feed_runs=AppendTable(spark, f"{folder}/feed_runs", {**_RUNS, "page_length": "INT"}),
         staging=AppendTable(spark, f"{folder}/staged_records", _STAGING),
         quarantine=AppendTable(spark, f"{folder}/quarantine", QUARANTINE),
@@ -106,23 +127,42 @@ def open_warehouse(
             {**PROCEDURES, "written_by": "BIGINT"},
             PROCEDURE_KEY,
             "procedure_date",
-            procedures,
+            initial=procedures,
         ),
         timeclock_runs=AppendTable(spark, f"{folder}/timeclock_runs", _RUNS),
-        technicians=AppendTable(spark, f"{folder}/technicians", TECHNICIANS),
+        technicians=AppendTable(spark, f"{folder}/technicians", TECHNICIANS, initial=technicians),
         presence=KeyedTable(
             spark,
             f"{folder}/daily_presence",
             {**PRESENCE, "written_by": "BIGINT", "written_at": "TIMESTAMP"},
             PRESENCE_KEY,
             "work_date",
-            presence,
+            initial=presence,
         ),
         removed_presence=AppendTable(spark, f"{folder}/removed_presence", {**PRESENCE, "report_id": "BIGINT"}),
-        run_log=AppendTable(spark, f"{folder}/import_logs", RUN_LOG),
+        run_log=AppendTable(spark, f"{folder}/import_logs", RUN_LOG, initial=run_log),
         deliveries=AppendTable(spark, f"{folder}/deliveries", {"table_name": "STRING", **DELIVERY_REPORT}),
     )
-    for table, rows in ((warehouse.technicians, technicians), (warehouse.run_log, run_log)):
-        if rows is not None and not table.labels():
-            table.append(table.read().unionByName(rows, allowMissingColumns=True), _ADOPTED)
-    return warehouse
+
+
+def open_from_saved(
+    spark: SparkSession, folder: str, saved_folder: str | None, names: Collection[str] = SAVED_TABLES
+) -> Warehouse:
+    """The warehouse in `folder`, starting from those of the tables `names` that `saved_folder` holds."""
+    if saved_folder is None:
+        return open_warehouse(spark, folder)
+    if not exists(spark, saved_folder):
+        raise FileNotFoundError(f"There is no folder {saved_folder} to start from.")
+    saved = {
+        _KEPT_AS[name]: read_current(spark, saved_folder, name)
+        for name in names
+        if exists(spark, table_path(saved_folder, name)) or exists(spark, f"{saved_folder}/{name}")
+    }
+    return open_warehouse(spark, folder, **saved)
+
+
+def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table: as the syncs keep it if `folder` is a warehouse, and else from `<name>.parquet`."""
+    if name in _KEPT_AS and exists(spark, f"{folder}/{name}"):
+        return getattr(open_warehouse(spark, folder), _KEPT_AS[name]).read().select(*INPUT_TABLES[name])
+    return read_table(spark, folder, name)

@@ -5,41 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import attendance, identities
-from shiftledger.queries.inputs import read_input
+from shiftledger.plans.warehouse import read_current
 
 
 def monthly_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technician's monthly timesheet for payroll."""
-    presence = read_input(spark, data_dir, "daily_presence")
-    return attendance.monthly_timesheet(presence, read_input(spark, data_dir, "technicians"))
+    presence = read_current(spark, data_dir, "daily_presence")
+    return attendance.monthly_timesheet(presence, read_current(spark, data_dir, "technicians"))
 
 
 def absence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed shifts and overtime by tenant, month, department and shift, with subtotals."""
-    return attendance.absence_rollup(read_input(spark, data_dir, "daily_presence"))
+    return attendance.absence_rollup(read_current(spark, data_dir, "daily_presence"))
 
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of absence, leave and vacation joined into spells, bridging days off."""
-    return attendance.absence_spells(read_input(spark, data_dir, "daily_presence"))
+    return attendance.absence_spells(read_current(spark, data_dir, "daily_presence"))
 
 
 def presence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each technician's daily series."""
-    return attendance.presence_gaps(read_input(spark, data_dir, "daily_presence"))
+    return attendance.presence_gaps(read_current(spark, data_dir, "daily_presence"))
 
 
 def short_rests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts that began less than eleven hours after the technician's previous work ended."""
-    return attendance.short_rests(read_input(spark, data_dir, "daily_presence"))
+    return attendance.short_rests(read_current(spark, data_dir, "daily_presence"))
 
 
 def rolling_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technician's worked time, overtime and days present over a moving week."""
-    return attendance.rolling_week(read_input(spark, data_dir, "daily_presence"))
+    return attendance.rolling_week(read_current(spark, data_dir, "daily_presence"))
 
 
 def technician_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technician rows that respellings and renamings have split from one person."""
-    technicians = read_input(spark, data_dir, "technicians")
-    return identities.technician_identities(technicians, read_input(spark, data_dir, "daily_presence"))
+    technicians = read_current(spark, data_dir, "technicians")
+    return identities.technician_identities(technicians, read_current(spark, data_dir, "daily_presence"))

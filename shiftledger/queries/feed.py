@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.sql import literal
 from shiftledger.operators import paging, records
-from shiftledger.plans.warehouse import QUARANTINE
-from shiftledger.queries.inputs import read_input, read_staging
+from shiftledger.plans.warehouse import QUARANTINE, read_current
+from shiftledger.queries.inputs import read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK, FeedRules
 from shiftledger.schemas import PROCEDURE_KEY, PROCEDURES
 from shiftledger.scratch import checkpoint, new_folder
@@ -28,7 +28,7 @@ def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's records in arrival order, up to where the paging rules end it."""
     pages = Landing(spark, data_dir).pages()
-    reached = paging.cut_off_pages(paging.read_envelopes(pages), read_input(spark, data_dir, "feed_pulls"))
+    reached = paging.cut_off_pages(paging.read_envelopes(pages), read_current(spark, data_dir, "feed_pulls"))
     identified = records.add_external_id(paging.concat_pages(pages, reached))
     return identified.select("pull_id", "page_no", "pos", "arrival_no", "external_id", "raw_data")
 
@@ -36,13 +36,13 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pull, the records collected against the total declared, and why paging stopped."""
     envelopes = paging.read_envelopes(Landing(spark, data_dir).pages())
-    return paging.pull_progress(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
+    return paging.pull_progress(checkpoint(envelopes), read_current(spark, data_dir, "feed_pulls"))
 
 
 def unread_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages whose records are lost because paging stopped before them."""
     envelopes = paging.read_envelopes(Landing(spark, data_dir).pages())
-    return paging.unread_pages(checkpoint(envelopes), read_input(spark, data_dir, "feed_pulls"))
+    return paging.unread_pages(checkpoint(envelopes), read_current(spark, data_dir, "feed_pulls"))
 
 
 def coerce_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,28 +85,28 @@ def map_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sync_window(spark: SparkSession, data_dir: str, as_of: date = date(2024, 2, 28)) -> DataFrame:
     """The stored procedures and presence rows that a run on `as_of` reads again."""
-    procedures = paging.filter_sync_window(read_input(spark, data_dir, "hospital_procedures"), "procedure_date", as_of)
-    presence = paging.filter_sync_window(read_input(spark, data_dir, "daily_presence"), "work_date", as_of, 0)
-    return procedures.selectExpr(
+    procedures = read_current(spark, data_dir, "hospital_procedures").selectExpr(
         f"{literal(PROCEDURE_FEED)} AS source_name",
         "company_id",
         "external_id AS record_id",
         "procedure_date AS record_date",
         "coalesce(work_shift, '') AS shift",
         "status",
-    ).unionByName(
-        presence.selectExpr(
-            f"{literal(TIME_CLOCK)} AS source_name",
-            "company_id",
-            "technician_id AS record_id",
-            "work_date AS record_date",
-            "shift",
-            "status",
-        )
+    )
+    presence = read_current(spark, data_dir, "daily_presence").selectExpr(
+        f"{literal(TIME_CLOCK)} AS source_name",
+        "company_id",
+        "technician_id AS record_id",
+        "work_date AS record_date",
+        "shift",
+        "status",
+    )
+    return paging.filter_sync_window(procedures, "record_date", as_of).unionByName(
+        paging.filter_sync_window(presence, "record_date", as_of, lookahead_days=0)
     )
 
 
 def page_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's procedures in stable pages of 500, newest first."""
-    procedures = read_input(spark, data_dir, "hospital_procedures").select(*PROCEDURE_KEY, "procedure_date")
+    procedures = read_current(spark, data_dir, "hospital_procedures").select(*PROCEDURE_KEY, "procedure_date")
     return paging.page_by_date(procedures, "procedure_date", "external_id")

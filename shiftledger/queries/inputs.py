@@ -4,50 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.operators.blocks import ROWS_PER_SLICE
-from shiftledger.plans.warehouse import Warehouse, open_warehouse
-from shiftledger.schemas import INPUT_TABLES
+from shiftledger.plans.warehouse import Warehouse, open_from_saved, read_current
 from shiftledger.scratch import new_folder
-from shiftledger.sources.files import exists
-from shiftledger.sources.tables import read_table, use_all_cores
-
-_KEPT_AS = {
-    "staged_records": "staging",
-    "hospital_procedures": "procedures",
-    "technicians": "technicians",
-    "daily_presence": "presence",
-    "import_logs": "run_log",
-}
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table: as the syncs keep it if `data_dir` is a warehouse, and else from `<name>.parquet`."""
-    if name in _KEPT_AS and exists(spark, f"{data_dir}/{name}"):
-        return getattr(open_warehouse(spark, data_dir), _KEPT_AS[name]).read().select(*INPUT_TABLES[name])
-    return read_table(spark, data_dir, name)
+from shiftledger.sources.tables import use_all_cores
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged records, ready to be parsed on every core."""
-    return use_all_cores(read_input(spark, data_dir, "staged_records"), "staging_id")
+    return use_all_cores(read_current(spark, data_dir, "staged_records"), "staging_id")
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet rows of the decoded reports, ready to be parsed on every core."""
-    return use_all_cores(read_input(spark, data_dir, "timecard_rows"), "report_id", f"row_no DIV {ROWS_PER_SLICE}")
+    return use_all_cores(read_current(spark, data_dir, "timecard_rows"), "report_id", "row_no")
 
 
 def procedure_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts from the saved procedures."""
-    saved = read_input(spark, data_dir, "hospital_procedures")
-    return open_warehouse(spark, new_folder(spark, "warehouse"), procedures=saved)
+    """A new warehouse that starts from the saved procedures, if there are any."""
+    return open_from_saved(spark, new_folder(spark, "warehouse"), data_dir, ["hospital_procedures"])
 
 
 def presence_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts from the saved technicians and presence."""
-    return open_warehouse(
-        spark,
-        new_folder(spark, "warehouse"),
-        technicians=read_input(spark, data_dir, "technicians"),
-        presence=read_input(spark, data_dir, "daily_presence"),
-    )
+    """A new warehouse that starts from the saved technicians and presence, if there are any."""
+    return open_from_saved(spark, new_folder(spark, "warehouse"), data_dir, ["technicians", "daily_presence"])

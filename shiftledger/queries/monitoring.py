@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import sync_health
-from shiftledger.queries.inputs import read_input
+from shiftledger.plans.warehouse import read_current
 
 
 def sync_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, volumes, lost records and run time by tenant, source and day."""
-    return sync_health.daily_health(read_input(spark, data_dir, "import_logs"))
+    return sync_health.daily_health(read_current(spark, data_dir, "import_logs"))
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a sync did not start by the moment that its previous run had announced."""
-    return sync_health.missed_runs(read_input(spark, data_dir, "import_logs"))
+    return sync_health.missed_runs(read_current(spark, data_dir, "import_logs"))
 
 
 def sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive failed runs, each with its first error and the time of recovery."""
-    return sync_health.outages(read_input(spark, data_dir, "import_logs"))
+    return sync_health.outages(read_current(spark, data_dir, "import_logs"))
 
 
 def tenant_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each tenant's data is, and whether each of its syncs is healthy."""
-    return sync_health.freshness(read_input(spark, data_dir, "import_logs"), read_input(spark, data_dir, "companies"))
+    log = read_current(spark, data_dir, "import_logs")
+    return sync_health.freshness(log, read_current(spark, data_dir, "companies"))
 
 
 def fetch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful runs that fetched far fewer or far more records than the runs before them."""
-    return sync_health.volume_anomalies(read_input(spark, data_dir, "import_logs"))
+    return sync_health.volume_anomalies(read_current(spark, data_dir, "import_logs"))

@@ -7,29 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.models import demand, duration, missed_shift, punch_habits, suspension
-from shiftledger.queries.inputs import read_input
+from shiftledger.plans.warehouse import read_current
 
 
 def predict_suspension(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 19)) -> DataFrame:
     """The risk that each procedure from `cutoff` on is suspended."""
-    return suspension.predict_suspension(read_input(spark, data_dir, "hospital_procedures"), cutoff)
+    return suspension.predict_suspension(read_current(spark, data_dir, "hospital_procedures"), cutoff)
 
 
 def predict_procedure_duration(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 19)) -> DataFrame:
     """The expected minutes of each procedure from `cutoff` on."""
-    return duration.predict_duration(read_input(spark, data_dir, "hospital_procedures"), cutoff)
+    return duration.predict_duration(read_current(spark, data_dir, "hospital_procedures"), cutoff)
 
 
 def predict_missed_shift(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 19)) -> DataFrame:
     """The risk that each shift scheduled from `cutoff` on is missed."""
-    return missed_shift.predict_missed_shift(read_input(spark, data_dir, "daily_presence"), cutoff)
+    return missed_shift.predict_missed_shift(read_current(spark, data_dir, "daily_presence"), cutoff)
 
 
 def forecast_procedure_demand(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 4)) -> DataFrame:
     """Each hospital's expected number of procedures on the seven days from `cutoff`."""
-    return demand.forecast_demand(read_input(spark, data_dir, "hospital_procedures"), cutoff)
+    return demand.forecast_demand(read_current(spark, data_dir, "hospital_procedures"), cutoff)
 
 
 def unusual_punch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that depart from a technician's usual clock times or overtime, ranked for payroll to check."""
-    return punch_habits.unusual_days(read_input(spark, data_dir, "daily_presence"))
+    return punch_habits.unusual_days(read_current(spark, data_dir, "daily_presence"))

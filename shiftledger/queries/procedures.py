@@ -5,77 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import caseload, identities, staffing
-from shiftledger.queries.inputs import read_input
+from shiftledger.plans.warehouse import read_current
 from shiftledger.schemas import PROCEDURE_KEY
 
 
 def procedure_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, duration, delay and wait of every procedure."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
+    procedures = read_current(spark, data_dir, "hospital_procedures")
     return caseload.add_timings(procedures).select(*PROCEDURE_KEY, *caseload.TIMINGS)
 
 
 def hospital_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's daily peak of simultaneous procedures."""
-    return caseload.peak_load(read_input(spark, data_dir, "hospital_procedures"))
+    return caseload.peak_load(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def procedure_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly procedures by hospital, payer agreement and type, with subtotals."""
-    return caseload.volume_rollup(read_input(spark, data_dir, "hospital_procedures"))
+    return caseload.volume_rollup(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def patient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's procedures grouped into episodes of care."""
-    return caseload.patient_episodes(read_input(spark, data_dir, "hospital_procedures"))
+    return caseload.patient_episodes(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each tenant's different patients in the last 7 and 30 days, for every day."""
-    return caseload.active_patients(read_input(spark, data_dir, "hospital_procedures"))
+    return caseload.active_patients(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and tail of the wait from prescription to start."""
-    return caseload.wait_percentiles(read_input(spark, data_dir, "hospital_procedures"))
+    return caseload.wait_percentiles(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def technician_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in each procedure's technician slots, linked to the time clock's technicians."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
-    return staffing.assignments(procedures, read_input(spark, data_dir, "technicians"))
+    procedures = read_current(spark, data_dir, "hospital_procedures")
+    return staffing.assignments(procedures, read_current(spark, data_dir, "technicians"))
 
 
 def match_technician_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intended technician for each misspelt name in the slots."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
-    return identities.suggest_technicians(procedures, read_input(spark, data_dir, "technicians"))
+    procedures = read_current(spark, data_dir, "hospital_procedures")
+    return identities.suggest_technicians(procedures, read_current(spark, data_dir, "technicians"))
 
 
 def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technician's monthly procedures and busy time."""
-    return staffing.workload(read_input(spark, data_dir, "hospital_procedures"))
+    return staffing.workload(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def assignments_without_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technicians named on a procedure whom the time clock does not show at work that day."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
-    technicians = read_input(spark, data_dir, "technicians")
-    return staffing.assignments_without_presence(procedures, technicians, read_input(spark, data_dir, "daily_presence"))
+    procedures = read_current(spark, data_dir, "hospital_procedures")
+    technicians = read_current(spark, data_dir, "technicians")
+    presence = read_current(spark, data_dir, "daily_presence")
+    return staffing.assignments_without_presence(procedures, technicians, presence)
 
 
 def shift_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedures against technicians present and missing, for every tenant, day and shift."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
-    return staffing.shift_staffing(procedures, read_input(spark, data_dir, "daily_presence"))
+    procedures = read_current(spark, data_dir, "hospital_procedures")
+    return staffing.shift_staffing(procedures, read_current(spark, data_dir, "daily_presence"))
 
 
 def technician_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technicians recorded at two different hospitals at the same time."""
-    return staffing.double_bookings(read_input(spark, data_dir, "hospital_procedures"))
+    return staffing.double_bookings(read_current(spark, data_dir, "hospital_procedures"))
 
 
 def crew_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's technicians, split into pools that never work together."""
-    procedures = read_input(spark, data_dir, "hospital_procedures")
-    return identities.crew_pools(procedures, read_input(spark, data_dir, "technicians"))
+    procedures = read_current(spark, data_dir, "hospital_procedures")
+    return identities.crew_pools(procedures, read_current(spark, data_dir, "technicians"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import feed_history, feed_profile
 from shiftledger.operators.staging import drop_repeated_records
-from shiftledger.queries.inputs import read_input, read_staging
+from shiftledger.plans.warehouse import read_current
+from shiftledger.queries.inputs import read_staging
 from shiftledger.scratch import new_folder
 from shiftledger.sources.tables import write_table
 
@@ -79,8 +80,8 @@ def late_entry_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_staging_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different records staging holds, per tenant and in total."""
-    return feed_profile.staging_redundancy(read_input(spark, data_dir, "staged_records"))
+    return feed_profile.staging_redundancy(read_current(spark, data_dir, "staged_records"))
 
 
 def _staged_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_staging(spark, data_dir), read_input(spark, data_dir, "hospital_procedures")
+    return read_staging(spark, data_dir), read_current(spark, data_dir, "hospital_procedures")

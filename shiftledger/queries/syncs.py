@@ -9,8 +9,8 @@ from shiftledger.functions.sql import literal
 from shiftledger.operators.tenants import attach_tenant
 from shiftledger.plans import presence_sync, procedure_sync, repairs
 from shiftledger.plans.sync import run_sync
-from shiftledger.plans.warehouse import NAMED_PRESENCE, Warehouse
-from shiftledger.queries.inputs import presence_warehouse, procedure_warehouse, read_grid, read_input, read_staging
+from shiftledger.plans.warehouse import NAMED_PRESENCE, Warehouse, read_current
+from shiftledger.queries.inputs import presence_warehouse, procedure_warehouse, read_grid, read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK
 from shiftledger.schemas import PRESENCE_KEY, PROCEDURES, STAGED_RECORDS
 from shiftledger.scratch import new_folder
@@ -89,19 +89,19 @@ def sync_presence_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedures against technicians present, per tenant and day, after both syncs."""
     warehouse = run_sync(spark, data_dir, new_folder(spark, "warehouse"), saved_folder=data_dir)
-    saved = read_input(spark, data_dir, "hospital_procedures")
+    saved = read_current(spark, data_dir, "hospital_procedures")
     return daily_activity(warehouse.procedures.read(), warehouse.presence.read(), saved)
 
 
 def resolve_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company of every landed pull and workbook, or why it has none."""
-    pulls = read_input(spark, data_dir, "feed_pulls").selectExpr(
+    pulls = read_current(spark, data_dir, "feed_pulls").selectExpr(
         f"{literal(PROCEDURE_FEED)} AS source_name", "pull_id AS run_id", "company_slug"
     )
-    files = read_input(spark, data_dir, "timecard_files").selectExpr(
+    files = read_current(spark, data_dir, "timecard_files").selectExpr(
         f"{literal(TIME_CLOCK)} AS source_name", "file_id AS run_id", "company_slug"
     )
-    resolved = attach_tenant(pulls.unionByName(files), read_input(spark, data_dir, "companies"))
+    resolved = attach_tenant(pulls.unionByName(files), read_current(spark, data_dir, "companies"))
     return resolved.selectExpr("source_name", "run_id", "company_id", "tenant_problem AS problem")
 
 
@@ -120,7 +120,7 @@ def rehash_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence table after merging the archive of decoded reports, with what happened to each row."""
     warehouse = presence_warehouse(spark, data_dir)
-    grid, reports = read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports")
+    grid, reports = read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports")
     repairs.backfill_presence(grid, reports, warehouse, "backfill")
     stored = warehouse.presence.read(before="backfill").selectExpr(*PRESENCE_KEY, "true AS was_stored")
     merged = warehouse.named_presence()
@@ -132,7 +132,7 @@ def backfill_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_stale_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence rows removed because a later report moved their day to the other shift."""
     warehouse = presence_warehouse(spark, data_dir)
-    grid, reports = read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports")
+    grid, reports = read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports")
     repairs.purge_stale_shifts(grid, reports, warehouse, "purge")
     return warehouse.removed_presence.read().select(*PRESENCE_KEY, "status", "horas_trabalhadas_min", "report_id")
 

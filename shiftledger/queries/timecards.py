@@ -9,7 +9,8 @@ from shiftledger.functions.sql import named
 from shiftledger.operators import timecards
 from shiftledger.operators.merge import upsert_dimension
 from shiftledger.operators.punches import DAY_VALUES, add_day_values
-from shiftledger.queries.inputs import read_grid, read_input
+from shiftledger.plans.warehouse import read_current
+from shiftledger.queries.inputs import read_grid
 from shiftledger.rules import TimecardRules
 from shiftledger.schemas import TECHNICIAN_KEY
 from shiftledger.scratch import checkpoint, new_folder
@@ -24,7 +25,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     The files that cannot be read are listed with their reason in a table beside the landing folder.
     """
     folder = new_folder(spark, "workbooks")
-    workbooks.land_workbooks(read_input(spark, data_dir, "timecard_files"), f"{folder}/landed")
+    workbooks.land_workbooks(read_current(spark, data_dir, "timecard_files"), f"{folder}/landed")
     decoded = checkpoint(workbooks.decode_workbooks(workbooks.scan_workbooks(spark, f"{folder}/landed")))
     write_table(workbooks.failed_workbooks(decoded), f"{folder}/unreadable")
     return workbooks.sheet_cells(decoded)
@@ -37,7 +38,7 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timecard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name, employee number, job title and department that a labelled cell announces."""
-    return timecards.list_labels(read_grid(spark, data_dir))
+    return timecards.list_labels(read_current(spark, data_dir, "timecard_rows"))
 
 
 def timecard_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +76,11 @@ def upsert_technicians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technician table with a row for every reported name, and the number of dates reported for each."""
     days = timecards.parse_timecards(read_grid(spark, data_dir), values=["work_date"])
     reported = checkpoint(
-        timecards.attach_report(days, read_input(spark, data_dir, "timecard_reports"))
+        timecards.attach_report(days, read_current(spark, data_dir, "timecard_reports"))
         .groupBy(*TECHNICIAN_KEY)
         .agg(*named(n_dates="count(DISTINCT work_date)"))
     )
-    merged = upsert_dimension(read_input(spark, data_dir, "technicians"), reported, TECHNICIAN_KEY, "technician_id")
+    merged = upsert_dimension(read_current(spark, data_dir, "technicians"), reported, TECHNICIAN_KEY, "technician_id")
     return (
         write_table(merged, new_folder(spark, "technicians"))
         .join(reported, TECHNICIAN_KEY, "left")
@@ -89,7 +90,7 @@ def upsert_technicians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timecard_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How technicians' days were edited from one month-to-date report to the next."""
-    return timecard_audit.corrections(read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports"))
+    return timecard_audit.corrections(read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports"))
 
 
 def punch_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +101,9 @@ def punch_worked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwritten_manual_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence rows entered by hand that the decoded reports would replace with other values."""
     tables = ("timecard_rows", "timecard_reports", "technicians", "daily_presence")
-    return timecard_audit.overwritten_manual_entries(*(read_input(spark, data_dir, name) for name in tables))
+    return timecard_audit.overwritten_manual_entries(*(read_current(spark, data_dir, name) for name in tables))
 
 
 def namesake_technicians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different employees who share a name and are therefore stored as one technician."""
-    return timecard_audit.namesakes(read_grid(spark, data_dir), read_input(spark, data_dir, "timecard_reports"))
+    return timecard_audit.namesakes(read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports"))

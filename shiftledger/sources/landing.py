@@ -36,7 +36,7 @@ class Landing:
         loose = f"{self.folder}/feed_pages"
         if exists(self.spark, loose):
             return scan_pages(self.spark, loose)
-        return use_all_cores(read_table(self.spark, self.folder, "feed_pages"), "pull_id", "page_no")
+        return use_all_cores(read_table(self.spark, self.folder, "feed_pages"))
 
     def timecard_files(self) -> DataFrame:
         """One row per download from the time clock, with a null `workbook` if there is no file."""

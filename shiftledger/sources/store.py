@@ -10,14 +10,16 @@ One job at a time may write to a `KeyedTable`.
 from __future__ import annotations
 
 import posixpath
+import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shiftledger.functions.sql import derive
 from shiftledger.operators.merge import lookup_existing, upsert
 from shiftledger.schemas import Schema, ddl
 from shiftledger.sources.files import glob, make_folder
@@ -28,14 +30,25 @@ class _Write(NamedTuple):
     label: str
     folder: str
 
+    @classmethod
+    def in_folder(cls, folder: str) -> _Write:
+        number, label, _ = posixpath.basename(folder).split(".")
+        return cls(int(number), label, folder)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of labelled writes."""
+    """A folder of labelled writes.
+
+    Attributes:
+        initial: Rows to start from. They are read in place until the first write copies them, and are
+            ignored after that. Columns that they lack are null.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
+    initial: DataFrame | None = field(default=None, kw_only=True)
 
     def labels(self) -> list[str]:
         """The labels of the complete writes, oldest first."""
@@ -43,20 +56,17 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether the write with this label is complete."""
-        return label in self.labels()
+        return bool(self._writes(label))
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in glob(self.spark, f"{self.path}/*.*.*/_SUCCESS"):
-            folder = posixpath.dirname(marker)
-            number, label, _ = posixpath.basename(folder).split(".")
-            writes.append(_Write(int(number), label, folder))
-        return writes
+    def _writes(self, label: str = "*") -> list[_Write]:
+        markers = glob(self.spark, f"{self.path}/[0-9]*.{label}.*/_SUCCESS")
+        return [_Write.in_folder(posixpath.dirname(marker)) for marker in markers]
 
     def _new_folder(self, label: str) -> str:
         if not label.replace("-", "_").isidentifier():
             raise ValueError(f"A label may hold only letters, digits, '-' and '_', unlike {label!r}")
-        number = max((write.number for write in self._writes()), default=0) + 1
+        attempts = glob(self.spark, f"{self.path}/[0-9]*.*.*")
+        number = _Write.in_folder(attempts[-1]).number + 1 if attempts else 1
         return f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
 
     def _writer(self, rows: DataFrame, *extra: str) -> DataFrameWriter:
@@ -67,19 +77,35 @@ class Table:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
+    def _starting_rows(self) -> DataFrame:
+        if self.initial is None:
+            return self._scan([])
+        lacking = {name: f"CAST(NULL AS {self.schema[name]})" for name in self.schema.keys() - self.initial.columns}
+        return derive(self.initial, **lacking).selectExpr(*self.schema)
+
 
 @dataclass(frozen=True)
 class AppendTable(Table):
-    """A table that only grows."""
+    """A table that only grows. Several threads may append to it at once."""
+
+    _first_write: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows`, unless a write with this label is already complete."""
+        with self._first_write:
+            if self.initial is not None and not self.labels():
+                self._writer(self._starting_rows()).parquet(self._new_folder("initial"))
         if not self.has(label):
             self._writer(rows).parquet(self._new_folder(label))
 
-    def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those written under `labels`. A table that was never written is empty."""
-        return self._scan(write.folder for write in self._writes() if labels is None or write.label in labels)
+    def read(self) -> DataFrame:
+        """All rows."""
+        folders = [write.folder for write in self._writes()]
+        return self._scan(folders) if folders else self._starting_rows()
+
+    def read_appended(self, label: str) -> DataFrame:
+        """The rows that the write with this label added."""
+        return self._scan(write.folder for write in self._writes(label))
 
 
 @dataclass(frozen=True)
@@ -92,12 +118,10 @@ class KeyedTable(Table):
     Attributes:
         keys: The columns that identify a row.
         date: SQL for the date whose month a row is kept under. It may be null, and may change.
-        initial: Rows to start from. They are read in place until the first write copies them.
     """
 
     keys: Sequence[str]
     date: str
-    initial: DataFrame | None = None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just `before` the write with that label, if there is one."""
@@ -113,7 +137,7 @@ class KeyedTable(Table):
 
     def read_rewritten(self, label: str) -> DataFrame:
         """The months that the write with this label touched, as it left them."""
-        return self._scan(self._month_folders([write for write in self._writes() if write.label == label]))
+        return self._scan(self._month_folders(self._writes(label)))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace `rows`, one per key. They are read several times, so they should be cheap to read."""
@@ -151,16 +175,6 @@ class KeyedTable(Table):
         complete = {write.folder for write in writes}
         return [path for path in glob(self.spark, f"{self.path}/*/month=*") if posixpath.dirname(path) in complete]
 
-    def _starting_rows(self) -> DataFrame:
-        if self.initial is None:
-            return self._scan([])
-        return self.initial.selectExpr(
-            *(
-                name if name in self.initial.columns else f"CAST(NULL AS {sql_type}) AS {name}"
-                for name, sql_type in self.schema.items()
-            )
-        )
-
     def _rewrite(self, rows: DataFrame, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply `change` to the months that `rows` belong in, and to those that hold their keys now."""
         if self.has(label):

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftledger.schemas import INPUT_TABLES, ddl
-from shiftledger.sources.files import exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,21 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(folder, name))
 
 
-def read_table_if_present(spark: SparkSession, folder: str | None, name: str) -> DataFrame | None:
-    """Like `read_table`, but None if there is no such folder or table."""
-    return read_table(spark, folder, name) if folder and exists(spark, table_path(folder, name)) else None
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a path that does not exist yet, and return them as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
 
-    A large table already has enough splits and is not shuffled.
+    A large table already has enough splits and is not shuffled. Naming a `row_key` saves a sort.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *map(F.expr, by)) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() < cores else scan

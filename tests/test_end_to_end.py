@@ -6,7 +6,7 @@ import pytest
 
 from shiftledger.cli import main
 from shiftledger.plans.publish import APPLICATION_TABLES, delivery_counts, publish_changes
-from shiftledger.plans.warehouse import open_warehouse
+from shiftledger.plans.warehouse import open_warehouse, read_current
 from shiftledger.queries import catalog
 from shiftledger.sources.database import sqlite_database
 from tests.support.feed import COMPANIES, pull
@@ -64,6 +64,21 @@ def test_changes_are_published_once_and_refusals_counted(spark, folder, tmp_path
     assert counts == [("daily_presence", 1, 0), ("hospital_procedures", 1, 1), ("technicians", 1, 0)]
 
 
+def test_a_warehouse_can_be_rebuilt_from_the_staging_of_another(spark, command, folder, tmp_path):
+    def fingerprints(warehouse):
+        return tuples(read_current(spark, str(warehouse), "hospital_procedures"), "external_id", "sync_hash")
+
+    command("repair", "replay", "--data", folder, "--warehouse", tmp_path, "--watch", "date")
+    assert set(fingerprints(tmp_path)).isdisjoint(fingerprints(folder))
+    command("repair", "rehash", "--warehouse", tmp_path)
+    assert fingerprints(tmp_path) == fingerprints(folder)
+
+
+def test_a_mistyped_starting_folder_is_not_taken_for_an_empty_one(command, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        command("sync", "--landing", tmp_path, "--warehouse", tmp_path, "--start-from", tmp_path / "nowhere")
+
+
 def test_every_query_is_listed_with_its_purpose(command, capsys):
     command("list")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -26,7 +26,7 @@ def test_a_label_is_appended_once(spark, tmp_path):
         log.append(frame(spark, [(row_id, None)], **SCHEMA), label)
     assert log.labels() == ["a", "b"]
     assert tuples(log.read(), "id") == [(0,), (1,)]
-    assert tuples(log.read(["b"]), "id") == [(1,)]
+    assert tuples(log.read_appended("b"), "id") == [(1,)]
 
 
 def test_only_touched_months_are_rewritten_even_if_one_is_emptied(spark, table):
