@@ -14,7 +14,7 @@ JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
 @pytest.fixture
 def table(spark, tmp_path):
     initial = frame(spark, [(1, JANUARY), (2, FEBRUARY)], **SCHEMA)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], "day", initial)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], "day", initial=initial)
     table.upsert(frame(spark, [(3, None)], **SCHEMA), "first")
     return table
 
