@@ -1,4 +1,4 @@
-"""What the raw staging table tells about the feed: versions, edits, disappearances and delays."""
+"""What the raw staging table tells about the feed: versions, edits, changes of status and delays."""
 
 from __future__ import annotations
 
@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.dates import local_date, seconds_between
 from shiftledger.functions.sql import derive, literal, literals, named
-from shiftledger.operators.audit import change_counts
-from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing, merge_changed
-from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
-from shiftledger.operators.records import (
-    MAPPED_COLUMNS,
-    add_external_id,
-    map_procedures,
-    screen_procedures,
-    split_rejects,
-)
+from shiftledger.operators.merge import lookup_existing
+from shiftledger.operators.records import MAPPED_COLUMNS, map_procedures
 from shiftledger.operators.staging import (
     OVER_SIGHTINGS,
     RUN_KEY,
@@ -23,8 +15,6 @@ from shiftledger.operators.staging import (
     find_edits,
     find_sightings,
     join_staged,
-    last_in_each_run,
-    latest_runs,
     replay_sightings,
 )
 from shiftledger.rules import FeedRules
@@ -49,31 +39,6 @@ def number_sightings(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataF
     )
 
 
-def preview_latest_runs(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """A dry run: what each tenant's latest run would do to each procedure in it."""
-    sightings = find_sightings(_in_latest_runs(staged), ["status", "sync_hash"], rules)
-    return classify_changes(sightings, stored, PROCEDURE_KEY, "sync_hash", remember=["status"]).selectExpr(
-        *PROCEDURE_KEY, "import_id", "change_type", "status", "sync_hash", "stored_status", "old_hash AS stored_hash"
-    )
-
-
-def count_latest_runs(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """A dry run: the counts that each tenant's latest run would log."""
-    screened = screen_procedures(_in_latest_runs(staged), ["external_id", "sync_hash"], rules)
-    valid, rejects = split_rejects(checkpoint(screened.drop("raw_data")))
-    classified = classify_changes(last_in_each_run(valid), stored, PROCEDURE_KEY, "sync_hash")
-    return change_counts(classified, RUN_KEY, rejects)
-
-
-def merge_latest_runs(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """The procedure table with only each tenant's latest run applied.
-
-    A run covers its whole month so far, so this catches up with the current month without a full replay.
-    """
-    sightings = last_in_each_run(map_procedures(_in_latest_runs(staged), rules=rules))
-    return merge_changed(stored, checkpoint(sightings), PROCEDURE_KEY, "sync_hash")
-
-
 def version_history(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """One row for each stretch of a procedure's sightings with one fingerprint, valid until the next."""
     sightings = derive(
@@ -103,50 +68,23 @@ def missed_edits(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRu
         .selectExpr(*PROCEDURE_KEY, "written.staging_id AS written_id", "last_seen.staging_id AS last_id")
         .where("NOT written_id <=> last_id")
     )
-    texts = f"array({', '.join(f'string({name})' for name in CONTENT_COLUMNS)}) AS texts"
-    wanted = outcome.selectExpr("last_id", "explode(array(written_id, last_id)) AS staging_id")
-    records = map_procedures(join_staged(wanted, staged.select("staging_id", "raw_data")), CONTENT_COLUMNS)
-    surviving = outcome.where("written_id IS NULL").join(stored, PROCEDURE_KEY)
-    sides = records.selectExpr("last_id", "staging_id = last_id AS is_source", texts).unionByName(
-        surviving.selectExpr("last_id", "false AS is_source", texts)
-    )
-    compared = sides.groupBy("last_id").agg(
-        *named(table_value="min_by(texts, is_source)", source_value="max_by(texts, is_source)")
-    )
-    names = f"array({literals(CONTENT_COLUMNS)})"
+    # One pass over staging fetches both the last sighting and the one that the table's row came from.
+    wanted = outcome.selectExpr("stack(2, last_id, true, written_id, false) AS (staging_id, is_last)")
+    mapped = map_procedures(join_staged(wanted, staged), ["external_id", *CONTENT_COLUMNS], rules)
+    as_texts = f"array({', '.join(f'string({name})' for name in CONTENT_COLUMNS)})"
+    fetched = checkpoint(mapped.selectExpr(*PROCEDURE_KEY, "staging_id", "is_last", f"{as_texts} AS texts"))
+
+    at_source = fetched.where("is_last").selectExpr(*PROCEDURE_KEY, "staging_id", "texts AS source_value")
+    rewritten = fetched.where("NOT is_last").selectExpr(*PROCEDURE_KEY, "texts AS table_value")
+    surviving = lookup_existing(stored, outcome.where("written_id IS NULL"), PROCEDURE_KEY)
+    in_table = rewritten.unionByName(surviving.selectExpr(*PROCEDURE_KEY, f"{as_texts} AS table_value"))
     return (
-        derive(compared.join(outcome, "last_id"), field_name=names, staging_id="last_id")
+        derive(in_table.join(at_source, PROCEDURE_KEY), field_name=f"array({literals(CONTENT_COLUMNS)})")
         .selectExpr(*PROCEDURE_KEY, "inline(arrays_zip(field_name, table_value, source_value))", "staging_id")
         .where("NOT table_value <=> source_value")
     )
 
 
-def vanished_procedures(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """The procedures that a tenant's latest run should have returned, going by their date, but did not.
-
-    The merge never deletes, so these stay in the table after the source has dropped them.
-    """
-    shown = ["procedure_date", "status"]
-    outcome = replay_sightings(find_sightings(staged, ["sync_hash", *shown], rules), stored, shown)
-    replayed = (
-        stored.select(*PROCEDURE_KEY, *shown)
-        .join(outcome, PROCEDURE_KEY, "full")
-        .selectExpr(
-            *PROCEDURE_KEY,
-            *(f"if(written IS NULL, {name}, written.{name}) AS {name}" for name in shown),
-            "last_seen.staged_at AS last_seen_at",
-        )
-    )
-    latest = latest_runs(staged)
-    returned = distinct_keys(add_external_id(lookup_existing(staged, latest, RUN_KEY)), PROCEDURE_KEY)
-    return (
-        replayed.join(latest, "company_id")
-        .where(in_sync_window("procedure_date", local_date("began_at"), FEED_LOOKAHEAD_DAYS))
-        .join(returned, PROCEDURE_KEY, "left_anti")
-        .select(*PROCEDURE_KEY, *shown, "import_id", "last_seen_at")
-    )
-
-
 def field_change_counts(staged: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """Per tenant and field, how often it changed between sightings, and how often the fingerprint missed it."""
     edits = map_procedures(join_staged(find_edits(staged, rules), staged), rules=rules)
@@ -227,7 +165,3 @@ def late_entry_lags(staged: DataFrame, stored: DataFrame, rules: FeedRules = Fee
     share = """sum(n_procedures) OVER (PARTITION BY company_id ORDER BY lag_days)
         / sum(n_procedures) OVER (PARTITION BY company_id)"""
     return derive(counted, cumulative_share=share)
-
-
-def _in_latest_runs(staged: DataFrame) -> DataFrame:
-    return lookup_existing(staged, latest_runs(staged), RUN_KEY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -36,7 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:30} {query.__doc__.splitlines()[0]}")
     else:
-        args.run(build_session(args.master), args)
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("shiftledger").setLevel(logging.INFO)
+        args.run(build_session(args.master, dict(args.conf)), args)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,9 +98,15 @@ def _timecard_rules(args: argparse.Namespace) -> TimecardRules:
     return TimecardRules(departments, legacy_headers=args.legacy_headers, wrap_overnight=args.wrap_overnight)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shiftledger", description="Sync hospital procedures and attendance.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
     writing = argparse.ArgumentParser(add_help=False)

@@ -77,19 +77,8 @@ def segment_blocks(
         .groupBy("report_id", SLICE)
         .agg(*named(days=distinct_rows("is_day", columns), found=distinct_rows("labels IS NOT NULL", ["labels"])))
     )
-    first_own_row = f"{SLICE} * {rows_per_slice}"
-    starts = f"""array_compact(transform(days, (day, at) -> CASE
-        WHEN day.row_no = {first_own_row} THEN at
-        WHEN day.row_no > {first_own_row} AND NOT get(days, at - 1).row_no <=> day.row_no - 1 THEN at
-    END))"""
-    first_row, previous_day = "days[at].row_no", "get(days, at - 1).row_no"
-    header_start = f"greatest({first_row} - {rules.header_rows}, {previous_day} + 1)"
-    pieces = f"""transform(starts, (at, piece) -> struct(
-        {first_row} AS row_no,
-        slice(days, at + 1, coalesce(get(starts, piece + 1), size(days)) - at) AS days,
-        {previous_day} <=> {first_row} - 1 AS continues,
-        filter(found, it -> it.row_no >= {header_start} AND it.row_no < {first_row}) AS above))"""
-    cut = derive_once(slices, starts=starts).selectExpr("report_id", SLICE, f"inline({pieces})")
+    started = derive_once(slices, starts=_piece_starts(f"{SLICE} * {rows_per_slice}"))
+    cut = started.selectExpr("report_id", SLICE, f"inline({_cut_at_starts(rules.header_rows)})")
     return derive_once(cut, header=f"if(continues, NULL, {fold_block_header('above')})").drop("continues", "above")
 
 
@@ -117,3 +106,22 @@ def unpack_days(pieces: DataFrame) -> DataFrame:
     """One row per day row with its `header`, which is null for a row before its block's `first_row`."""
     days = pieces.selectExpr("report_id", "first_row", "header", "inline(days)")
     return derive(days, row_no="int(row_no)", header="if(row_no >= first_row, header, NULL)")
+
+
+def _piece_starts(first_own_row: str) -> str:
+    """The indexes into `days` at which a piece starts. Rows before `first_own_row` are the previous slice's."""
+    return f"""array_compact(transform(days, (day, at) -> CASE
+        WHEN day.row_no = {first_own_row} THEN at
+        WHEN day.row_no > {first_own_row} AND NOT get(days, at - 1).row_no <=> day.row_no - 1 THEN at
+    END))"""
+
+
+def _cut_at_starts(header_rows: int) -> str:
+    """`days` cut at `starts`. Each piece says if it `continues` a block, and has the labels found `above` it."""
+    first_row, previous_day = "days[at].row_no", "get(days, at - 1).row_no"
+    header_start = f"greatest({first_row} - {header_rows}, {previous_day} + 1)"
+    return f"""transform(starts, (at, piece) -> struct(
+        {first_row} AS row_no,
+        slice(days, at + 1, coalesce(get(starts, piece + 1), size(days)) - at) AS days,
+        {previous_day} <=> {first_row} - 1 AS continues,
+        filter(found, it -> it.row_no >= {header_start} AND it.row_no < {first_row}) AS above))"""

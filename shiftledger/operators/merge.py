@@ -53,17 +53,17 @@ def classify_changes(
             most one row per run, however hot the key.
         remember: Columns of the matching row of `target` to add as `stored_<name>`.
     """
+    # Inside a struct, a null hash can be told from no row at all.
     version = f"struct({hash_column or 'string(NULL)'} AS hash)"
     stored = target.selectExpr(*keys, f"{version} AS _old", *(f"{name} AS stored_{name}" for name in remember))
     matched = incoming.join(stored, list(keys), "left")
     if order:
         previous = f"lag({version}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         matched = derive(matched, _old=f"coalesce({previous}, _old)")
-    change_type = first_that_holds(
-        {"inserted": "_old IS NULL", "unchanged": f"_old.hash = {version}.hash", "updated": "true"}
-    )
-    old_hash = {"old_hash": "_old.hash"} if hash_column else {}
-    return derive(matched, change_type=change_type, **old_hash).drop("_old")
+    if hash_column is None:
+        return derive(matched, change_type="if(_old IS NULL, 'inserted', 'updated')").drop("_old")
+    outcomes = {"inserted": "_old IS NULL", "unchanged": f"_old.hash = {hash_column}", "updated": "true"}
+    return derive(matched, change_type=first_that_holds(outcomes), old_hash="_old.hash").drop("_old")
 
 
 def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

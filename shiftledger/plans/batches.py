@@ -54,16 +54,20 @@ def open_batches(runs: DataFrame, source_name: str, taken: AppendTable, run_log:
     labels, logged = taken.labels(), set(run_log.labels())
     for label in labels:
         if label not in logged:
+            _logger.info("Resuming the unfinished batch %s", label)
             listed = taken.read_appended(label)
             yield Batch(label, listed, *_id_range(listed), is_resumed=True)
 
     if labels:
         runs = runs.join(taken.read().select("run_id"), "run_id", "left_anti")
     first_id, last_id = _id_range(runs)
-    if first_id is not None:
-        label = f"{source_name}-{len(labels) + 1}"
-        taken.append(runs.dropDuplicates(["run_id"]), label)
-        yield Batch(label, taken.read_appended(label), first_id, last_id, is_resumed=False)
+    if first_id is None:
+        _logger.info("Nothing new has landed from %s", source_name)
+        return
+    label = f"{source_name}-{len(labels) + 1}"
+    _logger.info("Starting batch %s, with runs from %d to %d", label, first_id, last_id)
+    taken.append(runs.dropDuplicates(["run_id"]), label)
+    yield Batch(label, taken.read_appended(label), first_id, last_id, is_resumed=False)
 
 
 @contextmanager

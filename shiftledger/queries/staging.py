@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import feed_history, feed_profile
+from shiftledger.analytics import feed_history, feed_profile, latest_run
 from shiftledger.operators.staging import drop_repeated_records
 from shiftledger.plans.warehouse import read_current
 from shiftledger.queries.inputs import read_staging
@@ -19,17 +19,17 @@ def dedupe_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which procedures in each tenant's latest run are new, changed or unchanged. Writes nothing."""
-    return feed_history.preview_latest_runs(*_staged_and_stored(spark, data_dir))
+    return latest_run.preview_changes(*_staged_and_stored(spark, data_dir))
 
 
 def latest_run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each tenant's latest run are new, changed, unchanged, repeated or invalid."""
-    return feed_history.count_latest_runs(*_staged_and_stored(spark, data_dir))
+    return latest_run.count_changes(*_staged_and_stored(spark, data_dir))
 
 
 def merge_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedure table with each tenant's latest run merged in, skipping the runs before it."""
-    return feed_history.merge_latest_runs(*_staged_and_stored(spark, data_dir))
+    return latest_run.apply_changes(*_staged_and_stored(spark, data_dir))
 
 
 def procedure_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def missed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vanished_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures that the table still holds but the source no longer returns."""
-    return feed_history.vanished_procedures(*_staged_and_stored(spark, data_dir))
+    return latest_run.vanished_procedures(*_staged_and_stored(spark, data_dir))
 
 
 def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:

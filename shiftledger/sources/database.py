@@ -22,6 +22,8 @@ from shiftledger.schemas import ddl
 
 DELIVERY_REPORT = {"company_id": "STRING", "n_rows": "BIGINT", "refused_key": "STRING", "refusal": "STRING"}
 
+_REPORT_ROW = pa.struct(zip(DELIVERY_REPORT, [pa.string(), pa.int64(), pa.string(), pa.string()]))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -94,19 +96,21 @@ def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame
             yield from refusals(connection, values[: len(values) // 2])
             yield from refusals(connection, values[len(values) // 2 :])
 
+    def deliver(connection: Any, part: dict[str, list]) -> Iterator[tuple]:
+        """Send one transaction's rows, given by column, and report on them."""
+        accepted = Counter(part["company_id"])
+        for values, reason in refusals(connection, list(zip(*part.values()))):
+            row = dict(zip(columns, values))
+            accepted[row["company_id"]] -= 1
+            yield row["company_id"], 1, json.dumps([row[key] for key in keys]), reason
+        yield from ((company_id, count, None, None) for company_id, count in accepted.items() if count)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        report_row = pa.struct(zip(DELIVERY_REPORT, [pa.string(), pa.int64(), pa.string(), pa.string()]))
         with closing(connect()) as connection:
             for batch in batches:
                 for start in range(0, batch.num_rows, transaction_size):
-                    part = batch.slice(start, transaction_size).to_pydict()
-                    accepted, report = Counter(part["company_id"]), []
-                    for values, reason in refusals(connection, list(zip(*part.values()))):
-                        row = dict(zip(columns, values))
-                        accepted[row["company_id"]] -= 1
-                        report.append((row["company_id"], 1, json.dumps([row[key] for key in keys]), reason))
-                    report += [(company_id, count, None, None) for company_id, count in accepted.items() if count]
-                    yield pa.RecordBatch.from_struct_array(pa.array(report, report_row))
+                    report = list(deliver(connection, batch.slice(start, transaction_size).to_pydict()))
+                    yield pa.RecordBatch.from_struct_array(pa.array(report, _REPORT_ROW))
 
     # Dates travel as ISO text, which every database reads and no client library shifts between zones.
     dates = {name for name, sql_type in rows.dtypes if sql_type in ("date", "timestamp_ntz")}

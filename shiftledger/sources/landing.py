@@ -40,7 +40,11 @@ class Landing:
 
     def timecard_files(self) -> DataFrame:
         """One row per download from the time clock, with a null `workbook` if there is no file."""
-        files, loose = read_table(self.spark, self.folder, "timecard_files"), f"{self.folder}/timecard_files"
+        return self.with_workbooks(read_table(self.spark, self.folder, "timecard_files"))
+
+    def with_workbooks(self, downloads: DataFrame) -> DataFrame:
+        """Rows of `timecard_files` with their content, ready to be decoded on every core."""
+        loose = f"{self.folder}/timecard_files"
         if exists(self.spark, loose):
-            return files.drop("workbook").join(scan_workbooks(self.spark, loose), "file_id", "left")
-        return use_all_cores(files, "file_id")
+            return downloads.drop("workbook").join(scan_workbooks(self.spark, loose), "file_id", "left")
+        return use_all_cores(downloads, "file_id")

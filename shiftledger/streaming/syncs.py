@@ -14,7 +14,6 @@ from shiftledger.plans.procedure_sync import sync_procedures
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import FeedRules, TimecardRules
 from shiftledger.sources.landing import Landing
-from shiftledger.sources.tables import use_all_cores
 
 
 def stream_procedures(
@@ -35,5 +34,5 @@ def stream_presence(
 ) -> DataStreamWriter:
     """Apply workbooks as they arrive, in any order: a late, older report never overwrites a newer one."""
     return files.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
-        lambda landed, _: sync_presence(landing, warehouse, rules, use_all_cores(landed, "file_id"))
+        lambda landed, _: sync_presence(landing, warehouse, rules, landing.with_workbooks(landed))
     )

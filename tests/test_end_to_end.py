@@ -18,7 +18,7 @@ from tests.support.sheets import at, block, download
 def command(spark):
     """Run a command in the session of the tests."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("shiftledger.cli.build_session", lambda master: spark)
+        patch.setattr("shiftledger.cli.build_session", lambda master, settings: spark)
         yield lambda *words: main([str(word) for word in words])
 
 
