@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shiftledger.plans import repairs
+from shiftledger.plans.presence_sync import merge_reports
 from shiftledger.plans.sync import SOURCES, run_sync
 from shiftledger.plans.warehouse import open_from_saved, read_current
 from shiftledger.queries import catalog
@@ -77,7 +78,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
         repairs.replay_staging(read_current(spark, args.data, "staged_records"), warehouse, label, _feed_rules(args))
     else:
         grid, reports = (read_current(spark, args.data, name) for name in ("timecard_rows", "timecard_reports"))
-        job = repairs.backfill_presence if args.job == "backfill" else repairs.purge_stale_shifts
+        job = merge_reports if args.job == "backfill" else repairs.purge_stale_shifts
         job(grid, reports, warehouse, label, _timecard_rules(args))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
+from shiftledger.operators.ordered import EARLIER_ROWS
 
 _BUCKET_MIN = 240
 
@@ -19,7 +20,7 @@ def merge_intervals(
     A key's intervals pass through one window, so reduce them to a bounded number first.
     """
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {start}, {end}"
-    reached = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reached = f"max({end}) OVER ({in_order} {EARLIER_ROWS})"
     opened = derive(intervals, _merged_start=f"if({start} - {reached} <= {max_gap}, NULL, {start})")
     return (
         derive(opened, _merged_start=f"max(_merged_start) OVER ({in_order})")

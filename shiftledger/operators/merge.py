@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, first_that_holds, named
 from shiftledger.functions.text import stable_uuid
@@ -78,15 +77,6 @@ def merge_changed(target: DataFrame, incoming: DataFrame, keys: Sequence[str], h
     return upsert(target, classified.where("change_type != 'unchanged'"), keys)
 
 
-def drop_outdated(incoming: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The incoming rows for which `target` holds nothing later by `order`. An undated row is never later."""
-    version = f"struct({', '.join(order)})"
-    dated = target.where(f"{order[0]} IS NOT NULL")
-    stored = dated.selectExpr(*(f"{key} AS _stored_{key}" for key in keys), f"{version} AS _stored_version")
-    same_key = " AND ".join(f"{key} = _stored_{key}" for key in keys)
-    return incoming.join(stored, F.expr(f"{same_key} AND _stored_version > {version}"), "left_anti")
-
-
 def upsert_dimension(
     dimension: DataFrame, incoming: DataFrame, natural_keys: Sequence[str], id_column: str
 ) -> DataFrame:

@@ -16,8 +16,7 @@ from shiftledger.functions.sql import derive, named
 from shiftledger.scratch import checkpoint
 
 SLICE = "_slice"
-
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class Fold(NamedTuple):
@@ -85,7 +84,7 @@ def look_back(
 
     def over_earlier_rows(partition: Sequence[str], by: Sequence[str]) -> str:
         ordering = ", ".join(f"{column} {direction}" for column in by)
-        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {_EARLIER_ROWS})"
+        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {EARLIER_ROWS})"
 
     def summarise(fold: Fold) -> str:
         if not fold.needs_order:

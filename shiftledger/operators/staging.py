@@ -21,7 +21,8 @@ from shiftledger.scratch import checkpoint, materialize
 
 RUN_KEY = ["company_id", "import_id"]
 STAGING_ORDER = ["staged_at", "staging_id"]
-OVER_SIGHTINGS = "OVER (PARTITION BY company_id, external_id ORDER BY staged_at, staging_id)"
+IN_SIGHTING_ORDER = "PARTITION BY company_id, external_id ORDER BY staged_at, staging_id"
+OVER_SIGHTINGS = f"OVER ({IN_SIGHTING_ORDER})"
 
 # Texts are compared by this, so that they are not dragged through shuffles and sorts.
 _TEXT_DIGEST = "unhex(sha2(raw_data, 256))"

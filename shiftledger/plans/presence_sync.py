@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive
 from shiftledger.operators.audit import change_counts, run_log_rows
-from shiftledger.operators.merge import classify_changes, drop_outdated, keep_last_per_key, upsert_dimension
+from shiftledger.operators.merge import classify_changes, keep_last_per_key, upsert_dimension
 from shiftledger.operators.timecards import attach_report, map_presence, parse_timecards
 from shiftledger.plans.batches import Batch, identify_runs, logging_failure, open_batches
 from shiftledger.plans.warehouse import Warehouse
@@ -14,11 +14,8 @@ from shiftledger.rules import TIME_CLOCK, TimecardRules
 from shiftledger.schemas import PRESENCE_KEY, TECHNICIAN_KEY
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.landing import Landing
-from shiftledger.sources.store import AppendTable
 from shiftledger.sources.workbooks import decode_workbooks, failed_workbooks, sheet_rows
 
-_REPORT_ORDER = ["written_at", "written_by"]
-
 
 def sync_presence(
     landing: Landing, warehouse: Warehouse, rules: TimecardRules = TimecardRules(), files: DataFrame | None = None
@@ -46,30 +43,20 @@ def sync_presence(
             _apply(batch, files, warehouse, rules)
 
 
-def reported_days(grid: DataFrame, reports: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
-    """The last sheet row of each report, name, date and shift. `n_copies` counts the rows behind it."""
-    days = keep_last_per_key(
-        parse_timecards(grid, rules), ["report_id", "nome", "work_date", "shift"], ["row_no"], n_copies="count(*)"
-    )
-    return derive(attach_report(days, reports), written_at="downloaded_at", written_by="report_id")
-
-
-def register_technicians(days: DataFrame, technicians: AppendTable, label: str) -> None:
-    """Add the names in `days` that their tenant does not have yet."""
-    merged = upsert_dimension(technicians.read(), days, TECHNICIAN_KEY, "technician_id")
-    technicians.append(merged.where("is_new"), label)
-
-
-def merge_days(days: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
-    """Write `reported_days` to the technician and presence tables, and return them with a `change_type`."""
-    days = checkpoint(days)
-    register_technicians(days, warehouse.technicians, label)
+def merge_reports(
+    grid: DataFrame, reports: DataFrame, warehouse: Warehouse, label: str, rules: TimecardRules = TimecardRules()
+) -> None:
+    """Merge decoded, overlapping reports into the technician and presence tables, the newest report winning.
 
-    incoming = map_presence(days, warehouse.technicians.read())
-    stored = warehouse.presence.read_near(days, before=label)
-    newest = keep_last_per_key(incoming, PRESENCE_KEY, _REPORT_ORDER)
-    warehouse.presence.upsert(checkpoint(drop_outdated(newest, stored, PRESENCE_KEY, _REPORT_ORDER)), label)
-    return classify_changes(incoming, stored, PRESENCE_KEY, order=_REPORT_ORDER)
+    Besides serving the sync, this backfills a warehouse from an archive of reports.
+    """
+    if not warehouse.reported_days.has(label):
+        days = checkpoint(_last_row_per_day(grid, reports, rules))
+        technicians = upsert_dimension(warehouse.technicians.read(), days, TECHNICIAN_KEY, "technician_id")
+        warehouse.technicians.append(technicians.where("is_new"), label)
+        incoming = map_presence(days, warehouse.technicians.read())
+        warehouse.reported_days.append(_classify(incoming, warehouse.presence.read_near(days)), label)
+    warehouse.presence.upsert(warehouse.reported_days.read_appended(label).where("is_newest"), label)
 
 
 def _apply(batch: Batch, files: DataFrame, warehouse: Warehouse, rules: TimecardRules) -> None:
@@ -80,9 +67,26 @@ def _apply(batch: Batch, files: DataFrame, warehouse: Warehouse, rules: Timecard
     if batch.is_resumed and not wanted.join(landed, "file_id", "left_anti").isEmpty():
         raise FileNotFoundError(f"Batch {batch.label} cannot be finished without the workbooks it began with.")
     decoded = checkpoint(decode_workbooks(landed.join(wanted, "file_id", "left_semi")))
-    classified = merge_days(reported_days(sheet_rows(decoded), reports, rules), warehouse, batch.label)
+    merge_reports(sheet_rows(decoded), reports, warehouse, batch.label, rules)
 
     problems = failed_workbooks(decoded).selectExpr("file_id AS run_id", "problem").distinct()
     runs = derive(batch.runs.join(problems, "run_id", "left"), error_detail="coalesce(error_detail, problem)")
-    counts = change_counts(derive(classified, run_id="report_id"), ["run_id"])
+    counts = change_counts(derive(warehouse.reported_days.read_appended(batch.label), run_id="written_by"), ["run_id"])
     warehouse.run_log.append(run_log_rows(runs, TIME_CLOCK, counts), batch.label)
+
+
+def _last_row_per_day(grid: DataFrame, reports: DataFrame, rules: TimecardRules) -> DataFrame:
+    """The last sheet row of each report, name, date and shift. `n_copies` counts the rows behind it."""
+    days = keep_last_per_key(
+        parse_timecards(grid, rules), ["report_id", "nome", "work_date", "shift"], ["row_no"], n_copies="count(*)"
+    )
+    return derive(attach_report(days, reports), written_at="downloaded_at", written_by="report_id")
+
+
+def _classify(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each row's `change_type`, and `is_newest` unless a later report is among them or already stored."""
+    order = ["written_at", "written_by"]
+    next_report = f"lead(written_by) OVER (PARTITION BY {', '.join(PRESENCE_KEY)} ORDER BY {', '.join(order)})"
+    is_outdated = "struct(written_at, written_by) < struct(stored_written_at, stored_written_by)"
+    classified = classify_changes(incoming, stored, PRESENCE_KEY, order=order, remember=order)
+    return derive(classified, is_newest=f"{next_report} IS NULL AND NOT {is_outdated}")

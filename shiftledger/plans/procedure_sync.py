@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from shiftledger.functions.sql import derive
 from shiftledger.operators.audit import change_counts, run_log_rows
 from shiftledger.operators.merge import classify_changes
+from shiftledger.operators.ordered import EARLIER_ROWS
 from shiftledger.operators.records import map_procedures, screen_procedures, split_rejects
-from shiftledger.operators.staging import OVER_SIGHTINGS, STAGING_ORDER, last_in_each_run, stage_raw
+from shiftledger.operators.staging import IN_SIGHTING_ORDER, STAGING_ORDER, last_in_each_run, stage_raw
 from shiftledger.plans.batches import Batch, identify_runs, logging_failure, open_batches
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import PROCEDURE_FEED, FeedRules
@@ -17,6 +18,8 @@ from shiftledger.scratch import checkpoint
 from shiftledger.sources.landing import Landing
 from shiftledger.sources.store import AppendTable
 
+_DECIDING_COLUMNS = ["external_id", "sync_hash", "status"]
+
 
 def sync_procedures(
     landing: Landing, warehouse: Warehouse, rules: FeedRules = FeedRules(), pulls: DataFrame | None = None
@@ -45,7 +48,7 @@ def _stage(batch: Batch, landing: Landing, staging: AppendTable, rules: FeedRule
         return
     fetched = batch.runs.where("error_detail IS NULL").withColumnRenamed("run_id", "pull_id")
     records = stage_raw(fetched, batch.narrow(landing.pages(), "pull_id"), _last_staging_id(staging))
-    staging.append(screen_procedures(records, ["external_id", "sync_hash"], rules), batch.label)
+    staging.append(screen_procedures(records, _DECIDING_COLUMNS, rules), batch.label)
 
 
 def _last_staging_id(staging: AppendTable) -> int:
@@ -56,32 +59,37 @@ def _last_staging_id(staging: AppendTable) -> int:
 
 
 def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
-    valid, rejects = split_rejects(derive(warehouse.staging.read_appended(batch.label), run_id="pull_id"))
-    warehouse.quarantine.append(rejects, batch.label)
+    label = batch.label
+    valid, rejects = split_rejects(warehouse.staging.read_appended(label))
+    warehouse.quarantine.append(rejects, label)
 
-    sightings = last_in_each_run(valid.drop("raw_data", "processed"))
-    stored = warehouse.procedures.read(before=batch.label)
-    classified = checkpoint(
-        classify_changes(sightings, stored, PROCEDURE_KEY, "sync_hash", order=STAGING_ORDER, remember=["status"])
-    )
-    warehouse.procedure_changes.append(_changed_rows(classified, valid, rules), batch.label)
+    classified = checkpoint(_classify(valid, warehouse.procedures.read(before=label)))
+    warehouse.procedure_changes.append(_changed_rows(classified, valid, rules), label)
+
+    final_rows = warehouse.procedure_changes.read_appended(label).where("is_last_in_batch")
+    warehouse.procedures.upsert(derive(final_rows, written_by="pull_id"), label)
+
+    counts = change_counts(classified, ["pull_id"], rejects).withColumnRenamed("pull_id", "run_id")
+    warehouse.run_log.append(run_log_rows(batch.runs, PROCEDURE_FEED, counts), label)
 
-    final_rows = warehouse.procedure_changes.read_appended(batch.label).where("is_last_in_batch")
-    warehouse.procedures.upsert(derive(final_rows, written_by="pull_id"), batch.label)
 
-    counts = change_counts(classified, ["run_id"], rejects)
-    warehouse.run_log.append(run_log_rows(batch.runs, PROCEDURE_FEED, counts), batch.label)
+def _classify(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each pull's last record of a procedure does to the table, and the state that it finds there."""
+    sightings = last_in_each_run(valid.drop("raw_data", "processed"))
+    classified = classify_changes(sightings, stored, PROCEDURE_KEY, "sync_hash", STAGING_ORDER, remember=["status"])
+    over_earlier = f"OVER ({IN_SIGHTING_ORDER} {EARLIER_ROWS})"
+    status_written_before = f"last(if(change_type != 'unchanged', struct(status), NULL), true) {over_earlier}"
+    last_writer = "max(if(change_type != 'unchanged', staging_id, NULL)) OVER (PARTITION BY company_id, external_id)"
+    return derive(
+        classified,
+        old_status=f"coalesce({status_written_before}, struct(stored_status AS status)).status",
+        is_last_in_batch=f"staging_id = {last_writer}",
+    )
 
 
 def _changed_rows(classified: DataFrame, staged: DataFrame, rules: FeedRules) -> DataFrame:
     """The full row for each sighting that inserts or replaces one. Only these need all columns mapped."""
-    changed = classified.where("change_type != 'unchanged'").drop("external_id", "sync_hash")
+    changed = derive(classified.where("change_type != 'unchanged'"), changed_at="staged_at").drop(*_DECIDING_COLUMNS)
     # Raw text compresses so well that Spark would take far too much of it for small enough to broadcast.
     texts = staged.select("staging_id", "raw_data").hint("merge")
-    mapped = map_procedures(changed.join(texts, "staging_id"), rules=rules)
-    return derive(
-        mapped,
-        changed_at="staged_at",
-        old_status=f"if(row_number() {OVER_SIGHTINGS} = 1, stored_status, lag(status) {OVER_SIGHTINGS})",
-        is_last_in_batch=f"lead(staging_id) {OVER_SIGHTINGS} IS NULL",
-    )
+    return map_procedures(changed.join(texts, "staging_id"), rules=rules)

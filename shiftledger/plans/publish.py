@@ -8,6 +8,7 @@ from shiftledger.functions.sql import derive, literal, named
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.schemas import PRESENCE, PRESENCE_KEY, PROCEDURE_KEY, PROCEDURES, TECHNICIAN_KEY, TECHNICIANS
 from shiftledger.sources.database import Database, SqlTable, send_rows
+from shiftledger.sources.store import INITIAL
 
 PROCEDURE_TABLE = SqlTable("hospital_procedures", list(PROCEDURES), PROCEDURE_KEY)
 TECHNICIAN_TABLE = SqlTable("technicians", list(TECHNICIANS), TECHNICIAN_KEY, keeps_existing=True)
@@ -16,23 +17,21 @@ APPLICATION_TABLES = (PROCEDURE_TABLE, TECHNICIAN_TABLE, PRESENCE_TABLE)
 
 
 def publish_changes(warehouse: Warehouse, database: Database) -> None:
-    """Send what each finished batch of the syncs inserted or replaced, oldest batch first and each batch once.
+    """After a sync, send what each batch inserted or replaced, oldest batch first and each batch once.
 
     Technicians go before the presence rows that refer to them. Refused rows stop nothing: they are recorded
     in `warehouse.deliveries`, next to the counts of the accepted ones.
     """
-    finished = set(warehouse.run_log.labels())
     delivered = set(warehouse.deliveries.labels())
-    senders = [
-        (warehouse.feed_runs, PROCEDURE_TABLE, _written_procedures),
-        (warehouse.timeclock_runs, TECHNICIAN_TABLE, _added_technicians),
-        (warehouse.timeclock_runs, PRESENCE_TABLE, _written_presence),
-    ]
-    for runs, table, rows_of in senders:
-        for batch in runs.labels():
+    for table, changes, is_current in [
+        (PROCEDURE_TABLE, warehouse.procedure_changes, "is_last_in_batch"),
+        (TECHNICIAN_TABLE, warehouse.technicians, "true"),
+        (PRESENCE_TABLE, warehouse.reported_days, "is_newest"),
+    ]:
+        for batch in changes.labels():
             label = f"{batch}-{table.name}"
-            if batch in finished and label not in delivered:
-                report = send_rows(rows_of(warehouse, batch), database, table)
+            if batch != INITIAL and label not in delivered:
+                report = send_rows(changes.read_appended(batch).where(is_current), database, table)
                 warehouse.deliveries.append(derive(report, table_name=literal(table.name)), label)
 
 
@@ -46,16 +45,3 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
             error_detail="min(refusal)",
         )
     )
-
-
-def _written_procedures(warehouse: Warehouse, batch: str) -> DataFrame:
-    return warehouse.procedure_changes.read_appended(batch).where("is_last_in_batch")
-
-
-def _added_technicians(warehouse: Warehouse, batch: str) -> DataFrame:
-    return warehouse.technicians.read_appended(batch)
-
-
-def _written_presence(warehouse: Warehouse, batch: str) -> DataFrame:
-    files = warehouse.timeclock_runs.read_appended(batch).selectExpr("run_id AS written_by", "started_at AS written_at")
-    return warehouse.presence.read_rewritten(batch).join(files, files.columns, "left_semi")

@@ -1,4 +1,4 @@
-"""Jobs that restore or correct the stored tables. None of them changes its input."""
+"""Jobs that restore or correct the stored tables. Each is resumed by calling it with the same label."""
 
 from __future__ import annotations
 
@@ -10,11 +10,10 @@ from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.operators.records import add_fingerprint, map_procedures, screen_procedures, split_rejects
 from shiftledger.operators.staging import join_staged, last_in_each_run, replay_sightings
 from shiftledger.operators.timecards import attach_report, parse_timecards
-from shiftledger.plans.presence_sync import merge_days, reported_days
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import TIME_CLOCK, FeedRules, TimecardRules
 from shiftledger.schemas import PROCEDURE_KEY, STAGED_RECORDS, TECHNICIAN_KEY
-from shiftledger.scratch import checkpoint
+from shiftledger.scratch import checkpoint, materialize
 from shiftledger.sources.store import KeyedTable
 from shiftledger.sources.tables import use_all_cores
 
@@ -32,7 +31,7 @@ def replay_staging(staged: DataFrame, warehouse: Warehouse, label: str, rules: F
     outcome = replay_sightings(last_in_each_run(valid), warehouse.procedures.read(before=label))
     winners = join_staged(outcome.selectExpr("written.staging_id"), staged)
     restored = derive(map_procedures(winners, rules=rules), written_by="bigint(NULL)")
-    warehouse.procedures.upsert(checkpoint(restored), label)
+    warehouse.procedures.upsert(materialize(restored), label)
 
 
 def rehash_procedures(procedures: KeyedTable, label: str, rules: FeedRules = FeedRules()) -> DataFrame:
@@ -55,13 +54,6 @@ def rehash_procedures(procedures: KeyedTable, label: str, rules: FeedRules = Fee
     return findings
 
 
-def backfill_presence(
-    grid: DataFrame, reports: DataFrame, warehouse: Warehouse, label: str, rules: TimecardRules = TimecardRules()
-) -> None:
-    """Merge an archive of decoded, overlapping reports into the presence table, the newest report winning."""
-    merge_days(reported_days(grid, reports, rules), warehouse, label)
-
-
 def purge_stale_shifts(
     grid: DataFrame, reports: DataFrame, warehouse: Warehouse, label: str, rules: TimecardRules = TimecardRules()
 ) -> None:

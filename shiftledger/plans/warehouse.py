@@ -37,6 +37,7 @@ _STAGING = {
     "pull_id": "BIGINT",
     "external_id": "STRING",
     "sync_hash": "STRING",
+    "status": "STRING",
     "reject_reason": "STRING",
 }
 QUARANTINE = {
@@ -55,6 +56,9 @@ _CHANGES = {
     "old_status": "STRING",
     "is_last_in_batch": "BOOLEAN",
 }
+_PROCEDURES = {**PROCEDURES, "written_by": "BIGINT"}
+_PRESENCE = {**PRESENCE, "written_by": "BIGINT", "written_at": "TIMESTAMP"}
+_REPORTED_DAYS = {**_PRESENCE, "n_copies": "BIGINT", "change_type": "STRING", "is_newest": "BOOLEAN"}
 
 # The input tables that a warehouse keeps, and its attribute for each.
 _KEPT_AS = {
@@ -73,12 +77,13 @@ class Warehouse:
 
     Attributes:
         feed_runs: The pulls that the procedure sync has taken on.
-        staging: Every fetched record as it came, with the id, fingerprint and fault found in it.
+        staging: Every fetched record as it came, with the id, fingerprint, status and fault found in it.
         quarantine: The invalid records, with their reason.
         procedure_changes: Each insert or replacement of a procedure, for downstream copies to follow.
         procedures: The current procedures. `written_by` is the pull that last wrote a row.
         timeclock_runs: The workbooks that the presence sync has taken on.
         technicians: One row per tenant and exact name. Rows are added but never changed.
+        reported_days: Every day row of every report, and whether it became the current one.
         presence: The current attendance. `written_by` and `written_at` tell the workbook behind a row.
         removed_presence: The presence rows purged as stale, with the report that decided it.
         run_log: One row per pull or workbook, and one per failure of a whole job.
@@ -92,6 +97,7 @@ class Warehouse:
     procedures: KeyedTable
     timeclock_runs: AppendTable
     technicians: AppendTable
+    reported_days: AppendTable
     presence: KeyedTable
     removed_presence: AppendTable
     run_log: AppendTable
@@ -122,23 +128,12 @@ def open_warehouse(
         quarantine=AppendTable(spark, f"{folder}/quarantine", QUARANTINE),
         procedure_changes=AppendTable(spark, f"{folder}/procedure_changes", _CHANGES),
         procedures=KeyedTable(
-            spark,
-            f"{folder}/hospital_procedures",
-            {**PROCEDURES, "written_by": "BIGINT"},
-            PROCEDURE_KEY,
-            "procedure_date",
-            initial=procedures,
+            spark, f"{folder}/hospital_procedures", _PROCEDURES, PROCEDURE_KEY, "procedure_date", initial=procedures
         ),
         timeclock_runs=AppendTable(spark, f"{folder}/timeclock_runs", _RUNS),
         technicians=AppendTable(spark, f"{folder}/technicians", TECHNICIANS, initial=technicians),
-        presence=KeyedTable(
-            spark,
-            f"{folder}/daily_presence",
-            {**PRESENCE, "written_by": "BIGINT", "written_at": "TIMESTAMP"},
-            PRESENCE_KEY,
-            "work_date",
-            initial=presence,
-        ),
+        reported_days=AppendTable(spark, f"{folder}/reported_days", _REPORTED_DAYS),
+        presence=KeyedTable(spark, f"{folder}/daily_presence", _PRESENCE, PRESENCE_KEY, "work_date", initial=presence),
         removed_presence=AppendTable(spark, f"{folder}/removed_presence", {**PRESENCE, "report_id": "BIGINT"}),
         run_log=AppendTable(spark, f"{folder}/import_logs", RUN_LOG, initial=run_log),
         deliveries=AppendTable(spark, f"{folder}/deliveries", {"table_name": "STRING", **DELIVERY_REPORT}),

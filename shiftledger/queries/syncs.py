@@ -121,12 +121,10 @@ def backfill_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence table after merging the archive of decoded reports, with what happened to each row."""
     warehouse = presence_warehouse(spark, data_dir)
     grid, reports = read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports")
-    repairs.backfill_presence(grid, reports, warehouse, "backfill")
-    stored = warehouse.presence.read(before="backfill").selectExpr(*PRESENCE_KEY, "true AS was_stored")
-    merged = warehouse.named_presence()
-    kept = merged.where("written_by IS NULL").selectExpr(*NAMED_PRESENCE, "'kept' AS outcome")
-    written = merged.where("written_by IS NOT NULL").join(stored, PRESENCE_KEY, "left")
-    return kept.unionByName(written.selectExpr(*NAMED_PRESENCE, "if(was_stored, 'updated', 'inserted') AS outcome"))
+    presence_sync.merge_reports(grid, reports, warehouse, "backfill")
+    inserted = warehouse.reported_days.read().where("change_type = 'inserted'").select(*PRESENCE_KEY, "change_type")
+    outcome = "coalesce(change_type, if(written_by IS NULL, 'kept', 'updated')) AS outcome"
+    return warehouse.named_presence().join(inserted, PRESENCE_KEY, "left").selectExpr(*NAMED_PRESENCE, outcome)
 
 
 def purge_stale_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

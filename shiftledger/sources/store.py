@@ -24,6 +24,9 @@ from shiftledger.operators.merge import lookup_existing, upsert
 from shiftledger.schemas import Schema, ddl
 from shiftledger.sources.files import glob, make_folder
 
+# The label under which an `AppendTable` copies the rows that it starts from.
+INITIAL = "initial"
+
 
 class _Write(NamedTuple):
     number: int
@@ -94,7 +97,7 @@ class AppendTable(Table):
         """Add `rows`, unless a write with this label is already complete."""
         with self._first_write:
             if self.initial is not None and not self.labels():
-                self._writer(self._starting_rows()).parquet(self._new_folder("initial"))
+                self._writer(self._starting_rows()).parquet(self._new_folder(INITIAL))
         if not self.has(label):
             self._writer(rows).parquet(self._new_folder(label))
 
@@ -128,17 +131,13 @@ class KeyedTable(Table):
         months = self._months(before)
         return self._starting_rows() if months is None else self._scan(months.values())
 
-    def read_near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """Like `read`, but without the months that cannot hold a key of `rows`."""
-        months = self._months(before)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows, without the months that cannot hold a key of `rows`."""
+        months = self._months()
         if months is None or self.date not in self.keys:
-            return self.read(before)
+            return self.read()
         return self._scan(months[month] for month in self._months_of(rows) if month in months)
 
-    def read_rewritten(self, label: str) -> DataFrame:
-        """The months that the write with this label touched, as it left them."""
-        return self._scan(self._month_folders(self._writes(label)))
-
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace `rows`, one per key. They are read several times, so they should be cheap to read."""
         self._rewrite(rows, label, lambda stored: upsert(stored, rows, self.keys))
@@ -153,7 +152,7 @@ class KeyedTable(Table):
             self._write(rows, label, replacing=self._months() or [])
 
     def superseded_folders(self) -> list[str]:
-        """The copies of months that have a newer copy. They can go once every batch is finished and published."""
+        """The copies of months that have a newer copy. They can be deleted once every batch is finished."""
         current = set((self._months() or {}).values())
         return [folder for folder in self._month_folders(self._writes()) if folder not in current]
 
@@ -183,9 +182,10 @@ class KeyedTable(Table):
         if months is None:
             self._write(change(self._starting_rows()), label, replacing=[])
             return
-        touched = self._months_of(rows)
         if self.date not in self.keys:
-            touched |= self._months_of(lookup_existing(self._scan(months.values()), rows, self.keys))
+            replaced = lookup_existing(self._scan(months.values()), rows, self.keys)
+            rows = rows.unionByName(replaced, allowMissingColumns=True)
+        touched = self._months_of(rows)
         stored = self._scan(months[month] for month in touched if month in months)
         self._write(change(stored), label, replacing=touched)
 

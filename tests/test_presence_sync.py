@@ -88,7 +88,7 @@ def test_workbooks_apply_in_the_order_of_download(warehouse, land):
 def test_a_sync_stopped_at_every_write_in_turn_ends_like_an_unbroken_one(warehouse, land):
     sync_presence(land(EARLY), warehouse)
     landing = land(LATE)
-    for table in ["timeclock_runs", "technicians", "presence", "run_log"]:
+    for table in ["timeclock_runs", "technicians", "reported_days", "presence", "run_log"]:
         with pytest.raises(Killed):
             sync_presence(landing, failing_at(warehouse, table, Killed()))
     sync_presence(landing, warehouse)

@@ -32,7 +32,7 @@ def test_a_label_is_appended_once(spark, tmp_path):
 def test_only_touched_months_are_rewritten_even_if_one_is_emptied(spark, table):
     table.upsert(frame(spark, [(2, MARCH)], **SCHEMA), "move")
     assert tuples(table.read()) == [(1, JANUARY), (2, MARCH), (3, None)]
-    assert tuples(table.read_rewritten("move")) == [(2, MARCH)]
+    assert tuples(table.read().where("contains(_metadata.file_path, '.move.')")) == [(2, MARCH)]
     assert tuples(table.read(before="move")) == [(1, JANUARY), (2, FEBRUARY), (3, None)]
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["month=2024-02-01"]
 
