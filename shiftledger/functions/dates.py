@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from shiftledger.functions.sql import literal
+from shiftledger.functions.text import strip
 from shiftledger.rules import LOCAL_ZONE
 
+_USUAL_DATE = r"\d\d/\d\d/(?!0000)\d{4}"
+_USUAL_TIME = r" \d\d:\d\d"
 _DAY_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})(?= |\z)"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _OPTIONAL_TIME = r"([ T]\d\d?:\d\d(:\d\d)?)?"
 
 
 def parse_date(text: str) -> str:
-    """The date in a day/month/year or year-month-day text; null for anything else."""
-    return _parse(text, _ISO_DATE, "DATE")
+    """The date in a day/month/year or year-month-day text, which may be padded; null for anything else."""
+    return _parse(text, _USUAL_DATE, _ISO_DATE, "DATE")
 
 
 def parse_local_timestamp(text: str) -> str:
     """Like `parse_date`, with an optional H:MM or H:MM:SS after the date. No time means midnight."""
-    return _parse(text, _ISO_DATE + _OPTIONAL_TIME, "TIMESTAMP_NTZ")
+    return _parse(text, _USUAL_DATE + _USUAL_TIME, _ISO_DATE + _OPTIONAL_TIME, "TIMESTAMP_NTZ")
 
 
 def is_partial_date(text: str) -> str:
     """Whether a text has slashes but too few parts for a date, such as a month and a year."""
-    return f"(contains({text}, '/') AND NOT {text} RLIKE '^[^ /]*/[^ /]*/')"
+    return f"(contains({text}, '/') AND NOT {strip(text)} RLIKE '^[^ /]*/[^ /]*/')"
 
 
 def local_date(instant: str, zone: str = LOCAL_ZONE) -> str:
@@ -40,11 +43,13 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"((unix_micros({later}) - unix_micros({earlier})) / 1e6)"
 
 
-def _parse(text: str, pattern: str, sql_type: str) -> str:
+def _parse(text: str, usual_pattern: str, iso_pattern: str, sql_type: str) -> str:
     # Spark's cast also takes a bare year, a zone or trailing text, so only a full match may reach it.
-    year_first = f"regexp_replace({text}, {literal(_DAY_FIRST_DATE)}, '$3-$2-$1')"
-    whole_text = literal(rf"^{pattern}\z")
-    return f"try_cast(regexp_extract({year_first}, {whole_text}, 0) AS {sql_type})"
+    is_usual, is_iso = (literal(rf"^{pattern}\z") for pattern in (usual_pattern, iso_pattern))
+    # The usual spelling has its parts at fixed places, which takes half the time of the general way.
+    by_place = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', left({text}, 2), substr({text}, 11))"
+    year_first = f"regexp_replace({strip(text)}, {literal(_DAY_FIRST_DATE)}, '$3-$2-$1')"
+    return f"try_cast(if({text} RLIKE {is_usual}, {by_place}, regexp_extract({year_first}, {is_iso}, 0)) AS {sql_type})"
 
 
 def _wall_seconds(instant: str, zone: str) -> str:

@@ -44,10 +44,11 @@ def object_text(values: Mapping[str, str]) -> str:
     After `escape_unprintable` this is byte for byte what Python's `json.dumps(values, sort_keys=True)` writes.
     `to_json` differs in its spacing and in the case of its escapes.
     """
-    members = [
-        f"""{literal(json.dumps(key) + ': "')}, {_escape_delimiters(values[key])}, '"'""" for key in sorted(values)
-    ]
-    return f"""concat('{{', {", ', ', ".join(members)}, '}}')"""
+    parts, before = [], "{"
+    for key in sorted(values):
+        parts += [literal(f'{before}{json.dumps(key)}: "'), _escape_delimiters(values[key])]
+        before = '", '
+    return f"""concat({", ".join(parts)}, '"}}')"""
 
 
 def escape_unprintable(text: str) -> str:

@@ -75,14 +75,14 @@ def add_external_id(records: DataFrame) -> DataFrame:
 
 def normalize_dates(parsed: DataFrame) -> DataFrame:
     """Add `procedure_date`, and `date_ok`, which is false if a date was sent but cannot be read."""
-    was_sent, text = is_truthy("date"), strip(sent_text("date"))
+    was_sent, text = is_truthy("date"), sent_text("date")
     dated = derive_once(parsed, procedure_date=f"if({was_sent}, {parse_date(text)}, NULL)")
     return derive(dated, date_ok=f"procedure_date IS NOT NULL OR NOT {was_sent}")
 
 
 def normalize_timestamps(parsed: DataFrame) -> DataFrame:
     """Add `prescription_date` and `prescription_ok`. A partial date such as 03/2024 is null, but valid."""
-    was_sent, text = is_truthy("prescription_date"), strip(sent_text("prescription_date"))
+    was_sent, text = is_truthy("prescription_date"), sent_text("prescription_date")
     dated = derive_once(parsed, prescription_date=f"if({was_sent}, {parse_local_timestamp(text)}, NULL)")
     is_valid = f"prescription_date IS NOT NULL OR NOT {was_sent} OR {is_partial_date(text)}"
     return derive(dated, prescription_ok=is_valid)
