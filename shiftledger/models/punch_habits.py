@@ -12,19 +12,19 @@ from shiftledger.scratch import checkpoint
 
 # The least spread, in minutes, that is assumed of each habit. Without it, five minutes would be an alarm for
 # somebody very punctual, and any overtime at all for somebody who usually has none.
-MIN_SPREAD = {"entry": 10, "exit": 20, "overtime": 45}
+MIN_SPREAD = {"entry": 20, "exit": 40, "overtime": 60}
 
-# Scales a median absolute deviation to a standard deviation.
-_NORMAL_SCALE = 1.4826
+# A habit's spread is the departure that this share of its days stays within.
+_USUAL_SHARE = 0.8
 
 
 def unusual_days(presence: DataFrame, min_days: int = 5, threshold: float = 4.0) -> DataFrame:
     """The worked days with an entry, exit or overtime at least `threshold` spreads from the technician's usual.
 
-    A habit is the median and the median absolute deviation of at least `min_days` days, so the odd days do
-    not distort it. Each shift that a technician works that often has its own habit; a day on another shift
-    is held against the shift that they work most. `score` is the largest departure, `reason` names it, and
-    `review_rank` orders a tenant's days from the most unusual.
+    A habit is a median and a spread over at least `min_days` days. Rare odd days distort neither, while
+    frequent overtime widens the spread. Each shift that a technician works that often has its own habit; a day
+    on another shift is held against the shift that they work most. `score` is the largest departure, `reason`
+    names it, and `review_rank` orders a tenant's days from the most unusual.
     """
     days = derive_once(
         presence.where("status = 'presente'"),
@@ -37,7 +37,7 @@ def unusual_days(presence: DataFrame, min_days: int = 5, threshold: float = 4.0)
     days = _add_habits(derive(days, habit=f"if(shift_days >= {min_days}, shift, {main_shift})"))
 
     departures = ", ".join(
-        f"""struct(abs({name}_departure) / greatest({_NORMAL_SCALE}D * {name}_deviation, {least}) AS score,
+        f"""struct(abs({name}_departure) / greatest({name}_spread, {least}) AS score,
             {literal(name)} AS reason)"""
         for name, least in MIN_SPREAD.items()
     )
@@ -63,7 +63,7 @@ def unusual_days(presence: DataFrame, min_days: int = 5, threshold: float = 4.0)
 
 
 def _add_habits(days: DataFrame) -> DataFrame:
-    """Add the `usual_<name>`, the day's `<name>_departure` from it and the habit's `<name>_deviation`."""
+    """Add the `usual_<name>`, the day's `<name>_departure` from it and the habit's `<name>_spread`."""
     over_habit, clocks = "OVER (PARTITION BY technician_id, habit)", ("entry", "exit")
     # Times are measured from the most frequent hour, so that 23:55 and 00:05 have a median at midnight.
     days = derive(
@@ -82,4 +82,5 @@ def _add_habits(days: DataFrame) -> DataFrame:
         **{f"{name}_departure": clock_offset(f"usual_{name}", name) for name in clocks},
         overtime_departure="overtime - usual_overtime",
     )
-    return derive(days, **{f"{name}_deviation": f"median(abs({name}_departure)) {over_habit}" for name in MIN_SPREAD})
+    spreads = {name: f"percentile(abs({name}_departure), {_USUAL_SHARE}) {over_habit}" for name in MIN_SPREAD}
+    return derive(days, **{f"{name}_spread": spread for name, spread in spreads.items()})
