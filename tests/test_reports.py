@@ -88,6 +88,17 @@ def test_an_exact_spelling_wins_among_technicians_with_one_name_key(spark):
     assert dict(tuples(assigned, "slot_name", "technician_id")) == {"ANA": "t1", "ana": "t0", "Anna": None}
 
 
+def test_daily_activity_has_the_days_of_either_source(spark):
+    current = procedures(spark, {}, {}, {"procedure_date": march(3)}, {"procedure_date": None})
+    double_shift = {"work_date": march(1), "shift": "noite", "extra_min": 5}
+    staff = presence(spark, {"horas_trabalhadas_min": 600}, {"status": "falta"}, double_shift)
+    assert [row[1:] for row in tuples(staffing.daily_activity(current, staff, procedures(spark, {})))] == [
+        (march(1), 2, 1, 1, 600, 5),
+        (march(2), 0, 0, 0, 0, 0),
+        (march(3), 1, 1, 0, 0, 0),
+    ]
+
+
 def test_names_and_employee_numbers_chain_into_one_identity(spark):
     numbers = presence(spark, *({"technician_id": f"t{n}", "matricula": number} for n, number in enumerate("-77 ")))
     found = identities.technician_identities(technicians(spark, "Ana", "ANA", "Ana Reis", "Bia"), numbers)
