@@ -6,9 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.sources.files import OwnFolders
 from shiftledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,6 +53,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "materialized"))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize`, whose tables are removed when the block ends.
+
+    Whatever is to outlive the block must be written or checkpointed inside it.
+    """
+    folders = OwnFolders(spark)
+    try:
+        yield lambda rows: write_table(rows, folders.new(shared_folder(spark), "working-"))
+    finally:
+        folders.remove_all()
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shiftledger-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -12,6 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 _FILE_NAME = "substring_index(path, '/', -1) AS name"
 
 
+class OwnFolders:
+    """The folders that one job has made. They are the only ones that it can remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._by_name: dict[str, str] = {}
+
+    def new(self, parent: str, prefix: str) -> str:
+        """A path in `parent` that nothing has used, for the caller to write to."""
+        name = prefix + uuid.uuid4().hex
+        self._by_name[name] = f"{parent}/{name}"
+        return self._by_name[name]
+
+    def remove(self, name: str) -> bool:
+        """Remove the folder of this name if it is one of these, and tell whether it was."""
+        folder = self._by_name.pop(name, None)
+        if folder is not None:
+            file_system, hadoop_path = _locate(self._spark, folder)
+            file_system.delete(hadoop_path, True)
+        return folder is not None
+
+    def remove_all(self) -> None:
+        """Remove every one of these folders."""
+        for name in list(self._by_name):
+            self.remove(name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, hadoop_path = _locate(spark, path)
