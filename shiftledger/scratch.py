@@ -53,6 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "materialized"))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, in as many buckets of `key` as a shuffle has partitions, so a join on it moves no row."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "bucketed"))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like `materialize`, whose tables are removed when the block ends.
