@@ -27,6 +27,7 @@ from shiftledger.scratch import working_tables
 _STEM_LETTERS = 5
 _MIN_TEXTS = 2
 _MIN_CHI_SQUARE = 6.63  # The 1% point, at one degree of freedom.
+_CONVINCING_CHI_SQUARE = 20
 _SWEEPS, _SWEEPS_PER_RECHECK, _MAX_STEP, _RIDGE = 40, 10, 1.5, 0.01
 
 
@@ -39,14 +40,14 @@ class TrainingOptions:
         max_features: The most words and stems in a model. Spark counts them all and picks by chi-square, anew for
             each fold. Only the picked ones' occurrences in the sample are collected.
         folds: For the out-of-fold predictions. Equal texts share a fold.
-        penalty: The weight of the L1 penalty.
+        penalty: The least L1 penalty. A feature's own is the higher the weaker its chi-square (an adaptive lasso).
         seed: Chooses the sample and the folds.
     """
 
     max_rows: int = 30_000
     max_features: int = 1000
     folds: int = 3
-    penalty: float = 0.3
+    penalty: float = 0.1
     seed: int = 0
 
 
@@ -59,11 +60,15 @@ class _Occurrences(NamedTuple):
 
 
 class LinearModel(NamedTuple):
-    """Weights for hashed `features`, and `chain_weights` for a constant and each earlier category."""
+    """Weights for hashed `features`, and `chain_weights` for a constant and each earlier category.
+
+    A text is flagged if its probability is above `threshold`, the one with the best F1 on out-of-fold predictions.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     chain_weights: np.ndarray
+    threshold: float = 0.5
 
     def probabilities(self, texts: _Occurrences, earlier: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of this model's category for each text."""
@@ -103,21 +108,21 @@ def train_chain(
     return dict(zip(categories, _fit_chain(texts, targets, examples["fold"].to_numpy(), picked, options)))
 
 
-def classify(docs: DataFrame, chain: dict[str, LinearModel], threshold: float = 0.5) -> DataFrame:
+def classify(docs: DataFrame, chain: dict[str, LinearModel]) -> DataFrame:
     """`doc_id`, and for each category `is_<category>` and `p_<category>` from the whole `text`, without a shuffle.
 
-    A probability exactly on the threshold is not flagged. A null or empty text has no words and gets the base rate
+    A probability exactly on its threshold is not flagged. A null or empty text has no words and gets the base rate
     of such texts. Repeated rows and null ids each give a row, an empty table gives none, and other columns are ignored.
     """
     schema = ", ".join(f"`is_{name}` BOOLEAN, `p_{name}` DOUBLE" for name in chain)
-    return map_texts(docs, lambda: partial(_classify, chain=chain, threshold=threshold), schema)
+    return map_texts(docs, lambda: partial(_classify, chain=chain), schema)
 
 
-def _classify(texts: pa.Array, chain: dict[str, LinearModel], threshold: float) -> dict[str, np.ndarray]:
+def _classify(texts: pa.Array, chain: dict[str, LinearModel]) -> dict[str, np.ndarray]:
     occurrences, earlier, columns = _features(texts), [], {}
     for name, model in chain.items():
         earlier.append(model.probabilities(occurrences, earlier))
-        columns |= {f"is_{name}": earlier[-1] > threshold, f"p_{name}": earlier[-1]}
+        columns |= {f"is_{name}": earlier[-1] > model.threshold, f"p_{name}": earlier[-1]}
     return columns
 
 
@@ -173,38 +178,49 @@ def _fit_chain(
     def fit(category: int, held_out: int) -> LinearModel:
         own = picked.filter((pc.field("category") == category) & (pc.field("held_out") == held_out)).sort_by("place")
         target = np.where(folds == held_out, np.nan, targets[:, category])
-        return _fit_logistic(texts, own["feature"].to_numpy(), out_of_fold, target, options.penalty)
+        return _fit_logistic(texts, own, out_of_fold, target, options.penalty)
 
     for category in range(targets.shape[1]):
-        models.append(fit(category, -1))
-        if category < targets.shape[1] - 1:
-            by_fold = [fit(category, fold).probabilities(texts, out_of_fold) for fold in range(options.folds)]
-            out_of_fold.append(np.stack(by_fold)[folds, np.arange(texts.n_texts)])
+        by_fold = [fit(category, fold).probabilities(texts, out_of_fold) for fold in range(options.folds)]
+        unseen = np.stack(by_fold)[folds, np.arange(texts.n_texts)]
+        models.append(fit(category, -1)._replace(threshold=_best_threshold(unseen, targets[:, category])))
+        out_of_fold.append(unseen)
     return models
 
 
+def _best_threshold(probabilities: np.ndarray, target: np.ndarray) -> float:
+    def merit(threshold: float) -> tuple[float, float]:
+        flagged = target[probabilities > threshold]
+        f1 = 2 * (flagged == 1).sum() / max((flagged >= 0).sum() + (target == 1).sum(), 1)
+        return f1, -abs(threshold - 0.5)
+
+    return max((step / 20 for step in range(2, 19)), key=merit)
+
+
 def _fit_logistic(
-    texts: _Occurrences, features: np.ndarray, earlier: Sequence[np.ndarray], target: np.ndarray, penalty: float
+    texts: _Occurrences, picked: pa.Table, earlier: Sequence[np.ndarray], target: np.ndarray, penalty: float
 ) -> LinearModel:
     """Penalised logistic regression by coordinate descent, on the texts whose `target` is a number.
 
     Words only ever raise a probability, so that padding a toxic text with harmless words cannot hide it.
     """
-    is_known = ~np.isnan(target)
+    features, is_known = picked["feature"].to_numpy(), ~np.isnan(target)
+    doubts = (_CONVINCING_CHI_SQUARE / picked["score"].to_numpy()) ** 2
     text_no, column = _columns(texts, features)
     text_no, column = text_no[is_known[text_no]], column[is_known[text_no]]
-    by_column = np.split(text_no[np.argsort(column, kind="stable")], np.cumsum(np.bincount(column, minlength=len(features))))
+    column_ends = np.cumsum(np.bincount(column, minlength=len(features)))
+    by_column = np.split(text_no[np.argsort(column, kind="stable")], column_ends)
     known = np.flatnonzero(is_known)
-    inputs = [(known, values[known], 0.0, -math.inf) for values in (np.ones(texts.n_texts), *earlier)]
-    inputs += [(rows, np.ones(len(rows)), penalty, 0.0) for rows in by_column[:-1]]
+    inputs = [(known, values[known], 0.0, _RIDGE, -math.inf) for values in (np.ones(texts.n_texts), *earlier)]
+    inputs += [(rows, np.ones(len(rows)), penalty + d**1.5, _RIDGE + d, 0.0) for rows, d in zip(by_column, doubts)]
 
     weights, margins = np.zeros(len(inputs)), np.zeros(texts.n_texts)
     for sweep in range(_SWEEPS):
-        for j, (rows, values, slope, lowest) in enumerate(inputs):
+        for j, (rows, values, slope, ridge, lowest) in enumerate(inputs):
             if weights[j] > lowest or sweep % _SWEEPS_PER_RECHECK == 0:
                 p = _sigmoid(margins[rows])
-                gradient = (p - target[rows]) @ values + slope + _RIDGE * weights[j]
-                newton = -gradient / ((p * (1 - p)) @ values**2 + _RIDGE)
+                gradient = (p - target[rows]) @ values + slope + ridge * weights[j]
+                newton = -gradient / ((p * (1 - p)) @ values**2 + ridge)
                 step = max(min(newton, _MAX_STEP), -_MAX_STEP, lowest - weights[j])
                 weights[j] += step
                 margins[rows] += step * values
