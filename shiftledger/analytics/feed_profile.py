@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import STRING_CONTENT, parse_object
+from shiftledger.functions.json_text import member_key, member_texts, member_type
 from shiftledger.functions.sketches import distinct_sketch
-from shiftledger.functions.sql import derive, derive_once, literal, literals, named
-from shiftledger.operators.records import KNOWN_KEYS
+from shiftledger.functions.sql import derive, derive_once, literals, named
+from shiftledger.operators.records import KNOWN_KEYS, parse_objects
 
 
 def schema_drift(staged: DataFrame) -> DataFrame:
@@ -18,26 +18,16 @@ def schema_drift(staged: DataFrame) -> DataFrame:
     texts = staged.groupBy("company_id", "raw_data").agg(
         *named(n_records="count(*)", first_seen_at="min(staged_at)", last_seen_at="max(staged_at)")
     )
-    # With every string value emptied, the type of a value shows in its text.
-    key_or_string = literal(rf'("{STRING_CONTENT}"\s*:)|("){STRING_CONTENT}"')
-    members = f"map_entries(from_json(regexp_replace(raw_data, {key_or_string}, '$1$2$2'), 'MAP<STRING, STRING>'))"
-    is_object = f"{parse_object('raw_data', 'STRUCT<id: STRING>')} IS NOT NULL"
+    described = f"struct({member_key('member')} AS key, {member_type('member')} AS type)"
     # Reversed, so that of a repeated key the last one is found.
-    parsed = derive_once(texts, members=f"if({is_object}, reverse({members}), NULL)").where("members IS NOT NULL")
+    members = f"reverse(transform({member_texts('raw_data')}, member -> {described}))"
+    parsed = derive_once(parse_objects(texts, ["id"]), members=members)
     known_keys = f"array({literals(KNOWN_KEYS)})"
     fields = derive_once(
         derive(parsed, sent="members.key").selectExpr("*", f"explode(array_union({known_keys}, sent)) AS field_name"),
         member="get(members, int(array_position(sent, field_name)) - 1)",
     )
-    json_type = """CASE
-        WHEN member IS NULL THEN 'missing'
-        WHEN member.value IS NULL THEN 'null'
-        WHEN member.value = '' THEN 'string'
-        WHEN member.value IN ('true', 'false') THEN 'boolean'
-        WHEN startswith(member.value, '[') THEN 'array'
-        WHEN startswith(member.value, '{') THEN 'object'
-        ELSE 'number'
-    END"""
+    json_type = "coalesce(member.type, 'missing')"
     is_known = f"field_name IN ({literals(KNOWN_KEYS)})"
     return fields.groupBy("company_id", "field_name", *named(json_type=json_type, is_known=is_known)).agg(
         *named(n_records="sum(n_records)", first_seen_at="min(first_seen_at)", last_seen_at="max(last_seen_at)")

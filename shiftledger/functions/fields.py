@@ -13,8 +13,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import may_hold_string, parse_object
-from shiftledger.functions.sql import derive_once, literals
+from shiftledger.functions.json_text import (
+    MARK,
+    READ_OPTIONS,
+    mark_surrogates,
+    may_hold_string,
+    parse_object,
+    within_limits,
+)
+from shiftledger.functions.sql import derive_once, literal, literals
 
 IS_OBJECT = "(_record IS NOT NULL)"
 
@@ -23,9 +30,15 @@ _FALSY_SPELLINGS = literals(["false", "0", "0.0", "-0.0", "[]", "{}"])
 
 
 def parse_fields(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Read the record's top-level `keys` into a working column. Of a repeated key the last one counts."""
-    members = ", ".join(f"`{key}`: STRING" for key in dict.fromkeys(keys))
-    return derive_once(rows, _record=parse_object("raw_data", f"STRUCT<{members}>"))
+    """Read the record's top-level `keys` into working columns. Of a repeated key the last one counts."""
+    readable = derive_once(rows, _json=within_limits("raw_data"))
+    return derive_once(readable, _record=parse_object("_json", _as_strings(keys)))
+
+
+def parse_surrogates(parsed: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Read `keys` once more, for `as_exact_text`, from the few records that have escaped surrogates."""
+    schema = literal(f"STRUCT<{_as_strings(keys)}>")
+    return derive_once(parsed, _marked=f"from_json({mark_surrogates('_json')}, {schema}, {READ_OPTIONS})")
 
 
 def sent_text(key: str) -> str:
@@ -45,6 +58,11 @@ def as_text(key: str) -> str:
     return f"if({text} NOT IN ('true', 'false'), {text}, coalesce({literal_name}, {text}, ''))"
 
 
+def as_exact_text(key: str) -> str:
+    """Like `as_text`, with marks in place of surrogates, so that even half a pair can be fingerprinted."""
+    return f"if(contains(_marked.`{key}`, '{MARK}'), _marked.`{key}`, {as_text(key)})"
+
+
 def is_truthy(key: str) -> str:
     """False for a missing key, null, false, zero, `''`, `[]` and `{}`. The texts `'N'` and `'0'` are true."""
     text = sent_text(key)
@@ -56,13 +74,17 @@ def unwrap_named(key: str) -> str:
     """Like `copied`, except that an object stands for its `name`."""
     text = sent_text(key)
     is_object = f"""startswith({text}, '{{') AND NOT {_is_string(key, start="'{'")}"""
-    has_name = f"array_contains(json_object_keys({text}), 'name')"
-    name = f"coalesce(from_json({text}, 'name STRING').name, if({has_name}, NULL, ''))"
+    if_not_text = f"if({_variant('name', text)} IS NULL, '', NULL)"
+    name = f"coalesce(from_json({text}, 'name STRING', {READ_OPTIONS}).name, {if_not_text})"
     return f"if({is_object}, {name}, {copied(key)})"
 
 
-def _variant(key: str) -> str:
-    return f"from_json(raw_data, '`{key}` VARIANT').`{key}`"
+def _as_strings(keys: Iterable[str]) -> str:
+    return ", ".join(f"`{key}`: STRING" for key in dict.fromkeys(keys))
+
+
+def _variant(key: str, text: str = "_json") -> str:
+    return f"from_json({text}, '`{key}` VARIANT', {READ_OPTIONS}).`{key}`"
 
 
 def _is_string(key: str, start: str) -> str:

@@ -3,34 +3,103 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Mapping
 
-from shiftledger.functions.sql import literal
+from shiftledger.functions.sql import let, literal, running
 
-# Regular expression for what stands between the quotes of a JSON string.
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# The options under which Spark reads standard JSON only, and lifts those of its size limits that can be lifted.
+READ_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_malformed',
+    'maxNestingDepth', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"""
 
-_STRICT_OPTIONS = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'malformed')"""
+# A word that no input can contain, since it is drawn anew in every process.
+MARK = f"_{secrets.token_hex(8)}"
+
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_WHITE_SPACE = r"' \t\n\r'"
+_LONGEST_KEY = 8000
+_DEEPEST_VALUE = 100
 
 # The control characters that JSON writes as a backslash and a letter.
 _SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
 
 
-def parse_object(text: str, sql_type: str) -> str:
-    """`text` as a struct or map; null unless all of it is one well-formed JSON object of that type.
+def parse_object(text: str, members: str) -> str:
+    """`text` as a struct of `members`; null unless all of it is one well-formed JSON object with those types.
+
+    `from_json` stops reading after the first value and keeps the fields it met before an error. So the text is
+    parsed as the first element of a list, whose second and last one is reached only if nothing is amiss before it.
+    """
+    framed = f"""concat('{{"{MARK}":[', {text}, ',{{"{MARK}":true}}]}}')"""
+    frame_type = literal(f"{MARK} ARRAY<{parsed_type(members)}>, _malformed STRING")
+    is_whole = f"_frame._malformed IS NULL AND size(_frame.{MARK}) = 2 AND get(_frame.{MARK}, 1).{MARK}"
+    return let(f"if({is_whole}, _frame.{MARK}[0], NULL)", _frame=f"from_json({framed}, {frame_type}, {READ_OPTIONS})")
+
+
+def parsed_type(members: str) -> str:
+    """The type of what `parse_object` gives."""
+    return f"STRUCT<{members}, {MARK}: BOOLEAN>"
+
 
-    `from_json` stops reading after the first value and keeps the fields it met before an error. So the
-    text is parsed inside a frame, whose closing field is reached only if nothing is amiss before it.
+def within_limits(text: str) -> str:
+    """`text` in a form that Spark can read if it is a well-formed object, and only then.
+
+    No option lets Spark read a key of over 50,000 characters, or return a value nested over 1,000 deep. In the rare
+    text that it refuses, very long keys and very deep containers are therefore emptied. No rule looks at either.
+    """
+    valid_character = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+    long_key_or_string = rf'(")(?:{valid_character}){{{_LONGEST_KEY},}}+(")(?=\s*+:)|({_STRING}?)'
+    kept = f"filter(_tokens, (_token, _n) -> least(_depths[_n], get(_depths, _n - 1)) <= {_DEEPEST_VALUE})"
+    shallow = _with_tokens("_short", f"concat_ws('', {kept})")
+    reduced = let(
+        f"if({parse_object('_short', f'{MARK}_: INT')} IS NOT NULL, {shallow}, NULL)",
+        _short=f"regexp_replace({text}, {literal(long_key_or_string)}, '$1$2$3')",
+    )
+    return f"if(octet_length({text}) > 2000 AND json_object_keys({text}) IS NULL, {reduced}, {text})"
+
+
+def member_texts(text: str, element_separator: str = "','") -> str:
+    """The source text of each `"key": value` in a well-formed object of any size and depth."""
+    ending = f"""CASE
+        WHEN _n = 0 OR _depths[_n] = 0 THEN ''
+        WHEN _depths[_n] <= 2 AND endswith(_token, ',') THEN if(_depths[_n] = 1, chr(1), {element_separator})
+    END"""
+    marked = f"transform(_tokens, (_token, _n) -> coalesce({_without_last('_token')} || {ending}, _token))"
+    members = f"filter(split(concat_ws('', {marked}), chr(1)), _member -> contains(_member, ':'))"
+    return _with_tokens(text, members)
+
+
+def member_key(member: str) -> str:
+    """The key of one of `member_texts`."""
+    decoded = f"from_json('[' || _key || ']', 'ARRAY<STRING>', {READ_OPTIONS})[0]"
+    quoted = f"regexp_substr({member}, {literal(_STRING)})"
+    return let(rf"""if(contains(_key, '\\'), {decoded}, btrim(_key, '"'))""", _key=quoted)
+
+
+def member_type(member: str) -> str:
+    """The JSON type of the value in one of `member_texts`."""
+    first_character = f"regexp_extract({member}, {literal(rf'{_STRING}\s*+:\s*+(.)')}, 1)"
+    types = """'"', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'n', 'null'"""
+    return f"coalesce(map({types})[{first_character}], 'number')"
+
+
+def element_texts(text: str, key: str) -> str:
+    """The source text of each element of the array under `key` in a well-formed object. The array must not be empty."""
+    spellings = "".join(rf"(?:{letter}|(?i:\\u{ord(letter):04x}))" for letter in key)
+    has_key = f"""_member RLIKE {literal(rf'^\s*+"{spellings}"')}"""
+    member = f"try_element_at(filter({member_texts(text, 'chr(2)')}, _member -> {has_key}), -1)"
+    inside = _without_last(f"btrim(string(substr(binary(_listed), instr(_listed, '[') + 1)), {_WHITE_SPACE})")
+    return let(f"transform(split({inside}, chr(2)), _element -> btrim(_element, {_WHITE_SPACE}))", _listed=member)
+
+
+def mark_surrogates(text: str) -> str:
+    """JSON `text` with `MARK` for the `\\u` of each escaped surrogate; null if it has none.
+
+    A Spark string cannot hold half a surrogate pair. Marked, one survives parsing for `escape_unprintable`.
     """
-    framed = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    frame_type = literal(f"body ARRAY<{sql_type}>, closed BOOLEAN, malformed STRING")
-    return f"""transform(
-        array(from_json({framed}, {frame_type}, {_STRICT_OPTIONS})),
-        frame -> if(frame.closed AND frame.malformed IS NULL AND size(frame.body) = 1, frame.body[0], NULL)
-    )[0]"""
+    marked = rf"regexp_replace(replace({text}, r'\\', r'\u005c'), r'\\u(?=[dD][89a-fA-F])', '{MARK}')"
+    return rf"if(contains({text}, r'\ud') OR contains({text}, r'\uD'), {marked}, NULL)"
 
 
 def may_hold_string(text: str, start: str) -> str:
@@ -58,13 +127,37 @@ def escape_unprintable(text: str) -> str:
     two_units = r"regexp_replace(hex(encode(piece, 'UTF-16BE')), '(....)', r'\\u$1')"
     numeric_escape = f"translate(if(octet_length(piece) < 4, {one_unit}, {two_units}), 'ABCDEF', 'abcdef')"
     # Runs of printable characters stay in one piece, so a typical record needs only a handful of steps.
-    return f"""array_join(transform(
+    escaped = f"""array_join(transform(
         regexp_extract_all({text}, '[ -~]+|[^ -~]', 0),
         piece -> CASE
             WHEN piece >= chr(127) THEN {numeric_escape}
             WHEN piece >= ' ' THEN piece
             ELSE CASE ascii(piece) {short_escapes} ELSE {numeric_escape} END
         END), '')"""
+    restore = r"(_part, _n) -> if(_n = 0, _part, r'\u' || translate(left(_part, 4), 'ABCDEF', 'abcdef') || substr(_part, 5))"
+    restored = f"concat_ws('', transform(split(_escaped, '{MARK}'), {restore}))"
+    return let(f"if(contains(_escaped, '{MARK}'), {restored}, _escaped)", _escaped=escaped)
+
+
+def _with_tokens(text: str, body: str) -> str:
+    """`body`, given a well-formed object cut into `_tokens` after brackets and commas, and the `_depths` after each.
+
+    An inner object with at most one level of containers in it stays in one token, so a page has one per record.
+    """
+    flat = rf'{_STRING}|[^"\[\]{{}}]++'
+    small_object = rf"\{{(?:{flat}|[\[{{](?:{flat})*+[\]}}])*+\}}"
+    token = rf'\A\s*+\{{|\G(?:{_STRING}|[^"\[\]{{}},]++|{small_object})*+[\[\]{{}},]'
+    step = "CASE WHEN endswith(_token, ',') THEN 0 WHEN endswith(_token, '[') OR endswith(_token, '{') THEN 1 ELSE -1 END"
+    return let(
+        body,
+        _tokens=f"regexp_extract_all({text}, {literal(token)}, 0)",
+        _steps=f"transform(_tokens, _token -> {step})",
+        _depths=running("_steps"),
+    )
+
+
+def _without_last(text: str) -> str:
+    return let("string(substr(_bytes, 1, length(_bytes) - 1))", _bytes=f"binary({text})")
 
 
 def _escape_delimiters(text: str) -> str:

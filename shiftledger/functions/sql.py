@@ -25,6 +25,23 @@ def first_that_holds(conditions: Mapping[str, str]) -> str:
     return f"CASE {branches} END"
 
 
+def let(body: str, **values: str) -> str:
+    """`body` with these names bound, each evaluated once. Catalyst would copy a column into every use in a lambda."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def running(values: str, combine: str = "{0} + coalesce({1}, 0)") -> str:
+    """The running totals of an array, in O(n log n).
+
+    `combine` is a format of a total and of the one just before it, which is null at the start of the array.
+    """
+    steps = f"sequence(0, int(log2(greatest(size({values}), 1))))"
+    combined = combine.format("_total", "get(_totals, _i - shiftleft(1, _step))")
+    return f"aggregate({steps}, {values}, (_totals, _step) -> transform(_totals, (_total, _i) -> {combined}))"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns from SQL expressions, each named by its keyword."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]

@@ -6,16 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import STRING_CONTENT, may_hold_string, parse_object
-from shiftledger.functions.sql import derive, derive_once, first_that_holds, literal, named
+from shiftledger.functions.json_text import READ_OPTIONS, element_texts, parse_object, parsed_type, within_limits
+from shiftledger.functions.sql import derive, derive_once, first_that_holds, named
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.ordered import add_position, latest, least, look_back, slice_by_position, total
+from shiftledger.scratch import checkpoint
 
 DEFAULT_PAGE_LENGTH = 500
 FEED_LOOKAHEAD_DAYS = 2
 PAGE_KEY = ["pull_id", "page_no"]
 
-_ENVELOPE = "STRUCT<total: BIGINT, data: ARRAY<STRING>>"
+_ENVELOPE = "total: BIGINT, data: ARRAY<STRING>"
 _PAGES_PER_SLICE = 65_536
 
 
@@ -47,10 +48,11 @@ def page_by_date(
 def read_envelopes(pages: DataFrame) -> DataFrame:
     """One row per distinct page: whether it `is_object`, its declared `total` and its `n_records`."""
     # A well-formed page whose total or data has another type keeps the field that fits.
-    is_well_formed = f"{parse_object('body', 'STRUCT<total: STRING>')} IS NOT NULL"
-    partial = f"if({is_well_formed}, from_json(body, '{_ENVELOPE}'), NULL)"
+    is_well_formed = f"{parse_object('body', 'total: STRING')} IS NOT NULL"
+    partial = f"if({is_well_formed}, from_json(body, '{parsed_type(_ENVELOPE)}', {READ_OPTIONS}), NULL)"
+    readable = derive_once(pages, body=within_limits("body"))
     return (
-        derive_once(pages, envelope=f"coalesce({parse_object('body', _ENVELOPE)}, {partial})")
+        derive_once(readable, envelope=f"coalesce({parse_object('body', _ENVELOPE)}, {partial})")
         .selectExpr(
             *PAGE_KEY,
             "envelope IS NOT NULL AS is_object",
@@ -61,6 +63,11 @@ def read_envelopes(pages: DataFrame) -> DataFrame:
     )
 
 
+def reached_pages(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """`cut_off_pages` for landed pages, whose bodies are read once for it."""
+    return cut_off_pages(checkpoint(read_envelopes(pages)), pulls)
+
+
 def cut_off_pages(envelopes: DataFrame, pulls: DataFrame, pages_per_slice: int = _PAGES_PER_SLICE) -> DataFrame:
     """The pages that a reader of each pull reaches, going through them from page 1.
 
@@ -101,13 +108,12 @@ def cut_off_pages(envelopes: DataFrame, pulls: DataFrame, pages_per_slice: int =
 def concat_pages(pages: DataFrame, reached: DataFrame) -> DataFrame:
     """One row per record on the `reached` pages: its `pos` in the page, `arrival_no` in the pull and `raw_data`.
 
-    Repeated records and elements that are no objects are kept. Other columns of `reached` are passed on.
+    `raw_data` is the element's text exactly as it was sent. Repeated records and elements that are no objects are
+    kept. Other columns of `reached` are passed on.
     """
     bodies = pages.dropDuplicates(PAGE_KEY).hint("merge").join(reached.where("n_records > 0"), PAGE_KEY)
-    records = derive_once(bodies, _elements="from_json(body, 'data ARRAY<STRING>').data").selectExpr(
-        *reached.columns, f"posexplode({_as_json('_elements', 'body')}) AS (pos, raw_data)"
-    )
-    return derive(records, arrival_no="records_before + pos + 1", raw_data="coalesce(raw_data, 'null')")
+    records = bodies.selectExpr(*reached.columns, f"posexplode({element_texts('body', 'data')}) AS (pos, raw_data)")
+    return derive(records, arrival_no="records_before + pos + 1")
 
 
 def pull_progress(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -154,20 +160,3 @@ def unread_pages(envelopes: DataFrame, pulls: DataFrame) -> DataFrame:
         .where("n_records > 0 AND (page_no BETWEEN 1 AND last_page) IS NOT TRUE")
         .selectExpr(*PAGE_KEY, "n_records", reason)
     )
-
-
-def _as_json(elements: str, body: str) -> str:
-    """Give back their quotes to the elements that were JSON strings, so that none passes for a record.
-
-    They are found by reading the list again with every string blanked out. That is skipped for the usual
-    page, on which every element starts with a brace and no string does.
-    """
-    may_hold_strings = f"""exists({elements}, element -> NOT startswith(element, '{{'))
-        OR {may_hold_string(body, "'{'")}"""
-    any_string = literal(f'"{STRING_CONTENT}"')
-    blanked = f"""regexp_replace(from_json({body}, 'data STRING').data, {any_string}, '""')"""
-    quoted = f"""zip_with(
-        {elements},
-        from_json({blanked}, 'ARRAY<STRING>'),
-        (element, blank) -> if(blank = '', to_json(CAST(element AS VARIANT)), element))"""
-    return f"if({may_hold_strings}, {quoted}, {elements})"

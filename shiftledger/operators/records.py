@@ -12,7 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.dates import is_partial_date, parse_date, parse_local_timestamp
-from shiftledger.functions.fields import IS_OBJECT, as_text, copied, is_truthy, parse_fields, sent_text, unwrap_named
+from shiftledger.functions.fields import (
+    IS_OBJECT,
+    as_exact_text,
+    as_text,
+    copied,
+    is_truthy,
+    parse_fields,
+    parse_surrogates,
+    sent_text,
+    unwrap_named,
+)
 from shiftledger.functions.json_text import escape_unprintable, object_text
 from shiftledger.functions.sql import derive, derive_once, first_that_holds
 from shiftledger.functions.text import strip
@@ -110,8 +120,8 @@ def add_procedure_shift(parsed: DataFrame) -> DataFrame:
 
 def add_fingerprint(parsed: DataFrame, watched_fields: Sequence[str] = FeedRules.watched_fields) -> DataFrame:
     """Add `sync_hash`, the MD5 of the watched fields as canonical JSON; null if the record is no object."""
-    watched = object_text({key: as_text(key) for key in watched_fields})
-    spelt = derive_once(parsed, sync_hash=f"if({IS_OBJECT}, {watched}, NULL)")
+    watched = object_text({key: as_exact_text(key) for key in watched_fields})
+    spelt = derive_once(parse_surrogates(parsed, watched_fields), sync_hash=f"if({IS_OBJECT}, {watched}, NULL)")
     return derive(spelt, sync_hash=f"md5({escape_unprintable('sync_hash')})")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shiftledger.functions.sql import derive, named
 from shiftledger.operators.merge import classify_changes, keep_last_per_key
 from shiftledger.operators.ordered import SLICE, look_back, slice_by_range, total
-from shiftledger.operators.paging import concat_pages, cut_off_pages, read_envelopes
+from shiftledger.operators.paging import concat_pages, reached_pages
 from shiftledger.operators.records import add_external_id, map_procedures
 from shiftledger.rules import FeedRules
 from shiftledger.schemas import PROCEDURE_KEY
@@ -35,7 +35,7 @@ def stage_raw(runs: DataFrame, pages: DataFrame, last_staging_id: int = 0) -> Da
     they arrived.
     """
     described = runs.selectExpr("pull_id", *RUN_KEY, "started_at", f"{last_staging_id}L AS last_id")
-    reached = checkpoint(cut_off_pages(read_envelopes(pages), runs).join(described, "pull_id"))
+    reached = checkpoint(reached_pages(pages, runs).join(described, "pull_id"))
     batch, order = ["last_id"], ["started_at", "pull_id", "page_no"]
     numbered = look_back(slice_by_range(reached, batch, order), batch, order, staged_before=total("n_records"))
     return concat_pages(pages, numbered).selectExpr(
@@ -77,7 +77,7 @@ def latest_runs(staged: DataFrame) -> DataFrame:
     runs = staged.groupBy(*RUN_KEY).agg(
         *named(began_at="min(staged_at)", _end=f"max(struct({', '.join(STAGING_ORDER)}))")
     )
-    return materialize(keep_last_per_key(runs, ["company_id"], ["_end"]).drop("_end"))
+    return keep_last_per_key(runs, ["company_id"], ["_end"]).drop("_end")
 
 
 def replay_sightings(sightings: DataFrame, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

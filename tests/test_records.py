@@ -162,3 +162,23 @@ def test_schema_drift_is_not_misled_by_what_strings_contain(spark):
     sent = {name: json_type for name, json_type in found.items() if json_type != "missing"}
     assert sent == {"id": "number", 'a": 1': "string", "b2": "array", "bed": "string", "e": "object"}
     assert len(found) == 33
+
+
+def test_no_text_can_pass_for_an_object_by_closing_what_it_is_parsed_in(spark):
+    # These records are malformed on purpose.
+    long_key, deep = f'"{"k" * 60_000}', "[" * 1500
+    malformed = ['{"id":1}],"x":[2', '{"id":1}],"closed":true}', '{"id":1}]}', '{"id":1},{"id":2}', '{"id":"']
+    malformed += [f'{{{long_key}\\x": 1}}', f'{{{long_key}": 1}} 2', f'{{"id": 1, "x": {deep},{"]" * 1500}}}', deep]
+    assert screened(spark, malformed) == [("not_object",)] * len(malformed)
+
+
+def test_half_a_surrogate_pair_is_fingerprinted_as_it_was_sent(spark):
+    beds = [r"\ud83d", r"a\uDE00é", r"😀", r"\ude00\ud83d😀", r"\\ud83d", r"\\\ud83dABCD", r"퟿", "?"]
+    records = [f'{{"bed": "{bed}", "start": true, "end": null}}' for bed in beds]
+    assert screened(spark, records, "sync_hash") == [(fingerprint(json.loads(record)), None) for record in records]
+
+
+def test_a_key_of_any_length_is_profiled(spark):
+    record = f'{{"{"k" * 60_000}": {"[" * 1500}{"]" * 1500}, "\\u00e9\\"": 1e400, "": ""}}'
+    unknown = tuples(schema_drift(staging(spark, [record])).where("NOT is_known"), "field_name", "json_type")
+    assert unknown == [("", "string"), ("k" * 60_000, "array"), ('é"', "number")]
