@@ -6,19 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.sql import derive, derive_once, named
+from shiftledger.functions.sql import derive, derive_once, named, running
 from shiftledger.models.linear import LinearModel, fit
 from shiftledger.scratch import checkpoint
 
 _SERIES = ["company_id", "hospital_name"]
 
-# A forecast looks at this many weeks, each counting `_DECAY` times as much as the week after it.
-_HISTORY_WEEKS = 8
+# Every earlier week counts, each `_DECAY` times as much as the week after it.
 _DECAY = 0.8
 
-# The regression learns from forecasting each of this many weeks before the cut-off.
-_TRAINING_WEEKS = 3
-
 
 def forecast_demand(procedures: DataFrame, cutoff: date) -> DataFrame:
     """`n_forecast` and `n_actual` for the seven days from `cutoff`, at every hospital with an earlier procedure.
@@ -27,24 +23,17 @@ def forecast_demand(procedures: DataFrame, cutoff: date) -> DataFrame:
     noisy where it is small. A regression across all hospitals weighs them against the hospital's weekly
     level spread by the weekday pattern common to all.
     """
-    first_day = -7 * (_HISTORY_WEEKS + _TRAINING_WEEKS)
-    daily = (
-        procedures.where(f"hospital_name != '' AND procedure_date < DATE '{cutoff}' + 7")
-        .groupBy(*_SERIES, *named(day=f"datediff(procedure_date, DATE '{cutoff}')"))
-        .agg(*named(n_rows="count(*)"))
-    )
-    series = checkpoint(
-        daily.groupBy(*_SERIES)
-        .agg(
-            *named(
-                opened="min(day)",
-                counts=f"map_from_entries(collect_list(if(day >= {first_day}, struct(day, n_rows), NULL)))",
-            )
-        )
-        .where("opened < 0")
+    dated = procedures.where(f"hospital_name != '' AND procedure_date < DATE '{cutoff}' + 7")
+    by_weekday = f"array({', '.join(f'count_if(pmod(day, 7) = {n})' for n in range(7))})"
+    weekly = checkpoint(
+        derive(dated, day=f"datediff(procedure_date, DATE '{cutoff}')")
+        .groupBy(*_SERIES, *named(week="floor(day / 7)"))
+        .agg(*named(days=by_weekday))
     )
-    shares = ", ".join(f"coalesce(sum(if(pmod(day, 7) = {n}, n_rows, 0)) / sum(n_rows), 0)" for n in range(7))
-    pattern = series.selectExpr("explode(counts) AS (day, n_rows)").where("day < 0").selectExpr(f"array({shares})")
+    all_days = "sum(aggregate(days, 0L, (n, on_day) -> n + on_day))"
+    shares = ", ".join(f"coalesce(sum(days[{n}]) / {all_days}, 0)" for n in range(7))
+    pattern = weekly.where("week < 0").selectExpr(f"array({shares})")
+    series = weekly.groupBy(*_SERIES).agg(*named(weeks="sort_array(collect_list(struct(week, days)))"))
     days = _describe_days(series.withColumn("pattern", pattern.scalar()))
 
     features = ["last_week", "same_weekday", "by_pattern"]
@@ -59,26 +48,27 @@ def forecast_demand(procedures: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _describe_days(series: DataFrame) -> DataFrame:
-    """One row per series and day to forecast, with features from the weeks before that day's week.
+    """One row per series and day after its first week, with features from all the weeks before that day's week.
 
-    `week` 0 starts at the cut-off, and `weekday` counts from its first day.
+    `series` lists its `weeks` that have procedures. `week` 0 starts at the cut-off, and `weekday` counts from its
+    first day.
     """
-    weeks = series.selectExpr("*", f"explode(sequence(-{_TRAINING_WEEKS}, 0)) AS week").where("opened < 7 * week")
-    weeks_open = f"least(int(ceil((7 * week - opened) / 7)), {_HISTORY_WEEKS})"
-    history = f"""transform(sequence(1, {weeks_open}), age -> struct(
-        power({_DECAY}, age) AS weight,
-        transform(sequence(0, 6), day -> coalesce(counts[7 * (week - age) + day], 0)) AS days))"""
-
-    def weighted_mean(value: str) -> str:
-        total = f"aggregate(history, 0D, (total, past) -> total + past.weight * {value})"
-        return f"{total} / aggregate(history, 0D, (total, past) -> total + past.weight)"
-
-    weeks = derive_once(weeks, history=history)
-    weeks = derive_once(weeks, level=weighted_mean("aggregate(past.days, 0L, (n, on_day) -> n + on_day)"))
+    decayed = f"zip_with({{0}}.days, {{1}}.days, (own, past) -> own + past * power({_DECAY}, {{0}}.week - {{1}}.week))"
+    carried = f"if({{1}} IS NULL, {{0}}, named_struct('week', {{0}}.week, 'days', {decayed}))"
+    sums = running("CAST(weeks AS ARRAY<STRUCT<week: BIGINT, days: ARRAY<DOUBLE>>>)", carried)
+    spans = """transform(weeks, (busy, n) -> struct(
+        weeks[0].week AS opened, busy, sums[n].days AS sums, get(weeks, n + 1) AS next_busy))"""
+    weeks = (
+        derive_once(series, sums=sums)
+        .selectExpr(*_SERIES, "pattern", f"inline({spans})")
+        .where("busy.week < 0")
+        .selectExpr("*", "explode(sequence(busy.week + 1, coalesce(next_busy.week, 0))) AS week")
+    )
+    to_mean = f"power({_DECAY}, week - 1 - busy.week) * (1 - {_DECAY}) / (1 - power({_DECAY}, week - opened))"
     return derive(
         weeks.selectExpr("*", "explode(sequence(0, 6)) AS weekday"),
-        n_actual="coalesce(counts[7 * week + weekday], 0)",
-        last_week="history[0].days[weekday]",
-        same_weekday=weighted_mean("past.days[weekday]"),
-        by_pattern="level * pattern[weekday]",
+        n_actual="if(week = next_busy.week, next_busy.days[weekday], 0)",
+        last_week="if(week = busy.week + 1, busy.days[weekday], 0)",
+        same_weekday=f"sums[weekday] * {to_mean}",
+        by_pattern=f"aggregate(sums, 0D, (total, on_day) -> total + on_day) * {to_mean} * pattern[weekday]",
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shiftledger.analytics.caseload import add_timings
 from shiftledger.functions.sql import derive, named
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.schemas import PROCEDURE_KEY
 from shiftledger.scratch import materialize
 
@@ -30,21 +32,23 @@ def predict_duration(procedures: DataFrame, cutoff: date) -> DataFrame:
     duration has only 1,440 possible values, so an exact median is a small histogram for a group of any size.
     """
     timed = derive(add_timings(procedures), actual_min="if(status = 'Realizado', duration_min, NULL)")
-    # A group is named by a list of its values, in which null is a value like any other.
-    groups = [f"array('all', {', '.join(columns)})" for columns, _ in PEER_GROUPS]
-    medians = materialize(
-        timed.where(f"procedure_date < DATE '{cutoff}' AND actual_min IS NOT NULL")
-        .selectExpr("actual_min", f"explode(array(array('all'), {', '.join(groups)})) AS peers")
-        .groupBy("peers", "actual_min")
-        .count()
-        .groupBy("peers")
-        .agg(*named(peer_median="percentile(actual_min, 0.5, count)", n_peers="sum(count)"))
-    )
-    overall = medians.where("size(peers) = 1").selectExpr(f"coalesce(max(peer_median), {_DEFAULT_MIN})")
-
-    predicted = timed.where(f"procedure_date >= DATE '{cutoff}'").withColumn("predicted_min", overall.scalar())
-    for group, (_, prior_rows) in zip(groups, PEER_GROUPS):
-        compared = derive(predicted, peers=group).join(medians, "peers", "left")
-        blend = f"(n_peers * peer_median + {prior_rows}D * predicted_min) / (n_peers + {prior_rows}D)"
-        predicted = derive(compared, predicted_min=f"coalesce({blend}, predicted_min)").drop(*medians.columns)
+    past = timed.where(f"procedure_date < DATE '{cutoff}' AND actual_min IS NOT NULL")
+    histograms = materialize(past.groupBy(*PEER_GROUPS[-1][0], "actual_min").count())
+    median = "percentile(actual_min, 0.5, count)"
+    overall = histograms.selectExpr(f"coalesce({median}, {_DEFAULT_MIN})")
+
+    # Estimates are made per narrowest group, so the procedures are joined only once, and never on a few types alone.
+    booked = derive(timed.where(f"procedure_date >= DATE '{cutoff}'"), peers=_group(PEER_GROUPS[-1][0]))
+    estimates = booked.select(*PEER_GROUPS[-1][0]).distinct().withColumn("predicted_min", overall.scalar())
+    for columns, prior_rows in PEER_GROUPS:
+        medians = histograms.groupBy(*named(peers=_group(columns))).agg(*named(median=median, n_peers="sum(count)"))
+        compared = join_lookup(derive(estimates, peers=_group(columns)), medians, ["peers"])
+        blend = f"(n_peers * median + {prior_rows}D * predicted_min) / (n_peers + {prior_rows}D)"
+        estimates = derive(compared, predicted_min=f"coalesce({blend}, predicted_min)").drop("median", "n_peers")
+    predicted = join_lookup(booked, estimates.select("peers", "predicted_min"), ["peers"])
     return predicted.select(*PROCEDURE_KEY, "actual_min", "predicted_min")
+
+
+def _group(columns: Sequence[str]) -> str:
+    """A group is named by a list of its values, in which null is a value like any other."""
+    return f"array({', '.join(columns)})"

@@ -20,7 +20,8 @@ from shiftledger.scratch import checkpoint
 
 _DECIMALS = 4
 _REGULARISATION = 1e-4
-_ROWS_PER_FEATURE = 10
+# A penalty of fixed strength, which weighs the more the fewer rows there are.
+_PRIOR_STRENGTH = 0.5
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def fit(
 ) -> LinearModel:
     """Fit a `binomial` or `gaussian` model to rows that each stand for `weight` observations.
 
-    `fallback` is returned if they are too few or too alike to learn from.
+    Any number of rows is fitted. `fallback` is returned only if the label, or every feature, is the same in all.
     """
     values = f"array({', '.join(f'double({name})' for name in features)})"
     cases = checkpoint(
@@ -59,11 +60,12 @@ def fit(
         *(f"min(values[{place}]) < max(values[{place}])" for place in range(len(features))),
     ).first()
     used = {name: place for place, name in enumerate(features) if feature_varies[place]}
-    if not (label_varies and used and n_rows >= _ROWS_PER_FEATURE * len(used)):
+    if not (label_varies and used):
         return fallback
 
     vector = array_to_vector(F.expr(f"array({', '.join(f'values[{place}]' for place in used.values())})"))
-    solver = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_REGULARISATION, tol=1e-3)
+    penalty = _REGULARISATION + _PRIOR_STRENGTH / n_rows
+    solver = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
     model = solver.fit(cases.withColumn("features", vector))
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(used, model.coefficients)}
     return LinearModel(round(model.intercept, _DECIMALS), weights)

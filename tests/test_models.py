@@ -8,6 +8,7 @@ import pytest
 from shiftledger.functions.sql import derive
 from shiftledger.models.demand import forecast_demand
 from shiftledger.models.duration import predict_duration
+from shiftledger.models.linear import LinearModel, fit
 from shiftledger.models.missed_shift import predict_missed_shift
 from shiftledger.models.punch_habits import unusual_days
 from shiftledger.models.suspension import predict_suspension
@@ -77,6 +78,33 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(procedure
     assert [row[4] for row in tuples(without_future)] == list(estimate)
 
 
+def test_the_models_hold_up_on_tables_that_played_no_part_in_their_design(spark, tables_root):
+    procedures, presence = (read_table(spark, f"{tables_root}/sf0.01", name) for name in ("hospital_procedures", "daily_presence"))
+    assert area_under_curve([row[2:] for row in tuples(predict_suspension(procedures, CUTOFF))]) >= 0.68
+    assert area_under_curve([row[3:] for row in tuples(predict_missed_shift(presence, CUTOFF))]) >= 0.65
+    actual, estimate = np.array(tuples(predict_duration(procedures, CUTOFF).dropna(), "actual_min", "predicted_min")).T
+    assert np.abs(actual - estimate).mean() <= 0.4 * np.abs(actual - actual.mean()).mean()
+    daily = {row[:3]: row[3] for row in tuples(procedures.groupBy("company_id", "hospital_name", "procedure_date").count())}
+    forecast = tuples(forecast_demand(procedures, date(2024, 3, 4)))
+    last_week = [daily.get((*row[:2], row[2] - timedelta(days=7)), 0) for row in forecast]
+    actual, estimate = np.array([row[3:] for row in forecast]).T
+    assert np.linalg.norm(actual - estimate) <= 0.95 * np.linalg.norm(actual - last_week)
+
+
+def test_a_count_from_twenty_weeks_ago_still_moves_the_forecast(spark):
+    def forecast(days_ago):
+        booked = [{"company_id": "north", "hospital_name": "A", "procedure_date": CUTOFF - timedelta(n)} for n in days_ago]
+        return tuples(forecast_demand(input_frame(spark, "hospital_procedures", booked), CUTOFF), "n_forecast")
+
+    usual = [n for n in range(1, 200) if n % 7 < 3 or n % 5 == 0]
+    assert forecast(usual) != forecast([*usual, 140])
+
+
+def test_even_three_rows_are_fitted(spark):
+    rows = spark.createDataFrame([(0, 0), (1, 0), (2, 1)], "x INT, y INT")
+    assert fit(rows, ["x"], "y", "binomial", fallback=LinearModel(0.0, {})).weights["x"] > 0
+
+
 def test_there_is_an_answer_without_any_history(spark):
     booking = {"company_id": "north", "external_id": "1", "procedure_date": CUTOFF, "hospital_name": "A"}
     bookings = input_frame(spark, "hospital_procedures", [booking])
