@@ -64,7 +64,7 @@ def workload(procedures: DataFrame) -> DataFrame:
     """Each name's procedures per month, and its busy minutes with simultaneous procedures counted once."""
     month = [*NAME, "month_start"]
     dated = derive(procedures.where("procedure_date IS NOT NULL"), month_start="trunc(procedure_date, 'MONTH')")
-    assigned = unpivot_slots(add_timings(dated), ["month_start", "hospital_name", "start_min", "end_min"])
+    assigned = checkpoint(unpivot_slots(add_timings(dated), ["month_start", "hospital_name", "start_min", "end_min"]))
     counts = assigned.groupBy(*month).agg(
         *named(
             n_procedures="count(*)",

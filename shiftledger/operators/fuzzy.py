@@ -7,20 +7,26 @@ a signature are then compared in full.
   share such a signature, even among thousands of names with the same beginning.
 - A long text would have too many of those. It is cut into three pieces, of which two edits must leave one
   intact and at most two places from where it was.
+- Where many texts on both sides share a piece, that piece and whatever else they all begin and end with is
+  taken out, which moves no close pair apart. The rest is signed again in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.sql import derive
+from shiftledger.functions.sql import derive, named
+from shiftledger.scratch import checkpoint, materialize
 
 MAX_EDITS = 2
 
 _LONGEST_SHORT_TEXT = 48
+_LONGEST_SHORT_REST = 16
 _PIECES = MAX_EDITS + 1
+_CROWD = 16
 
 
 def join_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -28,36 +34,74 @@ def join_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str]
 
     An edit inserts, deletes or replaces one code point.
     """
-    length = f"length({column})"
-    near_lengths = f"sequence({length} - {MAX_EDITS}, {length} + {MAX_EDITS})"
-    shifted_pieces = f"""flatten(transform(
-        filter({near_lengths}, near_length -> near_length > {_LONGEST_SHORT_TEXT}),
-        near_length -> flatten(transform(
-            sequence(-{MAX_EDITS}, {MAX_EDITS}), shift -> {_pieces(column, "near_length", "shift")}))))"""
-    may_match_short = f"{length} <= {_LONGEST_SHORT_TEXT + MAX_EDITS}"
-    sought = f"concat(if({may_match_short}, {_deletions(column)}, array()), {shifted_pieces})"
-    offered = f"if({length} <= {_LONGEST_SHORT_TEXT}, {_deletions(column)}, {_pieces(column, length, '0')})"
-
-    def signed(side: DataFrame, signatures: str, name: str) -> DataFrame:
-        texts = side.select(*keys, column).distinct()
-        return texts.selectExpr(*keys, f"{column} AS {name}", f"explode(array_distinct({signatures})) AS signature")
-
-    near = f"near_{column}"
-    candidates = signed(left, sought, column).join(signed(right, offered, near), [*keys, "signature"])
-    measured = derive(candidates.drop("signature"), edit_distance=f"levenshtein({column}, {near}, {MAX_EDITS})")
-    return measured.where("edit_distance >= 0").distinct()
-
-
-def _deletions(text: str) -> str:
-    """Hashes of `text` without its characters `i` and `j`. A place beyond the end deletes nothing."""
-    remainder = f"concat(left({text}, i - 1), substr({text}, i + 1, j - i - 1), substr({text}, j + 1))"
+    measured = derive(candidate_pairs(left, right, keys, column), edit_distance=f"levenshtein(text, near, {MAX_EDITS})")
+    close = measured.where("edit_distance >= 0").distinct()
+    return close.withColumnsRenamed({"text": column, "near": f"near_{column}"})
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """`keys`, `text` and `near` for each comparison that the join has to make."""
+    sides = [side.selectExpr(*keys, f"{column} AS text", f"{n == 0} AS is_left") for n, side in enumerate([left, right])]
+    texts = checkpoint(derive(sides[0].union(sides[1]).distinct(), signature="0L", rest="text"))
+    finished, longest_short = [], _LONGEST_SHORT_TEXT
+    while True:
+        is_short = f"length(rest) <= {longest_short} + if(is_left, {MAX_EDITS}, 0)"
+        finished.append(derive(texts.where(is_short), signature=f"explode(array_distinct({_deletions()}))"))
+        pieces = texts.selectExpr(*keys, "text", "is_left", f"inline(array_distinct({_pieces(longest_short)}))")
+        if (crowds := _crowds(pieces, keys)).isEmpty():
+            break
+        crowds = materialize(crowds)
+        finished.append(pieces.join(crowds, [*keys, "signature"], "left_anti"))
+        inner = derive(pieces.join(crowds, [*keys, "signature"]), rest="substr(rest, head + 1, length(rest) - head - tail)")
+        texts, longest_short = materialize(inner.select(*texts.columns).distinct()), _LONGEST_SHORT_REST
+
+    signed = reduce(DataFrame.unionByName, finished, pieces)
+    sought = signed.where("is_left").select(*keys, "signature", "text")
+    offered = signed.where("NOT is_left").selectExpr(*keys, "signature", "text AS near")
+    return sought.join(offered, [*keys, "signature"]).drop("signature")
+
+
+def _deletions() -> str:
+    """Signatures of `rest` without its characters `i` and `j`. A place beyond the end deletes nothing."""
+    remainder = "concat(left(rest, i - 1), substr(rest, i + 1, j - i - 1), substr(rest, j + 1))"
     return f"""flatten(transform(
-        sequence(1, length({text}) + 1),
-        i -> transform(sequence(i + 1, length({text}) + 2), j -> xxhash64({remainder}))))"""
+        sequence(1, length(rest) + 1),
+        i -> transform(sequence(i + 1, length(rest) + 2), j -> xxhash64(signature, {remainder}))))"""
 
 
-def _pieces(text: str, length: str, shift: str) -> str:
-    """Hashes of the parts of `text` that lie `shift` places from the pieces of a text of `length`."""
-    size = f"int({length} DIV {_PIECES})"
-    part = f"substr({text}, greatest(piece * {size} + 1 + {shift}, 1), {size})"
-    return f"transform(sequence(0, {_PIECES - 1}), piece -> xxhash64({length}, piece, {part}))"
+def _pieces(longest_short: int) -> str:
+    """The `signature` of each piece of a long `rest`, and the `rest` without it.
+
+    The right side is cut by its own length. The left is cut as any text near it would be, at every possible shift.
+    """
+    size = f"int(cut_for DIV {_PIECES})"
+    start = f"greatest(piece * {size} + shift, 0)"
+    described = f"""struct(
+        xxhash64(signature, cut_for, piece, substr(rest, {start} + 1, {size})) AS signature,
+        left(rest, {start}) || substr(rest, {start} + {size} + 1) AS rest)"""
+    slack = f"if(is_left, {MAX_EDITS}, 0)"
+    return f"""flatten(transform(
+        filter(sequence(length(rest) - {slack}, length(rest) + {slack}), cut_for -> cut_for > {longest_short}),
+        cut_for -> flatten(transform(
+            sequence(-{slack}, {slack}), shift -> transform(sequence(0, {_PIECES - 1}), piece -> {described})))))"""
+
+
+def _crowds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The signatures of many texts on both sides, with the length of the `head` and `tail` common to their rests."""
+
+    def common_start(text: str) -> str:
+        is_same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"least(int(array_position(array_append({is_same}, false), false)) - 1, min(length(rest)))"
+
+    head, tail = common_start("rest"), common_start("reverse(rest)")
+    return (
+        pieces.groupBy(*keys, "signature")
+        .agg(
+            *named(
+                fewer="least(count_if(is_left), count_if(NOT is_left))",
+                head=head,
+                tail=f"least({tail}, min(length(rest)) - {head})",
+            )
+        )
+        .where(f"fewer > {_CROWD}")
+    )

@@ -33,12 +33,12 @@ def merge_intervals(
 def overlaps_between_places(intervals: DataFrame, keys: Sequence[str], place: str, id_column: str) -> DataFrame:
     """The pairs of a key's intervals that share a minute although their `place` differs.
 
-    `intervals` run from wall minute `start_min` up to `end_min`, and are read three times. Each pair comes
+    `intervals` run from wall minute `start_min` up to `end_min`, and are read several times. Each pair comes
     once, as `first_id < second_id`, with its `overlap_start` and `overlap_end`.
 
     Two intervals overlap if the later one starts within the earlier one. So each interval first looks up the
-    minutes within it at which something starts elsewhere, and then joins on those exact minutes. Intervals
-    at the same place are never paired, however many there are, and the work follows the size of the result.
+    minutes within it at which something starts elsewhere, in one short list per four hours, and then joins on those
+    exact minutes. However many places and intervals there are, the work follows the size of the result.
     """
     spans = intervals.where("end_min > start_min").selectExpr(
         *keys, f"{place} AS place", f"{id_column} AS id", "start_min", "end_min"
@@ -46,16 +46,21 @@ def overlaps_between_places(intervals: DataFrame, keys: Sequence[str], place: st
     later = spans.selectExpr(
         *keys, "place AS later_place", "id AS later_id", "start_min AS overlap_start", "end_min AS later_end"
     )
-    starts = later.groupBy(*keys, "later_place", *named(bucket=f"floor(overlap_start / {_BUCKET_MIN})")).agg(
-        *named(minutes="collect_set(overlap_start)")
+    starts = later.select(*keys, "overlap_start", "later_place").distinct()
+    only_place = "if(count(*) = 1, min(later_place), NULL)"
+    minutes = (
+        starts.groupBy(*keys, "overlap_start")
+        .agg(*named(only_place=only_place))
+        .groupBy(*keys, *named(bucket=f"floor(overlap_start / {_BUCKET_MIN})"))
+        .agg(*named(minutes="collect_list(struct(overlap_start AS minute, only_place))"))
     )
     covered_buckets = f"sequence(floor(start_min / {_BUCKET_MIN}), floor((end_min - 1) / {_BUCKET_MIN}))"
-    starts_within = "filter(minutes, minute -> minute >= start_min AND minute < end_min)"
+    is_clash = "it.minute >= start_min AND it.minute < end_min AND NOT it.only_place <=> place"
     return (
-        spans.selectExpr("*", f"explode({covered_buckets}) AS bucket")
-        .join(starts, [*keys, "bucket"])
+        join_lookup(spans.selectExpr("*", f"explode({covered_buckets}) AS bucket"), minutes, [*keys, "bucket"], "inner")
+        .selectExpr(*spans.columns, f"explode(filter(minutes, it -> {is_clash}).minute) AS overlap_start")
+        .join(starts, [*keys, "overlap_start"])
         .where("place != later_place")
-        .selectExpr("*", f"explode({starts_within}) AS overlap_start")
         .join(later, [*keys, "later_place", "overlap_start"])
         .where("start_min < overlap_start OR id < later_id")
         .selectExpr(

@@ -9,7 +9,7 @@ import pytest
 
 from shiftledger.functions.text import name_key
 from shiftledger.operators.components import connected_components
-from shiftledger.operators.fuzzy import join_within_two_edits
+from shiftledger.operators.fuzzy import candidate_pairs, join_within_two_edits
 from shiftledger.operators.intervals import overlaps_between_places
 from tests.support.frames import frame, tuples
 
@@ -41,6 +41,27 @@ def test_no_text_within_two_edits_is_missed(spark):
     assert tuples(join_within_two_edits(left, right, ["tenant"], "name")) == expected
 
 
+def test_no_close_pair_is_missed_among_long_texts_that_are_mostly_alike(spark):
+    chance, frame_text = random.Random(6), "maria aparecida {} de oliveira albuquerque dos santos {} e silva"
+
+    def variant():
+        text = frame_text.format(*("".join(chance.choices("ab", k=chance.randint(1, 4))) for _ in range(2)))
+        place = chance.randrange(4 * len(text))
+        return text[:place] + text[place + 1 :]
+
+    typed, meant = ({variant() for _ in range(250)} for _ in range(2))
+    left, right = (frame(spark, [("a", text) for text in side], tenant="STRING", name="STRING") for side in (typed, meant))
+    expected = sorted(("a", a, b, edits(a, b)) for a in typed for b in meant if edits(a, b) <= 2)
+    assert tuples(join_within_two_edits(left, right, ["tenant"], "name")) == expected
+
+
+def test_long_names_with_one_beginning_are_not_compared_pair_by_pair(spark):
+    def names(salt):
+        return spark.range(10_000).selectExpr("'a' AS tenant", f"repeat('maria ', 9) || left(md5(id || '{salt}'), 9) AS name")
+
+    assert candidate_pairs(names("left"), names("right"), ["tenant"], "name").count() < 10_000
+
+
 def test_name_keys_ignore_case_accents_and_spacing(spark):
     spellings = ["João Conceição", " JOAO\xa0\tCONCEIÇÃO\n", unicodedata.normalize("NFD", "joão  conceição")]
     keys = tuples(frame(spark, zip([*spellings, None, " "]), name="STRING"), name_key("name"))
