@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.dates import local_date
+from shiftledger.functions.sql import derive
 from shiftledger.operators.audit import change_counts
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing, merge_changed
 from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
-from shiftledger.operators.records import add_external_id, map_procedures, screen_procedures, split_rejects
+from shiftledger.operators.records import add_external_id, map_procedures, screen_procedures
 from shiftledger.operators.staging import (
     RUN_KEY,
     find_sightings,
@@ -34,15 +35,17 @@ def preview_changes(staged: DataFrame, stored: DataFrame, rules: FeedRules = Fee
 def count_changes(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
     """A dry run: the counts that the run would log."""
     screened = screen_procedures(_latest_records(staged), ["external_id", "sync_hash"], rules)
-    valid, rejects = split_rejects(checkpoint(screened.drop("raw_data")))
-    classified = classify_changes(last_in_each_run(valid), stored, PROCEDURE_KEY, "sync_hash")
-    return change_counts(classified, RUN_KEY, rejects)
+    # Each invalid record is a group of its own, so that one pass counts both kinds.
+    keyed = derive(screened.drop("raw_data"), invalid_id="if(reject_reason IS NULL, NULL, staging_id)")
+    last = keep_last_per_key(keyed, [*RUN_KEY, "external_id", "invalid_id"], ["staging_id"], n_copies="count(*)")
+    classified = classify_changes(last, stored, PROCEDURE_KEY, "sync_hash")
+    return change_counts(derive(classified, change_type="if(invalid_id IS NULL, change_type, 'error')"), RUN_KEY)
 
 
-def apply_changes(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
-    """The procedure table with only the latest run applied.
+def preview_table(staged: DataFrame, stored: DataFrame, rules: FeedRules = FeedRules()) -> DataFrame:
+    """A preview of one run: the procedure table as it would be if that run alone were applied.
 
-    A run covers its whole month so far, so this catches up with the current month without a full replay.
+    This is no way to catch up. A run may be cut short or cover only some hospitals, so that takes a replay.
     """
     sightings = last_in_each_run(map_procedures(_latest_records(staged), rules=rules))
     return merge_changed(stored, checkpoint(sightings), PROCEDURE_KEY, "sync_hash")
@@ -54,7 +57,7 @@ def vanished_procedures(staged: DataFrame, stored: DataFrame, rules: FeedRules =
     The merge never deletes, so these stay in the table after the source has dropped them. Ids alone tell
     which procedures the run lacks, and only the records of those are replayed.
     """
-    latest = latest_runs(staged)
+    latest = checkpoint(latest_runs(staged))
     identified = checkpoint(add_external_id(staged).select(*RUN_KEY, "external_id", "staging_id"))
     returned = distinct_keys(lookup_existing(identified, latest, RUN_KEY), PROCEDURE_KEY)
     unreturned_ids = join_lookup(identified, returned, PROCEDURE_KEY, "left_anti").select("staging_id")

@@ -28,8 +28,8 @@ def latest_run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The procedure table with each tenant's latest run merged in, skipping the runs before it."""
-    return latest_run.apply_changes(*_staged_and_stored(spark, data_dir))
+    """A preview of the procedure table with only each tenant's latest run applied."""
+    return latest_run.preview_table(*_staged_and_stored(spark, data_dir))
 
 
 def procedure_history(spark: SparkSession, data_dir: str) -> DataFrame:
