@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import uuid
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from shiftledger.analytics.fetch_windows import local_today
 from shiftledger.plans import repairs
+from shiftledger.plans.maintenance import maintain_tables
 from shiftledger.plans.presence_sync import merge_reports
 from shiftledger.plans.sync import SOURCES, run_sync
-from shiftledger.plans.warehouse import open_from_saved, read_current
+from shiftledger.plans.warehouse import Warehouse, open_from_saved, open_warehouse, read_current
 from shiftledger.queries import catalog
 from shiftledger.rules import PROCEDURE_FEED, FeedRules, TimecardRules
 from shiftledger.schemas import FEED_PULLS, TIMECARD_FILES
+from shiftledger.scratch import release_scratch
 from shiftledger.session import build_session
 from shiftledger.sources.landing import Landing
 from shiftledger.sources.tables import table_path
@@ -30,6 +35,9 @@ _REPAIRS = {
     "purge": ("remove presence rows whose day moved to the other shift", "timecard_reports and timecard_rows"),
 }
 
+# The dates that some queries take.
+_DATES = {"as_of": "the day of the run", "cutoff": "the first day to predict"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -40,7 +48,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("shiftledger").setLevel(logging.INFO)
-        args.run(build_session(args.master, dict(args.conf)), args)
+        spark = build_session(args.master, dict(args.conf))
+        try:
+            args.run(spark, args)
+        finally:
+            release_scratch(spark)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,13 +62,14 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
         args.warehouse,
         sources=[args.source] if args.source else SOURCES,
         saved_folder=args.start_from,
+        buckets=args.buckets,
         feed_rules=_feed_rules(args),
         timecard_rules=_timecard_rules(args),
     )
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, warehouse = Landing(spark, args.landing), open_from_saved(spark, args.warehouse, args.start_from)
+    landing, warehouse = Landing(spark, args.landing), _warehouse(spark, args)
     if args.source == PROCEDURE_FEED:
         pulls = watch_folder(spark, table_path(args.landing, "feed_pulls"), FEED_PULLS)
         writer = stream_procedures(pulls, landing, warehouse, args.checkpoint, _feed_rules(args))
@@ -70,10 +83,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = open_from_saved(spark, args.warehouse, args.start_from)
+    warehouse = _warehouse(spark, args)
     label = args.label or f"{args.job}-{uuid.uuid4().hex}"
     if args.job == "rehash":
-        repairs.rehash_procedures(warehouse.procedures, label, _feed_rules(args))
+        repairs.rehash_procedures(warehouse, label, _feed_rules(args))
     elif args.job == "replay":
         repairs.replay_staging(read_current(spark, args.data, "staged_records"), warehouse, label, _feed_rules(args))
     else:
@@ -82,14 +95,28 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
         job(grid, reports, warehouse, label, _timecard_rules(args))
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in maintain_tables(open_warehouse(spark, args.warehouse), timedelta(hours=args.keep_hours)):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog()[args.name](spark, args.data)
+    query = catalog()[args.name]
+    accepted = inspect.signature(query).parameters
+    if refused := [name for name in _DATES if getattr(args, name) and name not in accepted]:
+        raise SystemExit(f"The query {args.name} takes no {' and no '.join(refused)}.")
+    dates = {name: getattr(args, name) or local_today() for name in _DATES if name in accepted}
+    result = query(spark, args.data, **dates)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return open_from_saved(spark, args.warehouse, args.start_from, buckets=args.buckets)
+
+
 def _feed_rules(args: argparse.Namespace) -> FeedRules:
     return FeedRules((*FeedRules.watched_fields, *args.watch), args.reject_missing_ids)
 
@@ -113,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--warehouse", required=True, help="folder of the tables to keep")
     writing.add_argument("--start-from", help="folder of saved tables that a new warehouse starts from")
+    writing.add_argument("--buckets", type=int, help="how many tenant buckets a new warehouse gets")
     writing.add_argument("--watch", action="append", default=[], help="another key to fingerprint; may be repeated")
     writing.add_argument("--reject-missing-ids", action="store_true", help="quarantine records without an id")
     writing.add_argument("--department", action="append", help="a department to keep; may be repeated")
@@ -139,10 +167,17 @@ def _parser() -> argparse.ArgumentParser:
             repair.add_argument("--data", required=True, help=f"folder that holds {needs}")
         repair.set_defaults(run=_repair)
 
+    maintain = commands.add_parser("maintain", help="merge small files, and print the folders that may be deleted")
+    maintain.add_argument("--warehouse", required=True, help="folder of the tables")
+    maintain.add_argument("--keep-hours", type=float, default=24, help="how long readers may need a superseded copy")
+    maintain.set_defaults(run=_maintain)
+
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
     query.add_argument("--output", help="new folder for the result as Parquet; by default show its first rows")
+    for name, meaning in _DATES.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help=f"{meaning}; by default today")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the named queries")

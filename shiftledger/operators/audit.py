@@ -15,6 +15,7 @@ RUN_LOG = {
     "import_id": "STRING",
     "records_duplicates": "BIGINT",
     "records_errors": "BIGINT",
+    "will_retry": "BOOLEAN",
 }
 COUNTS = [name for name in RUN_LOG if name.startswith("records_")]
 
@@ -22,6 +23,8 @@ COUNTS = [name for name in RUN_LOG if name.startswith("records_")]
 DAY_INTERVAL_MIN = 15
 NIGHT_INTERVAL_MIN = 60
 
+_ID_LANES = 256
+
 
 def change_counts(classified: DataFrame, by: list[str], rejects: DataFrame | None = None) -> DataFrame:
     """The `COUNTS` of each run, such that the others add up to `records_fetched`.
@@ -50,19 +53,24 @@ def add_expected_next_run(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return derive(log, expected_next_run=f"if(source_name = {literal(PROCEDURE_FEED)}, {due}, NULL)")
 
 
-def run_log_rows(runs: DataFrame, source_name: str, counts: DataFrame | None = None) -> DataFrame:
+def run_log_rows(runs: DataFrame, source_name: str, log: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One `RUN_LOG` row per run. A run with an `error_detail` failed; one without `counts` gets zeros.
 
-    `runs` also has `run_id`, `import_id`, `company_id`, `started_at` and `finished_at`.
+    `runs` also has `run_id`, `import_id`, `company_id`, `started_at`, `finished_at` and `will_retry`.
+
+    Ids are above all in `log` and rise along each tenant's runs. The feed's are odd and the time clock's even, so
+    the two syncs need not wait for each other.
     """
     if counts is None:
         counted = derive(runs, **dict.fromkeys(COUNTS, "0L"))
     else:
         counted = runs.join(counts, "run_id", "left").fillna(0, COUNTS)
-    log = derive(
-        counted,
-        log_id="xxhash64(import_id)",
+    lane = f"pmod(xxhash64(company_id), {_ID_LANES})"
+    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY started_at, run_id)"
+    rows = derive(
+        counted.withColumn("last_id", log.selectExpr("coalesce(max(log_id), 0)").scalar()),
+        log_id=f"2 * (last_id DIV 2 + {_ID_LANES}L * {place} + {lane}) + {int(source_name == PROCEDURE_FEED)}",
         source_name=literal(source_name),
         status="if(error_detail IS NULL, 'success', 'error')",
     )
-    return add_expected_next_run(log).selectExpr(*RUN_LOG)
+    return add_expected_next_run(rows).selectExpr(*RUN_LOG)

@@ -15,6 +15,7 @@ from shiftledger.functions.cells import find_label, mentions
 from shiftledger.functions.sql import derive, derive_once, first_that_holds, literals, named
 from shiftledger.operators.ordered import SLICE, latest, look_back, slice_by_position, total
 from shiftledger.rules import HeaderLabels, TimecardRules
+from shiftledger.scratch import checkpoint
 
 HEADER_FIELDS = list(asdict(HeaderLabels()))
 ROWS_PER_SLICE = 2048
@@ -85,9 +86,8 @@ def segment_blocks(
 def attach_block_header(pieces: DataFrame) -> DataFrame:
     """Give every piece the `block_no`, `first_row` and `header` of the last piece that opened a block."""
     opened = "if(header IS NOT NULL, struct(row_no, header), NULL)"
-    carried = look_back(
-        pieces, ["report_id"], ["row_no"], blocks_before=total("int(header IS NOT NULL)"), opener=latest(opened)
-    )
+    folds = {"blocks_before": total("int(header IS NOT NULL)"), "opener": latest(opened)}
+    carried = look_back(checkpoint(pieces), ["report_id"], ["row_no"], **folds)
     return carried.selectExpr(
         "report_id",
         "int(blocks_before + int(header IS NOT NULL)) AS block_no",

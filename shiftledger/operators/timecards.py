@@ -40,13 +40,21 @@ def parse_timecards(
     return add_presence_shift(dated, rules).selectExpr("report_id", "row_no", *HEADER_FIELDS, *values, "shift")
 
 
+def judge_days(
+    grid: DataFrame, rules: TimecardRules = TimecardRules(), values: Sequence[str] = tuple(DAY_VALUES)
+) -> DataFrame:
+    """Every day row as in `parse_timecards`, with its `date_text` and, if that leaves it out, a `reject_reason`."""
+    carried = list(dict.fromkeys(["date_text", "work_date", "entrada", *values]))
+    reason = f"coalesce({header_problem('header', rules)}, if(work_date IS NULL, 'bad_date', NULL)) AS reject_reason"
+    days = unpack_days(_pieces_under_headers(grid, carried, rules)).selectExpr("*", "header.*", reason)
+    columns = ["report_id", "row_no", *HEADER_FIELDS, *values, "shift", "date_text", "reject_reason"]
+    return add_presence_shift(days, rules).select(*dict.fromkeys(columns))
+
+
 def rejected_days(grid: DataFrame, rules: TimecardRules = TimecardRules()) -> DataFrame:
     """The day rows that `parse_timecards` leaves out, each with its `reject_reason`."""
-    reason = f"coalesce({header_problem('header', rules)}, if(work_date IS NULL, 'bad_date', NULL))"
-    days = derive(unpack_days(_pieces_under_headers(grid, ["date_text", "work_date"], rules)), reject_reason=reason)
-    return days.where("reject_reason IS NOT NULL").selectExpr(
-        "report_id", "row_no", "header.nome", "header.departamento", "date_text", "reject_reason"
-    )
+    rejected = judge_days(grid, rules, values=()).where("reject_reason IS NOT NULL")
+    return rejected.select("report_id", "row_no", "nome", "departamento", "date_text", "reject_reason")
 
 
 def list_blocks(

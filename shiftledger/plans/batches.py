@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -49,49 +48,85 @@ def identify_runs(deliveries: DataFrame, companies: DataFrame, source_name: str)
     )
 
 
-def open_batches(runs: DataFrame, source_name: str, taken: AppendTable, run_log: AppendTable) -> Iterator[Batch]:
-    """Any unfinished batch, and then a new one if some of `runs` were not taken on before."""
-    labels, logged = taken.labels(), set(run_log.labels())
-    for label in labels:
-        if label not in logged:
-            _logger.info("Resuming the unfinished batch %s", label)
-            listed = taken.read_appended(label)
-            yield Batch(label, listed, *_id_range(listed), is_resumed=True)
-
-    if labels:
-        runs = runs.join(taken.read().select("run_id"), "run_id", "left_anti")
-    first_id, last_id = _id_range(runs)
-    if first_id is None:
-        _logger.info("Nothing new has landed from %s", source_name)
-        return
-    label = f"{source_name}-{len(labels) + 1}"
-    _logger.info("Starting batch %s, with runs from %d to %d", label, first_id, last_id)
-    taken.append(runs.dropDuplicates(["run_id"]), label)
-    yield Batch(label, taken.read_appended(label), first_id, last_id, is_resumed=False)
-
-
-@contextmanager
-def logging_failure(run_log: AppendTable, source_name: str) -> Iterator[None]:
-    """Record an exception as an error row without tenant or run, and let it fail the job."""
-    started_at = datetime.now(timezone.utc)
-    try:
-        yield
-    except Exception as error:
-        failure_id = uuid.uuid4()
-        try:
-            failure = run_log.spark.range(1).select(
-                F.lit(None).alias("run_id"),
-                F.lit(str(failure_id)).alias("import_id"),
-                F.lit(None).alias("company_id"),
-                F.lit(started_at).alias("started_at"),
-                F.current_timestamp().alias("finished_at"),
-                F.lit(f"{type(error).__name__}: {error}").alias("error_detail"),
-            )
-            run_log.append(run_log_rows(failure, source_name), f"failure-{failure_id.hex}")
-        except Exception:
-            _logger.exception("The failure of the %s sync could not be written to the run log", source_name)
-        raise
+def unfinished_batches(taken: AppendTable, run_log: AppendTable) -> list[str]:
+    """The labels of the batches that were begun but have no log rows."""
+    logged = set(run_log.labels())
+    return [label for label in taken.labels() if label not in logged]
 
 
-def _id_range(runs: DataFrame) -> tuple[int | None, int | None]:
+def id_range(runs: DataFrame) -> tuple[int | None, int | None]:
+    """The least and the greatest `run_id`."""
     return tuple(runs.selectExpr("min(run_id)", "max(run_id)").first())
+
+
+class Attempt:
+    """One call of a sync, as a context. An exception in it is logged under every tenant that it hit, and raised.
+
+    Attributes:
+        runs: The runs being worked on. A sync updates this when it finds out that some can never be applied.
+    """
+
+    def __init__(self, source_name: str, taken: AppendTable, run_log: AppendTable) -> None:
+        self._source_name, self._taken, self._run_log = source_name, taken, run_log
+        self._label, self._started_at = source_name, datetime.now(timezone.utc)
+        self.runs: DataFrame | None = None
+
+    def batches(self, runs: DataFrame) -> Iterator[Batch]:
+        """Any unfinished batch, and then a new one if some of `runs` were not taken on before."""
+        for label in unfinished_batches(self._taken, self._run_log):
+            _logger.info("Resuming the unfinished batch %s", label)
+            self._label, self.runs = label, self._taken.read_appended(label)
+            yield Batch(label, self.runs, *id_range(self.runs), is_resumed=True)
+
+        if labels := self._taken.labels():
+            runs = runs.join(self._taken.read().select("run_id"), "run_id", "left_anti")
+        first_id, last_id = id_range(runs)
+        if first_id is None:
+            _logger.info("Nothing new has landed from %s", self._source_name)
+            return
+        self._label, self.runs = f"{self._source_name}-{len(labels) + 1}", runs.dropDuplicates(["run_id"])
+        _logger.info("Starting batch %s, with runs from %d to %d", self._label, first_id, last_id)
+        self._taken.append(self.runs, self._label)
+        self.runs = self._taken.read_appended(self._label)
+        yield Batch(self._label, self.runs, first_id, last_id, is_resumed=False)
+
+    def finish(self, counts: DataFrame) -> None:
+        """End the current batch by logging its runs with their `counts`."""
+        self._log(self._unsettled_runs(), self._label, counts)
+        self.runs = None
+
+    def __enter__(self) -> Attempt:
+        return self
+
+    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
+        if not isinstance(error, Exception):
+            return
+        try:
+            runs = self._job_as_run() if self.runs is None else self._unsettled_runs()
+            cause = F.lit(f"{type(error).__name__}: {error}".partition("\n\tat ")[0])
+            failed = derive(runs, will_retry="error_detail IS NULL")
+            failed = failed.withColumn("error_detail", F.coalesce("error_detail", cause))
+            self._log(failed, f"{self._label}-failure-{uuid.uuid4().hex}")
+        except Exception:
+            _logger.exception("The failure of the %s sync could not be written to the run log", self._source_name)
+
+    def _unsettled_runs(self) -> DataFrame:
+        """The current runs, without those whose lasting error a failed attempt has already logged."""
+        runs = derive(self.runs, will_retry="false")
+        if not any(label.startswith(f"{self._label}-failure-") for label in self._run_log.labels()):
+            return runs
+        return runs.join(self._run_log.read().where("NOT will_retry"), "import_id", "left_anti")
+
+    def _job_as_run(self) -> DataFrame:
+        """Stands for a sync that failed before it knew of any run, and so of any tenant."""
+        return self._run_log.spark.range(1).select(
+            F.lit(None).cast("long").alias("run_id"),
+            F.lit(str(uuid.uuid4())).alias("import_id"),
+            F.lit(None).cast("string").alias("company_id"),
+            F.lit(self._started_at).alias("started_at"),
+            F.current_timestamp().alias("finished_at"),
+            F.lit(None).cast("string").alias("error_detail"),
+        )
+
+    def _log(self, runs: DataFrame, label: str, counts: DataFrame | None = None) -> None:
+        self._run_log.append(run_log_rows(runs, self._source_name, self._run_log.read(), counts), label)

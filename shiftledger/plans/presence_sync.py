@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive
-from shiftledger.operators.audit import change_counts, run_log_rows
+from shiftledger.operators.audit import change_counts
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.merge import classify_changes, keep_last_per_key, upsert_dimension
-from shiftledger.operators.timecards import attach_report, map_presence, parse_timecards
-from shiftledger.plans.batches import Batch, identify_runs, logging_failure, open_batches
+from shiftledger.operators.timecards import attach_report, judge_days, map_presence
+from shiftledger.parallel import run_together
+from shiftledger.plans.batches import Attempt, Batch, identify_runs
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import TIME_CLOCK, TimecardRules
 from shiftledger.schemas import PRESENCE_KEY, TECHNICIAN_KEY
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.landing import Landing
+from shiftledger.sources.store import OWNER
 from shiftledger.sources.workbooks import decode_workbooks, failed_workbooks, sheet_rows
 
+_DAY_IN_REPORT = ["report_id", "nome", "work_date", "shift"]
+
 
 def sync_presence(
     landing: Landing, warehouse: Warehouse, rules: TimecardRules = TimecardRules(), files: DataFrame | None = None
@@ -24,12 +29,12 @@ def sync_presence(
 
     Each technician is found or created by tenant and exact name. For each technician, date and shift the
     last report by `downloaded_at` and then `file_id` wins, even if an older one lands after it. Nothing is
-    deleted.
+    deleted, and each day row that is left out is kept in `rejected_days`.
 
     A file that is missing or unreadable, or whose tenant is unclear, is only logged. A failed read or write
     of a table is logged and raised; calling again then carries on from the last complete write.
     """
-    with logging_failure(warehouse.run_log, TIME_CLOCK):
+    with Attempt(TIME_CLOCK, warehouse.timeclock_runs, warehouse.run_log) as attempt:
         files = landing.timecard_files() if files is None else files
         deliveries = files.selectExpr(
             "file_id AS run_id",
@@ -39,8 +44,8 @@ def sync_presence(
             "string(NULL) AS error_detail",
         )
         runs = identify_runs(deliveries, landing.companies(), TIME_CLOCK)
-        for batch in open_batches(runs, TIME_CLOCK, warehouse.timeclock_runs, warehouse.run_log):
-            _apply(batch, files, warehouse, rules)
+        for batch in attempt.batches(runs):
+            _apply(attempt, batch, _decode(batch, files, landing), warehouse, rules)
 
 
 def merge_reports(
@@ -50,37 +55,54 @@ def merge_reports(
 
     Besides serving the sync, this backfills a warehouse from an archive of reports.
     """
-    if not warehouse.reported_days.has(label):
-        days = checkpoint(_last_row_per_day(grid, reports, rules))
-        technicians = upsert_dimension(warehouse.technicians.read(), days, TECHNICIAN_KEY, "technician_id")
-        warehouse.technicians.append(technicians.where("is_new"), label)
-        incoming = map_presence(days, warehouse.technicians.read())
-        warehouse.reported_days.append(_classify(incoming, warehouse.presence.read_near(days)), label)
+    if not (warehouse.reported_days.has(label) and warehouse.rejected_days.has(label)):
+        judged = checkpoint(attach_report(judge_days(grid, rules), reports))
+        run_together(
+            grid.sparkSession,
+            lambda: _report_days(_last_row_per_day(judged), warehouse, label),
+            lambda: warehouse.rejected_days.append(_left_out(judged), label),
+        )
     warehouse.presence.upsert(warehouse.reported_days.read_appended(label).where("is_newest"), label)
 
 
-def _apply(batch: Batch, files: DataFrame, warehouse: Warehouse, rules: TimecardRules) -> None:
-    reports = batch.runs.where("error_detail IS NULL").selectExpr(
-        "run_id AS report_id", "company_id", "started_at AS downloaded_at"
-    )
-    wanted, landed = reports.selectExpr("report_id AS file_id"), batch.narrow(files, "file_id")
+def _decode(batch: Batch, files: DataFrame, landing: Landing) -> DataFrame:
+    wanted = batch.runs.where("error_detail IS NULL").selectExpr("run_id AS file_id")
+    landed = batch.narrow(files, "file_id")
     if batch.is_resumed and not wanted.join(landed, "file_id", "left_anti").isEmpty():
         raise FileNotFoundError(f"Batch {batch.label} cannot be finished without the workbooks it began with.")
-    decoded = checkpoint(decode_workbooks(landed.join(wanted, "file_id", "left_semi")))
-    merge_reports(sheet_rows(decoded), reports, warehouse, batch.label, rules)
+    workbooks = landing.workbooks(landed.join(wanted, "file_id", "left_semi"))
+    return checkpoint(decode_workbooks(batch.narrow(workbooks, "file_id")))
 
+
+def _apply(attempt: Attempt, batch: Batch, decoded: DataFrame, warehouse: Warehouse, rules: TimecardRules) -> None:
     problems = failed_workbooks(decoded).selectExpr("file_id AS run_id", "problem").distinct()
-    runs = derive(batch.runs.join(problems, "run_id", "left"), error_detail="coalesce(error_detail, problem)")
-    counts = change_counts(derive(warehouse.reported_days.read_appended(batch.label), run_id="written_by"), ["run_id"])
-    warehouse.run_log.append(run_log_rows(runs, TIME_CLOCK, counts), batch.label)
+    attempt.runs = derive(batch.runs.join(problems, "run_id", "left"), error_detail="coalesce(error_detail, problem)")
+    reports = batch.runs.selectExpr("run_id AS report_id", "company_id", "started_at AS downloaded_at")
+    merge_reports(sheet_rows(decoded), reports, warehouse, batch.label, rules)
+    reported = derive(warehouse.reported_days.read_appended(batch.label), run_id="written_by")
+    attempt.finish(change_counts(reported, ["run_id"]))
+
+
+def _last_row_per_day(judged: DataFrame) -> DataFrame:
+    """The last accepted sheet row of each report, name, date and shift. `n_copies` counts the rows behind it."""
+    return keep_last_per_key(judged.where("reject_reason IS NULL"), _DAY_IN_REPORT, ["row_no"], n_copies="count(*)")
+
+
+def _left_out(judged: DataFrame) -> DataFrame:
+    """The rows that were not accepted, and those `superseded_by` a later row of the same report."""
+    repeated = _last_row_per_day(judged.select(*_DAY_IN_REPORT, "row_no", "reject_reason")).where("n_copies > 1")
+    last_rows = repeated.selectExpr(*_DAY_IN_REPORT, "row_no AS superseded_by")
+    earlier = join_lookup(judged.where("reject_reason IS NULL"), last_rows, _DAY_IN_REPORT, "inner")
+    superseded = derive(earlier.where("row_no < superseded_by"), reject_reason="'superseded'")
+    return superseded.unionByName(judged.where("reject_reason IS NOT NULL"), allowMissingColumns=True)
 
 
-def _last_row_per_day(grid: DataFrame, reports: DataFrame, rules: TimecardRules) -> DataFrame:
-    """The last sheet row of each report, name, date and shift. `n_copies` counts the rows behind it."""
-    days = keep_last_per_key(
-        parse_timecards(grid, rules), ["report_id", "nome", "work_date", "shift"], ["row_no"], n_copies="count(*)"
-    )
-    return derive(attach_report(days, reports), written_at="downloaded_at", written_by="report_id")
+def _report_days(days: DataFrame, warehouse: Warehouse, label: str) -> None:
+    days = derive(days, written_at="downloaded_at", written_by="report_id", **{OWNER: "company_id"})
+    technicians = upsert_dimension(warehouse.technicians.read(), days, TECHNICIAN_KEY, "technician_id")
+    warehouse.technicians.append(technicians.where("is_new"), label)
+    incoming = map_presence(days, warehouse.technicians.read())
+    warehouse.reported_days.append(_classify(incoming, warehouse.presence.read_near(days)), label)
 
 
 def _classify(incoming: DataFrame, stored: DataFrame) -> DataFrame:

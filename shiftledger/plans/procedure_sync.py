@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.sql import derive
-from shiftledger.operators.audit import change_counts, run_log_rows
-from shiftledger.operators.merge import classify_changes
+from shiftledger.functions.sql import derive, named
+from shiftledger.operators.audit import change_counts
+from shiftledger.operators.merge import classify_changes, lookup_existing
 from shiftledger.operators.ordered import EARLIER_ROWS
 from shiftledger.operators.records import map_procedures, screen_procedures, split_rejects
-from shiftledger.operators.staging import IN_SIGHTING_ORDER, STAGING_ORDER, last_in_each_run, stage_raw
-from shiftledger.plans.batches import Batch, identify_runs, logging_failure, open_batches
+from shiftledger.operators.staging import last_in_each_run, stage_raw
+from shiftledger.plans.batches import Attempt, Batch, id_range, identify_runs
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import PROCEDURE_FEED, FeedRules
 from shiftledger.schemas import PROCEDURE_KEY
@@ -19,6 +19,9 @@ from shiftledger.sources.landing import Landing
 from shiftledger.sources.store import AppendTable
 
 _DECIDING_COLUMNS = ["external_id", "sync_hash", "status"]
+_PULL_ORDER = ["staged_at", "pull_id"]
+_OF_PROCEDURE = "PARTITION BY company_id, external_id"
+_IN_PULL_ORDER = f"{_OF_PROCEDURE} ORDER BY staged_at, pull_id"
 
 
 def sync_procedures(
@@ -28,18 +31,19 @@ def sync_procedures(
 
     The outcome is that of applying them one by one, by `started_at` and then `pull_id`: a new procedure is
     inserted, one with another fingerprint is replaced, and nothing is deleted. The work, though, is a fixed
-    number of Spark jobs however many pulls and tenants there are.
+    number of Spark jobs however many pulls and tenants there are. A pull that lands after a later one was applied
+    still takes its place in that order.
 
     A pull that broke off, or whose tenant is unclear, is only logged. A failed read or write is logged and
     raised; calling again then carries on from the last complete write.
     """
-    with logging_failure(warehouse.run_log, PROCEDURE_FEED):
+    with Attempt(PROCEDURE_FEED, warehouse.feed_runs, warehouse.run_log) as attempt:
         markers = landing.pulls() if pulls is None else pulls
         deliveries = markers.withColumnsRenamed({"pull_id": "run_id", "fetch_error": "error_detail"})
         runs = identify_runs(deliveries, landing.companies(), PROCEDURE_FEED)
-        for batch in open_batches(runs, PROCEDURE_FEED, warehouse.feed_runs, warehouse.run_log):
+        for batch in attempt.batches(runs):
             _stage(batch, landing, warehouse.staging, rules)
-            _merge(batch, warehouse, rules)
+            attempt.finish(_merge(batch, warehouse, rules))
 
 
 def _stage(batch: Batch, landing: Landing, staging: AppendTable, rules: FeedRules) -> None:
@@ -58,33 +62,67 @@ def _last_staging_id(staging: AppendTable) -> int:
     return 0
 
 
-def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> None:
+def _merge(batch: Batch, warehouse: Warehouse, rules: FeedRules) -> DataFrame:
+    """Quarantine, publish and merge the batch's staged records, and return the counts of each pull."""
     label = batch.label
     valid, rejects = split_rejects(warehouse.staging.read_appended(label))
     warehouse.quarantine.append(rejects, label)
 
-    classified = checkpoint(_classify(valid, warehouse.procedures.read(before=label)))
-    warehouse.procedure_changes.append(_changed_rows(classified, valid, rules), label)
-
-    final_rows = warehouse.procedure_changes.read_appended(label).where("is_last_in_batch")
-    warehouse.procedures.upsert(derive(final_rows, written_by="pull_id"), label)
+    records, procedures = _with_overtaking_records(valid, batch, warehouse), warehouse.procedures
+    stored = procedures.read(before=label) if procedures.has(label) else procedures.read_near(valid)
+    classified = checkpoint(_classify(records, stored))
+    warehouse.procedure_changes.append(_changed_rows(classified, records, rules), label)
+    warehouse.apply_procedure_changes(label)
+    return change_counts(classified.where("is_new"), ["pull_id"], rejects).withColumnRenamed("pull_id", "run_id")
+
+
+def _with_overtaking_records(valid: DataFrame, batch: Batch, warehouse: Warehouse) -> DataFrame:
+    """The batch's records, marked `is_new`, and those of the same procedures in later pulls that were applied first."""
+    records = derive(valid, is_new="true")
+    if warehouse.feed_runs.labels() == [batch.label]:
+        return records
+    fetched = batch.runs.where("error_detail IS NULL")
+    earliest = fetched.groupBy("company_id").agg(*named(earliest="min(struct(started_at, run_id))"))
+    overtaking = (
+        warehouse.feed_runs.read()
+        .join(earliest, "company_id")
+        .where("error_detail IS NULL AND struct(started_at, run_id) > earliest")
+        .join(batch.runs, "run_id", "left_anti")
+    )
+    first_id, last_id = id_range(overtaking)
+    if first_id is None:
+        return records
+    staged, _ = split_rejects(warehouse.staging.read().where(f"pull_id BETWEEN {first_id} AND {last_id}"))
+    later = lookup_existing(staged, overtaking.selectExpr("run_id AS pull_id"), ["pull_id"])
+    return records.unionByName(derive(lookup_existing(later, valid, PROCEDURE_KEY), is_new="false"))
 
-    counts = change_counts(classified, ["pull_id"], rejects).withColumnRenamed("pull_id", "run_id")
-    warehouse.run_log.append(run_log_rows(batch.runs, PROCEDURE_FEED, counts), label)
 
+def _classify(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each pull's last record of a procedure does to the table, and the state that it finds there.
 
-def _classify(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each pull's last record of a procedure does to the table, and the state that it finds there."""
-    sightings = last_in_each_run(valid.drop("raw_data", "processed"))
-    classified = classify_changes(sightings, stored, PROCEDURE_KEY, "sync_hash", STAGING_ORDER, remember=["status"])
-    over_earlier = f"OVER ({IN_SIGHTING_ORDER} {EARLIER_ROWS})"
-    status_written_before = f"last(if(change_type != 'unchanged', struct(status), NULL), true) {over_earlier}"
-    last_writer = "max(if(change_type != 'unchanged', staging_id, NULL)) OVER (PARTITION BY company_id, external_id)"
-    return derive(
+    If the pull behind a stored row is among the overtaking ones, that row is not what the first sighting found, so
+    the first counts as a change. A sighting that was applied before, or was overtaken, takes effect only if the row
+    now comes from it and did not before.
+    """
+    sightings = last_in_each_run(records.drop("raw_data", "processed"))
+    remember = ["status", "written_by"]
+    classified = classify_changes(sightings, stored, PROCEDURE_KEY, "sync_hash", _PULL_ORDER, remember)
+    is_settled_anew = f"bool_or(pull_id <=> stored_written_by) OVER ({_OF_PROCEDURE})"
+    last_applied = f"max(if(is_new, NULL, struct(staged_at, pull_id))) OVER ({_OF_PROCEDURE})"
+    ordered = derive(
         classified,
+        writes=f"change_type != 'unchanged' OR {is_settled_anew} AND row_number() OVER ({_IN_PULL_ORDER}) = 1",
+        is_current=f"coalesce(struct(staged_at, pull_id) > {last_applied}, true)",
+    )
+    status_written_before = f"last(if(writes, struct(status), NULL), true) OVER ({_IN_PULL_ORDER} {EARLIER_ROWS})"
+    last_writer = f"max(if(writes, struct(staged_at, pull_id), NULL)) OVER ({_OF_PROCEDURE})"
+    settled = derive(
+        ordered,
         old_status=f"coalesce({status_written_before}, struct(stored_status AS status)).status",
-        is_last_in_batch=f"staging_id = {last_writer}",
+        is_last_in_batch=f"struct(staged_at, pull_id) <=> {last_writer} AND NOT pull_id <=> stored_written_by",
     )
+    takes_effect = "is_last_in_batch OR writes AND is_current"
+    return derive(settled, change_type=f"if({takes_effect}, replace(change_type, 'unchanged', 'updated'), 'unchanged')")
 
 
 def _changed_rows(classified: DataFrame, staged: DataFrame, rules: FeedRules) -> DataFrame:

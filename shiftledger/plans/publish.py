@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, literal, named
+from shiftledger.operators.merge import lookup_existing
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.schemas import PRESENCE, PRESENCE_KEY, PROCEDURE_KEY, PROCEDURES, TECHNICIAN_KEY, TECHNICIANS
-from shiftledger.sources.database import Database, SqlTable, send_rows
+from shiftledger.scratch import checkpoint
+from shiftledger.sources.database import Database, SqlTable, delete_rows, look_up, send_rows
 from shiftledger.sources.store import INITIAL
 
 PROCEDURE_TABLE = SqlTable("hospital_procedures", list(PROCEDURES), PROCEDURE_KEY)
@@ -17,22 +21,43 @@ APPLICATION_TABLES = (PROCEDURE_TABLE, TECHNICIAN_TABLE, PRESENCE_TABLE)
 
 
 def publish_changes(warehouse: Warehouse, database: Database) -> None:
-    """After a sync, send what each batch inserted or replaced, oldest batch first and each batch once.
+    """Send what each sync and repair inserted, replaced or removed, in the order in which they did and each once.
 
-    Technicians go before the presence rows that refer to them. Refused rows stop nothing: they are recorded
-    in `warehouse.deliveries`, next to the counts of the accepted ones.
+    Technicians go first. One whom the database already knows keeps the id that it has there, and presence rows go
+    out under that id. Refused rows stop nothing: they are recorded in `warehouse.deliveries`, next to the counts of
+    the accepted ones.
     """
     delivered = set(warehouse.deliveries.labels())
-    for table, changes, is_current in [
-        (PROCEDURE_TABLE, warehouse.procedure_changes, "is_last_in_batch"),
-        (TECHNICIAN_TABLE, warehouse.technicians, "true"),
-        (PRESENCE_TABLE, warehouse.reported_days, "is_newest"),
-    ]:
-        for batch in changes.labels():
-            label = f"{batch}-{table.name}"
-            if batch != INITIAL and label not in delivered:
-                report = send_rows(changes.read_appended(batch).where(is_current), database, table)
-                warehouse.deliveries.append(derive(report, table_name=literal(table.name)), label)
+
+    def deliver(table: SqlTable, labels: Iterable[str], send: Callable[[str], DataFrame]) -> None:
+        for label in labels:
+            if label != INITIAL and f"{label}-{table.name}" not in delivered:
+                report = derive(send(label), table_name=literal(table.name))
+                warehouse.deliveries.append(report, f"{label}-{table.name}")
+
+    def send_procedures(label: str) -> DataFrame:
+        changed = warehouse.procedure_changes.read_appended(label).where("is_last_in_batch")
+        return send_rows(changed, database, PROCEDURE_TABLE)
+
+    def send_technicians(label: str) -> DataFrame:
+        return send_rows(warehouse.technicians.read_appended(label), database, TECHNICIAN_TABLE)
+
+    deliver(PROCEDURE_TABLE, warehouse.procedures.labels(), send_procedures)
+    presence_labels = warehouse.presence.labels()
+    deliver(TECHNICIAN_TABLE, warehouse.technicians.labels(), send_technicians)
+    deliver(PRESENCE_TABLE, presence_labels, lambda label: _send_presence(warehouse, database, label))
+
+
+def published_changes(warehouse: Warehouse, label: str) -> DataFrame:
+    """One row for each procedure that the repair with this label wrote, and each presence row that it removed."""
+    written = warehouse.procedure_changes.read_appended(label).selectExpr(
+        "company_id", "external_id AS record_key", "change_type", "old_hash", "sync_hash AS new_hash"
+    )
+    removed = warehouse.removed_presence.read_appended(label).drop("company_id")
+    removed = removed.join(warehouse.technicians.read(), "technician_id").selectExpr(
+        "company_id", "technician_name AS record_key", "work_date", "shift", "'deleted' AS change_type"
+    )
+    return removed.unionByName(written, allowMissingColumns=True).selectExpr(f"{literal(label)} AS repair", "*")
 
 
 def delivery_counts(deliveries: DataFrame) -> DataFrame:
@@ -45,3 +70,21 @@ def delivery_counts(deliveries: DataFrame) -> DataFrame:
             error_detail="min(refusal)",
         )
     )
+
+
+def _send_presence(warehouse: Warehouse, database: Database, label: str) -> DataFrame:
+    if warehouse.removed_presence.has(label):
+        send, rows = delete_rows, warehouse.removed_presence.read_appended(label)
+    else:
+        send, rows = send_rows, warehouse.reported_days.read_appended(label).where("is_newest")
+    concerned = lookup_existing(warehouse.technicians.read(), rows, ["technician_id"])
+    ids = checkpoint(look_up(concerned, database, TECHNICIAN_TABLE, "technician_id", "their_id"))
+    rows = rows.join(ids.select("technician_id", "their_id"), "technician_id", "left")
+    orphans = rows.where("their_id IS NULL").selectExpr(
+        "company_id",
+        "1L AS n_rows",
+        "to_json(array(technician_id, string(work_date), shift)) AS refused_key",
+        "'The database does not have this technician.' AS refusal",
+    )
+    known = derive(rows.where("their_id IS NOT NULL"), technician_id="their_id")
+    return send(known, database, PRESENCE_TABLE).unionByName(orphans)

@@ -1,4 +1,7 @@
-"""Jobs that restore or correct the stored tables. Each is resumed by calling it with the same label."""
+"""Jobs that restore or correct the stored tables. Each is resumed by calling it with the same label.
+
+A repair first writes its changes where those of the syncs go, so `publish_changes` passes them on too.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +11,13 @@ from shiftledger.functions.fields import parse_fields
 from shiftledger.functions.sql import derive, first_that_holds, literal, named
 from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.operators.records import add_fingerprint, map_procedures, screen_procedures, split_rejects
-from shiftledger.operators.staging import join_staged, last_in_each_run, replay_sightings
+from shiftledger.operators.staging import last_in_each_run, replay_sightings
 from shiftledger.operators.timecards import attach_report, parse_timecards
 from shiftledger.plans.warehouse import Warehouse
 from shiftledger.rules import TIME_CLOCK, FeedRules, TimecardRules
 from shiftledger.schemas import PROCEDURE_KEY, STAGED_RECORDS, TECHNICIAN_KEY
-from shiftledger.scratch import checkpoint, materialize
-from shiftledger.sources.store import KeyedTable
+from shiftledger.scratch import checkpoint, working_tables
+from shiftledger.sources.store import OWNER
 from shiftledger.sources.tables import use_all_cores
 
 
@@ -23,35 +26,42 @@ def replay_staging(staged: DataFrame, warehouse: Warehouse, label: str, rules: F
 
     Which record wins is settled on ids and fingerprints alone. Only the winners are then mapped in full.
     """
-    staged = staged.select(*STAGED_RECORDS)
-    screened = screen_procedures(staged, ["external_id", "sync_hash"], rules)
-    valid, rejects = split_rejects(checkpoint(derive(screened, raw_data="if(reject_reason IS NULL, NULL, raw_data)")))
-    warehouse.quarantine.append(rejects, label)
+    if not warehouse.procedure_changes.has(label):
+        staged = staged.select(*STAGED_RECORDS)
+        screened = screen_procedures(staged, ["external_id", "sync_hash"], rules)
+        screened = checkpoint(derive(screened, raw_data="if(reject_reason IS NULL, NULL, raw_data)"))
+        valid, rejects = split_rejects(screened)
+        warehouse.quarantine.append(rejects, label)
 
-    outcome = replay_sightings(last_in_each_run(valid), warehouse.procedures.read(before=label))
-    winners = join_staged(outcome.selectExpr("written.staging_id"), staged)
-    restored = derive(map_procedures(winners, rules=rules), written_by="bigint(NULL)")
-    warehouse.procedures.upsert(materialize(restored), label)
+        stored = warehouse.procedures.read_near(valid)
+        before = stored.selectExpr(*PROCEDURE_KEY, "sync_hash AS old_hash", "status AS old_status", "true AS was_stored")
+        winners = replay_sightings(last_in_each_run(valid), stored).where("written IS NOT NULL")
+        winners = winners.join(before, PROCEDURE_KEY, "left").selectExpr(
+            "written.staging_id", "old_hash", "old_status", "if(was_stored, 'updated', 'inserted') AS change_type"
+        )
+        with working_tables(staged.sparkSession) as keep:
+            _publish(map_procedures(staged.join(keep(winners), "staging_id"), rules=rules), warehouse, label)
+    warehouse.apply_procedure_changes(label)
 
 
-def rehash_procedures(procedures: KeyedTable, label: str, rules: FeedRules = FeedRules()) -> DataFrame:
+def rehash_procedures(warehouse: Warehouse, label: str, rules: FeedRules = FeedRules()) -> DataFrame:
     """Give each procedure the fingerprint of its stored record, and return what was wrong.
 
-    Run this after changing the watched fields, or the next sync reports every procedure as changed.
+    Run this after changing the watched fields, or the next sync reports every procedure as changed. Only the
+    partitions with a repaired row are rewritten.
     """
-    stored = procedures.read(before=label)
+    stored = warehouse.procedures.read(before=label)
     records = use_all_cores(stored, *PROCEDURE_KEY).withColumnRenamed("sync_hash", "old_hash")
     parsed = parse_fields(records, rules.watched_fields)
     finding = first_that_holds(
         {"no_raw_data": "sync_hash IS NULL", "missing": "old_hash IS NULL", "outdated": "old_hash != sync_hash"}
     )
-    checked = add_fingerprint(parsed, rules.watched_fields).selectExpr(
-        *PROCEDURE_KEY, f"{finding} AS finding", "old_hash", "sync_hash AS new_hash"
-    )
-    findings = checkpoint(checked.where("finding IS NOT NULL"))
-    repaired = derive(stored.join(findings, PROCEDURE_KEY, "left"), sync_hash="coalesce(new_hash, sync_hash)")
-    procedures.replace(repaired, label)
-    return findings
+    checked = derive(add_fingerprint(parsed, rules.watched_fields), finding=finding)
+    findings = checkpoint(checked.where("finding IS NOT NULL").select(*stored.columns, "finding", "old_hash"))
+    repaired = derive(findings.where("sync_hash IS NOT NULL"), old_status="status", change_type="'updated'")
+    _publish(repaired, warehouse, label, pull_id="written_by")
+    warehouse.apply_procedure_changes(label)
+    return findings.selectExpr(*PROCEDURE_KEY, "finding", "old_hash", "sync_hash AS new_hash")
 
 
 def purge_stale_shifts(
@@ -60,7 +70,7 @@ def purge_stale_shifts(
     """Move to `removed_presence` the time-clock rows whose shift the last report on that day no longer shows.
 
     The shift is part of the key, so a correction that changes it leaves the old row behind. Manual rows,
-    and days that no report covers, always stay.
+    days that no report covers, and rows from a workbook downloaded after the deciding report always stay.
     """
     reported = (
         parse_timecards(grid, rules, ["work_date"])
@@ -72,10 +82,16 @@ def purge_stale_shifts(
     )
     identified = deciding.join(warehouse.technicians.read(), TECHNICIAN_KEY).drop("company_id")
     stale = (
-        warehouse.presence.read(before=label)
+        warehouse.presence.read_near(derive(reports, **{OWNER: "company_id"}))
         .where(f"fonte = {literal(TIME_CLOCK)}")
         .join(identified, ["technician_id", "work_date"])
         .where("NOT (shift = 'dia' AND has_dia OR shift = 'noite' AND has_noite)")
+        .where("written_at IS NULL OR written_at <= downloaded_at")
     )
     warehouse.removed_presence.append(stale, label)
     warehouse.presence.delete(warehouse.removed_presence.read_appended(label), label)
+
+
+def _publish(changes: DataFrame, warehouse: Warehouse, label: str, pull_id: str = "NULL") -> None:
+    described = derive(changes, pull_id=pull_id, changed_at="current_timestamp()", is_last_in_batch="true")
+    warehouse.procedure_changes.append(described, label)

@@ -24,6 +24,7 @@ def run_sync(
     *,
     sources: Collection[str] = SOURCES,
     saved_folder: str | None = None,
+    buckets: int | None = None,
     feed_rules: FeedRules = FeedRules(),
     timecard_rules: TimecardRules = TimecardRules(),
 ) -> Warehouse:
@@ -34,7 +35,8 @@ def run_sync(
     """
     if unknown := set(sources) - set(SOURCES):
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {SOURCES}")
-    landing, warehouse = Landing(spark, landing_folder), open_from_saved(spark, warehouse_folder, saved_folder)
+    landing = Landing(spark, landing_folder)
+    warehouse = open_from_saved(spark, warehouse_folder, saved_folder, buckets=buckets)
     syncs = {
         PROCEDURE_FEED: partial(sync_procedures, landing, warehouse, feed_rules),
         TIME_CLOCK: partial(sync_presence, landing, warehouse, timecard_rules),

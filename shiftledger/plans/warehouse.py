@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ from shiftledger.schemas import (
     PROCEDURES,
     STAGED_RECORDS,
     TECHNICIANS,
+    Schema,
 )
 from shiftledger.sources.database import DELIVERY_REPORT
 from shiftledger.sources.files import exists
-from shiftledger.sources.store import AppendTable, KeyedTable
+from shiftledger.sources.store import OWNER, AppendTable, KeyedTable
 from shiftledger.sources.tables import read_table, table_path
 
 NAMED_PRESENCE = list(dict.fromkeys(["company_id", "technician_name", "work_date", "shift", *PRESENCE]))
@@ -57,8 +58,18 @@ _CHANGES = {
     "is_last_in_batch": "BOOLEAN",
 }
 _PROCEDURES = {**PROCEDURES, "written_by": "BIGINT"}
-_PRESENCE = {**PRESENCE, "written_by": "BIGINT", "written_at": "TIMESTAMP"}
+_PRESENCE = {**PRESENCE, OWNER: "STRING", "written_by": "BIGINT", "written_at": "TIMESTAMP"}
 _REPORTED_DAYS = {**_PRESENCE, "n_copies": "BIGINT", "change_type": "STRING", "is_newest": "BOOLEAN"}
+REJECTED_DAYS = {
+    "report_id": "BIGINT",
+    "row_no": "INT",
+    "company_id": "STRING",
+    "nome": "STRING",
+    "departamento": "STRING",
+    "date_text": "STRING",
+    "reject_reason": "STRING",
+    "superseded_by": "INT",
+}
 
 # The input tables that a warehouse keeps, and its attribute for each.
 _KEPT_AS = {
@@ -79,14 +90,15 @@ class Warehouse:
         feed_runs: The pulls that the procedure sync has taken on.
         staging: Every fetched record as it came, with the id, fingerprint, status and fault found in it.
         quarantine: The invalid records, with their reason.
-        procedure_changes: Each insert or replacement of a procedure, for downstream copies to follow.
+        procedure_changes: Each insert or replacement of a procedure by a sync or repair, for downstream copies.
         procedures: The current procedures. `written_by` is the pull that last wrote a row.
         timeclock_runs: The workbooks that the presence sync has taken on.
         technicians: One row per tenant and exact name. Rows are added but never changed.
         reported_days: Every day row of every report, and whether it became the current one.
+        rejected_days: The day rows that were left out, with their reason.
         presence: The current attendance. `written_by` and `written_at` tell the workbook behind a row.
         removed_presence: The presence rows purged as stale, with the report that decided it.
-        run_log: One row per pull or workbook, and one per failure of a whole job.
+        run_log: One row per pull or workbook, and another for each failed attempt to apply it.
         deliveries: What the application's database accepted and refused.
     """
 
@@ -98,11 +110,17 @@ class Warehouse:
     timeclock_runs: AppendTable
     technicians: AppendTable
     reported_days: AppendTable
+    rejected_days: AppendTable
     presence: KeyedTable
     removed_presence: AppendTable
     run_log: AppendTable
     deliveries: AppendTable
 
+    def apply_procedure_changes(self, label: str) -> None:
+        """Merge the changes that were published under `label` into the procedure table."""
+        final_rows = self.procedure_changes.read_appended(label).where("is_last_in_batch")
+        self.procedures.upsert(final_rows.withColumnRenamed("pull_id", "written_by"), label)
+
     def named_presence(self) -> DataFrame:
         """The presence rows of known technicians, under each technician's tenant and name."""
         return self.presence.read().drop("company_id").join(self.technicians.read(), "technician_id")
@@ -116,36 +134,45 @@ def open_warehouse(
     technicians: DataFrame | None = None,
     presence: DataFrame | None = None,
     run_log: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> Warehouse:
     """The warehouse in `folder`, which need not exist yet.
 
     A table that was never written starts from the DataFrame given for it, or else empty. Keep giving those
-    until the first sync has finished.
+    until the first sync has finished. A new warehouse spreads its tenants over `buckets`, and a sync reads and
+    rewrites only the buckets of its own tenants.
     """
+
+    def keyed(name: str, schema: Schema, keys: Sequence[str], date: str, initial: DataFrame | None) -> KeyedTable:
+        return KeyedTable(spark, f"{folder}/{name}", schema, keys, date, buckets, initial=initial)
+
     return Warehouse(
         feed_runs=AppendTable(spark, f"{folder}/feed_runs", {**_RUNS, "page_length": "INT"}),
         staging=AppendTable(spark, f"{folder}/staged_records", _STAGING),
         quarantine=AppendTable(spark, f"{folder}/quarantine", QUARANTINE),
         procedure_changes=AppendTable(spark, f"{folder}/procedure_changes", _CHANGES),
-        procedures=KeyedTable(
-            spark, f"{folder}/hospital_procedures", _PROCEDURES, PROCEDURE_KEY, "procedure_date", initial=procedures
-        ),
+        procedures=keyed("hospital_procedures", _PROCEDURES, PROCEDURE_KEY, "procedure_date", procedures),
         timeclock_runs=AppendTable(spark, f"{folder}/timeclock_runs", _RUNS),
         technicians=AppendTable(spark, f"{folder}/technicians", TECHNICIANS, initial=technicians),
         reported_days=AppendTable(spark, f"{folder}/reported_days", _REPORTED_DAYS),
-        presence=KeyedTable(spark, f"{folder}/daily_presence", _PRESENCE, PRESENCE_KEY, "work_date", initial=presence),
-        removed_presence=AppendTable(spark, f"{folder}/removed_presence", {**PRESENCE, "report_id": "BIGINT"}),
+        rejected_days=AppendTable(spark, f"{folder}/rejected_days", REJECTED_DAYS),
+        presence=keyed("daily_presence", _PRESENCE, PRESENCE_KEY, "work_date", _with_owner(presence, technicians)),
+        removed_presence=AppendTable(spark, f"{folder}/removed_presence", {**_PRESENCE, "report_id": "BIGINT"}),
         run_log=AppendTable(spark, f"{folder}/import_logs", RUN_LOG, initial=run_log),
         deliveries=AppendTable(spark, f"{folder}/deliveries", {"table_name": "STRING", **DELIVERY_REPORT}),
     )
 
 
 def open_from_saved(
-    spark: SparkSession, folder: str, saved_folder: str | None, names: Collection[str] = SAVED_TABLES
+    spark: SparkSession,
+    folder: str,
+    saved_folder: str | None,
+    names: Collection[str] = SAVED_TABLES,
+    buckets: int | None = None,
 ) -> Warehouse:
     """The warehouse in `folder`, starting from those of the tables `names` that `saved_folder` holds."""
     if saved_folder is None:
-        return open_warehouse(spark, folder)
+        return open_warehouse(spark, folder, buckets=buckets)
     if not exists(spark, saved_folder):
         raise FileNotFoundError(f"There is no folder {saved_folder} to start from.")
     saved = {
@@ -153,7 +180,7 @@ def open_from_saved(
         for name in names
         if exists(spark, table_path(saved_folder, name)) or exists(spark, f"{saved_folder}/{name}")
     }
-    return open_warehouse(spark, folder, **saved)
+    return open_warehouse(spark, folder, **saved, buckets=buckets)
 
 
 def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -161,3 +188,10 @@ def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in _KEPT_AS and exists(spark, f"{folder}/{name}"):
         return getattr(open_warehouse(spark, folder), _KEPT_AS[name]).read().select(*INPUT_TABLES[name])
     return read_table(spark, folder, name)
+
+
+def _with_owner(presence: DataFrame | None, technicians: DataFrame | None) -> DataFrame | None:
+    """A saved row may name another tenant than its technician does. It is kept where the syncs will look for it."""
+    if presence is None or technicians is None:
+        return presence
+    return presence.join(technicians.selectExpr("technician_id", f"company_id AS {OWNER}"), "technician_id", "left")

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.analytics import fetch_windows
 from shiftledger.functions.sql import literal
 from shiftledger.operators import paging, records
 from shiftledger.plans.warehouse import QUARANTINE, read_current
@@ -28,7 +29,7 @@ def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's records in arrival order, up to where the paging rules end it."""
     pages = Landing(spark, data_dir).pages()
-    reached = paging.cut_off_pages(paging.read_envelopes(pages), read_current(spark, data_dir, "feed_pulls"))
+    reached = paging.reached_pages(pages, read_current(spark, data_dir, "feed_pulls"))
     identified = records.add_external_id(paging.concat_pages(pages, reached))
     return identified.select("pull_id", "page_no", "pos", "arrival_no", "external_id", "raw_data")
 
@@ -106,6 +107,12 @@ def filter_sync_window(spark: SparkSession, data_dir: str, as_of: date = date(20
     )
 
 
+def plan_fetch_windows(spark: SparkSession, data_dir: str, as_of: date = date(2024, 3, 10)) -> DataFrame:
+    """The date ranges to request on `as_of`: the regular window, and past months with unfinished rows."""
+    tables = (read_current(spark, data_dir, name) for name in ("companies", "hospital_procedures", "daily_presence"))
+    return fetch_windows.plan_fetch_windows(*tables, as_of)
+
+
 def page_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's procedures in stable pages of 500, newest first."""
     procedures = read_current(spark, data_dir, "hospital_procedures").select(*PROCEDURE_KEY, "procedure_date")

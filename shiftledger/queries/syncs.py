@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics.staffing import daily_activity
 from shiftledger.functions.sql import literal
 from shiftledger.operators.tenants import attach_tenant
+from shiftledger.parallel import run_together
 from shiftledger.plans import presence_sync, procedure_sync, repairs
+from shiftledger.plans.publish import published_changes
 from shiftledger.plans.sync import run_sync
-from shiftledger.plans.warehouse import NAMED_PRESENCE, Warehouse, read_current
+from shiftledger.plans.warehouse import NAMED_PRESENCE, Warehouse, open_from_saved, read_current
 from shiftledger.queries.inputs import presence_warehouse, procedure_warehouse, read_grid, read_staging
 from shiftledger.rules import PROCEDURE_FEED, TIME_CLOCK
 from shiftledger.schemas import PRESENCE_KEY, PROCEDURES, STAGED_RECORDS
@@ -86,6 +90,11 @@ def sync_presence_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_presence_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day rows of the landed workbooks that the presence sync leaves out, with tenant and reason."""
+    return _after_presence_sync(spark, data_dir).rejected_days.read().withColumnRenamed("report_id", "file_id")
+
+
 def sync_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Procedures against technicians present, per tenant and day, after both syncs."""
     warehouse = run_sync(spark, data_dir, new_folder(spark, "warehouse"), saved_folder=data_dir)
@@ -114,7 +123,7 @@ def replay_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rehash_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fingerprints that were missing, outdated or impossible to recompute."""
-    return repairs.rehash_procedures(procedure_warehouse(spark, data_dir).procedures, "rehash")
+    return repairs.rehash_procedures(procedure_warehouse(spark, data_dir), "rehash")
 
 
 def backfill_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +144,24 @@ def purge_stale_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.removed_presence.read().select(*PRESENCE_KEY, "status", "horas_trabalhadas_min", "report_id")
 
 
+def publish_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that a replay, a rehash and a purge publish when they follow the presence sync."""
+    saved_tables = ["hospital_procedures", "technicians", "daily_presence"]
+    warehouse = open_from_saved(spark, new_folder(spark, "warehouse"), data_dir, saved_tables)
+
+    def repair_procedures() -> None:
+        repairs.replay_staging(read_staging(spark, data_dir), warehouse, "replay")
+        repairs.rehash_procedures(warehouse, "rehash")
+
+    def repair_presence() -> None:
+        presence_sync.sync_presence(Landing(spark, data_dir), warehouse)
+        grid, reports = read_grid(spark, data_dir), read_current(spark, data_dir, "timecard_reports")
+        repairs.purge_stale_shifts(grid, reports, warehouse, "purge")
+
+    run_together(spark, repair_procedures, repair_presence)
+    return reduce(DataFrame.union, (published_changes(warehouse, label) for label in ("replay", "rehash", "purge")))
+
+
 def _after_procedure_sync(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = procedure_warehouse(spark, data_dir)
     procedure_sync.sync_procedures(Landing(spark, data_dir), warehouse)

@@ -25,15 +25,17 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     The files that cannot be read are listed with their reason in a table beside the landing folder.
     """
     folder = new_folder(spark, "workbooks")
-    workbooks.land_workbooks(read_current(spark, data_dir, "timecard_files"), f"{folder}/landed")
-    decoded = checkpoint(workbooks.decode_workbooks(workbooks.scan_workbooks(spark, f"{folder}/landed")))
+    downloads = read_current(spark, data_dir, "timecard_files").where("workbook IS NOT NULL")
+    workbooks.land_workbooks(downloads, f"{folder}/landed")
+    decoded = checkpoint(workbooks.decode_workbooks(workbooks.scan_workbooks(f"{folder}/landed", downloads, "X''")))
     write_table(workbooks.failed_workbooks(decoded), f"{folder}/unreadable")
     return workbooks.sheet_cells(decoded)
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads that are missing or damaged, and what is wrong with each."""
-    return workbooks.failed_workbooks(workbooks.decode_workbooks(Landing(spark, data_dir).timecard_files()))
+    landing = Landing(spark, data_dir)
+    return workbooks.failed_workbooks(workbooks.decode_workbooks(landing.workbooks(landing.timecard_files())))
 
 
 def timecard_labels(spark: SparkSession, data_dir: str) -> DataFrame:

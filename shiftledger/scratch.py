@@ -16,6 +16,8 @@ from shiftledger.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_by_this_process = OwnFolders()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -36,7 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _made_by_this_process.new(shared_folder(spark), f"{purpose}-")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove every `new_folder` of this process. DataFrames that read from them stop working."""
+    _made_by_this_process.remove_all(spark)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -74,11 +81,11 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
     Whatever is to outlive the block must be written or checkpointed inside it.
     """
-    folders = OwnFolders(spark)
+    folders = OwnFolders()
     try:
         yield lambda rows: write_table(rows, folders.new(shared_folder(spark), "working-"))
     finally:
-        folders.remove_all()
+        folders.remove_all(spark)
 
 
 def _temporary_folder() -> str:

@@ -1,4 +1,4 @@
-"""Upserts into a SQL database, sent from the executors.
+"""Upserts, deletions and lookups in a SQL database, sent from the executors.
 
 Spark's JDBC writer can only append or overwrite, and gives up at the first bad row. This writer takes any
 Python DB-API module whose database knows `INSERT ... ON CONFLICT`, as PostgreSQL and SQLite do.
@@ -70,6 +70,10 @@ class SqlTable:
             f"ON CONFLICT ({', '.join(keys)}) DO {'NOTHING' if self.keeps_existing else f'UPDATE SET {updates}'}"
         )
 
+    def of_key(self, placeholder: str) -> str:
+        """The end of a statement that picks the row of one key."""
+        return f"FROM {_quoted(self.name)} WHERE {' AND '.join(f'{_quoted(key)} = {placeholder}' for key in self.keys)}"
+
 
 def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame:
     """A `DELIVERY_REPORT` whose computation upserts `rows`, one per key, into `table`.
@@ -77,14 +81,42 @@ def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame
     Accepted rows are reported as counts by `company_id`, and each refused row on its own, with its key and
     the database's reason. Sending a row again changes nothing, so a task may safely be retried.
     """
+    return _execute(rows, database, table.upsert_statement(database.placeholder), table.columns, table.keys)
+
+
+def delete_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame:
+    """Like `send_rows`, but deleting the keys of `rows`. A key that the table lacks is no error."""
+    return _execute(rows, database, f"DELETE {table.of_key(database.placeholder)}", table.keys, table.keys)
+
+
+def look_up(rows: DataFrame, database: Database, table: SqlTable, column: str, name: str) -> DataFrame:
+    """Add as `name` the text of `column` that the database holds for each row's key, or null if it has no such row."""
+    connect, keys = database.connect, list(table.keys)
+    statement = f"SELECT {_quoted(column)} {table.of_key(database.placeholder)}"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+            for batch in batches:
+                values = []
+                for key in zip(*batch.select(keys).to_pydict().values()):
+                    cursor.execute(statement, key)
+                    values.append(next((str(value) for (value,) in cursor.fetchall()), None))
+                yield batch.append_column(name, pa.array(values, pa.string()))
+
+    return rows.repartition(database.max_connections, *keys).mapInArrow(ask, f"{rows.schema.toDDL()}, {name} STRING")
+
+
+def _execute(
+    rows: DataFrame, database: Database, statement: str, parameters: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
     # Tasks are given only plain values, so that executors need not have this package installed.
-    columns, keys, statement = table.columns, table.keys, table.upsert_statement(database.placeholder)
+    columns = list(dict.fromkeys([*parameters, "company_id"]))
     connect, row_errors, transaction_size = database.connect, database.row_errors, database.rows_per_transaction
 
     def refusals(connection: Any, values: list[tuple]) -> Iterator[tuple[tuple, str]]:
         """Commit `values`. A refused transaction is halved until the rows at fault stand alone."""
         try:
-            connection.cursor().executemany(statement, values)
+            connection.cursor().executemany(statement, [row[: len(parameters)] for row in values])
             connection.commit()
             return
         except row_errors as error:

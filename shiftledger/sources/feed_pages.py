@@ -2,7 +2,7 @@
 
 A landing folder may hold two kinds of files, at any depth:
 
-- `pull-<id>-page-<n>.json`: one response, exactly as it was fetched.
+- `pull-<id>-page-<n>.json`: one response, exactly as it was fetched. An empty file counts as an absent page.
 - `part-*.json`: many responses, one `{"pull_id", "page_no", "body"}` to a line. `land_pages` writes these,
   because a large archive would otherwise become millions of small files.
 """

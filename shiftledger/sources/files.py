@@ -2,47 +2,55 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-_FILE_NAME = "substring_index(path, '/', -1) AS name"
-
 
 class OwnFolders:
     """The folders that one job has made. They are the only ones that it can remove."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._by_name: dict[str, str] = {}
+    def __init__(self) -> None:
+        self._parents: dict[str, str] = {}
 
     def new(self, parent: str, prefix: str) -> str:
         """A path in `parent` that nothing has used, for the caller to write to."""
         name = prefix + uuid.uuid4().hex
-        self._by_name[name] = f"{parent}/{name}"
-        return self._by_name[name]
-
-    def remove(self, name: str) -> bool:
-        """Remove the folder of this name if it is one of these, and tell whether it was."""
-        folder = self._by_name.pop(name, None)
-        if folder is not None:
-            file_system, hadoop_path = _locate(self._spark, folder)
-            file_system.delete(hadoop_path, True)
-        return folder is not None
-
-    def remove_all(self) -> None:
+        self._parents[name] = parent
+        return f"{parent}/{name}"
+
+    def remove(self, spark: SparkSession, name: str) -> bool:
+        """Remove the folder `<name>` or `<name>/<part>` if it is in one of these, and tell whether it is."""
+        parent = self._parents.get(name.partition("/")[0])
+        if parent is None or ".." in name.split("/"):
+            return False
+        file_system, hadoop_path = _locate(spark, f"{parent}/{name}")
+        file_system.delete(hadoop_path, True)
+        return True
+
+    def remove_all(self, spark: SparkSession) -> None:
         """Remove every one of these folders."""
-        for name in list(self._by_name):
-            self.remove(name)
+        for name in list(self._parents):
+            self.remove(spark, name)
+            del self._parents[name]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
+    return existed(spark, path, math.inf)
+
+
+def existed(spark: SparkSession, path: str, as_of: float) -> bool:
+    """Whether there is something at `path` that has not changed since the Unix time `as_of`."""
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
+    if not file_system.exists(hadoop_path):
+        return False
+    return as_of == math.inf or file_system.getFileStatus(hadoop_path).getModificationTime() <= 1000 * as_of
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -51,6 +59,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes in each file that matches `pattern`."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return [status.getLen() for status in file_system.globStatus(hadoop_path) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, and any missing above it."""
     file_system, hadoop_path = _locate(spark, path)
@@ -64,17 +78,27 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file, which must not exist yet."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`name` and binary `content` of each file below `folder` whose name matches `pattern`."""
+    """`name` and binary `content` of each file below `folder` whose name matches `pattern`.
+
+    A filter on `name` skips files unread. An empty file gives no row, so look for it among those that were expected.
+    """
     scan = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = scan.selectExpr(_FILE_NAME, "content")
-    listed = scan.inputFiles()
-    if not listed:
-        return files
-    # Spark lists files of length zero but gives no row for them, which would hide a failed download.
-    names = spark.createDataFrame(pa.table({"path": listed})).selectExpr(_FILE_NAME)
-    empty = names.join(files.select("name"), "name", "left_anti")
-    return files.unionByName(empty.selectExpr("name", "X'' AS content"))
+    return scan.selectExpr("_metadata.file_name AS name", "content")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -39,12 +39,12 @@ class Landing:
         return use_all_cores(read_table(self.spark, self.folder, "feed_pages"))
 
     def timecard_files(self) -> DataFrame:
-        """One row per download from the time clock, with a null `workbook` if there is no file."""
-        return self.with_workbooks(read_table(self.spark, self.folder, "timecard_files"))
+        """One row per download from the time clock."""
+        return read_table(self.spark, self.folder, "timecard_files")
 
-    def with_workbooks(self, downloads: DataFrame) -> DataFrame:
-        """Rows of `timecard_files` with their content, ready to be decoded on every core."""
+    def workbooks(self, downloads: DataFrame) -> DataFrame:
+        """`file_id` and `workbook` for rows of `timecard_files`; null if there is no file, or only an empty one."""
         loose = f"{self.folder}/timecard_files"
         if exists(self.spark, loose):
-            return downloads.drop("workbook").join(scan_workbooks(self.spark, loose), "file_id", "left")
-        return use_all_cores(downloads, "file_id")
+            return scan_workbooks(loose, downloads)
+        return use_all_cores(downloads.select("file_id", "workbook"), "file_id")

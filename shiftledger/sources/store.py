@@ -1,84 +1,142 @@
 """The Parquet tables that the jobs keep.
 
 Every write goes to a new folder `<number>.<label>.<token>` and counts once Spark has put `_SUCCESS` in it.
-Nothing is overwritten, renamed or deleted, so readers always see the last complete state, also on an object
-store. A write whose label is already there is skipped, which is what makes a job safe to repeat.
+Nothing is overwritten or renamed, so readers always see the last complete state, also on an object store. A write
+whose label is already there is skipped, which is what makes a job safe to repeat.
 
-One job at a time may write to a `KeyedTable`.
+Compaction is one more such write, with a note of the earlier ones that it stands for. Their labels still count
+once their folders are gone. One job at a time may write to a `KeyedTable`, or compact any table.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import posixpath
 import threading
-import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.functions.sql import derive
+from shiftledger.functions.sql import derive, literal
 from shiftledger.operators.merge import lookup_existing, upsert
 from shiftledger.schemas import Schema, ddl
-from shiftledger.sources.files import glob, make_folder
+from shiftledger.scratch import shuffle_partitions
+from shiftledger.sources import files
 
 # The label under which an `AppendTable` copies the rows that it starts from.
 INITIAL = "initial"
+# A column that, where it is filled, decides a row's bucket in place of `company_id`.
+OWNER = "owner_id"
+SMALL_FILE_BYTES = 16 << 20
+
+_COMPACTED = "compacted"
+_MERGED_FILE_FACTOR = 8
+_NOTE = "_stands_for.json"
+_TENANT_SLOT = "int(pmod(xxhash64(company_id), 1024))"
 
 
 class _Write(NamedTuple):
-    number: int
-    label: str
-    folder: str
+    """A write's folder name. A compaction `replaces` earlier writes, but for the partitions of them that it `keeps`."""
+
+    name: str
+    replaces: Sequence[str] = ()
+    keeps: Sequence[str] = ()
 
-    @classmethod
-    def in_folder(cls, folder: str) -> _Write:
-        number, label, _ = posixpath.basename(folder).split(".")
-        return cls(int(number), label, folder)
+    def holds(self, label: str) -> bool:
+        return any(_label_of(name) == label for name in [self.name, *self.replaces])
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     """A folder of labelled writes.
 
     Attributes:
         initial: Rows to start from. They are read in place until the first write copies them, and are
             ignored after that. Columns that they lack are null.
+        own_folders: The writes that were made through this object.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     initial: DataFrame | None = field(default=None, kw_only=True)
+    own_folders: files.OwnFolders = field(default_factory=files.OwnFolders, kw_only=True, repr=False, compare=False)
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
+
+    @abstractmethod
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge small files, changing no row and forgetting no label. Right after that, it has nothing to do."""
 
     def labels(self) -> list[str]:
         """The labels of the complete writes, oldest first."""
-        return [write.label for write in self._writes()]
+        names = sorted(name for write in self._writes() for name in [write.name, *write.replaces])
+        return [label for label in map(_label_of, names) if label != _COMPACTED]
 
     def has(self, label: str) -> bool:
         """Whether the write with this label is complete."""
-        return bool(self._writes(label))
+        return any(write.holds(label) for write in self._writes())
 
-    def _writes(self, label: str = "*") -> list[_Write]:
-        markers = glob(self.spark, f"{self.path}/[0-9]*.{label}.*/_SUCCESS")
-        return [_Write.in_folder(posixpath.dirname(marker)) for marker in markers]
+    def superseded_folders(self, as_of: float = math.inf) -> list[str]:
+        """The folders, relative to the table, that no reader who started at the Unix time `as_of` or later needs."""
+        writes = self._writes(as_of)
+        if not writes:
+            return []
+        current, kept = {write.name for write in writes}, {part for write in writes for part in write.keeps}
+        partly_kept = {posixpath.dirname(part) for part in kept}
+        superseded = []
+        for name in takewhile(lambda name: name < writes[-1].name, self._names()):
+            if name in partly_kept:
+                superseded += [part for part in self._partitions_in(name) if part not in kept]
+            elif name not in current:
+                superseded.append(name)
+        return superseded
+
+    def _names(self) -> list[str]:
+        return [posixpath.basename(folder) for folder in files.glob(self.spark, f"{self.path}/[0-9]*.*.*")]
+
+    def _partitions_in(self, name: str) -> list[str]:
+        return [f"{name}/{posixpath.basename(path)}" for path in files.glob(self.spark, f"{self.path}/{name}/part=*")]
+
+    def _writes(self, as_of: float = math.inf) -> list[_Write]:
+        """The writes that make up the table, oldest first. Those that were replaced are never opened."""
+        writes, replaced = [], set()
+        for name in reversed(self._names()):
+            folder = f"{self.path}/{name}"
+            if name not in replaced and files.existed(self.spark, f"{folder}/_SUCCESS", as_of):
+                note = files.read_text(self.spark, f"{folder}/{_NOTE}") if _label_of(name) == _COMPACTED else "{}"
+                writes.append(_Write(name, **json.loads(note)))
+                replaced.update(writes[-1].replaces)
+        return writes[::-1]
 
     def _new_folder(self, label: str) -> str:
-        if not label.replace("-", "_").isidentifier():
-            raise ValueError(f"A label may hold only letters, digits, '-' and '_', unlike {label!r}")
-        attempts = glob(self.spark, f"{self.path}/[0-9]*.*.*")
-        number = _Write.in_folder(attempts[-1]).number + 1 if attempts else 1
-        return f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
+        if not label.replace("-", "_").isidentifier() or label == _COMPACTED:
+            raise ValueError(f"A label may hold only letters, digits, '-' and '_', and may not be {_COMPACTED!r}.")
+        return self._numbered_folder(label)
+
+    def _compaction_folder(self, writes: Iterable[_Write], keeps: Sequence[str] = ()) -> str:
+        folder = self._numbered_folder(_COMPACTED)
+        replaces = sorted(name for write in writes for name in [write.name, *write.replaces])
+        files.write_text(self.spark, f"{folder}/{_NOTE}", json.dumps({"replaces": replaces, "keeps": keeps}))
+        return folder
+
+    def _numbered_folder(self, label: str) -> str:
+        last_number = max((int(name.partition(".")[0]) for name in self._names()), default=0)
+        return self.own_folders.new(self.path, f"{last_number + 1:08d}.{label}.")
 
-    def _writer(self, rows: DataFrame, *extra: str) -> DataFrameWriter:
-        columns = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()]
-        writer = rows.selectExpr(*columns, *extra).write
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()), *extra)
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+    def _scan(self, folders: Iterable[str], **extra: str) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl({**self.schema, **extra})).parquet(*paths)
 
     def _starting_rows(self) -> DataFrame:
         if self.initial is None:
@@ -86,112 +144,180 @@ class Table:
         lacking = {name: f"CAST(NULL AS {self.schema[name]})" for name in self.schema.keys() - self.initial.columns}
         return derive(self.initial, **lacking).selectExpr(*self.schema)
 
+    def _small_files(self, folders: Iterable[str], small_file_bytes: int) -> dict[str, list[int]]:
+        """The file sizes in those of `folders` whose files are small on average."""
+        found = {folder: files.file_sizes(self.spark, f"{self.path}/{folder}/*.parquet") for folder in folders}
+        return {folder: sizes for folder, sizes in found.items() if sum(sizes) <= len(sizes) * small_file_bytes}
+
 
 @dataclass(frozen=True)
 class AppendTable(Table):
-    """A table that only grows. Several threads may append to it at once."""
+    """A table that only grows. Several threads may append to it at once.
+
+    Attributes:
+        by_tenant: Cluster the files by `company_id`, so that `read_near` can skip most of them.
+    """
 
+    by_tenant: bool = False
     _first_write: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add `rows`, unless a write with this label is already complete."""
         with self._first_write:
             if self.initial is not None and not self.labels():
-                self._writer(self._starting_rows()).parquet(self._new_folder(INITIAL))
+                self._append(self._starting_rows(), INITIAL)
         if not self.has(label):
-            self._writer(rows).parquet(self._new_folder(label))
+            self._append(rows, label)
 
     def read(self) -> DataFrame:
-        """All rows."""
-        folders = [write.folder for write in self._writes()]
-        return self._scan(folders) if folders else self._starting_rows()
+        names = [write.name for write in self._writes()]
+        return self._scan(names) if names else self._starting_rows()
 
     def read_appended(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
-        return self._scan(write.folder for write in self._writes(label))
+        names = [write.name for write in self._writes() if write.holds(label)]
+        if _COMPACTED not in map(_label_of, names):
+            return self._scan(names)
+        return self._scan(names, _label="STRING").where(f"_label = {literal(label)}").drop("_label")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of the tenants in `rows`."""
+        names = [write.name for write in self._writes()]
+        if not (names and self.by_tenant):
+            return self.read()
+        scan = self._scan(names, _slot="INT")
+        return scan.where(scan["_slot"].isin(_distinct(rows, _TENANT_SLOT))).drop("_slot")
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        writes = self._writes()
+        sizes = self._small_files((write.name for write in writes), small_file_bytes)
+        small = [write for write in writes if write.name in sizes]
+        if len(small) > 1 or any(len(sizes[write.name]) > 1 and not write.replaces for write in small):
+            own_label = r"regexp_extract(_metadata.file_path, r'\.([^./]+)\.[^./]+/[^/]+$')"
+            rows = self._scan((write.name for write in small), _label="STRING")
+            rows = self._typed(rows, f"coalesce(_label, url_decode({own_label})) AS _label")
+            n_files = 1 + sum(sum(sizes[write.name]) for write in small) // (_MERGED_FILE_FACTOR * small_file_bytes)
+            merged = self._clustered(rows, n_files) if self.by_tenant else rows.coalesce(n_files)
+            _save(merged, self._compaction_folder(small))
+
+    def _append(self, rows: DataFrame, label: str) -> None:
+        rows = self._typed(rows)
+        _save(self._clustered(rows) if self.by_tenant else rows, self._new_folder(label))
+
+    def _clustered(self, rows: DataFrame, n_files: int | None = None) -> DataFrame:
+        ranges = ["_slot", *self.schema] if n_files is None else [n_files, "_slot", *self.schema]
+        return derive(rows, _slot=_TENANT_SLOT).repartitionByRange(*ranges).sortWithinPartitions("_slot")
 
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """The current row of each key, partitioned by month.
+    """The current row of each key, partitioned by month and by a hash bucket of `company_id`, if it has one.
 
-    An upsert writes new copies of only the months that it touches, and a read takes the newest copy of each
-    month. A sync of the current month therefore never rewrites the years before it.
+    A change reads only the buckets of its tenants, and writes new copies of only the partitions that it touches. A
+    read takes the newest copy of each. A large partition is written and read by many tasks.
 
     Attributes:
-        keys: The columns that identify a row.
+        keys: The columns that identify a row. All rows that a key has over time must be of one tenant.
         date: SQL for the date whose month a row is kept under. It may be null, and may change.
+        buckets: How many buckets a new table gets, by default one per shuffle partition. It keeps them for good.
     """
 
     keys: Sequence[str]
     date: str
+    buckets: int | None = None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those from just `before` the write with that label, if there is one."""
-        months = self._months(before)
-        return self._starting_rows() if months is None else self._scan(months.values())
+        parts = self._partitions(before)
+        return self._starting_rows() if parts is None else self._scan(parts.values())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows, without the months that cannot hold a key of `rows`."""
-        months = self._months()
-        if months is None or self.date not in self.keys:
-            return self.read()
-        return self._scan(months[month] for month in self._months_of(rows) if month in months)
+        """The current rows of at least the tenants in `rows`, and only of its months if it has a date of the key."""
+        parts = self._partitions()
+        return self._starting_rows() if parts is None else self._scan(self._near(rows, parts))
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace `rows`, one per key. They are read several times, so they should be cheap to read."""
         self._rewrite(rows, label, lambda stored: upsert(stored, rows, self.keys))
 
     def delete(self, rows: DataFrame, label: str) -> None:
-        """Remove the keys of `rows`, which must also have the table's date."""
+        """Remove the keys of `rows`, which must also have the table's tenant and date."""
         self._rewrite(rows, label, lambda stored: stored.join(rows, list(self.keys), "left_anti"))
 
+    def exchange(self, old: DataFrame, new: DataFrame, label: str) -> None:
+        """Delete `old` and upsert `new` in one write."""
+        both = old.unionByName(new)
+        self._rewrite(both, label, lambda stored: stored.join(both, list(self.keys), "left_anti").unionByName(new))
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole content of the table."""
         if not self.has(label):
-            self._write(rows, label, replacing=self._months() or [])
-
-    def superseded_folders(self) -> list[str]:
-        """The copies of months that have a newer copy. They can be deleted once every batch is finished."""
-        current = set((self._months() or {}).values())
-        return [folder for folder in self._month_folders(self._writes()) if folder not in current]
-
-    @property
-    def _month(self) -> str:
-        return f"coalesce(string(trunc({self.date}, 'MONTH')), 'undated')"
-
-    def _months_of(self, rows: DataFrame) -> set[str]:
-        return {month for (month,) in rows.selectExpr(self._month).distinct().collect()}
-
-    def _months(self, before: str | None = None) -> dict[str, str] | None:
-        """The newest folder of each month, or None if the table was not yet written."""
-        writes = list(takewhile(lambda write: write.label != before, self._writes()))
-        if not writes:
-            return None
-        return {folder.rpartition("=")[2]: folder for folder in self._month_folders(writes)}
-
-    def _month_folders(self, writes: Sequence[_Write]) -> list[str]:
-        complete = {write.folder for write in writes}
-        return [path for path in glob(self.spark, f"{self.path}/*/month=*") if posixpath.dirname(path) in complete]
+            parts = self._partitions() or {}
+            self._write(rows, self._new_folder(label), parts, replacing=parts)
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        writes, parts = self._writes(), self._partitions() or {}
+        fresh = [part for part in parts.values() if _label_of(part) != _COMPACTED]
+        scattered = [part for part, sizes in self._small_files(fresh, small_file_bytes).items() if len(sizes) > 1]
+        if len(writes) > 1 or scattered:
+            folder = self._compaction_folder(writes, keeps=sorted(set(parts.values()) - set(scattered)))
+            self._write(self._scan(scattered), folder, parts, replacing=[])
+
+    def _partitions(self, before: str | None = None) -> dict[str, str] | None:
+        """The newest folder of each partition, or None if the table was not yet written."""
+        writes = self._writes()
+        if before and any(write.replaces and write.holds(before) for write in writes):
+            raise LookupError(f"The state of {self.path} before {before} has been compacted away.")
+        writes = list(takewhile(lambda write: _label_of(write.name) != before, writes))
+        folders = [folder for write in writes for folder in [*write.keeps, *self._partitions_in(write.name)]]
+        return {folder.rpartition("=")[2]: folder for folder in folders} if writes else None
+
+    def _bucket(self, parts: dict[str, str]) -> str:
+        """SQL for a row's bucket, such as `3of16`. The count is that of the partitions already there."""
+        count = next((part.partition("_")[0].partition("of")[2] for part in parts), None)
+        count = count or self.buckets or shuffle_partitions(self.spark)
+        tenant = f"coalesce({OWNER}, company_id)" if OWNER in self.schema else "company_id"
+        return f"pmod(xxhash64({tenant}), {count}) || 'of{count}'" if "company_id" in self.schema else "'0of1'"
+
+    def _partition(self, parts: dict[str, str]) -> str:
+        return f"{self._bucket(parts)} || '_' || coalesce(string(trunc({self.date}, 'MONTH')), 'undated')"
+
+    def _near(self, rows: DataFrame, parts: dict[str, str]) -> list[str]:
+        if self.date in self.keys and self.date in rows.columns:
+            return [parts[part] for part in _distinct(rows, self._partition(parts)) if part in parts]
+        buckets = _distinct(rows, self._bucket(parts))
+        return [folder for part, folder in parts.items() if part.partition("_")[0] in buckets]
 
     def _rewrite(self, rows: DataFrame, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply `change` to the months that `rows` belong in, and to those that hold their keys now."""
+        """Apply `change` to the partitions that `rows` belong in, and to those that hold their keys now."""
         if self.has(label):
             return
-        months = self._months()
-        if months is None:
-            self._write(change(self._starting_rows()), label, replacing=[])
+        parts = self._partitions()
+        if parts is None:
+            self._write(change(self._starting_rows()), self._new_folder(label), {}, replacing=[])
             return
         if self.date not in self.keys:
-            replaced = lookup_existing(self._scan(months.values()), rows, self.keys)
+            replaced = lookup_existing(self._scan(self._near(rows, parts)), rows, self.keys)
             rows = rows.unionByName(replaced, allowMissingColumns=True)
-        touched = self._months_of(rows)
-        stored = self._scan(months[month] for month in touched if month in months)
-        self._write(change(stored), label, replacing=touched)
-
-    def _write(self, rows: DataFrame, label: str, replacing: Iterable[str]) -> None:
-        folder = self._new_folder(label)
-        # A month that loses its last row needs an empty copy, or its old one would stay the newest.
-        for month in replacing:
-            make_folder(self.spark, f"{folder}/month={month}")
-        self._writer(rows, f"{self._month} AS month").mode("append").partitionBy("month").parquet(folder)
+        touched = _distinct(rows, self._partition(parts)) & parts.keys()
+        self._write(change(self._scan(parts[part] for part in touched)), self._new_folder(label), parts, touched)
+
+    def _write(self, rows: DataFrame, folder: str, parts: dict[str, str], replacing: Iterable[str]) -> None:
+        # A partition that loses its last row needs an empty copy, or its old one would stay the newest.
+        for part in replacing:
+            files.make_folder(self.spark, f"{folder}/part={part}")
+        _save(self._typed(rows, f"{self._partition(parts)} AS part").hint("rebalance", "part"), folder, "part")
+
+
+def _label_of(name: str) -> str:
+    return name.split(".")[1]
+
+
+def _distinct(rows: DataFrame, value: str) -> set:
+    """The values of an expression that has only few, such as a partition's name."""
+    return {found for (found,) in rows.selectExpr(value).distinct().collect()}
+
+
+def _save(rows: DataFrame, folder: str, *partition_columns: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, "append", list(partition_columns) or None)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.schemas import INPUT_TABLES, ddl
 
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder. It may be one Parquet file or a folder of them."""
@@ -24,9 +26,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+    """Spread a scan that is too small to give each core a split, ahead of costly work on each row.
 
     A large table already has enough splits and is not shuffled. Naming a `row_key` saves a sort.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() < cores else scan
+    file_bytes = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    return scan.repartition(cores, *row_key) if int(str(file_bytes)) < cores * _LEAST_SPLIT_BYTES else scan

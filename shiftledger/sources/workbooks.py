@@ -7,10 +7,11 @@ limits a sheet to about a million rows. Everything after decoding works on rows,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shiftledger.schemas import TIMECARD_ROWS
 from shiftledger.sources import _xlsx
@@ -19,6 +20,8 @@ from shiftledger.sources.files import read_files, write_files
 # Send the decoder along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(_xlsx)
 
+ROWS_PER_BATCH = 4096
+
 _WORKBOOK_FILE = r"r'^(-?\d+)\.xlsx$'"
 _CELL = pa.struct({"kind": pa.string(), "text": pa.string(), "seconds": pa.int64()})
 _DECODED_ROW = pa.struct(
@@ -39,13 +42,19 @@ def land_workbooks(files: DataFrame, folder: str) -> None:
     write_files(present.selectExpr("concat(file_id, '.xlsx') AS name", "workbook AS content"), folder)
 
 
-def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id` and binary `workbook` of every file in a landing folder."""
-    return (
-        read_files(spark, folder, "*.xlsx")
+def scan_workbooks(folder: str, expected: DataFrame, if_absent: str = "NULL") -> DataFrame:
+    """`file_id` and binary `workbook` of each `expected` file in a landing folder.
+
+    Spark cannot tell an empty file from none. Both get `if_absent`, which is `X''` where all are known to be there.
+    """
+    found = (
+        read_files(expected.sparkSession, folder, "*.xlsx")
         .where(f"name RLIKE {_WORKBOOK_FILE}")
-        .selectExpr(f"bigint(regexp_extract(name, {_WORKBOOK_FILE}, 1)) AS file_id", "content AS workbook")
+        .selectExpr(f"try_cast(regexp_extract(name, {_WORKBOOK_FILE}, 1) AS BIGINT) AS file_id", "content AS workbook")
     )
+    ids = expected.select("file_id")
+    absent = ids.join(found.select("file_id"), "file_id", "left_anti").selectExpr("file_id", f"binary({if_absent})")
+    return found.join(ids, "file_id", "left_semi").union(absent)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -55,19 +64,20 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     a `detail`. Use `sheet_rows` and `failed_workbooks` to take the result apart.
     """
 
-    def decode_file(file_id: int, workbook: bytes | None) -> pa.StructArray:
+    def decode_file(file_id: int, workbook: bytes | None) -> list[pa.StructArray]:
+        """The rows in compact batches. None leaves before the last is read, since damage may show only then."""
         if workbook is None:
-            return pa.array([(file_id, None, None, "no_file", None)], _DECODED_ROW)
+            return [pa.array([(file_id, None, None, "no_file", None)], _DECODED_ROW)]
         try:
-            rows = _xlsx.active_sheet_rows(workbook)
-            return pa.array([(file_id, row_no, cells, None, None) for row_no, cells in rows], _DECODED_ROW)
+            rows = ((file_id, row_no, cells, None, None) for row_no, cells in _xlsx.active_sheet_rows(workbook))
+            return [pa.array(some, _DECODED_ROW) for some in batched(rows, ROWS_PER_BATCH)]
         except _xlsx.DAMAGE as error:
-            return pa.array([(file_id, None, None, "unreadable", f"{type(error).__name__}: {error}")], _DECODED_ROW)
+            return [pa.array([(file_id, None, None, "unreadable", f"{type(error).__name__}: {error}")], _DECODED_ROW)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, workbook in zip(batch["file_id"], batch["workbook"]):
-                yield pa.RecordBatch.from_struct_array(decode_file(file_id.as_py(), workbook.as_py()))
+                yield from map(pa.RecordBatch.from_struct_array, decode_file(file_id.as_py(), workbook.as_py()))
 
     return files.select("file_id", "workbook").mapInArrow(decode, _DECODED_DDL)
 

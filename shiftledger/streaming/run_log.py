@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftledger.functions.dates import local_date
 from shiftledger.functions.sql import derive, literal, named
 from shiftledger.operators.intervals import merge_intervals
+from shiftledger.operators.merge import lookup_existing
 from shiftledger.rules import PROCEDURE_FEED
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.store import KeyedTable
@@ -62,22 +63,24 @@ def stream_feed_uptime(
 ) -> DataStreamWriter:
     """Keep each tenant's periods of successful feed runs that are at most `max_gap_min` apart.
 
-    A late run can join two periods, so each batch is merged with the stored ones. Spark's session windows
+    A late run can join two periods, so each batch is merged with those of its tenants. Spark's session windows
     would do the same, but they sort all of a tenant's new runs in one task.
     """
 
     def update_periods(runs: DataFrame, label: str) -> None:
         # Runs in the same stretch of `max_gap_min` are always in one period, which bounds a tenant's rows.
         stretch = f"floor(unix_seconds(finished_at) / {max_gap_min * 60})"
-        pieces = runs.groupBy("company_id", *named(stretch=stretch)).agg(
-            *named(period_start="min(finished_at)", period_end="max(finished_at)", n_runs="count(*)")
-        )
-        periods = uptime.read(before=label).unionByName(pieces.drop("stretch"))
+        totals = named(period_start="min(finished_at)", period_end="max(finished_at)", n_runs="count(*)")
+        pieces = checkpoint(runs.groupBy("company_id", *named(stretch=stretch)).agg(*totals).drop("stretch"))
+        known = lookup_existing(uptime.read_near(pieces), pieces, ["company_id"])
+        periods = known.unionByName(pieces)
         # Subtracting timestamps would follow the session's wall clock, which jumps with daylight saving time.
         bounds = ("period_start", "period_end")
         in_micros = derive(periods, **{name: f"unix_micros({name})" for name in bounds})
         merged = merge_intervals(in_micros, ["company_id"], *bounds, max_gap_min * 60_000_000, n_runs="sum(n_runs)")
-        uptime.replace(derive(merged, **{name: f"timestamp_micros({name})" for name in bounds}), label)
+        merged = derive(merged, **{name: f"timestamp_micros({name})" for name in bounds})
+        current = checkpoint(merged.select(*FEED_UPTIME))
+        uptime.exchange(known.subtract(current), current.subtract(known), label)
 
     successes = log.where(f"source_name = {literal(PROCEDURE_FEED)} AND status = 'success'")
     return write_batches(successes.select("company_id", "finished_at"), uptime, checkpoint_folder, update_periods)

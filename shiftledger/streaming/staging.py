@@ -36,7 +36,7 @@ def open_status_board(spark: SparkSession, folder: str) -> KeyedTable:
 
 def open_new_versions(spark: SparkSession, folder: str) -> AppendTable:
     """The table that `stream_new_versions` keeps."""
-    return AppendTable(spark, folder, NEW_VERSIONS)
+    return AppendTable(spark, folder, NEW_VERSIONS, by_tenant=True)
 
 
 def stream_latest_status(
@@ -56,7 +56,7 @@ def stream_latest_status(
 
     def update_board(entries: DataFrame, label: str) -> None:
         arrived = checkpoint(summarise(entries))
-        known = lookup_existing(board.read(before=label), arrived, PROCEDURE_KEY)
+        known = lookup_existing(board.read_near(arrived), arrived, PROCEDURE_KEY)
         board.upsert(checkpoint(summarise(known.unionByName(arrived))), label)
 
     entries = map_procedures(staged, ["external_id", *shown], rules).selectExpr(
@@ -71,18 +71,24 @@ def stream_latest_status(
 
 
 def stream_new_versions(
-    staged: DataFrame, stored: DataFrame, announced: AppendTable, checkpoint_folder: str, rules: FeedRules = FeedRules()
+    staged: DataFrame,
+    stored: KeyedTable,
+    announced: AppendTable,
+    checkpoint_folder: str,
+    rules: FeedRules = FeedRules(),
 ) -> DataStreamWriter:
     """Append one row for each procedure state that is neither stored nor announced before.
 
     The output is its own state. A streaming `dropDuplicates` would hold every state for ever, and would
-    shuffle all the repeats of a hot procedure to one task.
+    shuffle all the repeats of a hot procedure to one task. Of both tables, a batch reads only its tenants' share.
     """
     state = [*PROCEDURE_KEY, "sync_hash"]
 
     def announce(seen: DataFrame, label: str) -> None:
-        unannounced = seen.distinct().join(announced.read(), state, "left_anti")
-        news = classify_changes(unannounced, stored, PROCEDURE_KEY, "sync_hash").where("change_type != 'unchanged'")
+        seen = checkpoint(seen.distinct())
+        unannounced = seen.join(announced.read_near(seen), state, "left_anti")
+        classified = classify_changes(unannounced, stored.read_near(seen), PROCEDURE_KEY, "sync_hash")
+        news = classified.where("change_type != 'unchanged'")
         announced.append(derive(news, is_new_procedure="change_type = 'inserted'"), label)
 
     states = map_procedures(staged, ["external_id", "sync_hash"], rules).select(*state)

@@ -34,5 +34,5 @@ def stream_presence(
 ) -> DataStreamWriter:
     """Apply workbooks as they arrive, in any order: a late, older report never overwrites a newer one."""
     return files.writeStream.option("checkpointLocation", checkpoint_folder).foreachBatch(
-        lambda landed, _: sync_presence(landing, warehouse, rules, landing.with_workbooks(landed))
+        lambda landed, _: sync_presence(landing, warehouse, rules, landed)
     )

@@ -18,7 +18,7 @@ def failing_at(warehouse: Warehouse, table_name: str, error: BaseException) -> W
 
     class Failing(type(table)):
         def _new_folder(self, label: str) -> str:
-            make_folder(self.spark, f"{super()._new_folder(label)}/month=2024-03-01")
+            make_folder(self.spark, f"{super()._new_folder(label)}/part=0of8_2024-03-01")
             raise error
 
     return replace(warehouse, **{table_name: Failing(**vars(table))})

@@ -9,9 +9,10 @@ from shiftledger.plans.publish import APPLICATION_TABLES, delivery_counts, publi
 from shiftledger.plans.warehouse import open_warehouse, read_current
 from shiftledger.queries import catalog
 from shiftledger.sources.database import sqlite_database
-from tests.support.feed import COMPANIES, pull
+from shiftledger.sources.files import OwnFolders
+from tests.support.feed import COMPANIES, pages, pull, staged
 from tests.support.frames import deliver, instant, tuples
-from tests.support.sheets import at, block, download
+from tests.support.sheets import at, block, download, grid_rows
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,7 @@ def command(spark):
     """Run a command in the session of the tests."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("shiftledger.cli.build_session", lambda master, settings: spark)
+        patch.setattr("shiftledger.scratch._made_by_this_process", OwnFolders())
         yield lambda *words: main([str(word) for word in words])
 
 
@@ -64,6 +66,49 @@ def test_changes_are_published_once_and_refusals_counted(spark, folder, tmp_path
     assert counts == [("daily_presence", 1, 0), ("hospital_procedures", 1, 1), ("technicians", 1, 0)]
 
 
+def test_the_database_keeps_its_own_ids_and_follows_every_repair(spark, command, tmp_path):
+    first, moved = (block("Ana", [["01/03/2024", at(hour)], ["02/03/2024", "FOLGA"]]) for hour in (19, 7))
+    data = deliver(
+        tmp_path / "data",
+        companies=COMPANIES,
+        feed_pulls=[pull(1, 0)],
+        feed_pages=pages(1, [{"id": 1, "situation": "Agendado"}, {"id": 2, "doctor": "Rui"}]),
+        timecard_files=[download(1, 0, first)],
+        staged_records=[staged(1, {"id": 1, "situation": "Realizado"}), staged(2, {"id": 3})],
+        timecard_reports=[{"report_id": 7, "company_id": "north", "downloaded_at": instant(60)}],
+        timecard_rows=grid_rows(7, moved),
+    )
+    place = ["--warehouse", tmp_path / "warehouse"]
+    warehouse, database = open_warehouse(spark, str(place[1])), sqlite_database(str(tmp_path / "application.db"))
+    with closing(database.connect()) as connection:
+        for table in APPLICATION_TABLES:
+            connection.execute(f"CREATE TABLE {table.name} ({', '.join(table.columns)}, UNIQUE ({', '.join(table.keys)}))")
+        connection.execute("INSERT INTO technicians VALUES ('their-id', 'north', 'Ana')")
+        connection.commit()
+        command("sync", "--landing", data, *place)
+        publish_changes(warehouse, database)
+        command("repair", "replay", "--data", data, *place)
+        command("repair", "rehash", "--watch", "doctor", *place)
+        command("repair", "purge", "--data", data, *place)
+        command("maintain", *place)
+        publish_changes(warehouse, database)
+
+        columns = ["external_id", "status", "sync_hash", "raw_data"]
+        copied = sorted(connection.execute(f"SELECT {', '.join(columns)} FROM hospital_procedures"))
+        assert copied == tuples(warehouse.procedures.read(), *columns)
+        assert [row[:2] for row in copied] == [("1", "Realizado"), ("2", ""), ("3", "")]
+        days = list(connection.execute("SELECT technician_id, work_date FROM daily_presence"))
+        assert days == [("their-id", "2024-03-02")] and warehouse.presence.read().count() == 1
+
+
+def test_a_query_takes_its_date_from_the_command_line(spark, command, folder, tmp_path):
+    for day, n_rows in [("2024-03-20", 2), ("2024-04-01", 0)]:
+        command("query", "filter_sync_window", "--data", folder, "--as-of", day, "--output", tmp_path / day)
+        assert spark.read.parquet(str(tmp_path / day)).count() == n_rows
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        command("query", "filter_sync_window", "--data", folder, "--cutoff", "2024-03-20")
+
+
 def test_a_warehouse_can_be_rebuilt_from_the_staging_of_another(spark, command, folder, tmp_path):
     def fingerprints(warehouse):
         return tuples(read_current(spark, str(warehouse), "hospital_procedures"), "external_id", "sync_hash")

@@ -64,6 +64,7 @@ def test_envelopes_of_sound_and_broken_pages(spark):
         '{"Total": 3, "Data": [{}]}': (True, 0, 0),
         **dict.fromkeys([None, "", "[]", '[{"total": 1}]', "<html>"], (False, 0, 0)),
         **dict.fromkeys(['{"total": 3, "data": [{}', "{} {}"], (False, 0, 0)),
+        **dict.fromkeys(['{"total":1}],"x":[2', '{"total":1}],"closed":true}', "{},{}"], (False, 0, 0)),
     }
     found = tuples(read_envelopes(pages_of(spark, expected)))
     assert [row[2:] for row in found] == list(expected.values())
@@ -90,13 +91,23 @@ def test_elements_stay_the_json_that_they_were(spark, data):
     assert [json.loads(text) for _, text in tuples(concat_pages(pages, reached), "pos", "raw_data")] == data
 
 
+def test_elements_keep_their_source_text_whatever_surrounds_them(spark):
+    elements = ["1e400", "12345678901234567890.123456789", r'"\ud83d,]"', r'{"a": "\\", "b": [{"c": [[1, 2], {}]}, 3]}']
+    elements += ["[ ]", '{ "data" : [1,2] }', r'"\"}é"', "-0"]
+    body = ' {"data": [9], "x": {"data": [8, 7]}, "d\\u0061ta" :\n[ ' + " ,\r\n".join(elements) + '\t] , "y": [6, 5]}\n'
+    pages = pages_of(spark, [body])
+    reached = cut_off_pages(read_envelopes(pages), input_frame(spark, "feed_pulls", [pull(1, 0)]))
+    assert tuples(concat_pages(pages, reached), "pos", "raw_data") == list(enumerate(elements))
+
+
 def test_landed_pages_come_back_unchanged(spark, tmp_path):
     bodies = ['{"total": 1,\r\n"data": ["é"]}', None, ""]
     land_pages(pages_of(spark, bodies), str(tmp_path))
     (tmp_path / "today").mkdir()
     (tmp_path / "today" / "pull-2-page-1.json").write_text('{\n"data": "ç"}', encoding="utf-8")
-    (tmp_path / "today" / "pull-2-page-2.json").touch()
-    expected = [(1, 1, bodies[0]), (1, 2, None), (1, 3, ""), (2, 1, '{\n"data": "ç"}'), (2, 2, "")]
+    (tmp_path / "today" / "pull-2-page-2.json").write_text(" ")
+    (tmp_path / "today" / "pull-2-page-3.json").touch()
+    expected = [(1, 1, bodies[0]), (1, 2, None), (1, 3, ""), (2, 1, '{\n"data": "ç"}'), (2, 2, " ")]
     assert tuples(scan_pages(spark, str(tmp_path))) == expected
 
 

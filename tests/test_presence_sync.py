@@ -62,6 +62,11 @@ def assert_newest_reports_won(warehouse):
         ("south", "Ana", 1, "dia", "presente", "07:00", None, 5),
         ("south", "Ana", 2, "noite", "presente", "19:00", None, 5),
     ]
+    last_row = len(CORRECTED_REPORT) - 1
+    assert tuples(warehouse.rejected_days.read().drop("departamento")) == [
+        (1, last_row - 2, "north", "Bia", "01/03/2024", "superseded", last_row - 1),
+        (1, last_row, "north", "Bia", "31/02/2024", "bad_date", None),
+    ]
     ids = tuples(warehouse.technicians.read(), "technician_id")
     assert len(ids) == len(set(ids)) == 3 and ("ana",) in ids
     assert tuples(warehouse.run_log.read(), "run_id") == [(1,), (2,), (3,), (4,), (5,), (9,)]
@@ -105,7 +110,7 @@ def test_an_unfinished_batch_is_not_completed_without_its_files(warehouse, land)
         sync_presence(landing, failing_at(warehouse, "technicians", Killed()))
     with pytest.raises(FileNotFoundError):
         sync_presence(landing, warehouse, files=landing.timecard_files().where("file_id != 9"))
-    assert tuples(warehouse.run_log.read(), "run_id", "status") == [(None, "error")]
+    assert tuples(warehouse.run_log.read(), "run_id", "status") == [(2, "error"), (3, "error"), (9, "error")]
 
 
 def test_a_late_older_report_never_overwrites_a_newer_one(spark, tmp_path, warehouse, land):
@@ -132,3 +137,12 @@ def test_purging_removes_only_the_time_clocks_rows_for_a_moved_day(spark, tmp_pa
     purge_stale_shifts(input_frame(spark, "timecard_rows", grid_rows(7, CORRECTED_REPORT)), reports, warehouse, "purge")
     assert tuples(warehouse.presence.read(), "day(work_date)") == [(1,), (3,)]
     assert tuples(warehouse.removed_presence.read(), "day(work_date)", "report_id") == [(2, 7)]
+
+
+def test_purging_from_an_old_archive_spares_what_a_newer_workbook_wrote(spark, warehouse, land):
+    sync_presence(land([download(1, 60, CORRECTED_REPORT)]), warehouse)
+    grid = input_frame(spark, "timecard_rows", grid_rows(7, FIRST_REPORT))
+    for minute, removed in [(59, []), (60, [(2, "dia")])]:
+        report = {"report_id": 7, "company_id": "north", "downloaded_at": instant(minute)}
+        purge_stale_shifts(grid, input_frame(spark, "timecard_reports", [report]), warehouse, f"purge-{minute}")
+        assert tuples(warehouse.removed_presence.read(), "day(work_date)", "shift") == removed

@@ -1,9 +1,12 @@
 import random
 from collections import Counter
+from itertools import batched
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shiftledger.analytics.reconciliation import procedure_totals
+from shiftledger.analytics.sync_health import freshness, outages
 from shiftledger.plans.procedure_sync import sync_procedures
 from shiftledger.plans.repairs import rehash_procedures, replay_staging
 from shiftledger.plans.warehouse import open_warehouse
@@ -141,19 +144,77 @@ def test_a_stream_equals_the_batch_even_if_all_is_delivered_again(spark, tmp_pat
     assert_all_pulls_applied_once(warehouse)
 
 
-def test_a_failed_write_is_logged_and_raised(spark, tmp_path):
-    warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.mark.parametrize("landings", [[[1, 2], [4, 6, 7, 8], [3], [5]], [[4], [5, 1], [2, 3, 6, 7, 8]]])
+def test_the_order_of_landing_never_changes_the_table(spark, tmp_path, landings):
+    warehouse, landed = open_warehouse(spark, str(tmp_path / "warehouse")), set()
+    for ids in landings:
+        landed.update(ids)
+        sync_procedures(land(spark, tmp_path, [marker for marker in PULLS if marker["pull_id"] in ids]), warehouse)
+        table, log = applied_one_by_one([marker for marker in PULLS if marker["pull_id"] in landed])
+        assert stored_rows(warehouse) == table
+    parts = " + ".join(f"records_{name}" for name in OUTCOMES)
+    assert tuples(warehouse.run_log.read(), "run_id", parts) == [row[:2] for row in log]
+
+
+def test_a_late_pull_decides_which_record_an_unchanged_fingerprint_comes_from(spark, tmp_path):
+    def deliver_pull(pull_id, statuses):
+        records = [{"id": n, "situation": status, "doctor": f"pull {pull_id}"} for n, status in enumerate(statuses)]
+        return Landing(spark, deliver(tmp_path, feed_pages=pages(pull_id, records), feed_pulls=[pull(pull_id, pull_id)]))
+
+    saved = [{"company_id": "north", "external_id": f"{n}", "sync_hash": fingerprint({"situation": "A"})} for n in range(4)]
+    warehouse = open_warehouse(spark, str(tmp_path / "w"), procedures=input_frame(spark, "hospital_procedures", saved))
+    deliver(tmp_path, companies=COMPANIES)
+    sync_procedures(deliver_pull(2, "AABB"), warehouse)
+    sync_procedures(deliver_pull(1, "ABAB"), warehouse)
+    found = tuples(warehouse.procedures.read(), "external_id", "status", "doctor")
+    assert found == [("0", None, None), ("1", "A", "pull 2"), ("2", "B", "pull 2"), ("3", "B", "pull 1")]
+
+
+def test_records_beyond_the_usual_parser_limits_are_stored_with_the_pages_after_them(spark, tmp_path):
+    deep = "[" * 1500 + "]" * 1500
+    extras = [f'"{"k" * 60_000}": 1', f'"sheet": {"9" * 2000}', f'"extra": {deep}', f'"bed": {deep}', '"n": 1e400', '"n": 0']
+    records = [f'{{"id": {n}, {extra}}}' for n, extra in enumerate(extras)]
+    bodies = [f'{{"total": 6, "data": [{a}, {b}]}}' for a, b in batched(records, 2)]
+    landed = [{"pull_id": 1, "page_no": page_no, "body": body} for page_no, body in enumerate(bodies, start=1)]
+    landing = Landing(spark, deliver(tmp_path, companies=COMPANIES, feed_pages=landed, feed_pulls=[pull(1, 0)]))
+    sync_procedures(landing, warehouse := open_warehouse(spark, str(tmp_path / "warehouse")))
+    stored = tuples(warehouse.procedures.read(), "int(external_id)", "raw_data", "length(external_sheet)")
+    assert stored == [(n, record, 2000 * (n == 1)) for n, record in enumerate(records)]
+
+
+@pytest.mark.parametrize("table", ["feed_runs", "procedures"])
+def test_a_failed_write_shows_in_monitoring_under_each_tenant_until_the_next_sync(spark, tmp_path, table):
+    landing, warehouse = land(spark, tmp_path, PULLS), open_warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(OSError):
-        sync_procedures(land(spark, tmp_path, PULLS), failing_at(warehouse, "feed_runs", OSError("disk full")))
-    logged = tuples(warehouse.run_log.read(), "source_name", "run_id", "status", "error_detail")
-    assert logged == [("procedure_feed", None, "error", "OSError: disk full")]
+        sync_procedures(landing, failing_at(warehouse, table, OSError("disk full")))
+    log = warehouse.run_log.read()
+    found = tuples(outages(log), "company_id", "first_error", "n_failed", "recovered_at")
+    assert found == [("north", "OSError: disk full", 5, None), ("south", "OSError: disk full", 1, None)]
+    failing = freshness(log, landing.companies()).where("health = 'failing'")
+    assert tuples(failing, "company_id", "source_name") == [("north", "procedure_feed"), ("south", "procedure_feed")]
+
+    sync_procedures(landing, warehouse)
+    log = warehouse.run_log.read()
+    assert stored_rows(warehouse) == applied_one_by_one(PULLS)[0]
+    assert tuples(log, "status", "run_id") == [("error", n) for n in range(1, 9)] + [("success", n) for n in range(1, 6)]
+    assert tuples(outages(log).where("company_id = 'south'"), "recovered_at IS NOT NULL") == [(True,)]
+    assert tuples(log, "count(DISTINCT log_id)") == [(13,)]
+
+
+def test_a_failure_before_any_pull_is_known_is_logged_without_a_tenant(spark, tmp_path):
+    warehouse = open_warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(AnalysisException):
+        sync_procedures(Landing(spark, str(tmp_path / "nowhere")), warehouse)
+    logged = tuples(warehouse.run_log.read(), "source_name", "run_id", "status", "contains(error_detail, 'nowhere')")
+    assert logged == [("procedure_feed", None, "error", True)]
 
 
 def test_rehashing_repairs_all_that_has_a_record(spark, tmp_path):
     rows = [("sound", fingerprint({}), "{}"), ("null", None, "{}"), ("old", "x", "{}"), ("lost", "x", None)]
     stored = [dict(zip(["external_id", "sync_hash", "raw_data"], row), company_id="north") for row in rows]
     saved = input_frame(spark, "hospital_procedures", stored)
-    table = open_warehouse(spark, str(tmp_path), procedures=saved).procedures
-    found = tuples(rehash_procedures(table, "first"), "external_id", "finding")
+    warehouse = open_warehouse(spark, str(tmp_path), procedures=saved)
+    found = tuples(rehash_procedures(warehouse, "first"), "external_id", "finding")
     assert found == [("lost", "no_raw_data"), ("null", "missing"), ("old", "outdated")]
-    assert tuples(rehash_procedures(table, "second"), "external_id", "old_hash") == [("lost", "x")]
+    assert tuples(rehash_procedures(warehouse, "second"), "external_id", "old_hash") == [("lost", "x")]
+    assert not list(tmp_path.glob("hospital_procedures/*.second.*/part=*"))

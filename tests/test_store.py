@@ -1,9 +1,11 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from shiftledger.scratch import new_folder, shared_folder
+from shiftledger.scratch import new_folder, shared_folder, working_tables
+from shiftledger.sources.files import OwnFolders
 from shiftledger.sources.store import AppendTable, KeyedTable
 from tests.support.frames import frame, tuples
 
@@ -34,7 +36,70 @@ def test_only_touched_months_are_rewritten_even_if_one_is_emptied(spark, table):
     assert tuples(table.read()) == [(1, JANUARY), (2, MARCH), (3, None)]
     assert tuples(table.read().where("contains(_metadata.file_path, '.move.')")) == [(2, MARCH)]
     assert tuples(table.read(before="move")) == [(1, JANUARY), (2, FEBRUARY), (3, None)]
-    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["month=2024-02-01"]
+    table.compact()
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["part=0of1_2024-02-01"]
+
+
+def tenant_rows(spark, count, tenant="concat('tenant-', id % 40)"):
+    return spark.range(count, numPartitions=4).selectExpr(f"{tenant} AS company_id", "id", f"DATE '{MARCH}' AS day")
+
+
+def test_a_change_for_one_tenant_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
+    def opened(buckets):
+        return KeyedTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, ["company_id", "id"], "day", buckets)
+
+    opened(buckets=4).upsert(tenant_rows(spark, 400), "load")
+    table, change = opened(buckets=99), tenant_rows(spark, 1).selectExpr("company_id", "id", "day + 1 AS day")
+    [own_file] = (Path(name.removeprefix("file://")) for name in table.read_near(change).inputFiles())
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if path != own_file}
+    for path in others:
+        path.write_bytes(b"Made unreadable on purpose.")
+    table.upsert(change, "change")
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 3 and [path.name for path in tmp_path.glob("*.change.*/part=*")] == [own_file.parent.name]
+    assert tuples(table.read(), "count(*)", f"count_if(day > DATE '{MARCH}')") == [(400, 1)]
+
+
+def test_a_hot_tenant_is_written_by_several_tasks_and_compacted_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, ["company_id", "id"], "day")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        table.upsert(tenant_rows(spark, 20_000, tenant="'hot'"), "load")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(table.read().inputFiles()) == 4
+    table.compact()
+    assert (len(table.read().inputFiles()), table.read().count(), table.labels()) == (1, 20_000, ["load"])
+
+
+@pytest.mark.parametrize("by_tenant", [False, True])
+def test_compacted_appends_keep_their_labels(spark, tmp_path, by_tenant):
+    log = AppendTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, by_tenant)
+    for labels in (["a", "b"], ["c-1", "a"]):
+        for label in labels:
+            log.append(tenant_rows(spark, 5, tenant=f"'{label}'"), label)
+        log.compact()
+    folders = set(tmp_path.iterdir())
+    log.compact()
+    assert set(tmp_path.iterdir()) == folders and len(log.superseded_folders()) == 4
+    assert (log.labels(), len(log.read().inputFiles()), log.read().count()) == (["a", "b", "c-1"], 1, 15)
+    assert tuples(log.read_appended("b"), "company_id") == [("b",)] * 5
+    assert log.read_near(tenant_rows(spark, 1, tenant="'c-1'")).count() == (5 if by_tenant else 15)
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as keep:
+        [path] = keep(spark.range(1, numPartitions=1)).inputFiles()
+    assert not Path(path.removeprefix("file://")).parent.exists()
+
+
+def test_a_folder_that_the_job_did_not_make_is_never_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    folders = OwnFolders()
+    own = Path(folders.new(str(tmp_path), "own-")).name
+    assert not folders.remove(spark, "theirs") and not folders.remove(spark, f"{own}/../theirs")
+    assert (tmp_path / "theirs").exists()
 
 
 def test_delete_and_replace(spark, table):

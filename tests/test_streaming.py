@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shiftledger.plans.warehouse import open_warehouse
 from shiftledger.schemas import INPUT_TABLES
 from shiftledger.streaming.run_log import open_feed_uptime, open_run_health, stream_feed_uptime, stream_run_health
 from shiftledger.streaming.runtime import run_until_idle, watch_folder
@@ -56,7 +57,7 @@ def test_a_late_record_is_counted_but_does_not_replace_a_newer_one(spark, tmp_pa
 def test_each_unseen_state_is_announced_once(spark, tmp_path):
     booked, done = {"id": 1, "situation": "Agendado"}, {"id": 1, "situation": "Realizado"}
     row = {"company_id": "north", "external_id": "1", "sync_hash": fingerprint(booked)}
-    stored = input_frame(spark, "hospital_procedures", [row])
+    stored = open_warehouse(spark, str(tmp_path), procedures=input_frame(spark, "hospital_procedures", [row])).procedures
     announced = open_new_versions(spark, str(tmp_path / "versions"))
     feed(
         spark,

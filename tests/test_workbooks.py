@@ -1,4 +1,5 @@
 from shiftledger.sources.workbooks import (
+    ROWS_PER_BATCH,
     decode_workbooks,
     failed_workbooks,
     land_workbooks,
@@ -21,9 +22,10 @@ def text_row(text):
 def test_a_landed_sheet_comes_back_cell_for_cell(spark, tmp_path):
     sheet = [["Cartão <Ponto>", None, 7, True], [], [" padded ", 2.5, False], *([at(0, n)] for n in range(-5, 1500))]
     folder = tmp_path / "time clock"
-    land_workbooks(input_frame(spark, "timecard_files", [download(1, 0, sheet), download(2, 0, None)]), str(folder))
+    files = input_frame(spark, "timecard_files", [download(1, 0, sheet), download(2, 0, None)])
+    land_workbooks(files, str(folder))
     assert [path.name for path in folder.iterdir()] == ["1.xlsx"]
-    rows = sheet_rows(decode_workbooks(scan_workbooks(spark, str(folder))))
+    rows = sheet_rows(decode_workbooks(scan_workbooks(str(folder), files)))
     assert rows.orderBy("row_no").toArrow().to_pylist() == [row for row in grid_rows(1, sheet) if row["cells"]]
 
 
@@ -71,7 +73,15 @@ def test_a_damaged_file_gives_a_reason_and_no_rows(spark, tmp_path):
     damaged = [b"", b"<html>", sound[:-40], workbook(text_row("cut") + "<row>"), unknown_string]
     for file_id, content in enumerate([sound, *damaged]):
         (tmp_path / f"{file_id}.xlsx").write_bytes(content)
-    files = decode_workbooks(scan_workbooks(spark, str(tmp_path)))
+    landed = spark.range(1 + len(damaged)).toDF("file_id")
+    files = decode_workbooks(scan_workbooks(str(tmp_path), landed, if_absent="X''"))
     assert tuples(sheet_cells(files), "file_id", "cell_text") == [(0, "sound")]
     problems = tuples(failed_workbooks(files), "file_id", "problem", "length(detail) > 0")
     assert problems == [(file_id + 1, "unreadable", True) for file_id in range(len(damaged))]
+
+
+def test_a_large_sheet_leaves_in_several_batches_unless_its_end_is_damaged(spark):
+    # The second file is cut off on purpose.
+    rows = text_row("sound") * (2 * ROWS_PER_BATCH + 1)
+    files = decoded(spark, workbook(rows), workbook(rows + "<row>"))
+    assert tuples(files.groupBy("file_id", "problem").count()) == [(0, None, 2 * ROWS_PER_BATCH + 1), (1, "unreadable", 1)]
