@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shiftledger.functions.json_text import MARK
 from shiftledger.plans.sync import run_sync
 from shiftledger.plans.warehouse import NAMED_PRESENCE
 from shiftledger.queries import catalog, feed, sql
@@ -11,9 +12,7 @@ from shiftledger.sources.tables import read_table
 from shiftledger.sources.workbooks import decode_workbooks, sheet_rows
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import assert_same_table, run_sql
-
-# Plan steps that compare all pairs or hand rows to Python one at a time.
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+from tests.support.plans import UNSCALABLE, plan_of, recorded_plans
 
 
 @pytest.fixture(scope="module")
@@ -24,19 +23,29 @@ def data_dir(request, tables_root, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_a_query_returns_what_its_statement_does(spark, data_dir, capsys, name):
-    result, expected = catalog()[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
-    assert not UNSCALABLE.search(plan_of(result, capsys))
+def test_a_query_returns_what_its_statement_does(spark, data_dir, name):
+    with recorded_plans() as plans:
+        result, expected = catalog()[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
+    assert not UNSCALABLE.search("".join([*plans, plan_of(result)]))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
 
 
+@pytest.mark.parametrize(("name", "column", "most"), [("feed_records", "body", 2), ("parse_timecards", "cells", 1)])
+def test_costly_columns_are_not_scanned_again_and_again(spark, data_dir, name, column, most):
+    with recorded_plans() as plans:
+        catalog()[name](spark, data_dir).write.format("noop").mode("append").save()
+    assert len(re.findall(rf"FileScan parquet \[[^\]]*{column}#", "".join(plans))) == most
+
+
+@pytest.mark.parametrize("name", ["classify_changes", "latest_run_change_counts"])
+def test_a_dry_run_writes_nothing(spark, data_dir, name):
+    with recorded_plans() as plans:
+        catalog()[name](spark, data_dir).count()
+    assert plans == []
+
+
 def test_syncing_workbooks_equals_a_backfill_of_their_rows(spark, tables_root, tmp_path):
     sample = f"{tables_root}/sf0.01"
     warehouse = run_sync(spark, sample, str(tmp_path / "warehouse"), sources=["timeclock"], saved_folder=sample)
@@ -52,11 +61,11 @@ def test_syncing_workbooks_equals_a_backfill_of_their_rows(spark, tables_root, t
     assert_same_table(warehouse.named_presence().select(*NAMED_PRESENCE), expected)
 
 
-def test_the_sync_window_reaches_the_scan(spark, data_dir, capsys):
-    plan = plan_of(feed.filter_sync_window(spark, data_dir), capsys)
+def test_the_sync_window_reaches_the_scan(spark, data_dir):
+    plan = plan_of(feed.filter_sync_window(spark, data_dir))
     assert "GreaterThanOrEqual(procedure_date,2024-02-01)" in plan
     assert "raw_data" not in plan
 
 
-def test_validating_a_record_does_not_parse_it_again(spark, data_dir, capsys):
-    assert plan_of(feed.map_procedures(spark, data_dir), capsys).count('{"body":[') == 1
+def test_validating_a_record_does_not_parse_it_again(spark, data_dir):
+    assert plan_of(feed.map_procedures(spark, data_dir)).count(f'{{"{MARK}":[, _json') == 1
