@@ -5,21 +5,7 @@ Positions are code points from 0, the end excluded. Each expression costs O(n lo
 
 from __future__ import annotations
 
-from shiftledger.functions.sql import literal
-
-
-def let(body: str, **values: str) -> str:
-    """`body` with these names bound, each evaluated once. Catalyst would copy a column into every use in a lambda."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def running(values: str, combine: str) -> str:
-    """The running total of an array by `combine`, a format of two arguments of which the second may be null."""
-    steps = f"sequence(0, int(log2(greatest(size({values}), 1))))"
-    combined = combine.format("_total", "get(_totals, _i - shiftleft(1, _step))")
-    return f"aggregate({steps}, {values}, (_totals, _step) -> transform(_totals, (_total, _i) -> {combined}))"
+from shiftledger.functions.sql import let, literal, running
 
 
 def matches(text: str, pattern: str, reach: int = 0) -> str:
@@ -33,7 +19,7 @@ def matches(text: str, pattern: str, reach: int = 0) -> str:
         f"transform(_found, (_value, _n) -> {match})",
         _gaps=f"split({text}, {literal(pattern)}, -1)",
         _lengths="transform(_found, (_value, _n) -> length(_gaps[_n]) + length(_value))",
-        _ends=running("_lengths", "{} + coalesce({}, 0)"),
+        _ends=running("_lengths"),
     )
     return let(f"if(size(_found) > 0, {located}, array())", _found=f"regexp_extract_all({text}, {literal(pattern)}, 0)")
 
