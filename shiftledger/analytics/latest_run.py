@@ -8,7 +8,13 @@ from shiftledger.functions.dates import local_date
 from shiftledger.functions.sql import derive
 from shiftledger.operators.audit import change_counts
 from shiftledger.operators.lookup import join_lookup
-from shiftledger.operators.merge import classify_changes, distinct_keys, lookup_existing, merge_changed
+from shiftledger.operators.merge import (
+    classify_changes,
+    distinct_keys,
+    keep_last_per_key,
+    lookup_existing,
+    merge_changed,
+)
 from shiftledger.operators.paging import FEED_LOOKAHEAD_DAYS, in_sync_window
 from shiftledger.operators.records import add_external_id, map_procedures, screen_procedures
 from shiftledger.operators.staging import (

@@ -69,6 +69,6 @@ def _describe_days(series: DataFrame) -> DataFrame:
         weeks.selectExpr("*", "explode(sequence(0, 6)) AS weekday"),
         n_actual="if(week = next_busy.week, next_busy.days[weekday], 0)",
         last_week="if(week = busy.week + 1, busy.days[weekday], 0)",
-        same_weekday=f"sums[weekday] * {to_mean}",
-        by_pattern=f"aggregate(sums, 0D, (total, on_day) -> total + on_day) * {to_mean} * pattern[weekday]",
+        same_weekday=f"sums[weekday] * ({to_mean})",
+        by_pattern=f"aggregate(sums, 0D, (total, on_day) -> total + on_day) * ({to_mean}) * pattern[weekday]",
     )

@@ -47,7 +47,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     while True:
         is_short = f"length(rest) <= {longest_short} + if(is_left, {MAX_EDITS}, 0)"
         finished.append(derive(texts.where(is_short), signature=f"explode(array_distinct({_deletions()}))"))
-        pieces = texts.selectExpr(*keys, "text", "is_left", f"inline(array_distinct({_pieces(longest_short)}))")
+        pieces = texts.selectExpr(*keys, "text", "is_left", f"inline({_pieces(longest_short)})")
         if (crowds := _crowds(pieces, keys)).isEmpty():
             break
         crowds = materialize(crowds)
