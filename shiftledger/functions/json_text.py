@@ -134,7 +134,8 @@ def escape_unprintable(text: str) -> str:
             WHEN piece >= ' ' THEN piece
             ELSE CASE ascii(piece) {short_escapes} ELSE {numeric_escape} END
         END), '')"""
-    restore = r"(_part, _n) -> if(_n = 0, _part, r'\u' || translate(left(_part, 4), 'ABCDEF', 'abcdef') || substr(_part, 5))"
+    in_lower_case = "translate(left(_part, 4), 'ABCDEF', 'abcdef') || substr(_part, 5)"
+    restore = rf"(_part, _n) -> if(_n = 0, _part, r'\u' || {in_lower_case})"
     restored = f"concat_ws('', transform(split(_escaped, '{MARK}'), {restore}))"
     return let(f"if(contains(_escaped, '{MARK}'), {restored}, _escaped)", _escaped=escaped)
 
@@ -147,7 +148,7 @@ def _with_tokens(text: str, body: str) -> str:
     flat = rf'{_STRING}|[^"\[\]{{}}]++'
     small_object = rf"\{{(?:{flat}|[\[{{](?:{flat})*+[\]}}])*+\}}"
     token = rf'\A\s*+\{{|\G(?:{_STRING}|[^"\[\]{{}},]++|{small_object})*+[\[\]{{}},]'
-    step = "CASE WHEN endswith(_token, ',') THEN 0 WHEN endswith(_token, '[') OR endswith(_token, '{') THEN 1 ELSE -1 END"
+    step = "if(endswith(_token, ','), 0, if(endswith(_token, '[') OR endswith(_token, '{'), 1, -1))"
     return let(
         body,
         _tokens=f"regexp_extract_all({text}, {literal(token)}, 0)",

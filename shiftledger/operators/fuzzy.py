@@ -41,8 +41,9 @@ def join_within_two_edits(left: DataFrame, right: DataFrame, keys: Sequence[str]
 
 def candidate_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """`keys`, `text` and `near` for each comparison that the join has to make."""
-    sides = [side.selectExpr(*keys, f"{column} AS text", f"{n == 0} AS is_left") for n, side in enumerate([left, right])]
-    texts = checkpoint(derive(sides[0].union(sides[1]).distinct(), signature="0L", rest="text"))
+    columns = [*keys, f"{column} AS text"]
+    both = left.selectExpr(*columns, "true AS is_left").union(right.selectExpr(*columns, "false"))
+    texts = checkpoint(derive(both.distinct(), signature="0L", rest="text"))
     finished, longest_short = [], _LONGEST_SHORT_TEXT
     while True:
         is_short = f"length(rest) <= {longest_short} + if(is_left, {MAX_EDITS}, 0)"
@@ -52,7 +53,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
             break
         crowds = materialize(crowds)
         finished.append(pieces.join(crowds, [*keys, "signature"], "left_anti"))
-        inner = derive(pieces.join(crowds, [*keys, "signature"]), rest="substr(rest, head + 1, length(rest) - head - tail)")
+        crowded = pieces.join(crowds, [*keys, "signature"])
+        inner = derive(crowded, rest="substr(rest, head + 1, length(rest) - head - tail)")
         texts, longest_short = materialize(inner.select(*texts.columns).distinct()), _LONGEST_SHORT_REST
 
     signed = reduce(DataFrame.unionByName, finished, pieces)

@@ -34,10 +34,10 @@ def replay_staging(staged: DataFrame, warehouse: Warehouse, label: str, rules: F
         warehouse.quarantine.append(rejects, label)
 
         stored = warehouse.procedures.read_near(valid)
-        before = stored.selectExpr(*PROCEDURE_KEY, "sync_hash AS old_hash", "status AS old_status", "true AS was_stored")
+        before = stored.selectExpr(*PROCEDURE_KEY, "sync_hash AS old_hash", "status AS old_status", "true AS existed")
         winners = replay_sightings(last_in_each_run(valid), stored).where("written IS NOT NULL")
         winners = winners.join(before, PROCEDURE_KEY, "left").selectExpr(
-            "written.staging_id", "old_hash", "old_status", "if(was_stored, 'updated', 'inserted') AS change_type"
+            "written.staging_id", "old_hash", "old_status", "if(existed, 'updated', 'inserted') AS change_type"
         )
         with working_tables(staged.sparkSession) as keep:
             _publish(map_procedures(staged.join(keep(winners), "staging_id"), rules=rules), warehouse, label)

@@ -82,7 +82,8 @@ def test_the_database_keeps_its_own_ids_and_follows_every_repair(spark, command,
     warehouse, database = open_warehouse(spark, str(place[1])), sqlite_database(str(tmp_path / "application.db"))
     with closing(database.connect()) as connection:
         for table in APPLICATION_TABLES:
-            connection.execute(f"CREATE TABLE {table.name} ({', '.join(table.columns)}, UNIQUE ({', '.join(table.keys)}))")
+            columns, keys = ", ".join(table.columns), ", ".join(table.keys)
+            connection.execute(f"CREATE TABLE {table.name} ({columns}, UNIQUE ({keys}))")
         connection.execute("INSERT INTO technicians VALUES ('their-id', 'north', 'Ana')")
         connection.commit()
         command("sync", "--landing", data, *place)

@@ -15,7 +15,8 @@ from tests.support.frames import deliver, tuples
 
 def land(spark, folder, pull_id, slug="north-clinic"):
     records = [{"id": 1, "situation": f"state {pull_id}"}, {"id": 100 + pull_id, "date": f"01/0{pull_id}/2024"}]
-    return Landing(spark, deliver(folder, feed_pages=pages(pull_id, records), feed_pulls=[pull(pull_id, pull_id, slug)]))
+    marker = pull(pull_id, pull_id, slug)
+    return Landing(spark, deliver(folder, feed_pages=pages(pull_id, records), feed_pulls=[marker]))
 
 
 def contents(warehouse):

@@ -3,7 +3,7 @@
 import random
 import unicodedata
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -50,14 +50,15 @@ def test_no_close_pair_is_missed_among_long_texts_that_are_mostly_alike(spark):
         return text[:place] + text[place + 1 :]
 
     typed, meant = ({variant() for _ in range(250)} for _ in range(2))
-    left, right = (frame(spark, [("a", text) for text in side], tenant="STRING", name="STRING") for side in (typed, meant))
+    left, right = (frame(spark, product("a", side), tenant="STRING", name="STRING") for side in (typed, meant))
     expected = sorted(("a", a, b, edits(a, b)) for a in typed for b in meant if edits(a, b) <= 2)
     assert tuples(join_within_two_edits(left, right, ["tenant"], "name")) == expected
 
 
 def test_long_names_with_one_beginning_are_not_compared_pair_by_pair(spark):
     def names(salt):
-        return spark.range(10_000).selectExpr("'a' AS tenant", f"repeat('maria ', 9) || left(md5(id || '{salt}'), 9) AS name")
+        name = f"repeat('maria ', 9) || left(md5(id || '{salt}'), 9) AS name"
+        return spark.range(10_000).selectExpr("'a' AS tenant", name)
 
     assert candidate_pairs(names("left"), names("right"), ["tenant"], "name").count() < 10_000
 

@@ -79,12 +79,14 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(procedure
 
 
 def test_the_models_hold_up_on_tables_that_played_no_part_in_their_design(spark, tables_root):
-    procedures, presence = (read_table(spark, f"{tables_root}/sf0.01", name) for name in ("hospital_procedures", "daily_presence"))
+    sample = f"{tables_root}/sf0.01"
+    procedures, presence = (read_table(spark, sample, name) for name in ("hospital_procedures", "daily_presence"))
     assert area_under_curve([row[2:] for row in tuples(predict_suspension(procedures, CUTOFF))]) >= 0.68
     assert area_under_curve([row[3:] for row in tuples(predict_missed_shift(presence, CUTOFF))]) >= 0.65
     actual, estimate = np.array(tuples(predict_duration(procedures, CUTOFF).dropna(), "actual_min", "predicted_min")).T
     assert np.abs(actual - estimate).mean() <= 0.4 * np.abs(actual - actual.mean()).mean()
-    daily = {row[:3]: row[3] for row in tuples(procedures.groupBy("company_id", "hospital_name", "procedure_date").count())}
+    counted = procedures.groupBy("company_id", "hospital_name", "procedure_date").count()
+    daily = {row[:3]: row[3] for row in tuples(counted)}
     forecast = tuples(forecast_demand(procedures, date(2024, 3, 4)))
     last_week = [daily.get((*row[:2], row[2] - timedelta(days=7)), 0) for row in forecast]
     actual, estimate = np.array([row[3:] for row in forecast]).T
@@ -93,7 +95,8 @@ def test_the_models_hold_up_on_tables_that_played_no_part_in_their_design(spark,
 
 def test_a_count_from_twenty_weeks_ago_still_moves_the_forecast(spark):
     def forecast(days_ago):
-        booked = [{"company_id": "north", "hospital_name": "A", "procedure_date": CUTOFF - timedelta(n)} for n in days_ago]
+        place = {"company_id": "north", "hospital_name": "A"}
+        booked = [{**place, "procedure_date": CUTOFF - timedelta(n)} for n in days_ago]
         return tuples(forecast_demand(input_frame(spark, "hospital_procedures", booked), CUTOFF), "n_forecast")
 
     usual = [n for n in range(1, 200) if n % 7 < 3 or n % 5 == 0]

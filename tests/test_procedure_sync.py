@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import batched
+from itertools import batched, product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -159,9 +159,10 @@ def test_the_order_of_landing_never_changes_the_table(spark, tmp_path, landings)
 def test_a_late_pull_decides_which_record_an_unchanged_fingerprint_comes_from(spark, tmp_path):
     def deliver_pull(pull_id, statuses):
         records = [{"id": n, "situation": status, "doctor": f"pull {pull_id}"} for n, status in enumerate(statuses)]
-        return Landing(spark, deliver(tmp_path, feed_pages=pages(pull_id, records), feed_pulls=[pull(pull_id, pull_id)]))
+        marker = pull(pull_id, pull_id)
+        return Landing(spark, deliver(tmp_path, feed_pages=pages(pull_id, records), feed_pulls=[marker]))
 
-    saved = [{"company_id": "north", "external_id": f"{n}", "sync_hash": fingerprint({"situation": "A"})} for n in range(4)]
+    saved = [{"company_id": "north", "external_id": n, "sync_hash": fingerprint({"situation": "A"})} for n in "0123"]
     warehouse = open_warehouse(spark, str(tmp_path / "w"), procedures=input_frame(spark, "hospital_procedures", saved))
     deliver(tmp_path, companies=COMPANIES)
     sync_procedures(deliver_pull(2, "AABB"), warehouse)
@@ -172,7 +173,8 @@ def test_a_late_pull_decides_which_record_an_unchanged_fingerprint_comes_from(sp
 
 def test_records_beyond_the_usual_parser_limits_are_stored_with_the_pages_after_them(spark, tmp_path):
     deep = "[" * 1500 + "]" * 1500
-    extras = [f'"{"k" * 60_000}": 1', f'"sheet": {"9" * 2000}', f'"extra": {deep}', f'"bed": {deep}', '"n": 1e400', '"n": 0']
+    extras = [f'"{"k" * 60_000}": 1', f'"sheet": {"9" * 2000}', f'"extra": {deep}', f'"bed": {deep}']
+    extras += ['"n": 1e400', '"n": 0']
     records = [f'{{"id": {n}, {extra}}}' for n, extra in enumerate(extras)]
     bodies = [f'{{"total": 6, "data": [{a}, {b}]}}' for a, b in batched(records, 2)]
     landed = [{"pull_id": 1, "page_no": page_no, "body": body} for page_no, body in enumerate(bodies, start=1)]
@@ -196,7 +198,7 @@ def test_a_failed_write_shows_in_monitoring_under_each_tenant_until_the_next_syn
     sync_procedures(landing, warehouse)
     log = warehouse.run_log.read()
     assert stored_rows(warehouse) == applied_one_by_one(PULLS)[0]
-    assert tuples(log, "status", "run_id") == [("error", n) for n in range(1, 9)] + [("success", n) for n in range(1, 6)]
+    assert tuples(log, "status", "run_id") == [*product(["error"], range(1, 9)), *product(["success"], range(1, 6))]
     assert tuples(outages(log).where("company_id = 'south'"), "recovered_at IS NOT NULL") == [(True,)]
     assert tuples(log, "count(DISTINCT log_id)") == [(13,)]
 

@@ -173,7 +173,7 @@ def test_no_text_can_pass_for_an_object_by_closing_what_it_is_parsed_in(spark):
 
 
 def test_half_a_surrogate_pair_is_fingerprinted_as_it_was_sent(spark):
-    beds = [r"\ud83d", r"a\uDE00é", r"😀", r"\ude00\ud83d😀", r"\\ud83d", r"\\\ud83dABCD", r"퟿", "?"]
+    beds = [r"\ud83d", r"a\uDE00é", r"\ud83d\ude00", r"\ude00\ud83d😀", r"\\ud83d", r"\\\ud83dABCD", r"\ud7ff", "?"]
     records = [f'{{"bed": "{bed}", "start": true, "end": null}}' for bed in beds]
     assert screened(spark, records, "sync_hash") == [(fingerprint(json.loads(record)), None) for record in records]
 

@@ -10,6 +10,7 @@ from shiftledger.sources.store import AppendTable, KeyedTable
 from tests.support.frames import frame, tuples
 
 SCHEMA = {"id": "INT", "day": "DATE"}
+OF_TENANTS = {"company_id": "STRING", **SCHEMA}
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
 
 
@@ -46,7 +47,7 @@ def tenant_rows(spark, count, tenant="concat('tenant-', id % 40)"):
 
 def test_a_change_for_one_tenant_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
     def opened(buckets):
-        return KeyedTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, ["company_id", "id"], "day", buckets)
+        return KeyedTable(spark, str(tmp_path), OF_TENANTS, ["company_id", "id"], "day", buckets)
 
     opened(buckets=4).upsert(tenant_rows(spark, 400), "load")
     table, change = opened(buckets=99), tenant_rows(spark, 1).selectExpr("company_id", "id", "day + 1 AS day")
@@ -62,7 +63,7 @@ def test_a_change_for_one_tenant_neither_reads_nor_rewrites_other_buckets(spark,
 
 
 def test_a_hot_tenant_is_written_by_several_tasks_and_compacted_again(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, ["company_id", "id"], "day")
+    table = KeyedTable(spark, str(tmp_path), OF_TENANTS, ["company_id", "id"], "day")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     try:
         table.upsert(tenant_rows(spark, 20_000, tenant="'hot'"), "load")
@@ -75,7 +76,7 @@ def test_a_hot_tenant_is_written_by_several_tasks_and_compacted_again(spark, tmp
 
 @pytest.mark.parametrize("by_tenant", [False, True])
 def test_compacted_appends_keep_their_labels(spark, tmp_path, by_tenant):
-    log = AppendTable(spark, str(tmp_path), {"company_id": "STRING", **SCHEMA}, by_tenant)
+    log = AppendTable(spark, str(tmp_path), OF_TENANTS, by_tenant)
     for labels in (["a", "b"], ["c-1", "a"]):
         for label in labels:
             log.append(tenant_rows(spark, 5, tenant=f"'{label}'"), label)

@@ -57,7 +57,8 @@ def test_a_late_record_is_counted_but_does_not_replace_a_newer_one(spark, tmp_pa
 def test_each_unseen_state_is_announced_once(spark, tmp_path):
     booked, done = {"id": 1, "situation": "Agendado"}, {"id": 1, "situation": "Realizado"}
     row = {"company_id": "north", "external_id": "1", "sync_hash": fingerprint(booked)}
-    stored = open_warehouse(spark, str(tmp_path), procedures=input_frame(spark, "hospital_procedures", [row])).procedures
+    saved = input_frame(spark, "hospital_procedures", [row])
+    stored = open_warehouse(spark, str(tmp_path), procedures=saved).procedures
     announced = open_new_versions(spark, str(tmp_path / "versions"))
     feed(
         spark,

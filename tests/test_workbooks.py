@@ -84,4 +84,5 @@ def test_a_large_sheet_leaves_in_several_batches_unless_its_end_is_damaged(spark
     # The second file is cut off on purpose.
     rows = text_row("sound") * (2 * ROWS_PER_BATCH + 1)
     files = decoded(spark, workbook(rows), workbook(rows + "<row>"))
-    assert tuples(files.groupBy("file_id", "problem").count()) == [(0, None, 2 * ROWS_PER_BATCH + 1), (1, "unreadable", 1)]
+    counts = tuples(files.groupBy("file_id", "problem").count())
+    assert counts == [(0, None, 2 * ROWS_PER_BATCH + 1), (1, "unreadable", 1)]

@@ -15,12 +15,13 @@ def march(day):
 
 
 def day_of(technician_id, work_date, status="presente", shift="dia", **more):
-    return {"company_id": "north", "technician_id": technician_id, "work_date": work_date, "status": status, "shift": shift} | more
+    key = {"technician_id": technician_id, "work_date": work_date, "shift": shift}
+    return {"company_id": "north", **key, "status": status, **more}
 
 
 def procedure(external_id, day, *names, **more):
-    slots = {f"technician{slot}": name for slot, name in enumerate(names, start=1)}
-    return {"company_id": "north", "external_id": external_id, "procedure_date": day, "hospital_name": "A", **slots, **more}
+    slots = {f"technician{slot}": name for slot, name in enumerate(names, start=1)} | more
+    return {"company_id": "north", "external_id": external_id, "procedure_date": day, "hospital_name": "A"} | slots
 
 
 def record(record_id, situation, **more):
@@ -59,10 +60,11 @@ TABLES = {
         day_of("bia", march(1), "folga"),
     ],
     "hospital_procedures": [
-        procedure("1", march(1), "ANA  LIMA", "Bia", work_shift="dia", start_time="08:00", patient_name="P", validated=True)
-        | {"status": "Agendado", "sync_hash": fingerprint(record(1, "Agendado"))},
-        procedure("2", march(2), "Bia", "Caio Reis", "Ana Lina", work_shift="noite", start_time="03:00", patient_name="P")
-        | {"status": "Agendado", "sync_hash": fingerprint(record(2, "Agendado")), "doctor": "stored"},
+        procedure("1", march(1), "ANA  LIMA", "Bia", work_shift="dia", start_time="08:00", patient_name="P")
+        | {"validated": True, "status": "Agendado", "sync_hash": fingerprint(record(1, "Agendado"))},
+        procedure("2", march(2), "Bia", "Caio Reis", "Ana Lina", work_shift="noite", start_time="03:00")
+        | {"patient_name": "P", "status": "Agendado", "sync_hash": fingerprint(record(2, "Agendado"))}
+        | {"doctor": "stored"},
         procedure("9", date(2024, 1, 9), "Ana Lina", "Nobody Known", hospital_name="B", status="Em andamento"),
     ],
     "staged_records": [
@@ -142,7 +144,10 @@ ANSWERS = {
         "field_name, n_changes, n_silent, n_procedures",
         [("status", 1, 0, 1), ("validated", 1, 0, 1), ("doctor", 1, 1, 1)],
     ),
-    "status_transitions": ("from_status, to_status, n_transitions, mean_seconds", [("Agendado", "Realizado", 1, 86_400)]),
+    "status_transitions": (
+        "from_status, to_status, n_transitions, mean_seconds",
+        [("Agendado", "Realizado", 1, 86_400)],
+    ),
     "daily_status_snapshots": (
         "day(snapshot_date), status, n_procedures, n_validated",
         [(11, "Agendado", 3, 0), (12, "Agendado", 3, 0), (12, "Realizado", 1, 1)],
@@ -150,7 +155,8 @@ ANSWERS = {
     "late_entry_lags": ("lag_days, n_procedures, cumulative_share", [(-1, 1, 0.5), (3, 1, 1)]),
     "dedupe_staged_runs": (
         "external_id, staging_id, n_copies, sighting_no",
-        [("1", 1, 1, 1), ("1", 4, 1, 2), ("1", 6, 2, 3), ("2", 2, 1, 1), ("2", 8, 1, 2), ("3", 3, 1, 1), ("4", 9, 1, 1)],
+        [("1", 1, 1, 1), ("1", 4, 1, 2), ("1", 6, 2, 3), ("2", 2, 1, 1), ("2", 8, 1, 2)]
+        + [("3", 3, 1, 1), ("4", 9, 1, 1)],
     ),
     "classify_changes": (
         "external_id, change_type, status, stored_status",
@@ -167,7 +173,8 @@ ANSWERS = {
     ),
     "timecard_corrections": (
         "report_id, previous_report_id, day(work_date), field_name, old_value, new_value",
-        [(7, 8, 5, "status", "falta", "presente"), (7, 8, 5, "entrada", None, "07:00"), (7, 8, 5, "saida", None, "12:00")],
+        [(7, 8, 5, "status", "falta", "presente"), (7, 8, 5, "entrada", None, "07:00")]
+        + [(7, 8, 5, "saida", None, "12:00")],
     ),
     "punch_worked_minutes": (
         "report_id, horas_trabalhadas_min, wrapped_min, punched_min, open_pairs",
