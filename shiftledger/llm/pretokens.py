@@ -52,7 +52,8 @@ def split_pretokens(texts: pa.Array, classes: np.ndarray) -> pa.ListArray:
     starts = np.flatnonzero(is_start[: len(joined) + 1])
     encoded = np.frombuffer(f"{joined}\0".encode(), np.uint8)
     byte_starts = np.flatnonzero(encoded & 0xC0 != 0x80)[starts].astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(byte_starts), pa.py_buffer(encoded)])
+    buffers = [None, pa.py_buffer(byte_starts), pa.py_buffer(encoded)]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
     return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), words)
 
 

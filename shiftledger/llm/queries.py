@@ -18,15 +18,16 @@ from shiftledger.llm.token_counts import count_tokens
 from shiftledger.llm.toxicity import classify, train_chain
 from shiftledger.llm.warc import read_warc, resolve_revisits, write_warc
 from shiftledger.scratch import new_folder
-from shiftledger.sources.tables import table_path
+from shiftledger.sources.tables import table_path, use_all_cores
 
 CONTEXT_TOKENS = 1024
 TRAINING_MIX = MixOptions(weights=(5, 2, 1), budget=1.5, max_epochs=2, block_size=CONTEXT_TOKENS)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One whole table of the corpus."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One whole table of the corpus, ready to be worked on by every core. Its first column is its id."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return use_all_cores(table, table.columns[0])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,7 +78,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict and probability of being toxic, from a chain that first estimates if it is spam."""
     docs = read_corpus_table(spark, data_dir)
     labels = derive(read_corpus_table(spark, data_dir, "labels"), spam="1 - quality")
-    return classify(docs, train_chain(docs, labels, ["spam", "toxic"])).select("doc_id", "is_toxic", "p_toxic", "p_spam")
+    chain = train_chain(docs, labels, ["spam", "toxic"])
+    return classify(docs, chain).select("doc_id", "is_toxic", "p_toxic", "p_spam")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's protected entities by kind, a digest of their spans, and all spans with the disclosing terms."""
 
     def listed(condition: str) -> str:
-        return f"concat_ws(',', transform(filter(spans, s -> {condition}), s -> concat_ws(':', s.kind, s.start, s.end)))"
+        each = "concat_ws(':', s.kind, s.start, s.end)"
+        return f"concat_ws(',', transform(filter(spans, s -> {condition}), s -> {each}))"
 
     return find_personal_data(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id",

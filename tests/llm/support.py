@@ -12,8 +12,8 @@ from tests.support.frames import frame
 # Pieces on which tokenizers and splitters disagree most easily.
 AWKWARD_PIECES = [
     *["'", "s", "t", "r", "e", "l", "ll", "v", "m", "d", "S", "a", "the", "ing", "1", "2024", "!", "-", "=", "."],
-    *[" ", "  ", "\n", "\r\n", "\t", "\x0b", "\xa0", " ", "\x1c", "\x85", "\0", "﻿"],
-    *["é", "é", "ß", "日本", "مرحبا", "٣", "Ⅷ", "😀", "\U000323b0", "<|endoftext|>", "<|endof", "<"],
+    *[" ", "  ", "\n", "\r\n", "\t", "\x0b", "\xa0", "\u2003", "\x1c", "\x85", "\0", "\ufeff"],
+    *["é", "e\u0301", "ß", "日本", "مرحبا", "٣", "Ⅷ", "😀", "\U000323b0", "<|endoftext|>", "<|endof", "<"],
 ]
 
 

@@ -29,8 +29,10 @@ LISTS = {
 TABLES = {
     "<table><tr><th>Name<th>Qty<tr><td>Fig<td>12<tr><td>Banana<td>3</table>": "Name    Qty\nFig     12\nBanana  3",
     "<table><td>a<br>bb<td>c<tr><td><td>d</table>": "a   c\nbb\n    d",
-    "<table><td colspan=2>wide one<td>x<tr><td rowspan=2>a<td>b<td>y<tr><td>c<td>z": "wide one  x\na  b      y\n   c      z",
-    "<table><td>日本<td>x<tr><td>é<td>y": "日本  x\né     y",
+    "<table><td colspan=2>wide one<td>x<tr><td rowspan=2>a<td>b<td>y<tr><td>c<td>z": (
+        "wide one  x\na  b      y\n   c      z"
+    ),
+    "<table><td>日本<td>x<tr><td>e\u0301<td>y": "日本  x\ne\u0301     y",
     "<table><caption>Cap<tfoot><td>f<tbody><td>b<thead><td>h</table>": "Cap\nh\nb\nf",
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>": "a  b   c  f\n   dd  e",
     "<table>stray<tr><div>too</div><td>cell</table>after": "stray\ntoo\n\ncell\n\nafter",
@@ -41,7 +43,7 @@ VISIBILITY = {
     "<div hidden><p>x</div><p style='color:red; DISPLAY : none'>y<p aria-hidden=true>z": "z",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>y</b></div>": "y",
     "<details>x<summary>s</summary><p>y</details><details open><summary>t</summary>z</details>": "s\nt\nz",
-    "<p class='a ad'>x<p id=n>y<p class=p>z<style>/* } */ .ad, p#n {display:none} @media print {.p {display:none}}": "z",
+    "<p class='a ad'>x<p id=n>y<p class=p>z<style>/*}*/.ad, p#n{display:none} @media print{.p{display:none}}": "z",
     "<svg><title>icon</title><desc/><text>shown</text></svg>": "shown",
 }
 REPAIRS = {
@@ -72,7 +74,9 @@ def test_no_nesting_of_visible_tags_loses_or_repeats_a_word(parts):
     assert sorted(re.findall(r"w\d+", render_html(page)[1])) == sorted(re.findall(r"w\d+", page))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><b>", "<td>", "<tr><td rowspan=9999>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><b>", "<td>", "<tr><td rowspan=9999>"]
+)
 def test_very_deep_and_very_wide_pages_keep_every_word(opening):
     assert render_html("<table><td>" + f"{opening}word " * 3000)[1].count("word") == 3000
 
@@ -91,5 +95,6 @@ def test_the_query_keeps_the_visible_words_of_every_sample_page_in_order(spark,
 
     pages = dict(tuples(queries.read_corpus_table(spark, f"{tables_root}/sf0.01", "pages"), "page_id", "html"))
     texts = dict(tuples(queries.page_texts(spark, f"{tables_root}/sf0.01"), "page_id", "text"))
-    stripped = {i: html.unescape(re.sub(r"(?s)<head>.*?</head>|<!--.*?-->|<[^>]*>", " ", page)) for i, page in pages.items()}
+    markup = re.compile(r"(?s)<head>.*?</head>|<!--.*?-->|<[^>]*>")
+    stripped = {i: html.unescape(markup.sub(" ", page)) for i, page in pages.items()}
     assert {i: words(text) for i, text in texts.items()} == {i: words(text) for i, text in stripped.items()}

@@ -29,7 +29,8 @@ def test_whole_groups_keeps_every_row_and_splits_no_group(keys, size):
 def test_long_chains_and_stars_are_connected_in_few_passes(spark):
     chance, passes = random.Random(0), []
     shuffled = chance.sample(range(100, 160), 60)
-    links = [(i, i + 1) for i in range(-30, 30)] + list(zip(shuffled, shuffled[1:])) + [(999, i) for i in range(200, 300)]
+    links = [(i, i + 1) for i in range(-30, 30)] + list(zip(shuffled, shuffled[1:]))
+    links += [(999, i) for i in range(200, 300)]
     with working_tables(spark) as keep:
         found = components(frame(spark, links * 2, item="BIGINT", root="BIGINT"), lambda r: passes.append(r) or keep(r))
         assert tuples(found) == in_order(least_connected({end for link in links for end in link}, links).items())

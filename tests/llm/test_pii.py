@@ -45,14 +45,15 @@ def plainly_masked(text):
 
 
 def test_entities_are_the_valid_matches_of_the_plain_patterns(spark):
-    pieces = ["a@b.co", "x_y", "@", ".", "-", " ", " ", "+", "(", ")", "1", "25", "256", "007", "10.0.0.1", "😀", "é", "\n"]
-    pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "99999999999999999999", "﻿", "_"]
+    pieces = ["a@b.co", "x_y", "@", ".", "-", " ", " ", "+", "(", ")", "1", "25", "256", "007", "10.0.0.1"]
+    pieces += ["😀", "é", "\n"]
+    pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "99999999999999999999", "\ufeff", "_"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(2000)]
     rows = find_personal_data(documents(spark, texts), DisclosureRules(min_texts=10**6)).toArrow().to_pylist()
     assert len(rows) == len(texts) and len({span["kind"] for row in rows for span in row["spans"]}) == 4
     for row in rows:
-        assert [(span["kind"], span["start"], span["end"]) for span in row["spans"]] == plain_spans(texts[row["doc_id"]])
+        assert [tuple(span.values())[:3] for span in row["spans"]] == plain_spans(texts[row["doc_id"]])
         assert row["sanitized"] == plainly_masked(texts[row["doc_id"]])
 
 

@@ -67,12 +67,13 @@ def test_a_value_on_a_limit_passes_and_the_first_broken_rule_is_named(spark):
     texts = [prose(1, 49), prose(1, 50), half_repeated, half_repeated.rpartition(" ")[0]]
     texts += [f"{passage} {prose(2, 60)} {passage}", "\n".join([prose(3, 60), *[prose(i, 1) * 5 for i in [4, 5] * 3]])]
     verdicts = tuples(measure_quality(documents(spark, texts)), "doc_id", "failed_rule")
-    assert [rule for _, rule in verdicts] == ["min_words", None, None, "repeat_words", "dup_5gram_share", "dup_line_share"]
+    assert verdicts == list(enumerate(["min_words", None, None, "repeat_words", "dup_5gram_share", "dup_line_share"]))
 
 
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     text = f"x y z {' '.join(map(str, range(400_000)))} x y z"
-    assert tuples(measure_quality(documents(spark, [text])), "n_words", "n_repeat_words", "kept") == [(400_006, 6, True)]
+    measured = measure_quality(documents(spark, [text]))
+    assert tuples(measured, "n_words", "n_repeat_words", "kept") == [(400_006, 6, True)]
 
 
 def test_odd_rows_are_judged_and_filtered_with_their_columns_intact(spark):

@@ -26,7 +26,8 @@ def labelled_texts(count, seed):
 
 def tables(spark, rows):
     labels = [(i, *row[1:]) for i, row in enumerate(rows)]
-    return documents(spark, [row[0] for row in rows]), frame(spark, labels, doc_id="BIGINT", **dict.fromkeys(CATEGORIES, "INT"))
+    columns = {"doc_id": "BIGINT"} | dict.fromkeys(CATEGORIES, "INT")
+    return documents(spark, [row[0] for row in rows]), frame(spark, labels, **columns)
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,8 @@ def test_held_out_sample_documents_are_classified_well(spark, tables_root):
     labelled = docs.join(labels, "doc_id").selectExpr("*", "pmod(xxhash64(text), 4) = 0 AS is_held_out")
     chain = train_chain(docs, labelled.where("NOT is_held_out"), ["spam", "toxic"])
     judged = classify(labelled.where("is_held_out"), chain).join(labels, "doc_id")
-    [(precision, recall)] = tuples(judged, "avg(toxic) FILTER (WHERE is_toxic)", "avg(int(is_toxic)) FILTER (WHERE toxic = 1)")
+    hits = "count_if(is_toxic AND toxic = 1)"
+    [(precision, recall)] = tuples(judged, f"{hits} / count_if(is_toxic)", f"{hits} / sum(toxic)")
     assert precision > 0.9 and recall > 0.9
 
 
