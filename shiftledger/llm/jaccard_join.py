@@ -3,7 +3,8 @@
 1. Equal shingle sets become one *item*, however many copies they have.
 2. Each *run* splits the items on a sampled token, and splits every large bucket again on further tokens. Similar
    sets tend to take the same path; a passage that many documents share stops holding them together.
-3. Small buckets are searched by brute force on MinHash sketches. The pairs that pass connect *families*.
+3. Small buckets are searched by brute force on MinHash sketches. The pairs that pass connect *families*. A large
+   bucket whose members are mostly similar is not split further, and is a family as it stands.
 4. Each family is checked on the full sets. A text is fetched once for that, not once for each run that found it.
 
 There are as many runs as the target recall needs. They are independent, and so go through the levels together.
@@ -30,6 +31,8 @@ from shiftledger.scratch import materialize, working_tables
 
 _SKETCH_TOKENS = 256
 _UNRELATED = 0.4  # Paths are deep enough to part all sets that are no more similar than this.
+_DENSE = 0.75  # Splitting hardly shrinks a bucket whose mean similarity is this share of the threshold.
+_DENSITY_TOKENS = 48
 _TILE_SHINGLES = 400_000
 
 
@@ -143,17 +146,32 @@ def _group_copies(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, depth: int, search: ChosenPaths, keep: Keep) -> DataFrame:
-    """Links that connect each family. What is still together at the last level is one family as it stands."""
-    sketches = sets.select("id", "size", "sketch")
-    levels = [keep(_shared_buckets(sets.selectExpr("id", "explode(paths) AS path")))]
-    is_large = f"n_members > {search.bucket_size}"
-    while len(levels) <= depth and not (large := levels[-1].where(is_large)).isEmpty():
-        levels.append(keep(_shared_buckets(_split(large.join(sketches, "id"), search))))
-
-    small = reduce(DataFrame.unionByName, levels).where(f"NOT {is_large}").select("id", "path").join(sketches, "id")
+    """Links that connect each family. A large bucket that is dense, or at the last level, is one family as it stands."""
+    sketches, is_large = sets.select("id", "size", "sketch"), f"n_members > {search.bucket_size}"
+    members, small, families = sets.selectExpr("id", "explode(paths) AS path"), [], []
+    for level in range(depth + 1):
+        buckets = keep(_shared_buckets(members))
+        small.append(buckets.where(f"NOT {is_large}").select("id", "path"))
+        if buckets.where(is_large).isEmpty():
+            break
+        large = keep(_add_density(buckets.where(is_large).join(sketches, "id")))
+        stops = "true" if level == depth else f"density >= {_DENSE * search.threshold}"
+        families.append(large.where(stops).select("id", "least_id"))
+        members = _split(large.where(f"NOT {stops}"), search)
+
+    in_order = reduce(DataFrame.union, small).join(sketches, "id").repartition("path").sortWithinPartitions("path", "size")
     brute_force = partial(_brute_force, threshold=search.threshold, min_agreeing=search.min_agreeing())
-    found = small.repartition("path").sortWithinPartitions("path", "size").mapInArrow(brute_force, "item LONG, root LONG")
-    return keep(found.union(levels[-1].where(is_large).select("id", "least_id")).distinct())
+    return keep(reduce(DataFrame.union, families, in_order.mapInArrow(brute_force, "item LONG, root LONG")).distinct())
+
+
+def _add_density(members: DataFrame) -> DataFrame:
+    """Add the mean similarity of all pairs in each bucket, from one pass over one bit of each sketch token.
+
+    Unequal tokens give independent signs, so the square of the mean sign is the share of the pairs that agree.
+    """
+    squares = [f"pow(avg(if(substring(sketch, {1 + i}, 1) < X'80', 1, -1)), 2)" for i in range(_DENSITY_TOKENS)]
+    mean = f"aggregate(array({', '.join(squares)}), 0D, (total, square) -> total + square) / {_DENSITY_TOKENS}"
+    return join_lookup(members, members.groupBy("path").agg(*named(density=mean)), ["path"], "inner")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
