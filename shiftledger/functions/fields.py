@@ -9,7 +9,7 @@ key from null, or `false` from `"false"`, so a field is read again as a variant
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,26 +19,31 @@ from shiftledger.functions.json_text import (
     mark_surrogates,
     may_hold_string,
     parse_object,
-    within_limits,
+    reduced_to_limits,
 )
-from shiftledger.functions.sql import derive_once, literal, literals
+from shiftledger.functions.sql import derive, literal, literals
 
 IS_OBJECT = "(_record IS NOT NULL)"
 
+_JSON = "coalesce(_reduced, raw_data)"
+
 # How Spark spells false, zero and the empty containers when it reads them as text.
 _FALSY_SPELLINGS = literals(["false", "0", "0.0", "-0.0", "[]", "{}"])
 
 
 def parse_fields(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Read the record's top-level `keys` into working columns. Of a repeated key the last one counts."""
-    readable = derive_once(rows, _json=within_limits("raw_data"))
-    return derive_once(readable, _record=parse_object("_json", _as_strings(keys)))
+    record = parse_object(_JSON, _as_strings(keys))
+    parsed = f"transform(array({reduced_to_limits('raw_data')}), _reduced -> struct(_reduced, {record}))"
+    return rows.drop("_reduced", "_record").selectExpr("*", f"inline({parsed}) AS (_reduced, _record)")
 
 
-def parse_surrogates(parsed: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Read `keys` once more, for `as_exact_text`, from the few records that have escaped surrogates."""
+def parse_surrogates(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Read `keys` once more, for `as_exact_text`, from the few records in which half a surrogate pair may be a `?`."""
     schema = literal(f"STRUCT<{_as_strings(keys)}>")
-    return derive_once(parsed, _marked=f"from_json({mark_surrogates('_json')}, {schema}, {READ_OPTIONS})")
+    may_have_one = " OR ".join(f"contains({sent_text(key)}, '?')" for key in keys)
+    marked = f"from_json({mark_surrogates(_JSON)}, {schema}, {READ_OPTIONS})"
+    return derive(parsed, _marked=f"if({may_have_one}, {marked}, NULL)")
 
 
 def sent_text(key: str) -> str:
@@ -83,7 +88,7 @@ def _as_strings(keys: Iterable[str]) -> str:
     return ", ".join(f"`{key}`: STRING" for key in dict.fromkeys(keys))
 
 
-def _variant(key: str, text: str = "_json") -> str:
+def _variant(key: str, text: str = _JSON) -> str:
     return f"from_json({text}, '`{key}` VARIANT', {READ_OPTIONS}).`{key}`"
 
 

@@ -42,11 +42,11 @@ def parsed_type(members: str) -> str:
     return f"STRUCT<{members}, {MARK}: BOOLEAN>"
 
 
-def within_limits(text: str) -> str:
-    """`text` in a form that Spark can read if it is a well-formed object, and only then.
+def reduced_to_limits(text: str) -> str:
+    """A form of `text` that Spark can read, if it is a well-formed object that Spark refuses; else null.
 
-    No option lets Spark read a key of over 50,000 characters, or return a value nested over 1,000 deep. In the rare
-    text that it refuses, very long keys and very deep containers are therefore emptied. No rule looks at either.
+    No option lets Spark read a key of over 50,000 characters, or return a value nested over 1,000 deep. Very long
+    keys and very deep containers are therefore emptied. No rule looks at either.
     """
     valid_character = r'[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
     long_key_or_string = rf'(")(?:{valid_character}){{{_LONGEST_KEY},}}+(")(?=\s*+:)|({_STRING}?)'
@@ -56,7 +56,7 @@ def within_limits(text: str) -> str:
         f"if({parse_object('_short', f'{MARK}_: INT')} IS NOT NULL, {shallow}, NULL)",
         _short=f"regexp_replace({text}, {literal(long_key_or_string)}, '$1$2$3')",
     )
-    return f"if(octet_length({text}) > 2000 AND json_object_keys({text}) IS NULL, {reduced}, {text})"
+    return f"if(octet_length({text}) > 2000 AND json_object_keys({text}) IS NULL, {reduced}, NULL)"
 
 
 def member_texts(text: str, element_separator: str = "','") -> str:
@@ -94,12 +94,11 @@ def element_texts(text: str, key: str) -> str:
 
 
 def mark_surrogates(text: str) -> str:
-    """JSON `text` with `MARK` for the `\\u` of each escaped surrogate; null if it has none.
+    """JSON `text` with `MARK` for the `\\u` of each escaped surrogate.
 
     A Spark string cannot hold half a surrogate pair. Marked, one survives parsing for `escape_unprintable`.
     """
-    marked = rf"regexp_replace(replace({text}, r'\\', r'\u005c'), r'\\u(?=[dD][89a-fA-F])', '{MARK}')"
-    return rf"if(contains({text}, r'\ud') OR contains({text}, r'\uD'), {marked}, NULL)"
+    return rf"regexp_replace(replace({text}, r'\\', r'\u005c'), r'\\u(?=[dD][89a-fA-F])', '{MARK}')"
 
 
 def may_hold_string(text: str, start: str) -> str:
@@ -145,8 +144,9 @@ def _with_tokens(text: str, body: str) -> str:
 
     An inner object with at most one level of containers in it stays in one token, so a page has one per record.
     """
-    flat = rf'{_STRING}|[^"\[\]{{}}]++'
-    small_object = rf"\{{(?:{flat}|[\[{{](?:{flat})*+[\]}}])*+\}}"
+    plain = r'[^"\[\]{}]*+'
+    flat_container = rf"[\[{{]{plain}(?:{_STRING}{plain})*+[\]}}]"
+    small_object = rf"\{{{plain}(?:(?:{_STRING}|{flat_container}){plain})*+\}}"
     token = rf'\A\s*+\{{|\G(?:{_STRING}|[^"\[\]{{}},]++|{small_object})*+[\[\]{{}},]'
     step = "if(endswith(_token, ','), 0, if(endswith(_token, '[') OR endswith(_token, '{'), 1, -1))"
     return let(

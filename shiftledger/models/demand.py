@@ -64,7 +64,7 @@ def _describe_days(series: DataFrame) -> DataFrame:
         .where("busy.week < 0")
         .selectExpr("*", "explode(sequence(busy.week + 1, coalesce(next_busy.week, 0))) AS week")
     )
-    to_mean = f"power({_DECAY}, week - 1 - busy.week) * (1 - {_DECAY}) / (1 - power({_DECAY}, week - opened))"
+    to_mean = f"power({_DECAY}, week - 1 - busy.week) * (1 - {_DECAY}D) / (1 - power({_DECAY}, week - opened))"
     return derive(
         weeks.selectExpr("*", "explode(sequence(0, 6)) AS weekday"),
         n_actual="if(week = next_busy.week, next_busy.days[weekday], 0)",

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shiftledger.functions.json_text import READ_OPTIONS, element_texts, parse_object, parsed_type, within_limits
-from shiftledger.functions.sql import derive, derive_once, first_that_holds, named
+from shiftledger.functions.json_text import READ_OPTIONS, element_texts, parse_object, parsed_type, reduced_to_limits
+from shiftledger.functions.sql import derive, derive_once, first_that_holds, let, named
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.operators.ordered import add_position, latest, least, look_back, slice_by_position, total
 from shiftledger.scratch import checkpoint
@@ -48,11 +48,13 @@ def page_by_date(
 def read_envelopes(pages: DataFrame) -> DataFrame:
     """One row per distinct page: whether it `is_object`, its declared `total` and its `n_records`."""
     # A well-formed page whose total or data has another type keeps the field that fits.
-    is_well_formed = f"{parse_object('body', 'total: STRING')} IS NOT NULL"
-    partial = f"if({is_well_formed}, from_json(body, '{parsed_type(_ENVELOPE)}', {READ_OPTIONS}), NULL)"
-    readable = derive_once(pages, body=within_limits("body"))
+    is_well_formed = f"{parse_object('readable', 'total: STRING')} IS NOT NULL"
+    partial = let(
+        f"if({is_well_formed}, from_json(readable, '{parsed_type(_ENVELOPE)}', {READ_OPTIONS}), NULL)",
+        readable=f"coalesce({reduced_to_limits('body')}, body)",
+    )
     return (
-        derive_once(readable, envelope=f"coalesce({parse_object('body', _ENVELOPE)}, {partial})")
+        derive_once(pages, envelope=f"coalesce({parse_object('body', _ENVELOPE)}, {partial})")
         .selectExpr(
             *PAGE_KEY,
             "envelope IS NOT NULL AS is_object",

@@ -68,4 +68,4 @@ def test_the_sync_window_reaches_the_scan(spark, data_dir):
 
 
 def test_validating_a_record_does_not_parse_it_again(spark, data_dir):
-    assert plan_of(feed.map_procedures(spark, data_dir)).count(f'{{"{MARK}":[, _json') == 1
+    assert plan_of(feed.map_procedures(spark, data_dir)).count(f'{{"{MARK}":[, coalesce(') == 1

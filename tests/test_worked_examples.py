@@ -45,6 +45,7 @@ FIRST_REPORT = [
 ]
 # The department stands in the first row, where the legacy search does not look for it.
 SECOND_REPORT = [[f"Departamento: {DAY_TEAM}"], ["Nome: Ana Lima"], ["05/03/2024", at(7), at(12), at(13)]]
+SECOND_REPORT.append(["32/03/2024"])
 
 TABLES = {
     "companies": COMPANIES[:2],
@@ -54,7 +55,8 @@ TABLES = {
     ],
     "daily_presence": [
         day_of("ana", date(2024, 2, 28), entrada="07:00", fonte="timeclock", horas_trabalhadas_min=100),
-        day_of("ana", march(1), entrada="07:00", saida="19:00", horas_trabalhadas_min=660, extra_min=30),
+        day_of("ana", march(1), entrada="07:00", saida="19:00", horas_trabalhadas_min=660, extra_min=30)
+        | {"fonte": "timeclock"},
         day_of("ana", march(1), shift="noite", entrada="19:00"),
         day_of("ana", march(5), "falta", fonte="manual", registered_by="clerk"),
         day_of("bia", march(1), "folga"),
@@ -190,7 +192,7 @@ ANSWERS = {
     "read_workbooks": (
         "file_id, row_no, col_no, cell_text, cell_seconds DIV 3600",
         [(1, 1, 0, f"Departamento: {DAY_TEAM}", None), (1, 2, 0, "Nome: Ana Lima", None), (1, 3, 0, "05/03/2024", None)]
-        + [(1, 3, 1, None, 7), (1, 3, 2, None, 12), (1, 3, 3, None, 13)],
+        + [(1, 3, 1, None, 7), (1, 3, 2, None, 12), (1, 3, 3, None, 13), (1, 4, 0, "32/03/2024", None)],
     ),
     "unreadable_workbooks": ("file_id, problem", [(2, "unreadable"), (3, "no_file")]),
     "sync_both_sources": (
@@ -198,6 +200,16 @@ ANSWERS = {
         [(1, 9, 1, 0, 0, 0), (2, 28, 0, 0, 1, 100), (3, 1, 1, 0, 1, 660), (3, 2, 1, 0, 0, 0), (3, 5, 0, 0, 1, 240)]
         + [(3, 9, 2, 2, 0, 0)],
     ),
+    "publish_repairs": (
+        "repair, record_key, day(work_date), shift, change_type, old_hash, new_hash",
+        [("replay", "1", None, None, "updated", *(fingerprint(record(1, s)) for s in ("Agendado", "Realizado")))]
+        + [("replay", key, None, None, "inserted", None, fingerprint(record(1, "Agendado"))) for key in "34"]
+        + [("purge", "Ana Lima", 1, "dia", "deleted", None, None)],
+    ),
+    "sync_presence_rejects": (
+        "file_id, row_no, company_id, nome, date_text, reject_reason",
+        [(1, 4, "north", "Ana Lima", "32/03/2024", "bad_date")],
+    ),
     "plan_fetch_windows": (
         "company_id, source_name, month(from_date), day(to_date), window_kind, n_stored, n_unfinished",
         [("north", "procedure_feed", 3, 12, "current", 2, 2), ("north", "procedure_feed", 1, 31, "catch_up", 1, 1)]
