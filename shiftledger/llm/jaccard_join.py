@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
-from shiftledger.llm.batches import equal_ranges, map_texts, offsets_of, small_batches, whole_groups, whole_text
-from shiftledger.llm.linking import TALLIES, Keep, assign_classes, components, local_roots, tally_links
-from shiftledger.llm.shingles import min_hashes, overlaps, shingle_sets
+from shiftledger.llm.batches import map_texts, offsets_of, whole_groups, whole_text
+from shiftledger.llm.families import tally_families
+from shiftledger.llm.linking import Keep, assign_classes, components, local_roots
+from shiftledger.llm.shingles import min_hashes, shingle_sets
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import materialize, working_tables
 
@@ -33,7 +34,6 @@ _SKETCH_TOKENS = 256
 _UNRELATED = 0.4  # Paths are deep enough to part all sets that are no more similar than this.
 _DENSE = 0.75  # Splitting hardly shrinks a bucket whose mean similarity is this share of the threshold.
 _DENSITY_TOKENS = 48
-_TILE_SHINGLES = 400_000
 
 
 @dataclass(frozen=True)
@@ -107,9 +107,11 @@ def jaccard_classes(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> Dat
         )
         members = keep(_group_copies(signed))
         items = members.where("id = item AND fingerprint IS NOT NULL")
-        candidates = _candidates(keep(signed.join(items, ["id", "fingerprint"], "left_semi")), depth, search, keep)
+        sets = keep(signed.dropDuplicates(["id", "fingerprint"]).join(items, ["id", "fingerprint"], "left_semi"))
+        candidates = _candidates(sets, depth, search, keep)
         related = keep(items.join(components(candidates, keep), "item").withColumnRenamed("root", "family"))
-        classes = assign_classes(members, _verify(related, texts, search), keep)
+        tallies = tally_families(_with_shingles(related, texts, search.n), search.threshold, search.tile_size, keep)
+        classes = assign_classes(members, tallies, keep)
         return materialize(classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept"))
 
 
@@ -146,7 +148,7 @@ def _group_copies(signed: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, depth: int, search: ChosenPaths, keep: Keep) -> DataFrame:
-    """Links that connect each family. A large bucket that is dense, or at the last level, is one family as it stands."""
+    """Links that connect each family. A large bucket that is dense, or at the last level, is a family as it is."""
     sketches, is_large = sets.select("id", "size", "sketch"), f"n_members > {search.bucket_size}"
     members, small, families = sets.selectExpr("id", "explode(paths) AS path"), [], []
     for level in range(depth + 1):
@@ -154,24 +156,25 @@ def _candidates(sets: DataFrame, depth: int, search: ChosenPaths, keep: Keep) ->
         small.append(buckets.where(f"NOT {is_large}").select("id", "path"))
         if buckets.where(is_large).isEmpty():
             break
-        large = keep(_add_density(buckets.where(is_large).join(sketches, "id")))
-        stops = "true" if level == depth else f"density >= {_DENSE * search.threshold}"
-        families.append(large.where(stops).select("id", "least_id"))
-        members = _split(large.where(f"NOT {stops}"), search)
+        large = keep(buckets.where(is_large).join(sketches, "id"))
+        final = keep(_densities(large).where(f"density >= {0 if level == depth else _DENSE * search.threshold}"))
+        families.append(large.join(final, "path", "left_semi").select("id", "least_id"))
+        members = _split(large.join(final, "path", "left_anti"), search)
 
-    in_order = reduce(DataFrame.union, small).join(sketches, "id").repartition("path").sortWithinPartitions("path", "size")
+    leaves = reduce(DataFrame.union, small).join(sketches, "id")
+    in_order = leaves.repartition("path").sortWithinPartitions("path", "size")
     brute_force = partial(_brute_force, threshold=search.threshold, min_agreeing=search.min_agreeing())
     return keep(reduce(DataFrame.union, families, in_order.mapInArrow(brute_force, "item LONG, root LONG")).distinct())
 
 
-def _add_density(members: DataFrame) -> DataFrame:
-    """Add the mean similarity of all pairs in each bucket, from one pass over one bit of each sketch token.
+def _densities(members: DataFrame) -> DataFrame:
+    """The mean similarity of all pairs in each bucket, from one pass over one bit of each sketch token.
 
     Unequal tokens give independent signs, so the square of the mean sign is the share of the pairs that agree.
     """
     squares = [f"pow(avg(if(substring(sketch, {1 + i}, 1) < X'80', 1, -1)), 2)" for i in range(_DENSITY_TOKENS)]
     mean = f"aggregate(array({', '.join(squares)}), 0D, (total, square) -> total + square) / {_DENSITY_TOKENS}"
-    return join_lookup(members, members.groupBy("path").agg(*named(density=mean)), ["path"], "inner")
+    return members.groupBy("path").agg(*named(density=mean))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -210,41 +213,15 @@ def _brute_force(batches: Iterable[pa.RecordBatch], threshold: float, min_agreei
         yield pa.record_batch({"item": ids, "root": ids[root]}).filter(ids != ids[root])
 
 
-def _verify(related: DataFrame, texts: DataFrame, search: ChosenPaths) -> DataFrame:
-    """The tallies of the true links within each family."""
-    n_tiles = f"int(ceil(greatest(count(*) / {search.tile_size}, least(sum(size) / {_TILE_SHINGLES}, count(*)))))"
-    tiled = derive(
-        join_lookup(related, related.groupBy("family").agg(*named(n_tiles=n_tiles)), ["family"]),
-        tile="pmod(xxhash64(id), n_tiles)",
-    )
-    paired = tiled.join(texts.hint("merge"), "id").selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
-    cells = paired.selectExpr(
-        "concat_ws(':', family, least(tile, other), greatest(tile, other)) AS cell",
-        "int(sign(tile - other)) AS side",
-        *["id", "n_copies", "fingerprint", "text"],
-    )
-    in_order = cells.repartition("cell").sortWithinPartitions("cell", "side", "id")
-    return in_order.mapInArrow(partial(_verify_cells, search=search), TALLIES)
-
-
-def _verify_cells(batches: Iterable[pa.RecordBatch], search: ChosenPaths) -> Iterator[pa.RecordBatch]:
-    """A cell holds one tile, with `side` 0, or two tiles with -1 and 1. Every pair of a family is in just one."""
-    for batch in whole_groups(small_batches(batches), "cell"):
-        batch, sets = _standing_rows(batch, shingle_sets(batch["text"], search.n))
-        sides, sizes = batch["side"].to_numpy(), np.array([len(each) for each in sets])
-        links = [np.empty((0, 2), np.int64)]
-        for start, end in equal_ranges(batch["cell"].to_numpy(zero_copy_only=False)):
-            left = slice(0, np.count_nonzero(sides[start:end] <= 0))
-            right = slice(np.count_nonzero(sides[start:end] < 0), end - start)
-            shared = overlaps(sets[start:end], left, right)
-            union = sizes[start:end][left, None] + sizes[start:end][right] - shared
-            pairs = np.argwhere(shared / union >= search.threshold) + [start, start + right.start]
-            links.append(pairs[pairs[:, 0] < pairs[:, 1]])
-        yield tally_links(batch["id"].to_numpy(), batch["n_copies"].to_numpy(), *np.concatenate(links).T)
-
-
-def _standing_rows(batch: pa.RecordBatch, sets: list[np.ndarray]) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-    """One row per cell and id: one with the text that stands for that id."""
-    rows = zip(batch["cell"].to_pylist(), batch["id"].to_pylist(), batch["fingerprint"].to_pylist())
-    chosen = {(cell, id_): i for i, (cell, id_, expected) in enumerate(rows) if _fingerprint(sets[i]) == expected}
-    return batch.drop_columns("text").take(np.fromiter(chosen.values(), np.int64)), [sets[i] for i in chosen.values()]
+def _with_shingles(related: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """Add to each item the `shingles` of the text that stands for it."""
+
+    def shingle(batch: pa.Array) -> dict[str, pa.Array]:
+        sets = shingle_sets(batch, n)
+        lists = pa.array([each.astype(np.int64) for each in sets], pa.list_(pa.int64()))
+        return {"found": pa.array(map(_fingerprint, sets), pa.binary()), "shingles": lists}
+
+    described = f"struct({', '.join(related.columns)}) AS member"
+    fetched = related.join(texts.hint("merge"), "id").selectExpr(described, "text")
+    sets = map_texts(fetched, lambda: shingle, "found BINARY, shingles ARRAY<BIGINT>", key="member")
+    return sets.where("found = member.fingerprint").select("member.*", "shingles").dropDuplicates(["id"])

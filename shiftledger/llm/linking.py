@@ -38,7 +38,15 @@ def tally_links(items: np.ndarray, n_copies: np.ndarray, a: np.ndarray, b: np.nd
     roots = local_roots(len(items), a, b)
     least = items.copy()
     np.minimum.at(least, roots, items)
-    return pa.record_batch({"item": items, "n_links": n_links.astype(np.int64), "root": least[roots]}).filter(n_links > 0)
+    tallies = pa.record_batch({"item": items, "n_links": n_links.astype(np.int64), "root": least[roots]})
+    return tallies.filter(n_links > 0)
+
+
+def tally_cliques(items: DataFrame, group: str) -> DataFrame:
+    """`TALLIES` for rows of `item` and `n_copies` of which any two in one `group` are known to be linked."""
+    cliques = items.groupBy(group).agg(*named(n_in_clique="sum(n_copies)", root="min(item)"))
+    in_cliques = join_lookup(items.select(group, "item", "n_copies"), cliques, [group])
+    return in_cliques.selectExpr("item", "n_in_clique - n_copies AS n_links", "root")
 
 
 def assign_classes(members: DataFrame, tallies: DataFrame, keep: Keep) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sets of word n-grams, their MinHash tokens and their exact overlaps."""
+"""Sets of word n-grams and their MinHash tokens."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow as pa
 from shiftledger.llm.batches import offsets_of
 from shiftledger.llm.words import ROLLING_BASE, hash_strings, scramble, sorted_set, split_words
 
-_COLUMNS_AT_ONCE = 4096
-
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its runs of `n` words. A shorter text is one run; a blank has none."""
@@ -35,25 +33,3 @@ def min_hashes(sets: Sequence[np.ndarray], seeds: np.ndarray, dtype: type) -> np
         for row, multiplier in zip(tokens, (scramble(seeds) | 1).astype(dtype)):
             np.minimum.reduceat(np.multiply(members, multiplier, out=permuted), starts, out=row)
     return tokens.T
-
-
-def overlaps(sets: Sequence[np.ndarray], left: slice, right: slice) -> np.ndarray:
-    """How many members each of `sets[left]` shares with each other set of `sets[right]`.
-
-    This is a product of 0/1 matrices, with a column only for the members that some such pair shares.
-    """
-    rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
-    coded = pa.array(np.concatenate(sets)).dictionary_encode()
-    codes, bounds = coded.indices.to_numpy(), offsets_of([len(each) for each in sets])
-    is_shared = np.bincount(codes) > 1
-    for side in (left, right):
-        is_shared &= np.bincount(codes[bounds[side.start] : bounds[side.stop]], minlength=len(is_shared)) > 0
-    rows, columns = rows[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
-
-    counts, n_columns = np.zeros((len(sets[left]), len(sets[right])), np.int64), int(is_shared.sum())
-    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
-        matrix = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
-        inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        matrix[rows[inside], columns[inside] - first] = 1
-        counts += (matrix[left] @ matrix[right].T).astype(np.int64)
-    return counts

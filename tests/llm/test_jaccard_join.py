@@ -45,6 +45,11 @@ def test_links_equal_brute_force_through_split_buckets_and_tiled_families(spark)
     assert tuples(found) == by_brute_force(dict(enumerate(texts)))
 
 
+def test_a_very_large_group_of_near_copies_is_counted_exactly(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} ', id) AS text")
+    assert tuples(jaccard_classes(docs).groupBy("class_id", "n_links").count()) == [(0, 19_999, 20_000)]
+
+
 def test_pairs_on_the_threshold_are_linked_and_pairs_just_below_are_not(spark):
     texts = []
     for seed in range(200):
@@ -63,7 +68,8 @@ def test_tokens_agree_as_often_as_the_sets_are_similar():
 
 
 def test_a_higher_recall_or_deeper_paths_take_more_runs():
-    assert ChosenPaths(recall=0.9).runs(4) < ChosenPaths().runs(4) < ChosenPaths().runs(ChosenPaths().depth(10**11)) < 200
+    search = ChosenPaths()
+    assert ChosenPaths(recall=0.9).runs(4) < search.runs(4) < search.runs(search.depth(10**11)) < 200
     assert ChosenPaths(threshold=1).runs(5) == 1
     with pytest.raises(ValueError, match="recall"):
         ChosenPaths(recall=1)
@@ -81,7 +87,8 @@ def test_odd_rows_get_defined_classes(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 80)
-    docs = with_clashing_columns(rows_of(spark, [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None)]), "kept")
+    rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None)]
+    docs = with_clashing_columns(rows_of(spark, rows), "kept")
     assert tuples(drop_near_duplicates(docs)) == [(1, f"{text} more", "theirs"), (3, None, "theirs")]
     assert tuples(drop_near_duplicates(docs.limit(0))) == []
 
