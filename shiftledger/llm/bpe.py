@@ -42,7 +42,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 8 << 20) -> DataFrame:
     """`doc_id` and the token `ids` of every whole `text`, as tiktoken gives them. Special strings are ordinary text.
 
     Args:
@@ -124,15 +124,16 @@ def _explode_blocks(
         words.append(split_pretokens(batch["text"], classes))
         size += batch.nbytes
         if size >= block_bytes:
-            yield _block(pa.concat_arrays(doc_ids), pa.concat_arrays(words), n_buckets)
+            yield _block(doc_ids, words, n_buckets)
             doc_ids, words, size = [], [], 0
     if doc_ids:
-        yield _block(pa.concat_arrays(doc_ids), pa.concat_arrays(words), n_buckets)
+        yield _block(doc_ids, words, n_buckets)
 
 
-def _block(doc_ids: pa.Array, words: pa.ListArray, n_buckets: int) -> pa.RecordBatch:
+def _block(doc_ids: list[pa.Array], words: list[pa.ListArray], n_buckets: int) -> pa.RecordBatch:
     """One row: the distinct words by bucket, and for each position the index of its word in that order."""
-    coded = words.flatten().dictionary_encode()
+    coded = pa.chunked_array([some.flatten() for some in words]).dictionary_encode().combine_chunks()
+    n_words = np.concatenate([some.value_lengths() for some in words])
     buckets = (hash_strings(coded.dictionary) % n_buckets).astype(np.int64)
     order = np.argsort(buckets, kind="stable")
     buckets, distinct = buckets[order], coded.dictionary.take(order).to_numpy(zero_copy_only=False)
@@ -142,8 +143,8 @@ def _block(doc_ids: pa.Array, words: pa.ListArray, n_buckets: int) -> pa.RecordB
     ]
     return pa.record_batch(
         {
-            "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-            "n_words": [_pack(words.value_lengths().to_numpy())],
+            "doc_ids": pa.ListArray.from_arrays([0, len(n_words)], pa.concat_arrays(doc_ids)),
+            "n_words": [_pack(n_words)],
             "positions": [_pack(np.argsort(order).astype(np.int32)[coded.indices.to_numpy()])],
             "lists": pa.array([lists], pa.list_(pa.struct({"bucket": pa.int64(), "words": pa.binary()}))),
         }
@@ -169,6 +170,7 @@ def _encode_distinct_words(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> I
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
+            pa.default_memory_pool().release_unused()
             parts = block["encoded"].as_py() or [{"n_ids": _pack([]), "ids": _pack([])}]
             n_ids, ids = (np.concatenate([_unpack(part[name]) for part in parts]) for name in ("n_ids", "ids"))
             ids_of_word = pa.ListArray.from_arrays(offsets_of(n_ids), ids)
@@ -183,6 +185,8 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the token rows of each document together again. A broadcast join leaves them adjacent and in order."""
+    # Two workers serve this task, and both may still hold what they needed for the blocks.
+    pa.default_memory_pool().release_unused()
     waiting, n_waiting = [], 0
     for batch in batches:
         n_waiting += len(batch)
