@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
+from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import checkpoint, materialize
 
 MAX_EDITS = 2
@@ -44,23 +45,24 @@ def candidate_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], colu
     columns = [*keys, f"{column} AS text"]
     both = left.selectExpr(*columns, "true AS is_left").union(right.selectExpr(*columns, "false"))
     texts = checkpoint(derive(both.distinct(), signature="0L", rest="text"))
-    finished, longest_short = [], _LONGEST_SHORT_TEXT
+    signed_by, finished, longest_short = [*keys, "signature"], [], _LONGEST_SHORT_TEXT
     while True:
         is_short = f"length(rest) <= {longest_short} + if(is_left, {MAX_EDITS}, 0)"
         finished.append(derive(texts.where(is_short), signature=f"explode(array_distinct({_deletions()}))"))
         pieces = texts.selectExpr(*keys, "text", "is_left", f"inline({_pieces(longest_short)})")
-        if (crowds := _crowds(pieces, keys)).isEmpty():
+        fewer = named(fewer="least(count_if(is_left), count_if(NOT is_left))")
+        crowds = pieces.groupBy(signed_by).agg(*fewer).where(f"fewer > {_CROWD}")
+        if crowds.isEmpty():
             break
         crowds = materialize(crowds)
-        finished.append(pieces.join(crowds, [*keys, "signature"], "left_anti"))
-        crowded = pieces.join(crowds, [*keys, "signature"])
-        inner = derive(crowded, rest="substr(rest, head + 1, length(rest) - head - tail)")
-        texts, longest_short = materialize(inner.select(*texts.columns).distinct()), _LONGEST_SHORT_REST
+        finished.append(pieces.join(crowds, signed_by, "left_anti"))
+        crowded = checkpoint(pieces.join(crowds, signed_by, "left_semi").distinct())
+        texts, longest_short = materialize(_without_common_ends(crowded, signed_by)), _LONGEST_SHORT_REST
 
     signed = reduce(DataFrame.unionByName, finished, pieces)
     sought = signed.where("is_left").select(*keys, "signature", "text")
     offered = signed.where("NOT is_left").selectExpr(*keys, "signature", "text AS near")
-    return sought.join(offered, [*keys, "signature"]).drop("signature")
+    return sought.join(offered, signed_by).drop("signature")
 
 
 def _deletions() -> str:
@@ -88,22 +90,14 @@ def _pieces(longest_short: int) -> str:
             sequence(-{slack}, {slack}), shift -> transform(sequence(0, {_PIECES - 1}), piece -> {described})))))"""
 
 
-def _crowds(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The signatures of many texts on both sides, with the length of the `head` and `tail` common to their rests."""
+def _without_common_ends(texts: DataFrame, group: list[str]) -> DataFrame:
+    """Cut from each `rest` what all in its group begin and end with: as much as the least and the greatest share."""
 
     def common_start(text: str) -> str:
         is_same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
         return f"least(int(array_position(array_append({is_same}, false), false)) - 1, min(length(rest)))"
 
     head, tail = common_start("rest"), common_start("reverse(rest)")
-    return (
-        pieces.groupBy(*keys, "signature")
-        .agg(
-            *named(
-                fewer="least(count_if(is_left), count_if(NOT is_left))",
-                head=head,
-                tail=f"least({tail}, min(length(rest)) - {head})",
-            )
-        )
-        .where(f"fewer > {_CROWD}")
-    )
+    ends = texts.groupBy(group).agg(*named(head=head, tail=f"least({tail}, min(length(rest)) - {head})"))
+    cut = derive(join_lookup(texts, ends, group), rest="substr(rest, head + 1, length(rest) - head - tail)")
+    return cut.drop("head", "tail")
