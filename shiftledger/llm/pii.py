@@ -50,20 +50,26 @@ _KINDS = {
     ),
     "ip": _Kind(
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
-        "has_digit",
+        "has_number",
         "forall(split(m.value, '[.]'), part -> coalesce(try_cast(part AS INT) <= 255, false))",
         "m.value",
     ),
     "card": _Kind(
         r"[0-9](?:[\x20-]?[0-9])++",
-        "has_digit",
+        "has_number",
         f"length({_DIGITS}) BETWEEN 13 AND 19 AND aggregate({_LUHN_TERMS}, 0, (total, n) -> total + n) % 10 = 0",
         _DIGITS,
     ),
-    "phone": _Kind(r"\+[0-9][\x20().0-9-]+[0-9]", "contains(text, '+')", f"length({_DIGITS}) BETWEEN 9 AND 15", _DIGITS),
+    "phone": _Kind(
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        "contains(text, '+')",
+        f"length({_DIGITS}) BETWEEN 9 AND 15",
+        _DIGITS,
+    ),
 }
 ENTITY_KINDS = tuple(_KINDS)
 
+_LONG_NUMBER = r"[0-9][\x20().0-9-]{6}"
 _TERM = r"[\p{L}\p{M}]++"
 _TEXT = "coalesce(make_valid_utf8(text), '')"
 
@@ -93,7 +99,7 @@ def find_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules
     `term`, and then by start. Spans of different kinds may overlap.
 
     A null text counts as empty. A term exactly on the threshold is masked. Repeated rows and null ids each give a
-    row, an empty table gives none, and other columns are ignored. Work is O(n log n) in the length of a text.
+    row, an empty table gives none, and other columns are ignored. A text of any length is searched whole.
     """
     found = _add_spans(docs.selectExpr("doc_id", f"{_TEXT} AS text"), rules)
     return found.selectExpr("doc_id", "spans", f"{replace_spans('text', 'spans')} AS sanitized")
@@ -108,16 +114,16 @@ def sanitize(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
 def _add_spans(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """Add `spans`. Only the documents that may hold an entity are ever shuffled."""
-    marked = derive_once(texts, has_digit="text RLIKE '[0-9]'")
-    is_suspect = "has_digit OR contains(text, '@')"
-    suspects = derive_once(marked.where(is_suspect), document="xxhash64(doc_id, text)", mentions=_mentions(rules.reach))
+    marked = derive_once(texts, has_number=f"text RLIKE {literal(_LONG_NUMBER)}")
+    is_suspect = "has_number OR contains(text, '@')"
+    suspects = derive_once(marked.where(is_suspect), digest="unhex(md5(text))", mentions=_mentions(rules.reach))
     with working_tables(texts.sparkSession) as keep:
         mentioning = keep(_describe(suspects.where("size(mentions) > 0"), rules))
         masks = materialize(_masks(mentioning, keep(_disclosures(mentioning, texts, rules)), rules))
 
     entity_span = "struct(m.kind, m.start, m.end, '[' || upper(m.kind) || ']' AS replacement)"
-    spans = f"concat(transform(mentions, m -> {entity_span}), coalesce(term_spans, array()))"
-    masked = derive_once(suspects.join(masks, "document", "left"), spans=spans).select(*marked.columns, "spans")
+    spans = f"concat(transform(mentions, m -> {entity_span}), if(disclosing IS NULL, array(), {_term_spans(rules)}))"
+    masked = derive_once(suspects.join(masks, "digest", "left"), spans=spans).select(*marked.columns, "spans")
     return masked.unionByName(derive(marked.where(f"NOT ({is_suspect})"), spans="array()"))
 
 
@@ -139,56 +145,65 @@ def _generalized(term: str, rules: DisclosureRules) -> str:
 def _forms(text: str, rules: DisclosureRules) -> str:
     """The distinct terms of a text and their generalisations."""
     terms = f"array_distinct(regexp_extract_all({text}, {literal(_TERM)}, 0))"
-    return let(f"array_union(_terms, transform(_terms, term -> {_generalized('term', rules)}))", _terms=terms)
+    general = f"array_distinct(transform(_terms, term -> {_generalized('term', rules)}))"
+    return let(f"concat(_terms, {general})", _terms=terms)
 
 
 def _describe(docs: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Each mention's entity, and the forms near it. A word that reaches out of that range is not near."""
+    """Each different text with its `n_copies`, and for each mention its entity and the whole words `near` it."""
     before = f"if(length(m.before) > {rules.reach}, regexp_replace(m.before, {literal(f'^{_TERM}')}, ''), m.before)"
     after = f"if(length(m.after) > {rules.reach}, regexp_replace(m.after, {literal(_TERM + r'\z')}, ''), m.after)"
     near = _forms(f"lower({before} || ' ' || {after})", rules)
-    return docs.selectExpr(
-        "document",
-        "monotonically_increasing_id() AS row_no",
-        "xxhash64(text) AS text_hash",
-        "text",
-        f"transform(mentions, m -> struct(m.entity, {near} AS near)) AS mentions",
-    )
+    described = docs.withColumn("mentions", F.expr(f"transform(mentions, m -> struct(m.entity, {near} AS near))"))
+    return described.groupBy("digest").agg(*named(n_copies="count(*)", text="first(text)", mentions="first(mentions)"))
 
 
 def _disclosures(mentioning: DataFrame, texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """The pairs of `entity` and `form`, a term or generalisation, that reach the threshold over the whole corpus."""
     n_docs = texts.count()
-    mentions = mentioning.selectExpr("row_no", "text_hash", "inline(mentions)")
-    of_entity = mentions.groupBy("entity").agg(*named(n_entity="count(DISTINCT row_no)"))
     of_form = texts.selectExpr(f"explode({_forms('lower(text)', rules)}) AS form").groupBy("form").count()
-    near = mentions.selectExpr("row_no", "text_hash", "entity", "explode(near) AS form").distinct()
-    pairs = near.groupBy("entity", "form").agg(*named(n_both="count(*)", n_texts="count(DISTINCT text_hash)"))
+    of_entity = _entities(mentioning).groupBy("entity").agg(*named(n_entity="sum(n_copies)"))
+    mentions = mentioning.selectExpr("digest", "n_copies", "inline(mentions)")
+    near = mentions.selectExpr("digest", "n_copies", "entity", "explode(near) AS form").distinct()
+    pairs = near.groupBy("entity", "form").agg(*named(n_both="sum(n_copies)", n_texts="count(*)"))
     pairs = join_lookup(pairs.where(f"n_texts >= {rules.min_texts}"), of_entity, ["entity"], "inner")
     mutual_information = f"ln(n_both / count * {n_docs} / n_entity)"
-    threshold = f"ln({n_docs} / n_entity) / {rules.alpha}"
+    # An entity that is in every document carries no information, and nothing can disclose it.
+    threshold = f"nullif(ln({n_docs} / n_entity), 0) / {rules.alpha}"
     return join_lookup(pairs, of_form, ["form"], "inner").where(f"{mutual_information} >= {threshold} - 1e-9")
 
 
+def _entities(mentioning: DataFrame) -> DataFrame:
+    return mentioning.selectExpr("digest", "n_copies", "explode(array_distinct(mentions.entity)) AS entity")
+
+
 def _masks(mentioning: DataFrame, disclosures: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """For each `document` with terms that disclose one of its entities, their `term_spans`.
+    """For each text's `digest`, its forms that are `disclosing` one of its entities, if there are any.
 
     The join is on the form, for which the threshold leaves few entities, and not on an entity that may be anywhere.
     """
-    entities = mentioning.selectExpr("document", "explode(mentions.entity) AS entity").distinct()
-    at_risk = mentioning.join(entities.join(disclosures, "entity", "left_semi"), "document", "left_semi")
-    words = at_risk.dropDuplicates(["document"]).selectExpr("document", f"inline({matches('text', _TERM)})")
-    forms = words.selectExpr(
-        *["document", "start", "end", "value"],
-        f"posexplode(array(lower(value), {_generalized('lower(value)', rules)})) AS (level, form)",
+    entities = _entities(mentioning)
+    at_risk = mentioning.join(entities.join(disclosures, "entity", "left_semi"), "digest", "left_semi")
+    return (
+        at_risk.selectExpr("digest", f"explode({_forms('lower(text)', rules)}) AS form")
+        .join(disclosures.select("form", "entity"), "form")
+        .join(entities, ["digest", "entity"], "left_semi")
+        .groupBy("digest")
+        .agg(*named(disclosing="collect_set(form)"))
     )
-    terms = (
-        forms.join(disclosures.select("form", "entity"), "form")
-        .join(entities, ["document", "entity"], "left_semi")
-        .groupBy("document", "start", "end", "value")
-        .agg(*named(discloses="min(level) = 0", general_form_discloses="max(level) = 1"))
+
+
+def _term_spans(rules: DisclosureRules) -> str:
+    """A span for each term that is among `disclosing`. That list is spread over hash slots, since it may be long."""
+
+    def discloses(form: str) -> str:
+        return f"array_contains(_slots[pmod(hash({form}), _n_slots)], {form})"
+
+    is_removed = f"length(m.value) <= {rules.prefix} OR {discloses(_generalized('lower(m.value)', rules))}"
+    replacement = f"if({is_removed}, '[REDACTED]', {_generalized('m.value', rules)})"
+    found = f"filter({matches('text', _TERM)}, m -> {discloses('lower(m.value)')})"
+    return let(
+        f"transform({found}, m -> struct('term' AS kind, m.start, m.end, {replacement} AS replacement))",
+        _n_slots="int(sqrt(size(disclosing)))",
+        _slots="transform(sequence(0, _n_slots - 1), slot -> filter(disclosing, f -> pmod(hash(f), _n_slots) = slot))",
     )
-    is_removed = f"general_form_discloses OR length(value) <= {rules.prefix}"
-    replacement = f"if({is_removed}, '[REDACTED]', {_generalized('value', rules)})"
-    spans = f"sort_array(collect_list(struct('term' AS kind, start, end, {replacement} AS replacement)))"
-    return terms.where("discloses").groupBy("document").agg(*named(term_spans=spans))

@@ -78,6 +78,11 @@ def test_at_alpha_one_only_terms_that_fully_disclose_are_masked(spark):
     assert [(span.kind, text[span.start : span.end]) for span in found.spans] == masked
 
 
+def test_nothing_discloses_an_entity_that_every_document_has(spark):
+    texts = [f"Write to desk@example.org about {prose(seed, 3)}" for seed in range(4)]
+    assert set(tuples(find_personal_data(documents(spark, texts)), "size(spans)")) == {(1,)}
+
+
 def test_very_long_runs_and_very_many_matches_are_handled(spark):
     texts = ["7" * 300_000, "1-" * 100_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é 10.0.0.1 " * 20_000]
     found = tuples(find_personal_data(documents(spark, texts)), "doc_id", "size(spans)", "length(sanitized)")
