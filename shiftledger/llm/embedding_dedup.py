@@ -4,6 +4,9 @@ Equal vectors become one *item*. Every item is stored in one inverted list as a
 its nearest lists as a query. There, table lookups give its distance to each code; the exact cosine decides among
 the codes that are close enough. "Close enough" allows for each code's own error, so by the triangle inequality the
 codes lose no link. Recall depends only on the number of probes, which is calibrated.
+
+A crowded list is cut into cells. Its *core*, the members within half the allowed angle of its centroid, are all linked
+with each other and are only counted, so that a large group of near copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, named
 from shiftledger.llm.batches import equal_ranges, whole_groups
-from shiftledger.llm.linking import TALLIES, Keep, assign_classes, tally_links
+from shiftledger.llm.linking import TALLIES, Keep, assign_classes, tally_cliques, tally_links
 from shiftledger.llm.quantizer import Quantizer, train_quantizer
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import materialize, working_tables
@@ -72,9 +75,10 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.9, options: Index
             _search(items.where(f"size(vector) = {length}"), count, threshold, options, keep)
             for length, count in items.groupBy(F.size("vector")).count().where("count > 1").collect()
         ]
-        all_tallies = reduce(DataFrame.union, tallies, items.selectExpr("item", "0L AS n_links", "item AS root").limit(0))
-        classes = assign_classes(members, all_tallies, keep)
-        return materialize(classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"))
+        no_tallies = items.selectExpr("item", "0L AS n_links", "item AS root").limit(0)
+        classes = assign_classes(members, reduce(DataFrame.union, tallies, no_tallies), keep)
+        columns = ["id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"]
+        return materialize(classes.selectExpr(*columns))
 
 
 def _search(items: DataFrame, count: int, threshold: float, options: IndexOptions, keep: Keep) -> DataFrame:
@@ -83,20 +87,28 @@ def _search(items: DataFrame, count: int, threshold: float, options: IndexOption
     drawn = items.join(F.broadcast(chosen), "item").toArrow().sort_by("item")
     sample, random = _unit_vectors(drawn["vector"].combine_chunks()), np.random.default_rng(options.seed)
     n_lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
-    quantizer = train_quantizer(sample, n_lists, math.ceil(sample.shape[1] / options.subspace_width), random)
+    n_subspaces = math.ceil(sample.shape[1] / options.subspace_width)
+    quantizer = train_quantizer(sample, n_lists, n_subspaces, random, least_gap=_radius(threshold) / 2)
     n_probes = quantizer.probes_needed(sample, threshold, options.recall, random)
     shared = items.sparkSession.sparkContext.broadcast(tuple(quantizer))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _index(batches, Quantizer(*shared.value), n_probes)
+        return _index(batches, Quantizer(*shared.value), n_probes, threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
             for start, end in equal_ranges(batch["cell"].to_numpy(zero_copy_only=False)):
                 yield from _scan_cell(batch.slice(start, end - start), Quantizer(*shared.value), threshold)
 
-    indexed = keep(items.mapInArrow(index, f"{items.schema.toDDL()}, lists ARRAY<BIGINT>, code BINARY, error FLOAT"))
-    return _cells(indexed, options.tile_size).repartition("cell").sortWithinPartitions("cell").mapInArrow(scan, TALLIES)
+    added = "lists ARRAY<BIGINT>, code BINARY, error FLOAT, is_central BOOLEAN"
+    visits = _visits(keep(items.mapInArrow(index, f"{items.schema.toDDL()}, {added}")), options.tile_size)
+    scanned = _cells(visits).repartition("cell").sortWithinPartitions("cell").mapInArrow(scan, TALLIES)
+    return scanned.union(tally_cliques(visits.where("is_member AND in_core"), "list_no"))
+
+
+def _radius(cosine: float) -> float:
+    """The distance between unit vectors with this cosine."""
+    return math.sqrt(2 - 2 * cosine)
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
@@ -110,34 +122,58 @@ def _scaled(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _index(batches: Iterable[pa.RecordBatch], quantizer: Quantizer, n_probes: int) -> Iterator[pa.RecordBatch]:
+def _index(
+    batches: Iterable[pa.RecordBatch], quantizer: Quantizer, n_probes: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_SLACK
     for batch in filter(len, batches):
         vectors = _unit_vectors(batch["vector"])
         lists = quantizer.nearest_lists(vectors, n_probes)
         codes, errors = quantizer.encode(vectors, lists[:, 0])
+        centroids = quantizer.centroids[lists[:, 0]]
         yield pa.record_batch(
             {
                 **dict(zip(batch.schema.names, batch.columns)),
                 "lists": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_probes, lists.ravel()),
                 "code": [code.tobytes() for code in codes],
                 "error": errors,
+                "is_central": (vectors * centroids).sum(axis=1) > half_angle * np.linalg.norm(centroids, axis=1),
             }
         )
 
 
-def _cells(indexed: DataFrame, tile_size: int) -> DataFrame:
-    """Each item as a member of its list and as a visitor of its lists, in a grid of cells of bounded size."""
-    visits = indexed.selectExpr("*", "posexplode(array_prepend(lists, lists[0])) AS (probe, list_no)")
+def _visits(indexed: DataFrame, tile_size: int) -> DataFrame:
+    """Each item as a member of its list and as a visitor of its lists, with the size of that list's grid of cells."""
+    visits = derive(
+        indexed.selectExpr("*", "posexplode(array_prepend(lists, lists[0])) AS (probe, list_no)"),
+        is_member="probe = 0",
+        is_central="is_central AND probe <= 1",
+    )
+    n_central = "count_if(is_member AND is_central)"
+    n_core = f"if({n_central} > {tile_size}, {n_central}, 0)"
     grids = visits.groupBy("list_no").agg(
-        *named(n_rows=f"ceil(count_if(probe = 0) / {tile_size})", n_columns=f"ceil(count(*) / {8 * tile_size})")
+        *named(
+            n_rows=f"ceil((count_if(is_member) - {n_core}) / {tile_size})",
+            n_columns=f"ceil((count_if(NOT is_member) - {n_core}) / {8 * tile_size})",
+            n_core_tiles=f"ceil({n_core} / {tile_size})",
+        )
     )
-    as_member = "transform(sequence(1, n_columns), i -> array(list_no, 1 + pmod(xxhash64(item), n_rows), i))"
-    as_visitor = "transform(sequence(1, n_rows), i -> array(list_no, i, 1 + pmod(xxhash64(item), n_columns)))"
     # There is one grid per list, and the sample bounds the number of lists.
-    placed = visits.join(F.broadcast(grids.where("n_rows > 0")), "list_no").selectExpr(
-        "*", f"explode(if(probe = 0, {as_member}, {as_visitor})) AS place"
+    return derive(visits.join(F.broadcast(grids), "list_no"), in_core="is_central AND n_core_tiles > 0")
+
+
+def _cells(visits: DataFrame) -> DataFrame:
+    """A member is in one row of its grid and a visitor in one column. The core's are negative and never cross."""
+
+    def own(count: str) -> str:
+        return f"if(in_core, -1 - pmod(xxhash64(item), n_core_tiles), pmod(xxhash64(item), {count}))"
+
+    first, last = "if(in_core, 0, -n_core_tiles)", "if(is_member, n_columns, n_rows) - 1"
+    crossing = visits.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS other")
+    place = f"if(is_member, array(list_no, {own('n_rows')}, other), array(list_no, other, {own('n_columns')}))"
+    return crossing.selectExpr(
+        f"string({place}) AS cell", "list_no", "is_member", "item", "n_copies", "vector", "lists", "code", "error"
     )
-    return placed.selectExpr("string(place) AS cell", "list_no", "probe = 0 AS is_member", *indexed.columns)
 
 
 def _scan_cell(cell: pa.RecordBatch, quantizer: Quantizer, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -149,7 +185,7 @@ def _scan_cell(cell: pa.RecordBatch, quantizer: Quantizer, threshold: float) ->
     lengths = np.linalg.norm(vectors, axis=1)
     codes = np.frombuffer(b"".join(cell["code"].take(members).to_pylist()), np.uint8).reshape(len(members), -1)
     distances = quantizer.code_distances(vectors[visitors] / lengths[visitors, None], cell["list_no"][0].as_py(), codes)
-    reach = math.sqrt(2 - 2 * threshold) + cell["error"].to_numpy()[members]
+    reach = _radius(threshold) + cell["error"].to_numpy()[members]
     is_close = (distances <= (reach**2 + _ROUNDING_SLACK)[:, None]) & (items[members, None] != items[visitors])
 
     rows, columns = is_close.any(axis=1), is_close.any(axis=0)

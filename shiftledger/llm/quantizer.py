@@ -68,9 +68,20 @@ class Quantizer(NamedTuple):
         return np.concatenate(places)
 
 
-def train_quantizer(sample: np.ndarray, n_lists: int, n_subspaces: int, random: np.random.Generator) -> Quantizer:
-    """Fit the lists to `sample`, and 256 codes per subspace to what they leave over."""
+def train_quantizer(
+    sample: np.ndarray, n_lists: int, n_subspaces: int, random: np.random.Generator, least_gap: float = 0.0
+) -> Quantizer:
+    """Fit the lists to `sample`, and 256 codes per subspace to what they leave over.
+
+    Centroids closer than `least_gap` are merged. Otherwise a large group of near copies would be split into more
+    lists than are probed.
+    """
     centroids = _k_means(sample, n_lists, random)
+    leader = np.arange(len(centroids))
+    for i, centroid in enumerate(centroids):
+        if leader[i] == i:
+            leader[i:][np.linalg.norm(centroids[i:] - centroid, axis=1) < least_gap] = i
+    centroids = np.stack([centroids[leader == i].mean(axis=0) for i in np.unique(leader)])
     some = random.permutation(sample)[:_CODEBOOK_SAMPLE]
     residuals = _subvectors(some - centroids[_nearest(some, centroids)], n_subspaces)
     return Quantizer(centroids, np.stack([_k_means(part, 256, random) for part in residuals]))

@@ -42,11 +42,21 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
 def test_dense_groups_across_lists_and_tiles_count_each_link_once(spark):
     random = np.random.default_rng(1)
     centres = unit(random.standard_normal((3, 18)))
-    groups = [turned(np.tile(centres[0], (300, 1)), 0.95, random), turned(np.tile(centres[1], (60, 1)), 0.999, random)]
+    shapes = [(0, 300, 0.95), (1, 200, 0.999), (1, 40, 0.91)]
+    groups = [turned(np.tile(centres[centre], (count, 1)), cosine, random) for centre, count, cosine in shapes]
     vectors = np.concatenate([*groups, np.tile(groups[0][0], (200, 1)), random.standard_normal((100, 18)) * 7])
     vectors = random.permutation(vectors)
     options = IndexOptions(recall=1.0, tile_size=8, max_sample=64)
-    assert tuples(embedding_classes(embeddings(spark, enumerate(vectors.tolist())), 0.9, options)) == by_brute_force(vectors)
+    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())), 0.9, options)
+    assert tuples(found) == by_brute_force(vectors)
+
+
+def test_a_third_of_all_rows_as_near_copies_lose_no_link(spark):
+    random = np.random.default_rng(3)
+    others = unit(random.standard_normal((6000, 32)))
+    vectors = np.concatenate([turned(np.tile(others[0], (3000, 1)), 0.995, random), others[1:]])
+    found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())))
+    assert tuples(found.groupBy("n_links", "kept").count()) == [(0, True, 5999), (2999, False, 2999), (2999, True, 1)]
 
 
 def test_table_distances_are_within_each_codes_error_of_the_true_ones():
