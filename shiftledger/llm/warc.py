@@ -11,7 +11,6 @@ import hashlib
 import math
 import struct
 import uuid
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timezone
 from itertools import batched, cycle, islice
@@ -32,6 +31,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 _SUFFIX = ".warc.zst"
 _FRAME_HEADER, _FRAME_HEADER_BYTES = "<II", 8
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PAYLOAD_TYPE = "text/html; charset=utf-8"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _BLANK_LINE = b"\r\n\r\n"
 _SAMPLE_PER_DICTIONARY_BYTE = 32
@@ -65,7 +65,7 @@ def write_warc(
     """Write one record for each row of `page_id`, `url` and `html`, from the executors.
 
     Of the pages with equal payloads, in whichever archives, that with the least id is a response and the others
-    are revisits of it. Only digests are grouped to find them, and each page is shuffled once, by its id.
+    are revisits of it. Only digests are grouped to find them, and pages are spread over the archives by hash.
 
     Args:
         folder: Where to write. It must hold no archives yet.
@@ -76,7 +76,7 @@ def write_warc(
         captured_at: The date of the records; by default now.
 
     Null HTML is an empty payload, a null URL is `about:blank`, and characters that a URI may not hold are
-    percent-encoded. Null ids come last, and ties go to the least URL. Repeated rows each get a record. A page of
+    percent-encoded. Null ids come last, and ties go to the least URL. Repeated rows are one record. A page of
     any length is written whole, an empty table leaves an empty folder, and other columns are ignored.
     """
     spark = pages.sparkSession
@@ -85,22 +85,26 @@ def write_warc(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.selectExpr(
         "bigint(page_id) AS page_id", "coalesce(url, 'about:blank') AS url", "binary(coalesce(html, '')) AS payload"
-    )
+    ).selectExpr("*", "xxhash64(page_id, url, payload) AS row_hash")
 
-    def pack(key: tuple, own: pa.Table, originals: pa.Table) -> pa.Table:
-        content = compress_archive(list(_records(own, originals, date)), dictionary_bytes, level)
-        return pa.table({"name": [f"pages-{key[0].as_py():08d}{_SUFFIX}"], "content": [content]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            rows = pa.Table.from_batches(filled)
+            content = compress_archive(list(_records(rows, date)), dictionary_bytes, level)
+            yield pa.record_batch({"name": [f"pages-{rows['archive'][0].as_py():08d}{_SUFFIX}"], "content": [content]})
 
     with working_tables(spark) as keep:
-        digests = keep(captures.selectExpr("page_id", "url", "sha2(payload, 256) AS digest", "length(payload) AS size"))
-        total_bytes = digests.selectExpr("coalesce(sum(size + length(url)), 0)").first()[0]
-        archive = f"pmod(xxhash64(page_id, url), {total_bytes // archive_bytes + 1})"
-        large = derive(digests.where(f"size >= {min_revisit_bytes}"), archive=archive)
-        repeated = large.groupBy("digest").agg(*named(first="min(struct(isnull(page_id), page_id, url))", n="count(*)"))
-        originals = join_lookup(large.select("archive", "digest").distinct(), repeated.where("n > 1"), ["digest"], "inner")
-        originals = originals.select("archive", "digest", "first.page_id", "first.url")
-        grouped = derive(captures, archive=archive).groupBy("archive").cogroup(originals.groupBy("archive"))
-        write_files(grouped.applyInArrow(pack, "name STRING, content BINARY"), folder)
+        digests = derive(captures, digest="sha2(payload, 256)", size="length(payload)").drop("payload")
+        digests = keep(digests.groupBy(digests.columns).count())
+        total_bytes, has_repeats = digests.selectExpr("coalesce(sum(size + length(url)), 0)", "max(count) > 1").first()
+        if has_repeats:
+            captures = captures.distinct()
+        n_archives = total_bytes // archive_bytes + 1
+        archive = f"int(pmod(row_hash, {n_archives}))"
+        originals = _originals(derive(digests.where(f"size >= {min_revisit_bytes}"), archive=archive))
+        rows = derive(captures, archive=archive).unionByName(originals, allowMissingColumns=True)
+        one_per_task = rows.repartitionById(n_archives, "archive")
+        write_files(one_per_task.mapInArrow(pack, "name STRING, content BINARY"), folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,15 +168,22 @@ def split_archive(content: bytes) -> Iterator[tuple[int, bytes]]:
         yield offset, b"".join(parts)
 
 
-def _records(pages: pa.Table, originals: pa.Table, date: str) -> Iterator[bytes]:
-    """The records of one archive. They depend only on its rows, so a repeated task writes the same file."""
-    first_of = {row["digest"]: (row["page_id"], row["url"], row["digest"], 1) for row in originals.to_pylist()}
+def _originals(digests: DataFrame) -> DataFrame:
+    """For each archive and repeated `digest` in it, the `page_id` and `url` of the response."""
+    first = "min(struct(isnull(page_id), page_id, url))"
+    repeated = digests.groupBy("digest").agg(*named(first=first, n_pages="count(*)")).where("n_pages > 1")
+    found = join_lookup(digests.select("archive", "digest").distinct(), repeated, ["digest"], "inner")
+    return found.select("archive", "digest", "first.page_id", "first.url")
+
+
+def _records(rows: pa.Table, date: str) -> Iterator[bytes]:
+    """The records for an archive's pages and `_originals`. A repeated task makes the same, in any order of rows."""
+    pages, originals = rows.filter(rows["digest"].is_null()), rows.filter(rows["digest"].is_valid())
+    first_of = {row["digest"]: (row["page_id"], row["url"], row["digest"]) for row in originals.to_pylist()}
     in_order = pages.sort_by([(name, "ascending") for name in ("page_id", "url", "payload")])
-    seen = Counter()
     for page_id, url, payload in zip(*(in_order[name].to_pylist() for name in ("page_id", "url", "payload"))):
         digest = hashlib.sha256(payload).hexdigest()
-        seen[page_id, url, digest] += 1
-        capture = (page_id, url, digest, seen[page_id, url, digest])
+        capture = (page_id, url, digest)
         first = first_of.get(digest, capture)
         headers = {
             "WARC-Type": "response" if capture == first else "revisit",
@@ -183,12 +194,16 @@ def _records(pages: pa.Table, originals: pa.Table, date: str) -> Iterator[bytes]
             "Page-ID": page_id,
             "Content-Type": "application/http;msgtype=response",
         }
-        block = _message("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+        block = _message("HTTP/1.1 200 OK", {"Content-Type": _PAYLOAD_TYPE, "Content-Length": len(payload)})
         if capture == first:
             block += payload
         else:
-            headers["WARC-Profile"], headers["WARC-Refers-To"] = _REVISIT_PROFILE, _record_id(first)
-            headers["WARC-Refers-To-Target-URI"], headers["WARC-Refers-To-Date"] = quote(first[1], _URI_CHARACTERS), date
+            headers |= {
+                "WARC-Profile": _REVISIT_PROFILE,
+                "WARC-Refers-To": _record_id(first),
+                "WARC-Refers-To-Target-URI": quote(first[1], _URI_CHARACTERS),
+                "WARC-Refers-To-Date": date,
+            }
         yield _message("WARC/1.1", headers | {"Content-Length": len(block)}) + block + _BLANK_LINE
 
 
