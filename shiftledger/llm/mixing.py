@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, literal, named
 from shiftledger.operators.lookup import join_lookup
-from shiftledger.scratch import materialize
+from shiftledger.scratch import materialize, shuffle_partitions
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
 _WORD_WITH_SPACE = literal(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+")
+_WORDS_OF_SPAN = "slice(words, int(s.first_token + 1), int(s.n_tokens))"
 _DOCUMENT = ["doc_id", "doc_hash"]
 _SLICE_BITS = 12
 _TICKET_RANGES = 4096
@@ -106,7 +107,7 @@ def mix_blocks(docs: DataFrame, options: MixOptions) -> DataFrame:
     """The training blocks of `plan_mix`: `shard`, `slot`, `source` and `tokens`."""
     pieces = _with_rows(docs, plan_mix(docs, options), options.seed)
     words = pieces.selectExpr("row.source", "spans", f"regexp_extract_all(row.text, {_WORD}, 0) AS words")
-    cut = "transform(spans, s -> struct(s.shard, s.slot, s.place, slice(words, int(s.first_token + 1), int(s.n_tokens))))"
+    cut = f"transform(spans, s -> struct(s.shard, s.slot, s.place, {_WORDS_OF_SPAN}))"
     placed = words.selectExpr("source", f"inline({cut}) AS (shard, slot, place, tokens)")
     in_order = "flatten(sort_array(collect_list(struct(place, tokens))).tokens)"
     return placed.groupBy("shard", "slot", "source").agg(*named(tokens=in_order))
@@ -118,7 +119,7 @@ def mix_documents(docs: DataFrame, options: MixOptions) -> DataFrame:
     A text that is taken whole is unchanged. Otherwise it is cut to the tokens taken, with their white space.
     """
     in_epoch = "filter(spans, s -> s.epoch = epoch)"
-    cut = f"flatten(transform({in_epoch}, s -> slice(words, int(s.first_token + 1), int(s.n_tokens))))"
+    cut = f"flatten(transform({in_epoch}, s -> {_WORDS_OF_SPAN}))"
     part = f"transform(array(regexp_extract_all(row.text, {_WORD_WITH_SPACE}, 0)), words -> concat_ws('', {cut}))[0]"
     text = f"if(aggregate({in_epoch}.n_tokens, 0L, (total, n) -> total + n) = size, row.text, {part})"
     epochs = _with_rows(docs, plan_mix(docs, options), options.seed).selectExpr(
@@ -133,11 +134,12 @@ def _doc_hash(seed: int) -> str:
 
 def _with_rows(docs: DataFrame, mix: Mix, seed: int) -> DataFrame:
     """Each document that is taken from, as a struct `row`, with its `size` and its `spans` in text order."""
-    key = "struct(doc_id, doc_hash) AS document"
+    key = "concat_ws(':', doc_id, doc_hash) AS document"
     spans = mix.spans.groupBy(F.expr(key)).agg(
         *named(spans="sort_array(collect_list(struct(epoch, first_token, n_tokens, shard, slot, place)))")
     )
-    rows = docs.select(F.expr(f"struct(doc_id, {_doc_hash(seed)} AS doc_hash) AS document"), F.struct("*").alias("row"))
+    hashed = docs.select("doc_id", F.expr(_doc_hash(seed)).alias("doc_hash"), F.struct("*").alias("row"))
+    rows = hashed.selectExpr(key, "row")
     taken = spans.join(mix.documents.selectExpr(key, "size"), "document")
     return taken.join(rows.dropDuplicates(["document"]).hint("merge"), "document")
 
@@ -199,7 +201,8 @@ def _number_draws(drawn: DataFrame, sources: DataFrame) -> DataFrame:
         derive(totals, **{f"first_{n}": f"sum({n}) OVER (ORDER BY source_key) - {n}" for n in ("over", "under")})
     )
 
-    slots = counts.hint("rebalance").selectExpr("source_key", "shard", "before", "posexplode(slots) AS (i, slot)")
+    spread = counts.repartition(shuffle_partitions(counts.sparkSession), "source_key", "shard")
+    slots = spread.selectExpr("source_key", "shard", "before", "posexplode(slots) AS (i, slot)")
     slots = join_lookup(derive(slots, draw="before + i"), totals, ["source_key"], "inner")
     spare = slots.where("draw >= quota").selectExpr("shard", "slot", "first_over + draw - quota AS handover")
     lacking = totals.where("under > 0").selectExpr("*", "explode(sequence(count, quota - 1)) AS draw")
