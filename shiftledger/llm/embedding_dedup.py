@@ -1,9 +1,12 @@
 """Near-duplicate embeddings by product quantisation.
 
-Equal vectors become one *item*. Every item is stored in one inverted list as a code of its residual, and visits
-its nearest lists as a query. There, table lookups give its distance to each code; the exact cosine decides among
-the codes that are close enough. "Close enough" allows for each code's own error, so by the triangle inequality the
-codes lose no link. Recall depends only on the number of probes, which is calibrated.
+1. Equal vectors become one *item*. Every item is a *member* of one inverted list, as a code of its residual.
+2. Every item *visits* its nearest lists as a query, rounded to one byte per component. There, table lookups give its
+   distance to each code, and the pairs that may be close enough put their two items on a shortlist.
+3. Only the shortlisted items' full vectors are fetched, and the exact cosine decides.
+
+"Close enough" allows for the errors of codes and rounding, so by the triangle inequality neither loses a link. Recall
+depends only on the number of probes, which is calibrated.
 
 A crowded list is cut into cells. Its *core*, the members within half the allowed angle of its centroid, are all linked
 with each other and are only counted, so that a large group of near copies costs no more than its size.
@@ -12,7 +15,7 @@ with each other and are only counted, so that a large group of near copies costs
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,15 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, named
+from shiftledger.llm import vector_cells
 from shiftledger.llm.batches import equal_ranges, whole_groups
-from shiftledger.llm.linking import TALLIES, Keep, assign_classes, tally_cliques, tally_links
+from shiftledger.llm.linking import TALLIES, Keep, assign_classes, tally_cliques
 from shiftledger.llm.quantizer import Quantizer, train_quantizer
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import materialize, working_tables
 
 _IS_USABLE = "forall(vector, x -> abs(x) < double('infinity')) AND exists(vector, x -> x != 0)"
+_FINGERPRINT = "struct(xxhash64(vector) AS high, xxhash64(size(vector), vector) AS low, size(vector) AS length)"
+_ITEM = ["item", "fingerprint"]
 _SAMPLE_PER_LIST = 16
-_ROUNDING_SLACK = 1e-4
+_VISITORS_PER_MEMBER = 8
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,9 @@ class IndexOptions:
         max_sample: The most vectors, chosen by hash, that are collected to fit the lists and codebooks. There are
             about as many lists as the square root of the rows, but no more than a sixteenth of this.
         subspace_width: The components that one byte of a code stands for.
-        tile_size: A list with more members, or with eight times as many visitors, is divided among tasks.
+        tile_size: A list is divided among tasks if it has more members than this and than twice the average, or
+            eight times as many visitors. An ordinary list stays whole, so that a visitor is sent to it only once.
+        max_tile_components: A list whose members have more components in all is divided too. This bounds memory.
         seed: Chooses the sample and the starting centroids.
     """
 
@@ -50,8 +58,13 @@ class IndexOptions:
     max_sample: int = 65_536
     subspace_width: int = 4
     tile_size: int = 512
+    max_tile_components: int = 1 << 21
     seed: int = 0
 
+    def members_per_cell(self, mean_list_size: int, length: int) -> int:
+        """About the most members, of `length` components each, that one task holds at a time."""
+        return max(1, min(max(self.tile_size, 2 * mean_list_size), self.max_tile_components // length))
+
 
 def embedding_classes(vectors: DataFrame, threshold: float = 0.9, options: IndexOptions = IndexOptions()) -> DataFrame:
     """Link the rows whose `embedding` has a cosine of at least `threshold`, in double precision.
@@ -62,87 +75,78 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.9, options: Index
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link, and each length gets its own index. A cosine exactly on the threshold is a link.
-    Rows without an id are left out, and rows with the same id are one, with the greatest of their usable vectors.
-    An empty table gives no rows, and other columns are ignored.
+    Rows without an id are left out, and rows with the same id are one, for which one of their usable vectors stands,
+    chosen by hash. An empty table gives no rows, and other columns are ignored.
     """
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    rows = rows.where("id IS NOT NULL").groupBy("id").agg(*named(vector=f"max(if({_IS_USABLE}, vector, NULL))"))
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = "embedding" if is_single else "CAST(embedding AS ARRAY<DOUBLE>)"
+    rows = vectors.selectExpr("bigint(vec_id) AS id", f"{vector} AS vector").where("id IS NOT NULL")
+    rows = derive(rows, fingerprint=f"if({_IS_USABLE}, {_FINGERPRINT}, NULL)")
     with working_tables(vectors.sparkSession) as keep:
-        rows = keep(rows)
-        items = keep(rows.dropna().groupBy("vector").agg(*named(item="min(id)", n_copies="count(*)")))
-        members = derive(join_lookup(rows, items, ["vector"]), item="nvl(item, id)", n_copies="nvl(n_copies, 1)")
-        tallies = [
-            _search(items.where(f"size(vector) = {length}"), count, threshold, options, keep)
-            for length, count in items.groupBy(F.size("vector")).count().where("count > 1").collect()
-        ]
-        no_tallies = items.selectExpr("item", "0L AS n_links", "item AS root").limit(0)
-        classes = assign_classes(members, reduce(DataFrame.union, tallies, no_tallies), keep)
+        signed = keep(rows.groupBy("id").agg(*named(fingerprint="max(fingerprint)")))
+        items = keep(signed.dropna().groupBy("fingerprint").agg(*named(item="min(id)", n_copies="count(*)")))
+        members = join_lookup(signed, items, ["fingerprint"])
+        members = derive(members, item="nvl(item, id)", n_copies="nvl(n_copies, 1)")
+        tallies = [items.selectExpr("item", "0L AS n_links", "item AS root").limit(0)]
+        for length, count in items.groupBy("fingerprint.length").count().where("count > 1").collect():
+            has_length = f"fingerprint.length = {length}"
+            usable = rows.withColumnRenamed("id", "item").where(has_length)
+            tallies.append(_search(usable, items.where(has_length), count, threshold, options, keep))
+        classes = assign_classes(members, reduce(DataFrame.union, tallies), keep)
         columns = ["id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"]
         return materialize(classes.selectExpr(*columns))
 
 
-def _search(items: DataFrame, count: int, threshold: float, options: IndexOptions, keep: Keep) -> DataFrame:
-    """The tallies of the links among `count` items of one length."""
-    chosen = items.orderBy(F.xxhash64(F.lit(options.seed), "item"), "item").select("item").limit(options.max_sample)
-    drawn = items.join(F.broadcast(chosen), "item").toArrow().sort_by("item")
-    sample, random = _unit_vectors(drawn["vector"].combine_chunks()), np.random.default_rng(options.seed)
+def _search(
+    rows: DataFrame, items: DataFrame, count: int, threshold: float, options: IndexOptions, keep: Keep
+) -> DataFrame:
+    """The tallies of the links among `count` items of one length, whose vectors are among `rows`."""
+    quantizer, n_probes = _fit(rows, items, count, threshold, options)
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(quantizer))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            entries = vector_cells.index(batch["vector"], Quantizer(*shared.value), n_probes, threshold)
+            yield pa.record_batch({name: batch[name] for name in _ITEM} | entries)
+
+    indexed = rows.mapInArrow(index, f"{rows.select(_ITEM).schema.toDDL()}, {vector_cells.ENTRIES}")
+    indexed = keep(indexed.dropDuplicates(_ITEM).join(items, _ITEM))
+    n_lists, length = quantizer.centroids.shape
+    visits = _visits(indexed, options.tile_size, options.members_per_cell(count // n_lists, length))
+
+    def shortlist(cell: pa.RecordBatch) -> pa.RecordBatch:
+        return vector_cells.shortlist(cell, Quantizer(*shared.value), threshold)
+
+    wanted = keep(_map_cells(_cells(visits), shortlist, vector_cells.SHORTLIST))
+    described = keep(indexed.select(*_ITEM, "n_copies", "lists").join(wanted, "item", "left_semi"))
+    fetched = rows.join(described, _ITEM).dropDuplicates(["item"]).drop("fingerprint").join(wanted, "item")
+    reranked = _map_cells(fetched, lambda cell: vector_cells.rerank(cell, threshold), TALLIES)
+    return reranked.union(tally_cliques(visits.where("is_member AND in_core"), "list_no"))
+
+
+def _fit(
+    rows: DataFrame, items: DataFrame, count: int, threshold: float, options: IndexOptions
+) -> tuple[Quantizer, int]:
+    """The quantiser for a bounded sample of the items, and the probes that reach the recall with it."""
+    chosen = items.orderBy(F.xxhash64(F.lit(options.seed), "item"), "item").select(_ITEM).limit(options.max_sample)
+    drawn = rows.join(F.broadcast(chosen), _ITEM).dropDuplicates(["item"]).toArrow().sort_by("item")
+    sample, random = vector_cells.unit_vectors(drawn["vector"].combine_chunks()), np.random.default_rng(options.seed)
     n_lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
     n_subspaces = math.ceil(sample.shape[1] / options.subspace_width)
-    quantizer = train_quantizer(sample, n_lists, n_subspaces, random, least_gap=_radius(threshold) / 2)
-    n_probes = quantizer.probes_needed(sample, threshold, options.recall, random)
-    shared = items.sparkSession.sparkContext.broadcast(tuple(quantizer))
+    quantizer = train_quantizer(sample, n_lists, n_subspaces, random, least_gap=vector_cells.radius(threshold) / 2)
+    return quantizer, quantizer.probes_needed(sample, threshold, options.recall, random)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _index(batches, Quantizer(*shared.value), n_probes, threshold)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_cells(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            for start, end in equal_ranges(batch["cell"].to_numpy(zero_copy_only=False)):
-                yield from _scan_cell(batch.slice(start, end - start), Quantizer(*shared.value), threshold)
-
-    added = "lists ARRAY<BIGINT>, code BINARY, error FLOAT, is_central BOOLEAN"
-    visits = _visits(keep(items.mapInArrow(index, f"{items.schema.toDDL()}, {added}")), options.tile_size)
-    scanned = _cells(visits).repartition("cell").sortWithinPartitions("cell").mapInArrow(scan, TALLIES)
-    return scanned.union(tally_cliques(visits.where("is_member AND in_core"), "list_no"))
-
-
-def _radius(cosine: float) -> float:
-    """The distance between unit vectors with this cosine."""
-    return math.sqrt(2 - 2 * cosine)
-
-
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    scaled = _scaled(vectors)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _scaled(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, each times a power of two so that no square overflows. That changes no cosine."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _index(
-    batches: Iterable[pa.RecordBatch], quantizer: Quantizer, n_probes: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING_SLACK
-    for batch in filter(len, batches):
-        vectors = _unit_vectors(batch["vector"])
-        lists = quantizer.nearest_lists(vectors, n_probes)
-        codes, errors = quantizer.encode(vectors, lists[:, 0])
-        centroids = quantizer.centroids[lists[:, 0]]
-        yield pa.record_batch(
-            {
-                **dict(zip(batch.schema.names, batch.columns)),
-                "lists": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_probes, lists.ravel()),
-                "code": [code.tobytes() for code in codes],
-                "error": errors,
-                "is_central": (vectors * centroids).sum(axis=1) > half_angle * np.linalg.norm(centroids, axis=1),
-            }
-        )
+            cells = (batch.slice(start, end - start) for start, end in equal_ranges(batch["cell"].to_numpy()))
+            yield pa.concat_batches(map(function, cells))
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(apply, schema)
 
 
-def _visits(indexed: DataFrame, tile_size: int) -> DataFrame:
+def _visits(indexed: DataFrame, min_core: int, cell_size: int) -> DataFrame:
     """Each item as a member of its list and as a visitor of its lists, with the size of that list's grid of cells."""
     visits = derive(
         indexed.selectExpr("*", "posexplode(array_prepend(lists, lists[0])) AS (probe, list_no)"),
@@ -150,12 +154,12 @@ def _visits(indexed: DataFrame, tile_size: int) -> DataFrame:
         is_central="is_central AND probe <= 1",
     )
     n_central = "count_if(is_member AND is_central)"
-    n_core = f"if({n_central} > {tile_size}, {n_central}, 0)"
+    n_core = f"if({n_central} > {min_core}, {n_central}, 0)"
     grids = visits.groupBy("list_no").agg(
         *named(
-            n_rows=f"ceil((count_if(is_member) - {n_core}) / {tile_size})",
-            n_columns=f"ceil((count_if(NOT is_member) - {n_core}) / {8 * tile_size})",
-            n_core_tiles=f"ceil({n_core} / {tile_size})",
+            n_rows=f"ceil((count_if(is_member) - {n_core}) / {cell_size})",
+            n_columns=f"ceil((count_if(NOT is_member) - {n_core}) / {_VISITORS_PER_MEMBER * cell_size})",
+            n_core_tiles=f"ceil({n_core} / {cell_size})",
         )
     )
     # There is one grid per list, and the sample bounds the number of lists.
@@ -170,33 +174,10 @@ def _cells(visits: DataFrame) -> DataFrame:
 
     first, last = "if(in_core, 0, -n_core_tiles)", "if(is_member, n_columns, n_rows) - 1"
     crossing = visits.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS other")
-    place = f"if(is_member, array(list_no, {own('n_rows')}, other), array(list_no, other, {own('n_columns')}))"
+    place = f"if(is_member, array({own('n_rows')}, other), array(other, {own('n_columns')}))"
     return crossing.selectExpr(
-        f"string({place}) AS cell", "list_no", "is_member", "item", "n_copies", "vector", "lists", "code", "error"
+        f"xxhash64(list_no, {place}) AS cell",
+        *["is_member", "item", "rounded"],
+        "if(is_member, lists, slice(lists, 1, 1)) AS lists",
+        *(f"if(is_member, {name}, NULL) AS {name}" for name in ("code", "error")),
     )
-
-
-def _scan_cell(cell: pa.RecordBatch, quantizer: Quantizer, threshold: float) -> Iterator[pa.RecordBatch]:
-    is_member = cell["is_member"].to_numpy(zero_copy_only=False)
-    members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    if not (len(members) and len(visitors)):
-        return
-    items, vectors = cell["item"].to_numpy(), _scaled(cell["vector"])
-    lengths = np.linalg.norm(vectors, axis=1)
-    codes = np.frombuffer(b"".join(cell["code"].take(members).to_pylist()), np.uint8).reshape(len(members), -1)
-    distances = quantizer.code_distances(vectors[visitors] / lengths[visitors, None], cell["list_no"][0].as_py(), codes)
-    reach = _radius(threshold) + cell["error"].to_numpy()[members]
-    is_close = (distances <= (reach**2 + _ROUNDING_SLACK)[:, None]) & (items[members, None] != items[visitors])
-
-    rows, columns = is_close.any(axis=1), is_close.any(axis=0)
-    members, visitors, is_close = members[rows], visitors[columns], is_close[rows][:, columns]
-    cosines = vectors[members] @ vectors[visitors].T / np.outer(lengths[members], lengths[visitors])
-
-    # Two items that visit each other's lists meet twice. The link counts where the lesser one is the visitor.
-    lists = cell["lists"].flatten().to_numpy().reshape(len(cell), -1)
-    homes, home_of = np.unique(lists[visitors, 0], return_inverse=True)
-    meets_again = (lists[members, :, None] == homes).any(axis=1)[:, home_of]
-    counts_here = ~meets_again | (items[visitors] < items[members, None])
-    a, b = np.nonzero(is_close & (cosines >= threshold) & counts_here)
-    if len(a):
-        yield tally_links(items, cell["n_copies"].to_numpy(), members[a], visitors[b])

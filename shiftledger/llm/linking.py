@@ -6,7 +6,7 @@ its number of links there, and the least item that those links reach. That keeps
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,17 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def tally_links(items: np.ndarray, n_copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     """`TALLIES` for the links between `items[a]` and `items[b]`. A link to an item counts for each of its copies."""
-    n_links = np.bincount(a, n_copies[b], len(items)) + np.bincount(b, n_copies[a], len(items))
-    roots = local_roots(len(items), a, b)
+    return tally_links_in_parts(items, n_copies, [(a, b)])
+
+
+def tally_links_in_parts(
+    items: np.ndarray, n_copies: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.RecordBatch:
+    """Like `tally_links`, for more links than fit in memory at once."""
+    n_links, roots = np.zeros(len(items)), np.arange(len(items))
+    for a, b in parts:
+        n_links += np.bincount(a, n_copies[b], len(items)) + np.bincount(b, n_copies[a], len(items))
+        roots = local_roots(len(items), roots[a], roots[b])[roots]
     least = items.copy()
     np.minimum.at(least, roots, items)
     tallies = pa.record_batch({"item": items, "n_links": n_links.astype(np.int64), "root": least[roots]})

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 _SCORES_AT_ONCE = 1 << 21
+_CODES = 256
 _CODEBOOK_SAMPLE = 8192
 _CALIBRATION_PAIRS = 4096
 
@@ -24,7 +25,7 @@ class Quantizer(NamedTuple):
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector, its `count` nearest lists in order. It is stored in the first."""
         found = []
-        for part in _in_parts(vectors, len(self.centroids)):
+        for part in in_parts(vectors, len(self.centroids)):
             distances = _distances(part, self.centroids)
             nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
             found.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
@@ -62,7 +63,7 @@ class Quantizer(NamedTuple):
     def _place_of_list(self, queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
         """Where the list of each stored vector comes among those of its query, from 1."""
         places, lists = [], _nearest(stored, self.centroids)
-        for part, wanted in zip(_in_parts(queries, len(self.centroids)), _in_parts(lists, len(self.centroids))):
+        for part, wanted in zip(in_parts(queries, len(self.centroids)), in_parts(lists, len(self.centroids))):
             distances = _distances(part, self.centroids)
             places.append(1 + (distances < np.take_along_axis(distances, wanted[:, None], axis=1)).sum(axis=1))
         return np.concatenate(places)
@@ -84,7 +85,13 @@ def train_quantizer(
     centroids = np.stack([centroids[leader == i].mean(axis=0) for i in np.unique(leader)])
     some = random.permutation(sample)[:_CODEBOOK_SAMPLE]
     residuals = _subvectors(some - centroids[_nearest(some, centroids)], n_subspaces)
-    return Quantizer(centroids, np.stack([_k_means(part, 256, random) for part in residuals]))
+    return Quantizer(centroids, np.stack([_k_means(part, _CODES, random) for part in residuals]))
+
+
+def in_parts(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """`rows` in parts that are small enough to score against `n_columns` others, or a whole codebook, at once."""
+    step = max(1, _SCORES_AT_ONCE // max(n_columns, _CODES))
+    return np.split(rows, range(step, len(rows), step))
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator, passes: int = 8) -> np.ndarray:
@@ -108,8 +115,4 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([_distances(part, centres).argmin(axis=1) for part in _in_parts(points, len(centres))])
-
-
-def _in_parts(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
-    return np.array_split(rows, 1 + len(rows) * n_columns // _SCORES_AT_ONCE)
+    return np.concatenate([_distances(part, centres).argmin(axis=1) for part in in_parts(points, len(centres))])

@@ -1,8 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from shiftledger.llm import queries
+from shiftledger.llm import quantizer as quantizing
+from shiftledger.llm import queries, vector_cells
 from shiftledger.llm.embedding_dedup import IndexOptions, embedding_classes
 from shiftledger.llm.quantizer import train_quantizer
 from tests.llm.support import least_connected, with_clashing_columns
@@ -39,14 +42,15 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert not any(n_links[i] for i in range(1000, 1500))
 
 
-def test_dense_groups_across_lists_and_tiles_count_each_link_once(spark):
+@pytest.mark.parametrize("max_tile_components", [8 * 18, 1 << 21])
+def test_dense_groups_across_lists_and_tiles_count_each_link_once(spark, max_tile_components):
     random = np.random.default_rng(1)
     centres = unit(random.standard_normal((3, 18)))
     shapes = [(0, 300, 0.95), (1, 200, 0.999), (1, 40, 0.91)]
     groups = [turned(np.tile(centres[centre], (count, 1)), cosine, random) for centre, count, cosine in shapes]
     vectors = np.concatenate([*groups, np.tile(groups[0][0], (200, 1)), random.standard_normal((100, 18)) * 7])
     vectors = random.permutation(vectors)
-    options = IndexOptions(recall=1.0, tile_size=8, max_sample=64)
+    options = IndexOptions(recall=1.0, tile_size=8, max_sample=64, max_tile_components=max_tile_components)
     found = embedding_classes(embeddings(spark, enumerate(vectors.tolist())), 0.9, options)
     assert tuples(found) == by_brute_force(vectors)
 
@@ -70,6 +74,40 @@ def test_table_distances_are_within_each_codes_error_of_the_true_ones():
     assert (np.abs(np.sqrt(quantizer.code_distances(vectors[:50], 3, codes)) - true) <= errors[:, None] + 1e-4).all()
 
 
+@pytest.mark.parametrize("length", [1, 3, 64, 70_000])
+def test_rounded_vectors_are_within_their_slack_of_the_true_ones(length):
+    random = np.random.default_rng(4)
+    lopsided = np.concatenate([[1.0], np.full(length - 1, 0.0039)])
+    vectors = unit(np.vstack([random.standard_normal((20, length)), random.standard_cauchy((20, length)), lopsided]))
+    restored, slack = vector_cells.from_bytes(vector_cells.to_bytes(vectors))
+    assert (np.linalg.norm(restored - vectors, axis=1) <= slack).all()
+
+
+def test_a_cell_scanned_in_many_parts_shortlists_and_links_just_the_close_vectors(monkeypatch):
+    random = np.random.default_rng(5)
+    origins = unit(random.standard_normal((400, 32)))
+    close = turned(origins[:30], 0.900001, random)
+    vectors = np.concatenate([origins, close, turned(close, 0.900001, random)])
+    quantizer, n = train_quantizer(vectors, 1, 8, random), len(vectors)
+    monkeypatch.setattr(quantizing, "_SCORES_AT_ONCE", 2000)
+    rows = {"cell": [0] * n, "item": np.arange(n), "n_copies": [1] * n, "vector": pa.array(vectors.tolist())}
+    rows = pa.record_batch(rows | vector_cells.index(rows["vector"], quantizer, 1, 0.9))
+    cell = pa.concat_batches([rows.append_column("is_member", pa.array([side] * n)) for side in (True, False)])
+    expected = [row[:3] for row in by_brute_force(vectors) if row[1]]
+    assert set(vector_cells.shortlist(cell, quantizer, 0.9)["item"].to_pylist()) == {row[0] for row in expected}
+    tallies = vector_cells.rerank(cell, 0.9).to_pydict()
+    n_links = np.bincount(tallies["item"], tallies["n_links"]).astype(int).tolist()
+    least = least_connected(set(tallies["item"]), list(zip(tallies["item"], tallies["root"])))
+    assert in_order((item, n_links[item], root) for item, root in least.items()) == in_order(expected)
+
+
+def test_one_vector_stands_for_an_id_that_has_several(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 0.0, 1.0]), (1, None)]
+    rows += [(2, [9.0, 1.0]), (3, [1.0, 9.0]), (4, [0.0, 1.0, 9.0])]
+    found = tuples(embedding_classes(embeddings(spark, rows)), "vec_id", "n_links")
+    assert found[0] == (1, 1) and sorted(n_links for _, n_links in found[1:]) == [0, 0, 1]
+
+
 def test_odd_vectors_link_with_nothing_and_odd_rows_count_once(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     rows = [(10, [3.0, 4.0]), (10, [3.0, 4.0]), (11, [3e300, 4e300]), (12, [3e-300, 4e-300]), (None, [3.0, 4.0])]
