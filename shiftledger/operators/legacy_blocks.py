@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.cells import last_inline_value
-from shiftledger.functions.sql import derive, derive_once, named
+from shiftledger.functions.sql import derive, derive_once, named, running
 from shiftledger.operators.blocks import (
     ROWS_PER_SLICE,
     distinct_rows,
@@ -126,15 +126,22 @@ def _walk_slices(steps: DataFrame, stride: int, rows_per_slice: int) -> DataFram
 
 
 def _chain_slices(walks: DataFrame, stride: int, rows_per_slice: int) -> DataFrame:
-    """The `entry` by which the cursor, starting at row 1, really comes into each slice."""
-    exits = derive(walks, exits="transform(walks, walk -> struct(walk.row_no, walk.in_block))")
-    arriving = "element_at(chain, -1).leaving"
-    offset = f"({arriving}.row_no - part.{SLICE} * {rows_per_slice})"
-    entry = f"int(2 * pmod({offset}, {stride}) + int({offset} >= 0 AND {arriving}.in_block))"
-    chain = f"""aggregate(
-        sort_array(collect_list(struct({SLICE}, exits))),
-        array(struct(-1L AS {SLICE}, 0 AS entry, struct(1L AS row_no, false AS in_block) AS leaving)),
-        (chain, part) -> array_append(
-            chain, struct(part.{SLICE} AS {SLICE}, {entry} AS entry, part.exits[{entry}] AS leaving)))"""
-    chained = exits.groupBy("report_id").agg(*named(chain=chain))
-    return chained.selectExpr("report_id", "inline(slice(chain, 2, size(chain)))").drop("leaving")
+    """The `entry` by which the cursor, starting at row 1, really comes into each slice.
+
+    A slice maps each entry into the slice before it to the entry into itself, and a prefix scan composes these maps.
+    A report's list thus has a few numbers per slice, and row numbers, being INT, bound its slices.
+    """
+    exits = "transform(walks, walk -> struct(walk.row_no, walk.in_block))"
+    at_start = "array(struct(1L AS row_no, false AS in_block))"
+    arrivals = f"coalesce(lag(exits) OVER (PARTITION BY report_id ORDER BY {SLICE}), {at_start})"
+    offset = f"(cursor.row_no - {SLICE} * {rows_per_slice})"
+    entry = f"int(2 * pmod({offset}, {stride}) + int({offset} >= 0 AND cursor.in_block))"
+    composed = running("parts.entries", "coalesce(transform({1}, earlier -> {0}[earlier]), {0})")
+    return (
+        walks.selectExpr("report_id", SLICE, f"{exits} AS exits")
+        .selectExpr("report_id", SLICE, f"{arrivals} AS arrivals")
+        .selectExpr("report_id", SLICE, f"transform(arrivals, cursor -> {entry}) AS entries")
+        .groupBy("report_id")
+        .agg(*named(parts=f"sort_array(collect_list(struct({SLICE}, entries)))"))
+        .selectExpr("report_id", f"inline(arrays_zip(parts.{SLICE}, flatten({composed}))) AS ({SLICE}, entry)")
+    )
