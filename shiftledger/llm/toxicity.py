@@ -127,7 +127,10 @@ def _classify(texts: pa.Array, chain: dict[str, LinearModel]) -> dict[str, np.nd
 
 
 def _features(texts: pa.Array) -> _Occurrences:
-    """Each text's words in lower case without punctuation, and their first letters as a stem in any language."""
+    """Each text's words in lower case without punctuation, and their first letters as a stem in any language.
+
+    A stem that begins several different words of a text is a feature of its own, since one such word may be chance.
+    """
     chunks = split_words(texts)
     words = number_pieces(pc.split_pattern_regex(pc.utf8_lower(chunks.distinct), r"[^\pL\pM\pN]+"))
     words_of_chunk = pa.ListArray.from_arrays(
@@ -137,9 +140,11 @@ def _features(texts: pa.Array) -> _Occurrences:
     with_word = sorted_set(text_no << 32 | words_of_chunk.flatten().to_numpy())
 
     stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS).dictionary_encode()
-    with_stem = sorted_set(with_word & ~0xFFFFFFFF | stems.indices.to_numpy()[with_word & 0xFFFFFFFF])
-    pairs = np.concatenate([with_word, with_stem + len(words.distinct)])
-    hashes = np.concatenate([hash_strings(words.distinct), hash_strings(stems.dictionary, seed=1)]).astype(np.int64)
+    with_stem = np.sort(with_word & ~0xFFFFFFFF | stems.indices.to_numpy()[with_word & 0xFFFFFFFF])
+    by_kind = [with_word, sorted_set(with_stem), sorted_set(with_stem[1:][with_stem[1:] == with_stem[:-1]])]
+    names = [words.distinct, stems.dictionary, stems.dictionary]
+    pairs = np.concatenate([found + first for found, first in zip(by_kind, offsets_of(list(map(len, names))))])
+    hashes = np.concatenate([hash_strings(strings, seed=kind) for kind, strings in enumerate(names)]).astype(np.int64)
     return _Occurrences(pairs >> 32, hashes[pairs & 0xFFFFFFFF], len(texts))
 
 

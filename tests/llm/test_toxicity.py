@@ -59,6 +59,16 @@ def test_later_models_learn_from_predictions_for_texts_that_the_earlier_ones_did
         assert (fed_on[unseen] == predicted[unseen]).all() and (fed_on[~unseen] != predicted[~unseen]).all()
 
 
+def test_several_words_of_one_stem_can_be_toxic_where_one_is_harmless(spark):
+    chance, forms, rows = random.Random(4), [f"grumbl{a}{b}" for a in "aeiou" for b in "dknrstxz"], []
+    for n_forms in [0, 1, 2] * 200:
+        words = chance.choices(FILLER, k=20) + chance.sample(forms, n_forms)
+        rows.append((" ".join(words), 0, 0, int(n_forms == 2)))
+    chain = train_chain(*tables(spark, rows), ["toxic"])
+    unseen = documents(spark, ["grumblish", "grumblish grumblish", "grumblish grumblement"])
+    assert tuples(classify(unseen, chain), "doc_id", "is_toxic") == [(0, False), (1, False), (2, True)]
+
+
 def test_odd_rows_each_get_a_verdict(spark, chain):
     rows = [(1, None), (2, ""), (3, "You ZORBISH!"), (3, "You ZORBISH!"), (None, " ".join(FILLER * 1000) + " quaxle")]
     docs = with_clashing_columns(rows_of(spark, rows), "is_toxic", "p_toxic")
@@ -83,7 +93,7 @@ def test_held_out_sample_documents_are_classified_well(spark, tables_root):
     judged = classify(labelled.where("is_held_out"), chain).join(labels, "doc_id")
     hits = "count_if(is_toxic AND toxic = 1)"
     [(precision, recall)] = tuples(judged, f"{hits} / count_if(is_toxic)", f"{hits} / sum(toxic)")
-    assert precision > 0.9 and recall > 0.9
+    assert precision > 0.95 and recall > 0.9
 
 
 def test_the_query_judges_every_sample_document(spark, tables_root):
