@@ -6,7 +6,7 @@ Sánchez and Batet ("C-sanitized", JASIST 2016), a term t discloses an entity c
 
     PMI(c; t) = log(p(c, t) / (p(c) p(t)))  >=  IC(c) / alpha,  where IC(c) = -log p(c).
 
-Probabilities are shares of all documents: those with the entity, with the term, and with the term near the entity.
+Probabilities are shares of all documents: those with the entity, with the term, and with both, however far apart.
 In a document that mentions the entity, every occurrence of such a term is generalised to its first letters, or
 removed if those disclose as much. A document without protected entities is never changed.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, derive_once, literal, named
-from shiftledger.llm.spans import let, matches, replace_spans
+from shiftledger.llm.spans import let, matches, replace_spans, uncovered
 from shiftledger.operators.lookup import join_lookup
 from shiftledger.scratch import materialize, working_tables
 
@@ -81,14 +81,12 @@ class DisclosureRules:
     Attributes:
         alpha: A term may carry less than 1 / alpha of an entity's information. At 1, only terms that never occur
             without it are masked.
-        min_texts: The fewest different texts in which the two must be near each other. Exact copies count as one.
-        reach: How many characters before and after an entity are near it.
+        min_texts: The fewest different texts that must hold both. Exact copies count as one.
         prefix: The letters that a generalised term keeps.
     """
 
     alpha: float = 1.25
     min_texts: int = 3
-    reach: int = 100
     prefix: int = 3
 
 
@@ -96,7 +94,7 @@ def find_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules
     """`doc_id`, the `spans` to mask in the whole `text`, and the `sanitized` text.
 
     A span has `kind`, `start`, `end` and `replacement`. They are ordered by kind, the `ENTITY_KINDS` and then
-    `term`, and then by start. Spans of different kinds may overlap.
+    `term`, and then by start. Spans of different kinds may overlap, but a term wholly inside an entity has none.
 
     A null text counts as empty. A term exactly on the threshold is masked. Repeated rows and null ids each give a
     row, an empty table gives none, and other columns are ignored. A text of any length is searched whole.
@@ -116,24 +114,29 @@ def _add_spans(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """Add `spans`. Only the documents that may hold an entity are ever shuffled."""
     marked = derive_once(texts, has_number=f"text RLIKE {literal(_LONG_NUMBER)}")
     is_suspect = "has_number OR contains(text, '@')"
-    suspects = derive_once(marked.where(is_suspect), digest="unhex(md5(text))", mentions=_mentions(rules.reach))
+    suspects = derive_once(marked.where(is_suspect), digest="unhex(md5(text))", mentions=_mentions())
     with working_tables(texts.sparkSession) as keep:
-        mentioning = keep(_describe(suspects.where("size(mentions) > 0"), rules))
-        masks = materialize(_masks(mentioning, keep(_disclosures(mentioning, texts, rules)), rules))
+        mentioning = keep(_describe(suspects.where("size(mentions) > 0")))
+        n_docs = texts.count()
+        entities = keep(_entities(mentioning, n_docs, rules))
+        masks = materialize(_masks(keep(_candidates(mentioning, entities, texts, n_docs, rules)), n_docs, rules))
 
     entity_span = "struct(m.kind, m.start, m.end, '[' || upper(m.kind) || ']' AS replacement)"
-    spans = f"concat(transform(mentions, m -> {entity_span}), if(disclosing IS NULL, array(), {_term_spans(rules)}))"
+    spans = let(
+        f"concat(_protected, if(disclosing IS NULL, array(), {uncovered(_term_spans(rules), '_protected')}))",
+        _protected=f"transform(mentions, m -> {entity_span})",
+    )
     masked = derive_once(suspects.join(masks, "digest", "left"), spans=spans).select(*marked.columns, "spans")
     return masked.unionByName(derive(marked.where(f"NOT ({is_suspect})"), spans="array()"))
 
 
-def _mentions(reach: int) -> str:
-    """The valid matches of all kinds, each with the entity that it names and the words around it."""
+def _mentions() -> str:
+    """The valid matches of all kinds, each with the entity that it names."""
     by_kind = []
     for name, kind in _KINDS.items():
-        valid = f"filter({matches('text', kind.pattern, reach + 1)}, m -> {kind.is_valid})"
+        valid = f"filter({matches('text', kind.pattern)}, m -> {kind.is_valid})"
         entity = f"'{name}:' || {kind.entity} AS entity"
-        mention = f"struct('{name}' AS kind, m.start, m.end, {entity}, m.before, m.after)"
+        mention = f"struct('{name}' AS kind, m.start, m.end, {entity})"
         by_kind.append(f"if({kind.may_occur}, transform({valid}, m -> {mention}), array())")
     return f"concat({', '.join(by_kind)})"
 
@@ -149,48 +152,51 @@ def _forms(text: str, rules: DisclosureRules) -> str:
     return let(f"concat(_terms, {general})", _terms=terms)
 
 
-def _describe(docs: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Each different text with its `n_copies`, and for each mention its entity and the whole words `near` it."""
-    before = f"if(length(m.before) > {rules.reach}, regexp_replace(m.before, {literal(f'^{_TERM}')}, ''), m.before)"
-    after = f"if(length(m.after) > {rules.reach}, regexp_replace(m.after, {literal(_TERM + r'\z')}, ''), m.after)"
-    near = _forms(f"lower({before} || ' ' || {after})", rules)
-    described = docs.withColumn("mentions", F.expr(f"transform(mentions, m -> struct(m.entity, {near} AS near))"))
-    return described.groupBy("digest").agg(*named(n_copies="count(*)", text="first(text)", mentions="first(mentions)"))
-
-
-def _disclosures(mentioning: DataFrame, texts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """The pairs of `entity` and `form`, a term or generalisation, that reach the threshold over the whole corpus."""
-    n_docs = texts.count()
-    of_form = texts.selectExpr(f"explode({_forms('lower(text)', rules)}) AS form").groupBy("form").count()
-    of_entity = _entities(mentioning).groupBy("entity").agg(*named(n_entity="sum(n_copies)"))
-    mentions = mentioning.selectExpr("digest", "n_copies", "inline(mentions)")
-    near = mentions.selectExpr("digest", "n_copies", "entity", "explode(near) AS form").distinct()
-    pairs = near.groupBy("entity", "form").agg(*named(n_both="sum(n_copies)", n_texts="count(*)"))
-    pairs = join_lookup(pairs.where(f"n_texts >= {rules.min_texts}"), of_entity, ["entity"], "inner")
-    mutual_information = f"ln(n_both / count * {n_docs} / n_entity)"
-    # An entity that is in every document carries no information, and nothing can disclose it.
-    threshold = f"nullif(ln({n_docs} / n_entity), 0) / {rules.alpha}"
-    return join_lookup(pairs, of_form, ["form"], "inner").where(f"{mutual_information} >= {threshold} - 1e-9")
+def _describe(docs: DataFrame) -> DataFrame:
+    """Each different text with its `n_copies` and the `entities` that it mentions."""
+    described = named(n_copies="count(*)", text="first(text)", entities="first(array_distinct(mentions.entity))")
+    return docs.groupBy("digest").agg(*described)
+
 
+def _entities(mentioning: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
+    """Each text's `digest` with each `entity`, its `n_entity` documents and the `threshold` for disclosing it.
 
-def _entities(mentioning: DataFrame) -> DataFrame:
-    return mentioning.selectExpr("digest", "n_copies", "explode(array_distinct(mentions.entity)) AS entity")
+    The entities that only one text has are disclosed by the same terms, so one row stands for them all. A long
+    list of addresses then costs no more than a single address.
+    """
+    mentioned = mentioning.selectExpr("digest", "n_copies", "explode(entities) AS entity")
+    counts = mentioned.groupBy("entity").agg(*named(n_entity="sum(n_copies)", n_texts="count(*)"))
+    # An entity that is in every document carries no information, and nothing can disclose it.
+    counted = join_lookup(mentioned, counts.where(f"n_entity < {n_docs}"), ["entity"], "inner")
+    threshold = f"ln({n_docs} / n_entity) / {rules.alpha} - 1e-9 AS threshold"
+    entity = "if(n_texts = 1, hex(digest), entity) AS entity"
+    return counted.selectExpr("digest", entity, "n_entity", threshold).distinct()
 
 
-def _masks(mentioning: DataFrame, disclosures: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """For each text's `digest`, its forms that are `disclosing` one of its entities, if there are any.
+def _candidates(
+    mentioning: DataFrame, entities: DataFrame, texts: DataFrame, n_docs: int, rules: DisclosureRules
+) -> DataFrame:
+    """Each text's entities, paired with each `form` of the whole text that is rare enough to disclose them.
 
-    The join is on the form, for which the threshold leaves few entities, and not on an entity that may be anywhere.
+    A form is a term or a generalisation, found in `n_form` documents. Since PMI(c; t) <= IC(t), leaving out the
+    forms whose own information is under the threshold changes no result.
     """
-    entities = _entities(mentioning)
-    at_risk = mentioning.join(entities.join(disclosures, "entity", "left_semi"), "digest", "left_semi")
-    return (
-        at_risk.selectExpr("digest", f"explode({_forms('lower(text)', rules)}) AS form")
-        .join(disclosures.select("form", "entity"), "form")
-        .join(entities, ["digest", "entity"], "left_semi")
-        .groupBy("digest")
-        .agg(*named(disclosing="collect_set(form)"))
-    )
+    form = f"explode({_forms('lower(text)', rules)}) AS form"
+    information = f"ln({n_docs} / n_form)"
+    (lowest,) = entities.selectExpr("coalesce(min(threshold), 0)").first()
+    counts = texts.selectExpr(form).groupBy("form").agg(*named(n_form="count(*)"))
+    rare = counts.where(F.expr(information) >= lowest)
+    forms = join_lookup(mentioning.selectExpr("digest", "n_copies", form), rare, ["form"], "inner")
+    return forms.join(entities, "digest").where(f"{information} >= threshold")
+
+
+def _masks(candidates: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
+    """For each text's `digest`, its forms that are `disclosing` one of its entities, if there are any."""
+    pairs = candidates.groupBy("entity", "form", "n_entity", "n_form", "threshold")
+    pairs = pairs.agg(*named(n_both="sum(n_copies)", n_texts="count(*)")).where(f"n_texts >= {rules.min_texts}")
+    disclosures = pairs.where(f"ln(n_both / n_form * {n_docs} / n_entity) >= threshold").select("entity", "form")
+    disclosed = join_lookup(candidates, disclosures, ["entity", "form"], "left_semi")
+    return disclosed.groupBy("digest").agg(*named(disclosing="collect_set(form)"))
 
 
 def _term_spans(rules: DisclosureRules) -> str:

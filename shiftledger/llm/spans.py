@@ -8,13 +8,9 @@ from __future__ import annotations
 from shiftledger.functions.sql import let, literal, running
 
 
-def matches(text: str, pattern: str, reach: int = 0) -> str:
-    """The leftmost matches that do not overlap: `value`, `start`, `end`, and up to `reach` characters `before` and
-    `after` each, as far as the next match. The pattern must not match the empty text."""
-    match = (
-        "named_struct('value', _value, 'start', _ends[_n] - length(_value), 'end', _ends[_n], "
-        f"'before', right(_gaps[_n], {reach}), 'after', left(_gaps[_n + 1], {reach}))"
-    )
+def matches(text: str, pattern: str) -> str:
+    """The leftmost matches that do not overlap: `value`, `start` and `end`. No match may be empty."""
+    match = "named_struct('value', _value, 'start', _ends[_n] - length(_value), 'end', _ends[_n])"
     located = let(
         f"transform(_found, (_value, _n) -> {match})",
         _gaps=f"split({text}, {literal(pattern)}, -1)",
@@ -24,6 +20,20 @@ def matches(text: str, pattern: str, reach: int = 0) -> str:
     return let(f"if(size(_found) > 0, {located}, array())", _found=f"regexp_extract_all({text}, {literal(pattern)}, 0)")
 
 
+def uncovered(spans: str, covers: str) -> str:
+    """Those of the disjoint `spans` that lie wholly inside none of `covers`, by start. Both are of one type."""
+
+    def keyed(some: str, is_wanted: str) -> str:
+        return f"transform({some}, s -> struct(s.start, {is_wanted} AS is_wanted, s AS span))"
+
+    return let(
+        "transform(filter(_all, (s, _n) -> s.is_wanted AND s.span.end > _covered[_n]), s -> s.span)",
+        _all=f"sort_array(concat({keyed(covers, 'false')}, {keyed(spans, 'true')}))",
+        _ends="array_prepend(transform(_all, s -> s.span.end), 0)",
+        _covered=running("_ends", "greatest({}, {})"),
+    )
+
+
 def replace_spans(text: str, spans: str) -> str:
     """`text` with each span's `replacement` in place of its `start` to `end`. A span inside another just vanishes."""
 

@@ -78,6 +78,16 @@ def test_at_alpha_one_only_terms_that_fully_disclose_are_masked(spark):
     assert [(span.kind, text[span.start : span.end]) for span in found.spans] == masked
 
 
+def test_a_name_is_masked_however_far_from_its_entity_and_whatever_lies_between(spark):
+    body = prose(0, 60)
+    letters = [f"Zyxwell {body} {i} zm@example.org" for i in range(3)]
+    cards = [f"4111 1111 1111 1111 exp 12/2{i} holder Quorvane" for i in range(3)]
+    others = [f"{body} exp holder"] * 30
+    expected = [f"[REDACTED] {body} {i} [EMAIL]" for i in range(3)]
+    expected += [f"[CARD] exp 12/2{i} holder [REDACTED]" for i in range(3)]
+    assert tuples(sanitize(documents(spark, letters + cards + others))) == in_order(enumerate(expected + others))
+
+
 def test_nothing_discloses_an_entity_that_every_document_has(spark):
     texts = [f"Write to desk@example.org about {prose(seed, 3)}" for seed in range(4)]
     assert set(tuples(find_personal_data(documents(spark, texts)), "size(spans)")) == {(1,)}
