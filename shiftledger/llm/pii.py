@@ -7,6 +7,7 @@ Sánchez and Batet ("C-sanitized", JASIST 2016), a term t discloses an entity c
     PMI(c; t) = log(p(c, t) / (p(c) p(t)))  >=  IC(c) / alpha,  where IC(c) = -log p(c).
 
 Probabilities are shares of all documents: those with the entity, with the term, and with both, however far apart.
+Every pair is scored, even one that is seen once; `DisclosureRules` says how small counts are smoothed.
 In a document that mentions the entity, every occurrence of such a term is generalised to its first letters, or
 removed if those disclose as much. A document without protected entities is never changed.
 """
@@ -81,12 +82,14 @@ class DisclosureRules:
     Attributes:
         alpha: A term may carry less than 1 / alpha of an entity's information. At 1, only terms that never occur
             without it are masked.
-        min_texts: The fewest different texts that must hold both. Exact copies count as one.
+        smoothing: The part of one document, from 0 to 1, that is taken off the count of those with both, times the
+            share of the entity's documents that lack the term. One chance meeting with a common entity thus weighs
+            less, while a term that is in all of an entity's documents, even a single one, keeps its full count.
         prefix: The letters that a generalised term keeps.
     """
 
     alpha: float = 1.25
-    min_texts: int = 3
+    smoothing: float = 0.5
     prefix: int = 3
 
 
@@ -192,9 +195,9 @@ def _candidates(
 
 def _masks(candidates: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
     """For each text's `digest`, its forms that are `disclosing` one of its entities, if there are any."""
-    pairs = candidates.groupBy("entity", "form", "n_entity", "n_form", "threshold")
-    pairs = pairs.agg(*named(n_both="sum(n_copies)", n_texts="count(*)")).where(f"n_texts >= {rules.min_texts}")
-    disclosures = pairs.where(f"ln(n_both / n_form * {n_docs} / n_entity) >= threshold").select("entity", "form")
+    pairs = candidates.groupBy("entity", "form", "n_entity", "n_form", "threshold").agg(*named(n_both="sum(n_copies)"))
+    smoothed = f"(n_both - {rules.smoothing} * (1 - n_both / n_entity))"
+    disclosures = pairs.where(f"ln({smoothed} / n_form * {n_docs} / n_entity) >= threshold").select("entity", "form")
     disclosed = join_lookup(candidates, disclosures, ["entity", "form"], "left_semi")
     return disclosed.groupBy("digest").agg(*named(disclosing="collect_set(form)"))
 

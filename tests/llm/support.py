@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections.abc import Iterable
+import re
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +54,28 @@ def least_connected(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
         if group[a] is not group[b]:
             group.update(dict.fromkeys(joined := group[a] | group[b], joined))
     return {node: min(members) for node, members in group.items()}
+
+
+def without_disclosing_terms(passage: str, entities: Iterable[str], corpus: Sequence[str]) -> str:
+    """`passage` with the terms masked that disclose one of `entities` in an ASCII `corpus`, by scoring every pair."""
+
+    def count_forms(texts: Iterable[str]) -> Counter[str]:
+        terms = (set(re.findall("[a-z]+", text.lower())) for text in texts)
+        return Counter(form for some in terms for form in some | {f"{term[:3]}…" for term in some})
+
+    n_form, disclosing = count_forms(corpus), set()
+    for entity in entities:
+        mentioning = [text for text in corpus if entity in text]
+        share = len(mentioning) / len(corpus)
+        for form, n_both in count_forms(mentioning).items():
+            smoothed = n_both - 0.5 * (1 - n_both / len(mentioning))
+            if math.log(smoothed / n_form[form] / share) >= -math.log(share) / 1.25 - 1e-9:
+                disclosing.add(form)
+
+    def masked(match: re.Match) -> str:
+        term, general = match[0], f"{match[0][:3]}…"
+        if term.lower() not in disclosing:
+            return term
+        return "[REDACTED]" if len(term) <= 3 or general.lower() in disclosing else general
+
+    return re.sub("[A-Za-z]+", masked, passage)

@@ -6,7 +6,7 @@ import re
 
 from shiftledger.llm import queries
 from shiftledger.llm.pii import DisclosureRules, find_personal_data, sanitize
-from tests.llm.support import documents, prose, rows_of, with_clashing_columns
+from tests.llm.support import documents, prose, rows_of, with_clashing_columns, without_disclosing_terms
 from tests.support.frames import in_order, tuples
 
 
@@ -50,7 +50,8 @@ def test_entities_are_the_valid_matches_of_the_plain_patterns(spark):
     pieces += ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-0199", "99999999999999999999", "\ufeff", "_"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(2000)]
-    rows = find_personal_data(documents(spark, texts), DisclosureRules(min_texts=10**6)).toArrow().to_pylist()
+    # No term can carry twice an entity's information, so only entities are masked.
+    rows = find_personal_data(documents(spark, texts), DisclosureRules(alpha=0.5)).toArrow().to_pylist()
     assert len(rows) == len(texts) and len({span["kind"] for row in rows for span in row["spans"]}) == 4
     for row in rows:
         assert [tuple(span.values())[:3] for span in row["spans"]] == plain_spans(texts[row["doc_id"]])
@@ -66,8 +67,9 @@ def contact_pages():
 
 def test_disclosing_terms_are_generalised_or_removed_and_nothing_else_changes(spark):
     texts = contact_pages()
-    expected = [f"[REDACTED] Mar… of [REDACTED]: [EMAIL] {prose(i, 30)} 😀 ask MAR…" for i in range(3)]
-    expected += [text.replace("sa@example.org", "[EMAIL]") for text in texts[3:]]
+    bodies = [without_disclosing_terms(prose(i, 30), ["zm@example.org"], texts) for i in range(3)]
+    expected = [f"[REDACTED] Mar… of [REDACTED]: [EMAIL] {body} 😀 ask MAR…" for body in bodies]
+    expected += [t.replace("Solitary Author: sa@example.org", "[REDACTED] [REDACTED]: [EMAIL]") for t in texts[3:]]
     assert tuples(sanitize(documents(spark, texts))) == in_order(enumerate(expected))
 
 
@@ -88,6 +90,28 @@ def test_a_name_is_masked_however_far_from_its_entity_and_whatever_lies_between(
     assert tuples(sanitize(documents(spark, letters + cards + others))) == in_order(enumerate(expected + others))
 
 
+def test_a_name_beside_an_address_that_is_seen_once_is_masked(spark):
+    others = ["write to us at home"] * 9
+    found = sanitize(documents(spark, ["write to Zyxwell at zyxwell@example.org", *others]))
+    assert tuples(found) == in_order(enumerate(["write to [REDACTED] at [EMAIL]", *others]))
+
+
+def test_smoothing_spares_a_word_that_meets_a_very_common_address_once(spark):
+    docs = documents(spark, ["Zyxwell desk@example.org", *["desk@example.org"] * 9, *["nothing"] * 10])
+    assert tuples(sanitize(docs))[0] == (0, "Zyxwell [EMAIL]")
+    assert tuples(sanitize(docs, DisclosureRules(smoothing=0)))[0] == (0, "[REDACTED] [EMAIL]")
+
+
+def test_the_masked_terms_are_those_found_by_scoring_every_pair(spark):
+    chance, words = random.Random(1), prose(1, 1500).split()
+    bodies = [" ".join(chance.choices(words, [1 / (1 + i) for i in range(1500)], k=40)) for _ in range(300)]
+    addresses = [[f"<10.0.0.{int(250 ** chance.random())}>" for _ in range(chance.randrange(4))] for _ in bodies]
+    pages = chance.choices(list(zip(bodies, addresses)), k=400)
+    texts = [body + "".join(found) for body, found in pages]
+    expected = [without_disclosing_terms(body, found, texts) + "<[IP]>" * len(found) for body, found in pages]
+    assert tuples(sanitize(documents(spark, texts))) == in_order(enumerate(expected))
+
+
 def test_nothing_discloses_an_entity_that_every_document_has(spark):
     texts = [f"Write to desk@example.org about {prose(seed, 3)}" for seed in range(4)]
     assert set(tuples(find_personal_data(documents(spark, texts)), "size(spans)")) == {(1,)}
@@ -96,13 +120,13 @@ def test_nothing_discloses_an_entity_that_every_document_has(spark):
 def test_very_long_runs_and_very_many_matches_are_handled(spark):
     texts = ["7" * 300_000, "1-" * 100_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é 10.0.0.1 " * 20_000]
     found = tuples(find_personal_data(documents(spark, texts)), "doc_id", "size(spans)", "length(sanitized)")
-    assert found == [(0, 0, 300_000), (1, 0, 200_000), (2, 0, 300_002), (3, 1, 7), (4, 20_000, 7 * 20_000)]
+    assert found == [(0, 0, 300_000), (1, 0, 200_000), (2, 0, 300_002), (3, 1, 7), (4, 40_000, 16 * 20_000)]
 
 
 def test_odd_rows_all_stay_with_their_columns(spark):
     rows = [(1, None), (2, ""), (3, "a@b.co"), (3, "a@b.co"), (3, "clean"), (None, "at 10.0.0.1")]
     docs = with_clashing_columns(rows_of(spark, rows), "spans", "row", "document", "mentions")
-    expected = [(i, text and plainly_masked(text), *["theirs"] * 4) for i, text in rows]
+    expected = [(i, text and plainly_masked(text).replace("at ", "[REDACTED] "), *["theirs"] * 4) for i, text in rows]
     assert tuples(sanitize(docs)) == in_order(expected)
     assert tuples(find_personal_data(docs.limit(0))) == []
 

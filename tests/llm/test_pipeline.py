@@ -6,7 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from shiftledger.llm import bpe, queries
 from shiftledger.sources.tables import write_table
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, with_clashing_columns, without_disclosing_terms
 from tests.support.frames import frame, tuples
 from tests.support.plans import UNSCALABLE, recorded_plans
 
@@ -36,7 +36,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
 
     assert ids("quality_rules") == Counter([*range(12), 2, 23, 24, 25, 26, None])
     assert ids("jaccard_join") == ids("personal_data") == Counter([*range(12), 25, 26])
-    masked = f"{prose(25, 70)} write to [EMAIL]"
+    texts = [text for (text,) in tuples(after["jaccard_join"], "text")]
+    masked = without_disclosing_terms(f"{prose(25, 70)} write to ", ["someone@example.org"], texts) + "[EMAIL]"
     changed = after["personal_data"].exceptAll(after["jaccard_join"])
     assert tuples(changed, "doc_id", "text", "n_chars") == [(25, masked, len(masked))]
 
