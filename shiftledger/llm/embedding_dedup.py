@@ -6,7 +6,8 @@
 3. Only the shortlisted items' full vectors are fetched, and the exact cosine decides.
 
 "Close enough" allows for the errors of codes and rounding, so by the triangle inequality neither loses a link. Recall
-depends only on the number of probes, which is calibrated.
+depends only on the number of probes. That is raised until the recall holds on the true links of a set of queries,
+which are found by brute force against all rows.
 
 A crowded list is cut into cells. Its *core*, the members within half the allowed angle of its centroid, are all linked
 with each other and are only counted, so that a large group of near copies costs no more than its size.
@@ -21,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.sql import derive, named
@@ -44,14 +45,15 @@ class IndexOptions:
     """How the index is fitted. Every row is indexed, whatever the sample.
 
     Attributes:
-        recall: The share of the pairs exactly on the threshold that the probes should find. More are found above.
+        recall: The share of the queries' true links, and of simulated pairs on the threshold, that the probes find.
         max_sample: The most vectors, chosen by hash, that are collected to fit the lists and codebooks. There are
             about as many lists as the square root of the rows, but no more than a sixteenth of this.
         subspace_width: The components that one byte of a code stands for.
         tile_size: A list is divided among tasks if it has more members than this and than twice the average, or
             eight times as many visitors. An ordinary list stays whole, so that a visitor is sent to it only once.
         max_tile_components: A list whose members have more components in all is divided too. This bounds memory.
-        seed: Chooses the sample and the starting centroids.
+        seed: Chooses the sample, the queries and the starting centroids.
+        max_queries: The most vectors of the sample that are compared with every row to measure the recall.
     """
 
     recall: float = 0.99
@@ -60,6 +62,7 @@ class IndexOptions:
     tile_size: int = 512
     max_tile_components: int = 1 << 21
     seed: int = 0
+    max_queries: int = 4096
 
     def members_per_cell(self, mean_list_size: int, length: int) -> int:
         """About the most members, of `length` components each, that one task holds at a time."""
@@ -134,7 +137,37 @@ def _fit(
     n_lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_PER_LIST))
     n_subspaces = math.ceil(sample.shape[1] / options.subspace_width)
     quantizer = train_quantizer(sample, n_lists, n_subspaces, random, least_gap=vector_cells.radius(threshold) / 2)
-    return quantizer, quantizer.probes_needed(sample, threshold, options.recall, random)
+    least = quantizer.least_probes(sample, threshold, options.recall, random)
+    asked = random.permutation(len(sample))[: options.max_queries]
+    hashes = drawn["fingerprint"].combine_chunks().field("high").to_numpy()[asked]
+    measured = _measure_probes(rows, sample[asked].astype(np.float32), hashes, quantizer, threshold, options.recall)
+    return quantizer, max(least, measured)
+
+
+def _measure_probes(
+    rows: DataFrame, queries: np.ndarray, hashes: np.ndarray, quantizer: Quantizer, threshold: float, recall: float
+) -> int:
+    """The fewest probes that find `recall` of the true links between `queries` and all `rows`.
+
+    That must also hold when each group of near copies weighs the same. Otherwise the many easy links of one large
+    group would hide the loss of single pairs.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((queries, hashes, tuple(quantizer)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *asked, fitted = shared.value
+        return vector_cells.true_links(batches, *asked, Quantizer(*fitted), threshold)
+
+    links = rows.selectExpr("fingerprint.high AS hash", "vector").mapInArrow(compare, vector_cells.TRUE_LINKS)
+    links = links.groupBy("query", "n_probes").agg(*named(n_links="sum(n_links)"))
+    links = links.withColumn("degree", F.sum("n_links").over(Window.partitionBy("query")))
+    weights = named(by_link="double(sum(n_links))", by_group="sum(n_links / degree / (degree + 1))")
+    # There is at most one row per list, and the sample bounds the number of lists.
+    needed = sorted(links.groupBy("n_probes").agg(*weights).collect())
+    if not needed:
+        return 1
+    probes, *weightings = np.array(needed).T
+    return int(max(np.quantile(probes, recall, weights=some, method="inverted_cdf") for some in weightings))
 
 
 def _map_cells(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

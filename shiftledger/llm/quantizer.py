@@ -47,18 +47,31 @@ class Quantizer(NamedTuple):
             distances += table[column]
         return distances
 
-    def probes_needed(self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> int:
-        """The fewest probes with which `recall` of the pairs at exactly this cosine meet in either one's list.
-
-        This is measured by turning unit vectors of the sample by that angle in random directions.
+    def list_places(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, in rows, where each list comes among its nearest, from 1."""
+        places = np.empty((len(vectors), len(self.centroids)), np.int32)
+        for part, out in zip(in_parts(vectors, len(self.centroids)), in_parts(places, len(self.centroids))):
+            order = _distances(part, self.centroids).argsort(axis=1)
+            np.put_along_axis(out, order, 1 + np.arange(len(self.centroids)), axis=1)
+        return places
+
+    def least_probes(self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> int:
+        """The fewest probes with which `recall` of simulated pairs at exactly this cosine meet in either one's list.
+
+        Unit vectors of the sample are turned by that angle, once in any direction and once in the directions in
+        which the sample varies. Real pairs may need more, so this is only a lower bound for when few are known.
         """
         origins = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
-        sideways = random.standard_normal(origins.shape)
-        sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
-        sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-30)
-        turned = cosine * origins + math.sqrt(1 - cosine**2) * sideways
-        probes = np.minimum(self._place_of_list(origins, turned), self._place_of_list(turned, origins))
-        return int(np.quantile(probes, recall, method="higher"))
+        anywhere = random.standard_normal(origins.shape)
+        starts, ends = random.integers(len(sample), size=(2, _CALIBRATION_PAIRS))
+        needed = []
+        for sideways in (anywhere, sample[ends] - sample[starts]):
+            sideways -= origins * (sideways * origins).sum(axis=1, keepdims=True)
+            sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-30)
+            turned = cosine * origins + math.sqrt(1 - cosine**2) * sideways
+            probes = np.minimum(self._place_of_list(origins, turned), self._place_of_list(turned, origins))
+            needed.append(int(np.quantile(probes, recall, method="higher")))
+        return max(needed)
 
     def _place_of_list(self, queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
         """Where the list of each stored vector comes among those of its query, from 1."""

@@ -6,7 +6,7 @@ A cell has a row for each member and each visitor, with `is_member`, `item`, and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from shiftledger.llm.quantizer import Quantizer, in_parts
 
 ENTRIES = "lists ARRAY<INT>, code BINARY, error FLOAT, rounded BINARY, is_central BOOLEAN"
 SHORTLIST = "cell BIGINT, is_member BOOLEAN, item BIGINT"
+TRUE_LINKS = "query BIGINT, n_probes BIGINT, n_links BIGINT"
 
 _ROUNDING_SLACK = 1e-4
 _LARGEST_BYTE = 127
@@ -61,6 +62,29 @@ def index(vectors: pa.ListArray, quantizer: Quantizer, n_probes: int, threshold:
     }
 
 
+def true_links(
+    batches: Iterable[pa.RecordBatch], queries: np.ndarray, hashes: np.ndarray, quantizer: Quantizer, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """The `TRUE_LINKS` of unit `queries` with every `vector`, by brute force, counted by the probes that find them.
+
+    A vector whose `hash` is the query's own among `hashes` is the same item, and is not counted.
+    """
+    places = quantizer.list_places(queries)
+    homes, width = places.argmin(axis=1), len(quantizer.centroids) + 1
+    for batch in filter(len, batches):
+        for some in in_parts(np.arange(len(batch)), max(len(queries), width)):
+            block = batch.slice(some[0], len(some))
+            units = unit_vectors(block["vector"])
+            is_link = units.astype(np.float32) @ queries.T >= threshold - _ROUNDING_SLACK
+            is_link &= block["hash"].to_numpy()[:, None] != hashes
+            is_linked = is_link.any(axis=1)
+            if is_linked.any():
+                theirs, (row, query) = quantizer.list_places(units[is_linked]), np.nonzero(is_link[is_linked])
+                probes = np.minimum(places[query, theirs.argmin(axis=1)[row]], theirs[row, homes[query]])
+                keys, counts = np.unique(query * width + probes, return_counts=True)
+                yield pa.record_batch({"query": keys // width, "n_probes": keys % width, "n_links": counts})
+
+
 def shortlist(cell: pa.RecordBatch, quantizer: Quantizer, threshold: float) -> pa.RecordBatch:
     """The `SHORTLIST` of the rows that may have a link here, by the codes and then by the rounded vectors."""
     is_wanted, (members, visitors) = np.zeros(len(cell), bool), _sides(cell)

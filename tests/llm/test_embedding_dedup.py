@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shiftledger.llm import quantizer as quantizing
@@ -20,8 +21,8 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def turned(origins, cosine, random):
-    sideways = random.standard_normal(origins.shape)
+def turned(origins, cosine, random, spread=1.0):
+    sideways = random.standard_normal(origins.shape) * spread
     sideways = unit(sideways - origins * (sideways * origins).sum(axis=1, keepdims=True))
     return cosine * origins + math.sqrt(1 - cosine**2) * sideways
 
@@ -42,6 +43,19 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert not any(n_links[i] for i in range(1000, 1500))
 
 
+@pytest.mark.parametrize("n_differing", [256, 6])
+def test_the_recall_holds_when_the_variance_is_uneven(spark, tmp_path, n_differing):
+    random, spread = np.random.default_rng(6), np.arange(1, 257) ** -0.5
+    origins = unit(random.standard_normal((2500, 256)) * spread)
+    partners = turned(origins, 0.905, random, spread * (np.arange(256) < n_differing))
+    vectors = np.concatenate([origins, partners])
+    pq.write_table(pa.table({"vec_id": np.arange(5000), "embedding": list(vectors)}), tmp_path / "vectors.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    found, expected = tuples(embedding_classes(rows)), by_brute_force(vectors)
+    assert all(row[0] == true[0] and row[1] <= true[1] for row, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.985 * sum(row[1] for row in expected)
+
+
 @pytest.mark.parametrize("max_tile_components", [8 * 18, 1 << 21])
 def test_dense_groups_across_lists_and_tiles_count_each_link_once(spark, max_tile_components):
     random = np.random.default_rng(1)
