@@ -17,6 +17,9 @@ READ_OPTIONS = f"""map(
 MARK = f"_{secrets.token_hex(8)}"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN = r'[^"\[\]{}]*+'
+_FLAT_CONTAINER = rf"[\[{{]{_PLAIN}(?:{_STRING}{_PLAIN})*+[\]}}]"
+_SMALL_OBJECT = rf"\{{{_PLAIN}(?:(?:{_STRING}|{_FLAT_CONTAINER}){_PLAIN})*+\}}"
 _WHITE_SPACE = r"' \t\n\r'"
 _LONGEST_KEY = 8000
 _DEEPEST_VALUE = 100
@@ -87,10 +90,7 @@ def member_type(member: str) -> str:
 def element_texts(text: str, key: str) -> str:
     """The source text of each element of the array under `key` in a well-formed object. The array must not be empty."""
     spellings = "".join(rf"(?:{letter}|(?i:\\u{ord(letter):04x}))" for letter in key)
-    has_key = f"""_member RLIKE {literal(rf'^\s*+"{spellings}"')}"""
-    member = f"try_element_at(filter({member_texts(text, 'chr(2)')}, _member -> {has_key}), -1)"
-    inside = _without_last(f"btrim(string(substr(binary(_listed), instr(_listed, '[') + 1)), {_WHITE_SPACE})")
-    return let(f"transform(split({inside}, chr(2)), _element -> btrim(_element, {_WHITE_SPACE}))", _listed=member)
+    return f"coalesce({_small_objects_under(text, spellings)}, {_any_elements_under(text, spellings)})"
 
 
 def mark_surrogates(text: str) -> str:
@@ -139,15 +139,32 @@ def escape_unprintable(text: str) -> str:
     return let(f"if(contains(_escaped, '{MARK}'), {restored}, _escaped)", _escaped=escaped)
 
 
+def _small_objects_under(text: str, spellings: str) -> str:
+    """`element_texts` in one pass; null if the key repeats, anything is nested deeply or an element is no object.
+
+    Each match starts where the last one ended, and only the one that reaches the end of the text has no element.
+    """
+    other = rf'(?!"{spellings}"){_STRING}\s*+:\s*+(?:{_STRING}|{_SMALL_OBJECT}|{_FLAT_CONTAINER}|[\w.+-]++)\s*+'
+    opening = rf'\A\s*+\{{\s*+(?:{other},\s*+)*+"{spellings}"\s*+:\s*+\['
+    closing = rf"\s*+\]\s*+(?:,\s*+{other})*+\}}\s*+\z"
+    step = rf"\G(?:(?:{opening}|\s*+,)\s*+({_SMALL_OBJECT})|{closing})"
+    if_whole = "if(try_element_at(_found, -1) = '', slice(_found, 1, size(_found) - 1), NULL)"
+    return let(if_whole, _found=f"regexp_extract_all({text}, {literal(step)}, 1)")
+
+
+def _any_elements_under(text: str, spellings: str) -> str:
+    has_key = f"""_member RLIKE {literal(rf'^\s*+"{spellings}"')}"""
+    member = f"try_element_at(filter({member_texts(text, 'chr(2)')}, _member -> {has_key}), -1)"
+    inside = _without_last(f"btrim(string(substr(binary(_listed), instr(_listed, '[') + 1)), {_WHITE_SPACE})")
+    return let(f"transform(split({inside}, chr(2)), _element -> btrim(_element, {_WHITE_SPACE}))", _listed=member)
+
+
 def _with_tokens(text: str, body: str) -> str:
     """`body`, given a well-formed object cut into `_tokens` after brackets and commas, and the `_depths` after each.
 
     An inner object with at most one level of containers in it stays in one token, so a page has one per record.
     """
-    plain = r'[^"\[\]{}]*+'
-    flat_container = rf"[\[{{]{plain}(?:{_STRING}{plain})*+[\]}}]"
-    small_object = rf"\{{{plain}(?:(?:{_STRING}|{flat_container}){plain})*+\}}"
-    token = rf'\A\s*+\{{|\G(?:{_STRING}|[^"\[\]{{}},]++|{small_object})*+[\[\]{{}},]'
+    token = rf'\A\s*+\{{|\G(?:{_STRING}|[^"\[\]{{}},]++|{_SMALL_OBJECT})*+[\[\]{{}},]'
     step = "if(endswith(_token, ','), 0, if(endswith(_token, '[') OR endswith(_token, '{'), 1, -1))"
     return let(
         body,

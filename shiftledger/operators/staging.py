@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.sql import derive, named
-from shiftledger.operators.merge import classify_changes, keep_last_per_key
+from shiftledger.operators.merge import classify_changes, keep_last_per_key, lookup_existing
 from shiftledger.operators.ordered import SLICE, look_back, slice_by_range, total
 from shiftledger.operators.paging import concat_pages, reached_pages
 from shiftledger.operators.records import add_external_id, map_procedures
@@ -34,6 +34,7 @@ def stage_raw(runs: DataFrame, pages: DataFrame, last_staging_id: int = 0) -> Da
     `staging_id` counts on from `last_staging_id`, through the pulls in order and each pull's records as
     they arrived.
     """
+    pages = lookup_existing(pages, runs, ["pull_id"])
     described = runs.selectExpr("pull_id", *RUN_KEY, "started_at", f"{last_staging_id}L AS last_id")
     reached = checkpoint(reached_pages(pages, runs).join(described, "pull_id"))
     batch, order = ["last_id"], ["started_at", "pull_id", "page_no"]

@@ -11,9 +11,11 @@ from shiftledger.operators.paging import (
     pull_progress,
     read_envelopes,
 )
+from shiftledger.operators.staging import stage_raw
 from shiftledger.sources.feed_pages import land_pages, scan_pages
 from tests.support.feed import pull
 from tests.support.frames import frame, input_frame, tuples
+from tests.support.plans import recorded_plans
 
 ABSENT, BROKEN = "absent", "broken"
 
@@ -100,6 +102,33 @@ def test_elements_keep_their_source_text_whatever_surrounds_them(spark):
     assert tuples(concat_pages(pages, reached), "pos", "raw_data") == list(enumerate(elements))
 
 
+def test_lists_of_objects_are_split_exactly_however_the_page_goes_on(spark):
+    small = [r'{"a": "]}\",{", "b": {"c": 1}}', '{ "data" : [1,2] }', "{}"]
+    deep = '{"a": [{"b": [{}]}]}'
+    layouts = [
+        ('{"total":3,"data":[%s]}', small),
+        (' { "x" : {"data": [8]} , "y" : [1, "]"] , "d\\u0061ta" : [ %s\n] , "z" : -1.5e+3 }\n', small),
+        ('{"data": [{"id": 9}], "data": [%s]}', small),
+        ('{"data": [%s], "x": [[[{"id": 9}, {"id": 8}]]]}', small),
+        ('{"data": [%s]}', [*small, deep, *small]),
+        ('{"data": [%s]}', [*small, "null"]),
+    ]
+    pages = pages_of(spark, [layout % " ,\n".join(elements) for layout, elements in layouts])
+    reached = pages.selectExpr("pull_id", "page_no", "1 AS n_records", "0 AS records_before").distinct()
+    found = tuples(concat_pages(pages, reached), "pull_id", "page_no", "pos", "raw_data")
+    assert [row[-1] for row in found] == [element for _, elements in layouts for element in elements]
+
+
+def test_staging_parses_only_the_pages_of_its_own_pulls(spark):
+    bodies = [{"pull_id": n, "page_no": 1, "body": f'{{"total": 1, "data": [{{"id": {n}}}]}}'} for n in (1, 2, 3)]
+    pulls = input_frame(spark, "feed_pulls", [pull(1, 0), pull(3, 30)])
+    runs = pulls.selectExpr("*", "'north' AS company_id", "string(pull_id) AS import_id")
+    with recorded_plans() as plans:
+        staged = stage_raw(runs, input_frame(spark, "feed_pages", bodies).repartition(2))
+    assert "LeftSemi" in plans[0].rpartition("from_json")[2]
+    assert tuples(staged, "staging_id", "raw_data") == [(1, '{"id": 1}'), (2, '{"id": 3}')]
+
+
 def test_landed_pages_come_back_unchanged(spark, tmp_path):
     bodies = ['{"total": 1,\r\n"data": ["é"]}', None, ""]
     land_pages(pages_of(spark, bodies), str(tmp_path))
