@@ -86,9 +86,10 @@ def workload(procedures: DataFrame) -> DataFrame:
 def assignments_without_presence(procedures: DataFrame, technicians: DataFrame, presence: DataFrame) -> DataFrame:
     """The names on procedures for which the time clock shows nobody present on that shift's date, and why."""
     keyed = key_technicians(technicians)
+    # Presence compresses so well that Spark would take all of it for small enough to copy into every task.
     clocked = (
         presence.selectExpr("technician_id", "work_date AS shift_date", "status")
-        .join(keyed, "technician_id")
+        .join(keyed.hint("merge"), "technician_id")
         .groupBy(*NAME, "shift_date")
         .agg(*named(was_present="bool_or(status = 'presente')", least_status="min(status)"))
     )

@@ -1,10 +1,13 @@
 """Worked examples of the reports, at the edges of their rules."""
 
+import re
 from datetime import date, datetime
 
 from shiftledger.analytics import attendance, caseload, feed_history, identities, latest_run, staffing, sync_health
+from shiftledger.sources.tables import read_table
 from tests.support.feed import fingerprint, staged
-from tests.support.frames import input_frame, instant, tuples
+from tests.support.frames import deliver, input_frame, instant, tuples
+from tests.support.plans import plan_of
 
 
 def march(day, hour=None, minute=0):
@@ -146,3 +149,19 @@ def test_an_edit_outside_the_fingerprint_is_missed_and_a_dropped_procedure_stays
     stored = procedures(spark, {"sync_hash": fingerprint({})}, {}, {"procedure_date": march(14)})
     assert tuples(feed_history.missed_edits(records, stored)) == [("north", "9", "doctor", "A", "B", 1)]
     assert tuples(latest_run.vanished_procedures(records, stored), "external_id") == [("0",)]
+
+
+def test_presence_is_not_broadcast_even_if_its_files_are_smaller_than_those_of_the_technicians(spark, tmp_path):
+    names = ["Ana", "ÁNA", "Bia", *(f"Other {n}" for n in range(2000))]
+    technicians = [{"technician_id": name, "company_id": "north", "technician_name": name} for name in names]
+    statuses = {"Ana": "folga", "ÁNA": "falta", "Bia": "presente"}
+    days = [{"technician_id": name, "work_date": march(1), "status": status} for name, status in statuses.items()]
+    folder = deliver(tmp_path, technicians=technicians, daily_presence=days)
+    absent = staffing.assignments_without_presence(
+        procedures(spark, {"technician2": "Bia", "technician3": "Other 1", "technician4": "Zoe"}),
+        read_table(spark, folder, "technicians"),
+        read_table(spark, folder, "daily_presence"),
+    )
+    assert not re.search(r"BroadcastExchange\nInput .*status", plan_of(absent))
+    reasons = {"Ana": "falta", "Other 1": "no_record", "Zoe": "unknown_technician"}
+    assert tuples(absent, "slot_name", "reason") == list(reasons.items())
