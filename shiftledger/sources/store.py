@@ -247,7 +247,8 @@ class KeyedTable(Table):
     def exchange(self, old: DataFrame, new: DataFrame, label: str) -> None:
         """Delete `old` and upsert `new` in one write."""
         both = old.unionByName(new)
-        self._rewrite(both, label, lambda stored: stored.join(both, list(self.keys), "left_anti").unionByName(new))
+        gone = both.hint("merge")
+        self._rewrite(both, label, lambda stored: stored.join(gone, list(self.keys), "left_anti").unionByName(new))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole content of the table."""
@@ -297,7 +298,8 @@ class KeyedTable(Table):
             self._write(change(self._starting_rows()), self._new_folder(label), {}, replacing=[])
             return
         if self.date not in self.keys:
-            replaced = lookup_existing(self._scan(self._near(rows, parts)), rows, self.keys)
+            # Only keys and dates are shuffled for this. A broadcast would take every changed key through the driver.
+            replaced = lookup_existing(self._scan(self._near(rows, parts)), rows.hint("merge"), self.keys)
             rows = rows.unionByName(replaced, allowMissingColumns=True)
         touched = _distinct(rows, self._partition(parts)) & parts.keys()
         self._write(change(self._scan(parts[part] for part in touched)), self._new_folder(label), parts, touched)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftledger.functions.dates import local_date
 from shiftledger.functions.sql import derive, literal, named
 from shiftledger.operators.intervals import merge_intervals
-from shiftledger.operators.merge import lookup_existing
+from shiftledger.operators.merge import distinct_keys, lookup_existing
 from shiftledger.rules import PROCEDURE_FEED
 from shiftledger.scratch import checkpoint
 from shiftledger.sources.store import KeyedTable
@@ -72,15 +72,24 @@ def stream_feed_uptime(
         stretch = f"floor(unix_seconds(finished_at) / {max_gap_min * 60})"
         totals = named(period_start="min(finished_at)", period_end="max(finished_at)", n_runs="count(*)")
         pieces = checkpoint(runs.groupBy("company_id", *named(stretch=stretch)).agg(*totals).drop("stretch"))
-        known = lookup_existing(uptime.read_near(pieces), pieces, ["company_id"])
+        # Spark sizes a checkpoint by the compressed files behind it, and would broadcast far too large a batch.
+        tenants = distinct_keys(pieces, ["company_id"]).hint("merge")
+        known = lookup_existing(uptime.read_near(pieces), tenants, ["company_id"])
         periods = known.unionByName(pieces)
         # Subtracting timestamps would follow the session's wall clock, which jumps with daylight saving time.
         bounds = ("period_start", "period_end")
         in_micros = derive(periods, **{name: f"unix_micros({name})" for name in bounds})
         merged = merge_intervals(in_micros, ["company_id"], *bounds, max_gap_min * 60_000_000, n_runs="sum(n_runs)")
         merged = derive(merged, **{name: f"timestamp_micros({name})" for name in bounds})
-        current = checkpoint(merged.select(*FEED_UPTIME))
-        uptime.exchange(known.subtract(current), current.subtract(known), label)
+        uptime.exchange(*_differences(known, merged.select(*FEED_UPTIME)), label)
 
     successes = log.where(f"source_name = {literal(PROCEDURE_FEED)} AND status = 'success'")
     return write_batches(successes.select("company_id", "finished_at"), uptime, checkpoint_folder, update_periods)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that only `old` has and those that only `new` has, found once and without a join."""
+    sides = derive(old, is_new="false").unionByName(derive(new, is_new="true"))
+    seen = sides.groupBy(*old.columns).agg(*named(in_old="bool_or(NOT is_new)", in_new="bool_or(is_new)"))
+    differing = checkpoint(seen.where("in_old != in_new"))
+    return differing.where("in_old").select(*old.columns), differing.where("in_new").select(*old.columns)

@@ -13,6 +13,7 @@ from shiftledger.streaming.staging import (
 )
 from tests.support.feed import fingerprint, staged
 from tests.support.frames import deliver, input_frame, instant, tuples
+from tests.support.plans import recorded_plans
 
 
 def feed(spark, folder, table, job, first, second):
@@ -105,6 +106,21 @@ def test_a_late_run_can_join_two_periods(spark, tmp_path):
     ]
 
 
+def test_periods_are_merged_without_broadcasting_any_rows(spark, tmp_path):
+    uptime = open_feed_uptime(spark, str(tmp_path / "uptime"))
+    with recorded_plans() as plans:
+        feed(
+            spark,
+            tmp_path,
+            "import_logs",
+            lambda log, checkpoint: stream_feed_uptime(log, uptime, checkpoint),
+            [feed_run(100), feed_run(1000)],
+            [feed_run(0)],
+        )
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert tuples(uptime.read()) == [("north", instant(0), instant(100), 2), ("north", instant(1000), instant(1000), 1)]
+
+
 def test_a_new_checkpoint_cannot_count_the_same_rows_into_an_old_table(spark, tmp_path):
     uptime = open_feed_uptime(spark, str(tmp_path / "uptime"))
     folder = deliver(tmp_path, import_logs=[feed_run(0)])
