@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.fields import parse_fields
-from shiftledger.functions.sql import derive, first_that_holds, literal, named
+from shiftledger.functions.sql import derive, derive_once, first_that_holds, literal, named
 from shiftledger.operators.merge import keep_last_per_key
 from shiftledger.operators.records import add_fingerprint, map_procedures, screen_procedures, split_rejects
 from shiftledger.operators.staging import last_in_each_run, replay_sightings
@@ -56,7 +56,8 @@ def rehash_procedures(warehouse: Warehouse, label: str, rules: FeedRules = FeedR
     finding = first_that_holds(
         {"no_raw_data": "sync_hash IS NULL", "missing": "old_hash IS NULL", "outdated": "old_hash != sync_hash"}
     )
-    checked = derive(add_fingerprint(parsed, rules.watched_fields), finding=finding)
+    hashed = add_fingerprint(parsed, rules.watched_fields).select(*stored.columns, "old_hash")
+    checked = derive(derive_once(hashed, sync_hash="sync_hash"), finding=finding)
     findings = checkpoint(checked.where("finding IS NOT NULL").select(*stored.columns, "finding", "old_hash"))
     repaired = derive(findings.where("sync_hash IS NOT NULL"), old_status="status", change_type="'updated'")
     _publish(repaired, warehouse, label, pull_id="written_by")

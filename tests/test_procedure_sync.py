@@ -17,6 +17,7 @@ from shiftledger.streaming.syncs import stream_procedures
 from tests.support.faults import Killed, failing_at
 from tests.support.feed import COMPANIES, fingerprint, pages, pull
 from tests.support.frames import deliver, input_frame, tuples
+from tests.support.plans import recorded_plans
 
 OUTCOMES = ["inserted", "updated", "unchanged", "duplicates", "errors"]
 
@@ -220,3 +221,16 @@ def test_rehashing_repairs_all_that_has_a_record(spark, tmp_path):
     assert found == [("lost", "no_raw_data"), ("null", "missing"), ("old", "outdated")]
     assert tuples(rehash_procedures(warehouse, "second"), "external_id", "old_hash") == [("lost", "x")]
     assert not list(tmp_path.glob("hospital_procedures/*.second.*/part=*"))
+
+
+def test_rehashing_fingerprints_each_record_once(spark, tmp_path):
+    stored = [{"company_id": "north", "external_id": "1", "sync_hash": "x", "raw_data": "{}"}]
+    warehouse = open_warehouse(spark, str(tmp_path), procedures=input_frame(spark, "hospital_procedures", stored))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        with recorded_plans() as plans:
+            found = rehash_procedures(warehouse, "rehash")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert sum(plan.count("md5(") for plan in plans) == 1
+    assert tuples(found, "finding", "new_hash") == [("outdated", fingerprint({}))]
