@@ -1,7 +1,7 @@
 """Upserts, deletions and lookups in a SQL database, sent from the executors.
 
 Spark's JDBC writer can only append or overwrite, and gives up at the first bad row. This writer takes any
-Python DB-API module whose database knows `INSERT ... ON CONFLICT`, as PostgreSQL and SQLite do.
+Python DB-API module whose database knows `INSERT ... ON CONFLICT` and savepoints, as PostgreSQL and SQLite do.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from shiftledger.schemas import ddl
 DELIVERY_REPORT = {"company_id": "STRING", "n_rows": "BIGINT", "refused_key": "STRING", "refusal": "STRING"}
 
 _REPORT_ROW = pa.struct(zip(DELIVERY_REPORT, [pa.string(), pa.int64(), pa.string(), pa.string()]))
+_ROWS_PER_SAVEPOINT = 100
+_STAGED = "temp.shiftledger_staged"
+# A transaction and its staged rows stay in memory until the commit. The page size applies only to a new file.
+_SQLITE_SETTINGS = "PRAGMA page_size = 16384; PRAGMA cache_size = -65536; PRAGMA temp_store = MEMORY"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class Database:
         placeholder: The module's mark for a parameter.
         max_connections: How many tasks may write at once.
         rows_per_transaction: How many rows are committed together.
+        stages_rows: For SQLite, which admits one writer at a time. Tasks fill temporary tables side by side, and
+            hold the write lock only to upsert from those.
     """
 
     connect: Callable[[], Any]
@@ -43,12 +49,19 @@ class Database:
     placeholder: str = "%s"
     max_connections: int = 32
     rows_per_transaction: int = 5000
+    stages_rows: bool = False
 
 
 def sqlite_database(path: str) -> Database:
     """A SQLite file, for trials in which all executors run on one machine."""
-    connect = partial(sqlite3.connect, path, timeout=600)
-    return Database(connect, (sqlite3.IntegrityError, sqlite3.DataError), placeholder="?", max_connections=4)
+
+    def connect() -> sqlite3.Connection:
+        connection = sqlite3.connect(path, timeout=600)
+        connection.executescript(_SQLITE_SETTINGS)
+        return connection
+
+    row_errors = (sqlite3.IntegrityError, sqlite3.DataError)
+    return Database(connect, row_errors, placeholder="?", max_connections=4, stages_rows=True)
 
 
 @dataclass(frozen=True)
@@ -62,18 +75,24 @@ class SqlTable:
 
     def upsert_statement(self, placeholder: str) -> str:
         """The statement that sends one row."""
+        return self._upsert_from(f"VALUES ({', '.join([placeholder] * len(self.columns))})")
+
+    def staged_upsert_statement(self) -> str:
+        """The statement that sends the staged rows between two positions."""
+        return self._upsert_from(f"SELECT * FROM {_STAGED} WHERE rowid > ? AND rowid <= ? ORDER BY rowid")
+
+    def of_key(self, placeholder: str) -> str:
+        """The end of a statement that picks the row of one key."""
+        return f"FROM {_quoted(self.name)} WHERE {' AND '.join(f'{_quoted(key)} = {placeholder}' for key in self.keys)}"
+
+    def _upsert_from(self, source: str) -> str:
         columns, keys = [_quoted(name) for name in self.columns], [_quoted(name) for name in self.keys]
         updates = ", ".join(f"{name} = excluded.{name}" for name in columns if name not in keys)
         return (
-            f"INSERT INTO {_quoted(self.name)} ({', '.join(columns)}) "
-            f"VALUES ({', '.join([placeholder] * len(columns))}) "
+            f"INSERT INTO {_quoted(self.name)} ({', '.join(columns)}) {source} "
             f"ON CONFLICT ({', '.join(keys)}) DO {'NOTHING' if self.keeps_existing else f'UPDATE SET {updates}'}"
         )
 
-    def of_key(self, placeholder: str) -> str:
-        """The end of a statement that picks the row of one key."""
-        return f"FROM {_quoted(self.name)} WHERE {' AND '.join(f'{_quoted(key)} = {placeholder}' for key in self.keys)}"
-
 
 def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame:
     """A `DELIVERY_REPORT` whose computation upserts `rows`, one per key, into `table`.
@@ -81,6 +100,8 @@ def send_rows(rows: DataFrame, database: Database, table: SqlTable) -> DataFrame
     Accepted rows are reported as counts by `company_id`, and each refused row on its own, with its key and
     the database's reason. Sending a row again changes nothing, so a task may safely be retried.
     """
+    if database.stages_rows:
+        return _execute(rows, database, table.staged_upsert_statement(), table.columns, table.keys, is_staged=True)
     return _execute(rows, database, table.upsert_statement(database.placeholder), table.columns, table.keys)
 
 
@@ -107,32 +128,75 @@ def look_up(rows: DataFrame, database: Database, table: SqlTable, column: str, n
 
 
 def _execute(
-    rows: DataFrame, database: Database, statement: str, parameters: Sequence[str], keys: Sequence[str]
+    rows: DataFrame,
+    database: Database,
+    statement: str,
+    parameters: Sequence[str],
+    keys: Sequence[str],
+    is_staged: bool = False,
 ) -> DataFrame:
     # Tasks are given only plain values, so that executors need not have this package installed.
     columns = list(dict.fromkeys([*parameters, "company_id"]))
     connect, row_errors, transaction_size = database.connect, database.row_errors, database.rows_per_transaction
-
-    def refusals(connection: Any, values: list[tuple]) -> Iterator[tuple[tuple, str]]:
-        """Commit `values`. A refused transaction is halved until the rows at fault stand alone."""
+    staged_columns, marks = ", ".join(f"c{n}" for n in range(len(parameters))), ", ".join("?" * len(parameters))
+
+    def prepare(connection: Any, values: list[tuple]) -> Callable[[range], object]:
+        """A function that executes the statement for the `values` at some positions."""
+        cursor = connection.cursor()
+        if not is_staged:
+            return lambda span: cursor.executemany(statement, values[span.start : span.stop])
+        cursor.execute(f"CREATE TABLE IF NOT EXISTS {_STAGED} ({staged_columns})")
+        cursor.execute(f"DELETE FROM {_STAGED}")
+        cursor.executemany(f"INSERT INTO {_STAGED} VALUES ({marks})", values)
+        connection.commit()
+        return lambda span: cursor.execute(statement, (span.start, span.stop))
+
+    def isolate(retry: Callable[[range], dict[int, str]], span: range, reason: str) -> dict[int, str]:
+        """Halve a refused `span` until the rows at fault stand alone."""
+        middle = len(span) // 2
+        return retry(span[:middle]) | retry(span[middle:]) if middle else {span.start: reason}
+
+    def write(cursor: Any, execute: Callable[[range], object], span: range) -> dict[int, str]:
+        """Add the rows of `span` to the open transaction. Returns the reason for each refused position."""
+        reason = None
+        cursor.execute("SAVEPOINT attempt")
+        try:
+            execute(span)
+        except row_errors as refusal:
+            reason = str(refusal)
+            try:
+                cursor.execute("ROLLBACK TO SAVEPOINT attempt")
+            except Exception as lost_transaction:
+                raise refusal from lost_transaction
+        cursor.execute("RELEASE SAVEPOINT attempt")
+        return {} if reason is None else isolate(partial(write, cursor, execute), span, reason)
+
+    def commit(connection: Any, execute: Callable[[range], object], span: range) -> dict[int, str]:
+        """Like `write`, in a transaction of its own. That is split only if refused whole, as by a deferred rule."""
+        cursor, refused = connection.cursor(), {}
         try:
-            connection.cursor().executemany(statement, [row[: len(parameters)] for row in values])
+            # SQLite would commit whenever its outermost savepoint is released.
+            cursor.execute("SAVEPOINT delivery")
+            for start in range(0, len(span), _ROWS_PER_SAVEPOINT):
+                refused |= write(cursor, execute, span[start : start + _ROWS_PER_SAVEPOINT])
             connection.commit()
-            return
+            return refused
         except row_errors as error:
             connection.rollback()
             reason = str(error)
-        if len(values) == 1:
-            yield values[0], reason
-        else:
-            yield from refusals(connection, values[: len(values) // 2])
-            yield from refusals(connection, values[len(values) // 2 :])
-
-    def deliver(connection: Any, part: dict[str, list]) -> Iterator[tuple]:
-        """Send one transaction's rows, given by column, and report on them."""
+        return isolate(partial(commit, connection, execute), span, reason)
+
+    def plain(column: pa.Array) -> list:
+        """A column's Python values. Text converts several times faster by way of NumPy, which would alter numbers."""
+        return column.to_numpy(zero_copy_only=False).tolist() if column.type == pa.string() else column.to_pylist()
+
+    def deliver(connection: Any, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Send one transaction's rows and report on them."""
+        part = {name: plain(batch[name]) for name in columns}
+        execute = prepare(connection, list(zip(*(part[name] for name in parameters))))
         accepted = Counter(part["company_id"])
-        for values, reason in refusals(connection, list(zip(*part.values()))):
-            row = dict(zip(columns, values))
+        for position, reason in commit(connection, execute, range(batch.num_rows)).items():
+            row = {name: values[position] for name, values in part.items()}
             accepted[row["company_id"]] -= 1
             yield row["company_id"], 1, json.dumps([row[key] for key in keys]), reason
         yield from ((company_id, count, None, None) for company_id, count in accepted.items() if count)
@@ -141,13 +205,15 @@ def _execute(
         with closing(connect()) as connection:
             for batch in batches:
                 for start in range(0, batch.num_rows, transaction_size):
-                    report = list(deliver(connection, batch.slice(start, transaction_size).to_pydict()))
+                    report = list(deliver(connection, batch.slice(start, transaction_size)))
                     yield pa.RecordBatch.from_struct_array(pa.array(report, _REPORT_ROW))
 
     # Dates travel as ISO text, which every database reads and no client library shifts between zones.
     dates = {name for name, sql_type in rows.dtypes if sql_type in ("date", "timestamp_ntz")}
     portable = [f"string({name}) AS {name}" if name in dates else name for name in columns]
-    spread = rows.selectExpr(*portable).repartition(database.max_connections, *keys)
+    # In key order, a transaction changes a few neighbouring pages of the table's index. In any other, it changes more
+    # of them the larger the table is, up to one for each row. A connection sorts and sends one key range at a time.
+    spread = rows.selectExpr(*portable).sort(*keys).coalesce(database.max_connections)
     return spread.mapInArrow(send, ddl(DELIVERY_REPORT))
 
 

@@ -3,7 +3,7 @@ from dataclasses import replace
 
 import pytest
 
-from shiftledger.sources.database import SqlTable, send_rows, sqlite_database
+from shiftledger.sources.database import SqlTable, delete_rows, send_rows, sqlite_database
 from tests.support.frames import frame, tuples
 
 COLUMNS = {"company_id": "STRING", "id": "INT", "bed": "STRING"}
@@ -41,3 +41,68 @@ def test_a_table_can_keep_the_rows_that_it_has(spark, database):
 def test_any_other_error_fails_the_job(spark, database):
     with pytest.raises(Exception, match="no such table"):
         send_rows(frame(spark, [("north", 1, "new")], **COLUMNS), database, replace(BEDS, name="wards")).count()
+
+
+@pytest.mark.parametrize("send, event", [(send_rows, "UPDATE"), (delete_rows, "DELETE")])
+def test_rows_reach_the_database_in_key_order(spark, database, many_slices, send, event):
+    rows = [("north", 100 + n * 37 % 500, "new") for n in range(500)]
+    with closing(database.connect()) as connection, connection:
+        connection.executemany("INSERT INTO beds VALUES (?, ?, ?)", rows)
+        connection.execute("CREATE TABLE seen (id)")
+        connection.execute(f"CREATE TRIGGER note AFTER {event} ON beds BEGIN INSERT INTO seen VALUES (old.id); END")
+    send(frame(spark, rows, **COLUMNS), replace(database, max_connections=1), BEDS).count()
+    with closing(database.connect()) as connection:
+        assert [key for (key,) in connection.execute("SELECT id FROM seen ORDER BY rowid")] == list(range(100, 600))
+
+
+def test_refused_rows_cost_no_further_commits(spark, database, tmp_path):
+    def commits():
+        """The change counter in the header of the database file."""
+        return int.from_bytes((tmp_path / "application.db").read_bytes()[24:28])
+
+    rows, before = [("north", n, "new" if n % 33 else None) for n in range(100, 1100)], commits()
+    report = send_rows(frame(spark, rows, **COLUMNS), replace(database, max_connections=1), BEDS)
+    assert tuples(report, "count(refusal)", "sum(n_rows)") == [(30, 1000)]
+    assert commits() == before + 1
+    with closing(database.connect()) as connection:
+        assert sorted(connection.execute("SELECT * FROM beds WHERE id >= 100")) == [row for row in rows if row[2]]
+
+
+@pytest.mark.parametrize(
+    "rule, bad_bed", [("REFERENCES beds DEFERRABLE INITIALLY DEFERRED", 1), ("NOT NULL ON CONFLICT ROLLBACK", None)]
+)
+def test_a_refusal_of_the_whole_transaction_is_traced_to_its_rows(spark, database, rule, bad_bed):
+    open_database = database.connect
+
+    def connect():
+        connection = open_database()
+        connection.execute("PRAGMA foreign_keys = ON")
+        return connection
+
+    rows = [("north", n, {20: -1, 150: bad_bed}.get(n, 7)) for n in range(300)]
+    stays = frame(spark, rows, **{**COLUMNS, "bed": "INT"})
+    with closing(database.connect()) as connection:
+        connection.execute(f"CREATE TABLE stays (company_id, id PRIMARY KEY, bed {rule} CHECK (bed >= 0))")
+        report = send_rows(stays, replace(database, connect=connect, max_connections=1), replace(BEDS, name="stays"))
+        assert tuples(report, "refused_key", "n_rows") == [(None, 298), ("[150]", 1), ("[20]", 1)]
+        assert sorted(connection.execute("SELECT * FROM stays")) == [row for row in rows if row[2] == 7]
+
+
+def test_nulls_and_large_numbers_arrive_unchanged(spark, database):
+    rows = [("São João", 1, 2**53 + 1), (None, 2, None), ("", 3, 0)]
+    with closing(database.connect()) as connection:
+        connection.execute("CREATE TABLE stays (company_id, id PRIMARY KEY, bed)")
+        send_rows(frame(spark, rows, **{**COLUMNS, "bed": "BIGINT"}), database, replace(BEDS, name="stays")).count()
+        assert list(connection.execute("SELECT * FROM stays ORDER BY id")) == rows
+
+
+@pytest.mark.parametrize("stages_rows", [False, True])
+def test_each_transaction_sends_its_own_rows_once(spark, database, stages_rows):
+    rows = [("north", n, None if n in (100, 349, 350, 699) else f"bed {n}") for n in range(100, 700)]
+    database = replace(database, max_connections=1, rows_per_transaction=250, stages_rows=stages_rows)
+    with closing(database.connect()) as connection:
+        connection.execute("CREATE TABLE seen (id, bed)")
+        connection.execute("CREATE TRIGGER n BEFORE INSERT ON beds BEGIN INSERT INTO seen SELECT new.id, new.bed; END")
+        outcomes = tuples(send_rows(frame(spark, rows, **COLUMNS), database, BEDS), "refused_key", "n_rows")
+        assert outcomes == [(None, 99), (None, 248), (None, 249), *((f"[{n}]", 1) for _, n, bed in rows if not bed)]
+        assert sorted(connection.execute("SELECT * FROM seen")) == [(n, bed) for _, n, bed in rows if bed]
